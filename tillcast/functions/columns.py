@@ -1,9 +1,15 @@
-"""Small helpers for naming and choosing columns."""
+"""Small helpers for naming, choosing and computing columns."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from tillcast.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 ColumnOrName = Column | str
 
@@ -20,10 +26,26 @@ def first_that_holds(conditions: Mapping[str, Column], otherwise: str | None = N
 
 def all_that_hold(conditions: Mapping[str, Column]) -> Column:
     """The names of all true conditions, as an array in the given order."""
-    return F.filter(F.array(*(F.when(holds, name) for name, holds in conditions.items())), lambda x: F.isnotnull(x))
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
 
 
 def column_named_by(selector: str, candidates: Iterable[str]) -> Column:
     """Per row, the value of the candidate column whose name stands in ``selector``."""
     branches = " ".join(f"WHEN '{name}' THEN {name}" for name in candidates)
     return F.expr(f"CASE {selector} {branches} END")
+
+
+def computed_once(**columns: Column) -> Column:
+    """Costly columns for a ``select``. Spark would otherwise compute them again for every later filter on them."""
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
+def per_distinct_text(rule: Callable[[str], object], result: pa.DataType) -> Callable[[ColumnOrName], Column]:
+    """A column function that calls ``rule`` once for each distinct text of an Arrow batch. Null gives null."""
+
+    @F.arrow_udf(from_arrow_type(result))
+    def per_distinct(texts: pa.Array) -> pa.Array:
+        coded = texts.dictionary_encode()
+        return pa.array([rule(text) for text in coded.dictionary.to_pylist()], result).take(coded.indices)
+
+    return per_distinct

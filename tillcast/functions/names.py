@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from difflib import SequenceMatcher
+from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import ColumnOrName
+from tillcast.functions.columns import ColumnOrName, per_distinct_text
 from tillcast.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -19,7 +20,7 @@ def normal_name(name: ColumnOrName) -> Column:
     return F.array_join(F.regexp_extract_all(F.lower(words), F.lit("[a-z0-9]+"), 0), "_")
 
 
-def _closest(name: str, spellings: Sequence[str]) -> tuple[float | None, str | None]:
+def _closest(spellings: Sequence[str], name: str) -> tuple[float, str] | None:
     matcher = SequenceMatcher(b=name, autojunk=False)
     best = None
     for spelling in spellings:
@@ -28,17 +29,13 @@ def _closest(name: str, spellings: Sequence[str]) -> tuple[float | None, str | N
         if best is None or matcher.quick_ratio() >= best[0]:
             scored = (matcher.ratio(), spelling)
             best = max(best or scored, scored)
-    return best or (None, None)
+    return best
 
 
 def closest_spelling(name: ColumnOrName, spellings: Sequence[str]) -> Column:
     """A struct of the highest Ratcliff-Obershelp ``similarity`` and its ``spelling``; on ties the greatest spelling.
 
-    Spark has no such function, and edit distance ranks differently. Apply this to distinct names only.
+    Spark has no such function, and edit distance ranks differently.
     """
-
-    @F.pandas_udf("similarity double, spelling string")
-    def closest(names: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_closest(each, spellings) for each in names], columns=["similarity", "spelling"])
-
-    return closest(name)
+    result = pa.struct([("similarity", pa.float64()), ("spelling", pa.string())])
+    return per_distinct_text(partial(_closest, spellings), result)(name)

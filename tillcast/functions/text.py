@@ -1,11 +1,16 @@
-"""Trimming, title case and the standard spellings of labels."""
+"""Trimming, title case and the standard spellings of labels. Each function takes the name of a text column."""
 
 import json
+from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import ColumnOrName, as_column
+from tillcast.functions.columns import per_distinct_text
+from tillcast.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 # Every character with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -13,8 +18,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Text that stands for "no value" in a label column, in any case.
-PLACEHOLDER = r"(?i)\A(?:nan|none|<na>)?\z"
+# Text that stands for "no value" in a label column, in title case.
+PLACEHOLDERS = ("", "Nan", "None", "<Na>")
 
 # Standard gender labels and their spellings, in lower case with only a-z kept.
 GENDER_SPELLINGS = {
@@ -24,55 +29,57 @@ GENDER_SPELLINGS = {
     "Unisex": ("unisex", "mixed", "menwomen"),
 }
 
-_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{Lt}]"
-_MAY_BREAK_INSIDE_WORD = "[^A-Za-z ][^ 0-9]"
+# Trimming by a list of characters is slow. Most text has visible ASCII characters at its ends and is spared.
+_STARTS_VISIBLY = "{0} >= '!' AND {0} < '~'"
+_ENDS_VISIBLY = "substr(binary({0}), -1) >= x'21' AND substr(binary({0}), -1) < x'7e'"
 
 
-def trim(text: ColumnOrName) -> Column:
+def trim(name: str) -> Column:
     """Strip all Unicode white space from both ends; Spark's own ``trim`` strips only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    untouched = F.expr(f"if({_STARTS_VISIBLY} AND {_ENDS_VISIBLY}, {{0}}, NULL)".format(name))
+    return F.coalesce(untouched, F.btrim(name, F.lit(WHITE_SPACE)))
 
 
-def trim_to_null(text: ColumnOrName) -> Column:
+def trim_to_null(name: str) -> Column:
     """Trimmed text, or null if nothing is left."""
-    return F.nullif(trim(text), F.lit(""))
+    return F.nullif(trim(name), F.lit(""))
 
 
-def is_blank(text: ColumnOrName) -> Column:
+def is_blank(name: str) -> Column:
     """True for null and for text of nothing but white space."""
-    return F.coalesce(F.rlike(text, F.lit(rf"\A[{WHITE_SPACE}]*+\z")), F.lit(True))
+    obvious = F.expr(f"CASE WHEN {name} IS NULL THEN true WHEN {_STARTS_VISIBLY.format(name)} THEN false END")
+    return F.coalesce(obvious, F.rlike(name, F.lit(rf"\A[{WHITE_SPACE}]*+\z")))
 
 
-def title_case(text: ColumnOrName) -> Column:
-    """Capitalise every run of letters: ``in-store`` gives ``In-Store`` and ``3rd`` gives ``3Rd``.
+def trimmed_titles(names: Iterable[str]) -> dict[str, Column]:
+    """Each column trimmed and with every run of letters capitalised: ``in-store`` gives ``In-Store``.
 
-    ``initcap`` starts words only after a space. Text with other word breaks gets a space before each run of letters,
-    which is taken out again afterwards. One letter, U+0149, begins with the caseless U+02BC once capitalised.
+    Spark's ``initcap`` starts words only after a space, and mending that with patterns takes five times as long.
     """
-    spaced = F.regexp_replace(text, f"{_CASED}++", " $0")
-    general = F.regexp_replace(F.initcap(spaced), f" (?=\u02bc?{_CASED})", "")
-    return F.when(F.rlike(text, F.lit(_MAY_BREAK_INSIDE_WORD)), general).otherwise(F.initcap(text))
+    title = per_distinct_text(lambda text: text.strip(WHITE_SPACE).title(), pa.string())
+    return {name: title(name) for name in names}
 
 
-def standard_label(trimmed: ColumnOrName) -> Column:
-    """A trimmed label in title case; null for a placeholder."""
-    return F.when(F.rlike(trimmed, F.lit(PLACEHOLDER)), None).otherwise(title_case(trimmed))
+def placeholder_as_null(title: str) -> Column:
+    """Text from ``trimmed_titles``, or null if it only stands for a missing value."""
+    return F.expr(f"if({title} IN {PLACEHOLDERS}, NULL, {title})")
 
 
-def standard_gender(label: ColumnOrName) -> Column:
+def standard_gender(label: str) -> Column:
     """Male, Female, Kids or Unisex for a known spelling; any other label stays."""
     standard = {spelling: gender for gender, spellings in GENDER_SPELLINGS.items() for spelling in spellings}
     lookup = F.from_json(F.lit(json.dumps(standard)), "map<string,string>")
     return F.coalesce(F.try_element_at(lookup, F.regexp_replace(F.lower(label), "[^a-z]+", "")), label)
 
 
-def standard_channel(label: ColumnOrName) -> Column:
-    """ASCII words in title case with single spaces: ``on-line__shop`` gives ``On Line Shop``."""
-    words = F.trim(F.regexp_replace(label, "[^A-Za-z0-9]+", " "))
-    return F.when(F.rlike(label, F.lit("[A-Za-z0-9]")), title_case(words))
+def standard_channel(label: str) -> Column:
+    """ASCII words in title case with single spaces: ``on-line__shop`` gives ``On Line Shop`` and ``b2b`` ``B2B``."""
+    words = f"trim(regexp_replace({label}, '[^A-Za-z0-9]+', ' '))"
+    # A letter after a digit begins a word too, so a marked space stands between them while the case is set.
+    return F.expr(f"nullif(replace(initcap(regexp_replace({words}, '[0-9]+', '$0_ ')), '_ '), '')")
 
 
-def standard_country(trimmed: ColumnOrName) -> Column:
-    """Codes of two or three letters in upper case, names in title case; null if empty."""
+def standard_country(trimmed: str) -> Column:
+    """Codes of two or three letters in upper case, names in title case."""
     is_code = F.rlike(trimmed, F.lit(r"\A[A-Za-z]{2,3}\z"))
-    return F.when(is_code, F.upper(trimmed)).when(as_column(trimmed) != "", title_case(trimmed))
+    return F.when(is_code, F.upper(trimmed)).otherwise(trimmed_titles([trimmed])[trimmed])

@@ -55,10 +55,10 @@ def forest_scores(series: DataFrame, calendar: RefitCalendar) -> DataFrame:
 
     A task gets one training window and the days that it serves, so a long history spreads over many tasks.
     """
-    training = F.filter(calendar.training_fit_dates(), lambda fit: fit < F.expr("date + (last_index - day_index)"))
-    fit_dates = F.array_append(F.coalesce(training, F.array()), calendar.serving_fit_date())
-    days = series.select("date", "category", "day_index", *forest.FEATURES, F.explode(fit_dates).alias("fit_date"))
-    spread = days.where("fit_date IS NOT NULL").repartition(shuffle_partitions(series.sparkSession), *calendar.fit_keys)
+    training = calendar.training_windows(series).where("fit_date < date + (last_index - day_index)")
+    served = series.withColumn("fit_date", calendar.serving_fit_date()).dropna(subset="fit_date")
+    days = training.unionByName(served).select("date", "category", "day_index", *forest.FEATURES, "fit_date")
+    spread = days.repartition(shuffle_partitions(series.sparkSession), *calendar.fit_keys)
     schema = "date date, category string, anomaly_score double, threshold double"
     return spread.groupBy(*calendar.fit_keys).applyInArrow(_fit_and_score, schema)
 

@@ -1,59 +1,69 @@
 """Removing repeated sales.
 
 The first row of a key is found by aggregation rather than by a window, so a key with very many copies is reduced
-where its rows lie, before the shuffle. Rows without an id each get a key of their own and spread evenly.
+where its rows lie, before the shuffle.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillcast.functions.text import trim_to_null
+from tillcast.operators.lookups import attach
 from tillcast.schema import SALES_COLUMNS
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *measures: Column) -> DataFrame:
-    """Per key, the row that comes first in ``order``, with aggregate ``measures`` over all rows of the key."""
-    others = [name for name in rows.columns if name not in keys]
-    # Aggregating whole rows sorts them by key. A hash in front lets that sort compare numbers instead of text.
-    grouped = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
-    firsts = grouped.agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_first"), *measures)
-    return firsts.select("*", "_first.*").drop("_hash", "_first")
+def group_by_text(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group for aggregates of text or structs, which make Spark sort by key. The result has a column ``_hash``.
 
+    Ids tend to begin alike, and a hash in front of them lets that sort compare numbers instead.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+
+
+def drop_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep each key's first row in ``order``, which has no ties, with its number of ``copies``.
+
+    Rows whose last key is null all stay. Only the keys are shuffled to find the repeats, so ``rows`` is read twice.
+    """
+    place = F.struct(*order)
+    per_key = group_by_text(rows.dropna(subset=keys[-1]), keys).agg(
+        F.min(place).alias("_first"), F.count("*").alias("copies")
+    )
+    judged = attach(rows, per_key.where("copies > 1").drop("_hash"), keys, reused=True)
+    return judged.where(F.coalesce("_first", place) == place).drop("_first").fillna({"copies": 1})
 
-def with_sale_key(rows: DataFrame, position: Sequence[str]) -> DataFrame:
-    """Trim ``transaction_id``, and add ``unidentified``: the position of a row without id, which is then its key."""
-    trimmed = rows.withColumn("transaction_id", trim_to_null("transaction_id"))
-    return trimmed.withColumn("unidentified", F.when(F.isnull("transaction_id"), F.struct(*position)))
 
+def with_trimmed_ids(rows: DataFrame) -> DataFrame:
+    """Trim ``transaction_id``; a blank one becomes null."""
+    return rows.withColumn("transaction_id", trim_to_null("transaction_id"))
 
-def dedup_within_files(rows: DataFrame) -> DataFrame:
-    """Keep the lowest ``row_id`` of each sale in each file, and count its ``copies``.
 
-    A file that ``has_transaction_id`` identifies a sale by its id, and keeps all rows without one. Any other file
-    identifies it by the whole row, ``other_cells`` included.
+def with_sale_key(rows: DataFrame) -> DataFrame:
+    """Trim the ids of text rows, and add the ``sale`` that repeats within a file have in common.
+
+    A file that ``has_transaction_id`` identifies a sale by its id, so rows without one are never repeats. Any other
+    file identifies it by the whole row, ``other_cells`` included.
     """
-    cells = [name for name in (*SALES_COLUMNS, "other_cells") if name in rows.columns]
-    keyed = with_sale_key(rows, ["row_id"]).withColumns({
-        "unidentified": F.expr("if(has_transaction_id, unidentified, NULL)"),
-        "content": F.expr(f"if(has_transaction_id, NULL, struct({', '.join(cells)}))"),
-    })
-    keys = ["source_file", "transaction_id", "unidentified", "content"]
-    return keep_first(keyed, keys, ["row_id"], F.count("*").alias("copies")).select(*rows.columns, "copies")
+    cells = ", ".join(name for name in rows.columns if name in ("source_file", *SALES_COLUMNS, "other_cells"))
+    sale = F.expr(f"if(has_transaction_id, transaction_id, sha2(to_json(struct({cells})), 256))")
+    return with_trimmed_ids(rows).withColumn("sale", sale)
 
 
-def dedup_by_id(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Keep the first row of each transaction id in ``order``, which has no ties, and every row without an id."""
-    return keep_first(with_sale_key(rows, order), ["transaction_id", "unidentified"], order).select(*rows.columns)
+def dedup_by_id(lines: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Keep the first line of each transaction id in ``order``, and every line without an id. Reads ``lines`` twice."""
+    return drop_repeats(with_trimmed_ids(lines), ["transaction_id"], order).drop("copies")
 
 
 def count_repeats(lines: DataFrame, position: str) -> DataFrame:
     """The line that stands for each sale, first by file name, with the ``copies`` and ``files`` that hold the sale."""
-    keyed = with_sale_key(lines, ["source_file", position])
-    per_file = keyed.groupBy("transaction_id", "unidentified", "source_file").agg(
+    trimmed = with_trimmed_ids(lines).select(position, "source_file", "transaction_id")
+    per_file = trimmed.dropna(subset="transaction_id").groupBy("transaction_id", "source_file").agg(
         F.min(position).alias(position), F.count("*").alias("n")
     )
-    measures = F.sum("n").alias("copies"), F.count("*").alias("files")
-    firsts = keep_first(per_file, ["transaction_id", "unidentified"], ["source_file"], *measures)
-    return firsts.select(position, "source_file", "transaction_id", "copies", "files")
+    per_id = group_by_text(per_file, ["transaction_id"]).agg(
+        F.min(F.struct("source_file", position)).alias("first"), F.sum("n").alias("copies"), F.count("*").alias("files")
+    )
+    without_id = trimmed.where("transaction_id IS NULL").selectExpr("*", "1L AS copies", "1L AS files")
+    return without_id.unionByName(per_id.select("first.*", "transaction_id", "copies", "files"))

@@ -1,11 +1,14 @@
 """One-pass estimates of the cleaning statistics, from sketches of fixed size that merge before the shuffle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.text import trim
+from tillcast.operators.groups import FILE, FILE_AND_CATEGORY
 from tillcast.operators.lookups import attach
-from tillcast.operators.repair import GROUP, with_fences
+from tillcast.operators.repair import FENCE
 from tillcast.operators.scopes import with_overall_scope
 from tillcast.schema import MEASURE_COLUMNS
 
@@ -15,7 +18,7 @@ QUANTILE_ACCURACY = 1_000
 SKETCH_BITS = 14
 
 
-def _per_column(lines: DataFrame, keys: list[str], levels: list[float]) -> DataFrame:
+def _per_column(lines: DataFrame, keys: Sequence[str], levels: Sequence[float]) -> DataFrame:
     """Per key and ``column_name``: the exact ``n_values`` and the ``estimates`` of the given quantiles."""
     quantiles = f"array({', '.join(f'{level}D' for level in levels)}), {QUANTILE_ACCURACY}"
     figures = ", ".join(
@@ -27,26 +30,27 @@ def _per_column(lines: DataFrame, keys: list[str], levels: list[float]) -> DataF
 
 def approx_fences(lines: DataFrame) -> DataFrame:
     """Estimated quartiles, median and capping bounds per file, category and column."""
-    figures = _per_column(lines, list(GROUP), [0.25, 0.5, 0.75]).where("n_values > 0")
-    quartiles = figures.selectExpr(
-        *GROUP, "column_name", "n_values", "estimates[0] AS q1", "estimates[1] AS median", "estimates[2] AS q3"
-    )
-    return with_fences(quartiles, least_spread=0)
+    figures = _per_column(lines, FILE_AND_CATEGORY, [0.25, 0.5, 0.75]).where("n_values > 0")
+    quartiles = figures.selectExpr("*", "estimates[0] AS q1", "estimates[1] AS median", "estimates[2] AS q3")
+    return quartiles.drop("estimates").withColumns({
+        "lower_bound": F.expr(f"if(q3 > q1, q1 - {FENCE}D * (q3 - q1), NULL)"),
+        "upper_bound": F.expr(f"if(q3 > q1, q3 + {FENCE}D * (q3 - q1), NULL)"),
+    })
 
 
 def approx_fills(lines: DataFrame, position: str) -> DataFrame:
     """For each missing quantity or price: the estimated median of its file and category, or else of its file."""
-    of_file = _per_column(lines, ["source_file"], [0.5]).where("n_values > 0")
+    keys = [*FILE_AND_CATEGORY, "column_name"]
+    of_file = _per_column(lines, FILE, [0.5]).where("n_values > 0")
     of_file = of_file.withColumnsRenamed({"n_values": "file_values", "estimates": "file_estimates"})
-    fills = _per_column(lines, list(GROUP), [0.5]).join(of_file, ["source_file", "column_name"]).selectExpr(
-        *GROUP,
-        "column_name",
+    fills = _per_column(lines, FILE_AND_CATEGORY, [0.5]).join(of_file, [*FILE, "column_name"]).selectExpr(
+        *keys,
         "if(n_values > 0, 'category', 'file') AS basis",
         "if(n_values > 0, n_values, file_values) AS n_values",
         "coalesce(estimates, file_estimates)[0] AS fill_value",
     )
-    gaps = lines.unpivot([position, *GROUP], list(MEASURE_COLUMNS), "column_name", "value").where("value IS NULL")
-    filled = attach(gaps, fills, [*GROUP, "column_name"]).dropna(subset="basis")
+    cells = lines.unpivot([position, *FILE_AND_CATEGORY], list(MEASURE_COLUMNS), "column_name", "value")
+    filled = attach(cells.where("value IS NULL"), fills, keys).dropna(subset="basis")
     return filled.select(position, "column_name", "basis", "n_values", "fill_value")
 
 

@@ -1,7 +1,8 @@
 """Which sales columns a file delivers, and what follows from that.
 
-Several rules treat a column that a file lacks differently from a missing value. They read the array ``delivered``,
-which comes from the file's header or, for rows that already lie in one table, from their values.
+Several rules treat a column that a file lacks differently from a missing value. What they need to know follows from
+the array ``delivered``, which comes from the file's header or, for rows that already lie in one table, from their
+values.
 """
 
 from collections.abc import Sequence
@@ -10,45 +11,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import all_that_hold, first_that_holds
-from tillcast.operators.lookups import attach
-from tillcast.schema import PRICE_COLUMNS, REQUIRED_COLUMNS, SALES_COLUMNS
+from tillcast.operators.groups import FILE, Files
+from tillcast.schema import FILLED_LABELS, PRICE_COLUMNS, REQUIRED_COLUMNS
 
+# The columns whose presence in a file changes how its rows are treated.
+DECISIVE_COLUMNS = ("transaction_id", "total_spent", *FILLED_LABELS)
 
-def delivered_columns(rows: DataFrame, columns: Sequence[str] = SALES_COLUMNS) -> DataFrame:
-    """Per ``source_file``: its number of rows, and those of ``columns`` that are non-null in any of them."""
-    names = ", ".join(f"if(count({name}) > 0, '{name}', NULL)" for name in columns)
-    return rows.groupBy("source_file").agg(
-        F.count("*").alias("rows_in"), F.expr(f"array_compact(array({names})) AS delivered")
-    )
 
-
-def delivers(*columns: str) -> Column:
-    """True if the file delivers any of the columns."""
+def _delivers(*columns: str) -> Column:
     return F.expr(" OR ".join(f"array_contains(delivered, '{name}')" for name in columns))
 
 
-def presence_flags(columns: Sequence[str]) -> list[Column]:
-    """A flag ``has_<column>`` for each of the columns."""
-    return [delivers(name).alias(f"has_{name}") for name in columns]
-
-
-def price_source() -> Column:
-    """The name of the most preferred price column that the file delivers."""
-    return first_that_holds({name: delivers(name) for name in PRICE_COLUMNS}).alias("price_source")
-
-
 def missing_requirements() -> Column:
     """What the file lacks to feed the forecast; empty if it is usable."""
-    lacking = {name: ~delivers(name) for name in REQUIRED_COLUMNS}
-    return all_that_hold(lacking | {"revenue_input": ~delivers("total_spent", *PRICE_COLUMNS)})
+    lacking = {name: ~_delivers(name) for name in REQUIRED_COLUMNS}
+    return all_that_hold(lacking | {"revenue_input": ~_delivers("total_spent", *PRICE_COLUMNS)})
+
+
+def file_traits() -> dict[str, Column]:
+    """Whether the file is ``refused``, its most preferred price column, and ``has_<column>`` flags."""
+    return {
+        "refused": F.size(missing_requirements()) > 0,
+        "price_source": first_that_holds({name: _delivers(name) for name in PRICE_COLUMNS}),
+    } | {f"has_{name}": _delivers(name) for name in DECISIVE_COLUMNS}
 
 
-def is_refused() -> Column:
-    """True for a file that cannot feed the forecast."""
-    return F.size(missing_requirements()) > 0
+def describe_files(rows: DataFrame, columns: Sequence[str] = ()) -> Files:
+    """The size of each file, and its ``file_traits`` as far as its values in ``columns`` show them."""
+    sizes = rows.groupBy(*FILE)
+    if not columns:
+        return Files(sizes.agg(F.count("*").alias("rows_in")))
+    filled = ", ".join(f"if(count({name}) > 0, '{name}', '')" for name in columns)
+    described = sizes.agg(F.count("*").alias("rows_in"), F.expr(f"array({filled}) AS delivered"))
+    return Files(described.withColumns(file_traits()).drop("delivered"))
 
 
 def with_file_traits(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``has_<column>`` and ``price_source`` to each row, judged by its file's values in ``columns``."""
-    traits = delivered_columns(rows, columns).select("source_file", price_source(), *presence_flags(columns))
-    return attach(rows, traits, ["source_file"])
+    """Add to each row what ``describe_files`` finds for its file."""
+    return describe_files(rows, columns).attach_to(rows)

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.errors import InputError
-from tillcast.functions.columns import ColumnOrName, first_that_holds
+from tillcast.functions.columns import ColumnOrName, computed_once, first_that_holds
 from tillcast.functions.names import closest_spelling, normal_name
 from tillcast.operators.lookups import attach
 from tillcast.schema import SALES_COLUMNS
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -58,25 +58,28 @@ class Aliases:
 
 
 def _header_cells(files: DataFrame, aliases: Aliases) -> DataFrame:
-    """One row per header cell, with what the alias list alone says about it: null ``listed_as`` if nothing."""
-    cells = files.select("file_name", F.posexplode("header").alias("index", "header_name"))
+    """One row per header cell, with what the alias list alone says about it: null ``listed_as`` if nothing.
+
+    A file without a header gets one row with a null ``position``.
+    """
+    cells = files.select("file_name", F.posexplode_outer("header").alias("index", "header_name"))
     listed_as = first_that_holds({
         "none": F.expr("normal_name = ''"),
         "canonical": F.col("normal_name").isin(*sorted(aliases.canonical_names)),
         "alias": F.isnotnull(aliases.column_for("normal_name")),
     })
     return cells.select(
-        "file_name", F.expr("index + 1 AS position"), "header_name", normal_name("header_name").alias("normal_name")
+        "file_name", F.expr("index + 1 AS position"), "header_name", computed_once(normal_name=normal_name("header_name"))
     ).withColumn("listed_as", listed_as)
 
 
-def _with_closest_alias(names: DataFrame, aliases: Aliases) -> DataFrame:
-    return names.withColumn("closest", closest_spelling("normal_name", list(aliases.columns))).select(
+def _with_closest_alias(names: DataFrame, name: Column, aliases: Aliases) -> DataFrame:
+    return names.withColumn("closest", closest_spelling(name, list(aliases.columns))).select(
         *names.columns,
         F.expr("closest.spelling AS best_alias"),
         aliases.column_for("closest.spelling").alias("canonical_name"),
         "closest.similarity",
-        F.coalesce(F.col("closest.similarity") >= aliases.min_similarity, F.lit(False)).alias("accepted"),
+        F.expr(f"coalesce(closest.similarity >= {aliases.min_similarity}D, false) AS accepted"),
     )
 
 
@@ -84,23 +87,22 @@ def suggest_aliases(files: DataFrame, aliases: Aliases) -> DataFrame:
     """Each header name that the list does not know, with the number of files using it and its closest alias."""
     unlisted = _header_cells(files, aliases).where("listed_as IS NULL")
     names = unlisted.groupBy("normal_name").agg(F.count_distinct("file_name").alias("files"))
-    return _with_closest_alias(names, aliases)
+    return _with_closest_alias(names, F.col("normal_name"), aliases)
 
 
 def map_headers(files: DataFrame, aliases: Aliases) -> DataFrame:
     """Match every header cell by canonical name, alias or close spelling, and choose one cell per file and column.
 
     Where several cells of a file match one column, its canonical name wins, then the leftmost cell. Only winners are
-    ``renamed``; all other cells keep their header as ``output_name``.
+    ``renamed``; all other cells keep their header as ``output_name``. A file without a header is listed too, with a
+    null ``position``.
     """
-    cells = _header_cells(files, aliases)
-    unlisted = cells.where("listed_as IS NULL").select("normal_name").distinct()
-    close = _with_closest_alias(unlisted, aliases).selectExpr("normal_name", "if(accepted, canonical_name, NULL) close")
-    matched = attach(cells, close, ["normal_name"]).withColumns({
-        "match_kind": F.expr("coalesce(listed_as, if(close IS NULL, 'none', 'fuzzy'))"),
+    unlisted = F.expr("if(listed_as IS NULL, normal_name, NULL)")
+    matched = _with_closest_alias(_header_cells(files, aliases), unlisted, aliases).withColumns({
+        "match_kind": F.expr("coalesce(listed_as, if(accepted, 'fuzzy', 'none'))"),
         "canonical_name": F.when(F.expr("listed_as = 'canonical'"), F.col("normal_name"))
         .when(F.expr("listed_as = 'alias'"), aliases.column_for("normal_name"))
-        .otherwise(F.col("close")),
+        .when(F.col("accepted"), F.col("canonical_name")),
     })
     rivals = Window.partitionBy("file_name", "canonical_name").orderBy(F.expr("match_kind != 'canonical'"), "position")
     settled = matched.withColumn("renamed", F.isnotnull("canonical_name") & (F.row_number().over(rivals) == 1))
@@ -110,14 +112,20 @@ def map_headers(files: DataFrame, aliases: Aliases) -> DataFrame:
     )
 
 
-def file_layouts(files: DataFrame, mapping: DataFrame) -> DataFrame:
+def standardize_columns(table: DataFrame, aliases: Aliases) -> DataFrame:
+    """Rename the columns of a table that is already loaded, by the rules of ``map_headers``."""
+    files = table.sparkSession.range(0, 1, 1, 1).select(F.lit("").alias("file_name"), F.lit(table.columns).alias("header"))
+    names = dict(map_headers(files, aliases).select("position", "output_name").collect())
+    return table.toDF(*(names[position] for position in sorted(names)))
+
+
+def file_layouts(mapping: DataFrame) -> DataFrame:
     """Per file: its ``width``, the columns it ``delivered``, and where the cells of each lie.
 
     ``sales_cells`` holds the index of each sales column's cell, in canonical order; ``other_cells`` all other indexes.
     """
     sales_cells = ", ".join(f"try_element_at(indexes, '{name}')" for name in SALES_COLUMNS)
-    with_headerless = mapping.unionByName(files.select("file_name"), allowMissingColumns=True)
-    per_file = with_headerless.groupBy("file_name").agg(
+    per_file = mapping.groupBy("file_name").agg(
         F.expr("int(count(position)) AS width"),
         F.expr("map_from_entries(collect_list((canonical_name, position - 1)) FILTER (WHERE renamed)) AS indexes"),
         F.expr("sort_array(collect_list(position - 1) FILTER (WHERE NOT renamed)) AS other_cells"),
@@ -127,27 +135,30 @@ def file_layouts(files: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def log_mapping(mapping: DataFrame) -> None:
-    """Log how many headers were renamed or left alone, and warn of headers that compete for one column."""
+def store_and_log(mapping: DataFrame) -> DataFrame:
+    """Compute a mapping, log how many headers were renamed or left alone, and warn of those that lost a column."""
     lost = "canonical_name IS NOT NULL AND NOT renamed"
-    counts = mapping.selectExpr(
-        "count_if(renamed) AS renamed",
-        "count_if(canonical_name IS NULL) AS unmatched",
-        f"count_if({lost}) AS lost",
-        f"min((header_name, file_name, canonical_name)) FILTER (WHERE {lost}) AS example",
-    ).first()
-    log.info("%d headers renamed to sales columns, %d unmatched and left as they are", counts.renamed, counts.unmatched)
-    if counts.lost:
-        log.warning("%d headers lost their column to another, such as %r in %s (%s)", counts.lost, *counts.example)
-
-
-def column_availability(files: DataFrame, mapping: DataFrame) -> DataFrame:
+    stored, found = materialize_and_measure(
+        mapping,
+        "header-mapping",
+        renamed="count_if(renamed)",
+        unmatched="count_if(position IS NOT NULL AND canonical_name IS NULL)",
+        lost=f"count_if({lost})",
+        example=f"min(if({lost}, concat(header_name, ' in ', file_name), NULL))",
+    )
+    log.info("%(renamed)d headers renamed to sales columns, %(unmatched)d unmatched and left as they are", found)
+    if found["lost"]:
+        log.warning("%(lost)d headers match the same column as another and keep their name, such as %(example)s", found)
+    return stored
+
+
+def column_availability(mapping: DataFrame) -> DataFrame:
     """For every file and sales column: whether it is delivered, under which header, and by how many files."""
-    wanted = files.select("file_name", F.explode(F.lit(list(SALES_COLUMNS))).alias("column_name"))
-    winners = mapping.where("renamed").select("file_name", F.expr("canonical_name AS column_name"), "header_name")
-    winners = materialize(winners, "renamed-headers")
-    per_column = winners.groupBy("column_name").agg(F.count("*").alias("files"))
-    return attach(wanted.join(winners, ["file_name", "column_name"], "left"), per_column, ["column_name"]).selectExpr(
-        "file_name", "column_name", "header_name IS NOT NULL AS available", "header_name",
-        "coalesce(files, 0) AS files_with_column",
+    winners = F.expr("map_from_entries(collect_list((canonical_name, header_name)) FILTER (WHERE renamed)) AS winners")
+    per_file = materialize(mapping.groupBy("file_name").agg(winners), "renamed-headers")
+    grid = per_file.selectExpr("*", f"explode(array{SALES_COLUMNS}) AS column_name")
+    grid = grid.withColumn("header_name", F.try_element_at("winners", "column_name"))
+    per_column = grid.groupBy("column_name").agg(F.count("header_name").alias("files_with_column"))
+    return attach(grid, per_column, ["column_name"]).selectExpr(
+        "file_name", "column_name", "header_name IS NOT NULL AS available", "header_name", "files_with_column"
     )

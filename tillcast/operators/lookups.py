@@ -7,16 +7,16 @@ each heavy key spread over as many tasks as they need.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tillcast.schema import POSITION_COLUMNS
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize, materialize_and_measure
 
 # Session settings, with their defaults.
-BROADCAST_BYTES = ("spark.tillcast.lookup.broadcastBytes", str(64 * 1024 * 1024))
-ROWS_PER_TASK = ("spark.tillcast.lookup.rowsPerTask", "1000000")
+BROADCAST_BYTES = ("spark.tillcast.broadcastBytes", str(64 * 1024 * 1024))
+ROWS_PER_TASK = ("spark.tillcast.rowsPerTask", "1000000")
 
 # Bounds the broadcast list of heavy keys. A key beyond it holds under 1/10,000 of the rows and is joined unsalted.
 HEAVY_KEYS = 10_000
@@ -29,7 +29,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def _row_bytes(schema: StructType) -> Column:
+def _row_bytes(schema: StructType) -> str:
     """An upper estimate of a row's size in memory."""
     sizes = [str(16 * (len(schema) + 1))]
     for field in schema:
@@ -37,23 +37,26 @@ def _row_bytes(schema: StructType) -> Column:
             sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, (ArrayType, StructType)):
             sizes.append(f"4 * coalesce(octet_length(string(`{field.name}`)), 0)")
-    return F.expr(" + ".join(sizes))
+    return " + ".join(sizes)
 
 
 class Lookup:
-    """A stored table with one row per key, of known size."""
+    """A stored table with one row per key, of known size. ``measured`` holds the values of further SQL aggregates."""
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        measured = Observation()
+    def __init__(self, table: DataFrame, keys: Sequence[str], **measures: str):
+        size = f"coalesce(sum({_row_bytes(table.schema)}), 0)"
         self.keys = list(keys)
-        self.table = materialize(table.observe(measured, F.sum(_row_bytes(table.schema)).alias("bytes")), "lookup")
-        self.size_in_bytes = measured.get["bytes"] or 0
+        self.table, self.measured = materialize_and_measure(table, "lookup", size_in_bytes=size, **measures)
 
-    def attach_to(self, rows: DataFrame) -> DataFrame:
-        """Every row with the lookup's columns for its key, null where the key has no entry. Null is a key too."""
-        if self.size_in_bytes <= int(rows.sparkSession.conf.get(*BROADCAST_BYTES)):
+    def attach_to(self, rows: DataFrame, reused: bool = False) -> DataFrame:
+        """Every row with the lookup's columns for its key, null where the key has no entry. Null is a key too.
+
+        If the result is ``reused`` and takes a shuffle, it is stored, so that the shuffle is paid for once.
+        """
+        if self.measured["size_in_bytes"] <= int(rows.sparkSession.conf.get(*BROADCAST_BYTES)):
             return join_on(rows, F.broadcast(self.table), self.keys, "left")
-        return self._salted_join(rows)
+        joined = self._salted_join(rows)
+        return materialize(joined, "joined") if reused else joined
 
     def _salted_join(self, rows: DataFrame) -> DataFrame:
         rows_per_task = int(rows.sparkSession.conf.get(*ROWS_PER_TASK))
@@ -72,6 +75,6 @@ class Lookup:
         return join_on(spread, copies.hint("merge"), [*self.keys, "_salt"], "left").drop("_salt")
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], reused: bool = False) -> DataFrame:
     """Left-join ``lookup``, which has one row per key, to ``rows``. The lookup is computed at once."""
-    return Lookup(lookup, keys).attach_to(rows)
+    return Lookup(lookup, keys).attach_to(rows, reused)

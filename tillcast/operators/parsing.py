@@ -9,23 +9,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import dates, numbers, text
-from tillcast.operators.lookups import attach
+from tillcast.operators.groups import FILE, Groups
 from tillcast.schema import AMOUNT_COLUMNS, LABEL_COLUMNS
 
 
-def normalize_labels(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
-    """Give labels one spelling: trimmed, in title case, and null for placeholders such as ``NONE``."""
-    trimmed = rows.withColumns({name: text.trim(name) for name in columns})
-    return trimmed.withColumns({name: text.standard_label(name) for name in columns})
+def normalize_labels(rows: DataFrame) -> DataFrame:
+    """Give labels one spelling: trimmed, in title case, and null for placeholders such as ``NONE``.
+
+    Countries keep their placeholders, which may be real codes, and codes go to upper case.
+    """
+    spellings = text.trimmed_titles(LABEL_COLUMNS) | {"country": text.standard_country("country")}
+    titled = rows.withColumn("country", text.trim_to_null("country")).withColumns(spellings)
+    return titled.withColumns({name: text.placeholder_as_null(name) for name in LABEL_COLUMNS})
 
 
 def normalize_vocabulary(rows: DataFrame) -> DataFrame:
-    """Bring country, and the already normalised gender and channel, to their standard forms."""
-    return rows.withColumn("country", text.trim("country")).withColumns({
-        "gender": text.standard_gender("gender"),
-        "country": text.standard_country("country"),
-        "channel": text.standard_channel("channel"),
-    })
+    """Bring the already normalised gender and channel to their standard forms."""
+    return rows.withColumns({"gender": text.standard_gender("gender"), "channel": text.standard_channel("channel")})
 
 
 def keep_finite(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -35,10 +35,11 @@ def keep_finite(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def parse_amounts(rows: DataFrame) -> DataFrame:
     """Read prices, quantity and total as numbers; ``unparsed`` counts the values that were lost on the way."""
-    present = " + ".join(f"int({name} IS NOT NULL)" for name in AMOUNT_COLUMNS)
-    amounts = {name: numbers.parse_amount(name) for name in AMOUNT_COLUMNS}
-    parsed = keep_finite(rows.withColumns(amounts | {"given": F.expr(present)}), AMOUNT_COLUMNS)
-    return parsed.withColumn("unparsed", F.expr(f"given - ({present})")).drop("given")
+    given = F.array(*AMOUNT_COLUMNS)
+    read = rows.withColumn("amounts", F.transform(F.transform(given, numbers.parse_amount), numbers.finite))
+    lost = " + ".join(f"int({name} IS NOT NULL AND amounts[{at}] IS NULL)" for at, name in enumerate(AMOUNT_COLUMNS))
+    amounts = {name: F.expr(f"amounts[{at}]") for at, name in enumerate(AMOUNT_COLUMNS)}
+    return read.withColumns(amounts | {"unparsed": F.expr(lost)}).drop("amounts")
 
 
 def parse_dates(rows: DataFrame) -> DataFrame:
@@ -60,9 +61,9 @@ def read_discounts(rows: DataFrame) -> DataFrame:
     return keep_finite(numbered, ["discount_number"]).withColumn("discount_applied", worded)
 
 
-def discount_evidence() -> list[Column]:
+def discount_evidence() -> dict[str, Column]:
     """The aggregates from which ``discount_scale`` decides."""
-    return [F.max("discount_number").alias("greatest"), F.expr("bool_and(discount_number IN (0, 1)) AS only_flags")]
+    return {"greatest": F.max("discount_number"), "only_flags": F.expr("bool_and(discount_number IN (0, 1))")}
 
 
 def discount_scale() -> Column:
@@ -83,14 +84,15 @@ def apply_discount_scale(rows: DataFrame) -> DataFrame:
     return rows.withColumn("discount_applied", rate).drop("discount_number")
 
 
-def scale_discounts(rows: DataFrame) -> DataFrame:
+def scale_discounts(rows: DataFrame, groups: Groups) -> DataFrame:
     """Finish ``read_discounts`` with the scale that each file's numbers imply."""
-    scales = rows.groupBy("source_file").agg(*discount_evidence()).select("source_file", discount_scale())
-    return apply_discount_scale(attach(rows, scales, ["source_file"]))
+    informed = groups.aggregate(rows, FILE, discount_evidence())
+    return apply_discount_scale(informed.select(*rows.columns, discount_scale()))
 
 
 def parse_rows(rows: DataFrame) -> DataFrame:
     """Apply every rule that needs only the row itself. Discounts still await their file's scale."""
-    for step in (normalize_labels, normalize_vocabulary, parse_amounts, read_discounts, parse_dates):
+    # The steps are independent. In this order no generated method grows beyond what the JVM will compile.
+    for step in (parse_amounts, parse_dates, normalize_labels, normalize_vocabulary, read_discounts):
         rows = step(rows)
     return rows.drop("unparsed")

@@ -4,7 +4,7 @@ Ordinary cleaning takes medians and fences from whole files, so a later sale can
 is cleaned with the statistics of the training window whose models also forecast its day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillcast.operators import repair
 from tillcast.operators.lookups import attach
 from tillcast.operators.parsing import apply_discount_scale, discount_evidence, discount_scale
-from tillcast.operators.ranking import count_values, exact_quantiles
+from tillcast.operators.ranking import count_values, quantile_columns
 from tillcast.operators.refits import RefitCalendar
 from tillcast.schema import MEASURE_COLUMNS
 
@@ -27,34 +27,36 @@ def with_fit_dates(lines: DataFrame, calendar: RefitCalendar) -> DataFrame:
     return indexed.withColumn("fit_date", calendar.serving_fit_date())
 
 
-def _with_window_statistics(lines: DataFrame, columns: Sequence[str], calendar: RefitCalendar) -> DataFrame:
-    """Attach the medians and fences of each line's fit. Values are counted before they fan out to the windows."""
-    daily = count_values(lines, ["category", "date", "day_index", "last_index"], columns).where("value IS NOT NULL")
-    keys = [*calendar.fit_keys, "column_name"]
-    counts = calendar.training_windows(daily).groupBy(*keys, "value").agg(F.sum("n").alias("n"))
-    figures = repair.with_fences(exact_quantiles(counts, keys, repair.QUARTILES | {"median": 0.5}))
-    wide = repair.spread_by_column(figures, calendar.fit_keys, columns, "median", "lower_bound", "upper_bound")
-    return attach(lines, wide, calendar.fit_keys)
+def _with_window_quantiles(
+    lines: DataFrame, columns: Sequence[str], levels: Mapping[str, float], calendar: RefitCalendar
+) -> DataFrame:
+    """Attach the quantiles of each line's fit. Days that feed the same fits are counted together before they fan out."""
+    counts = count_values(calendar.with_fits_trained(lines), ["category", "first_fit", "last_fit"], columns)
+    windows = counts.withColumn("fit_date", calendar.each_fit_trained()).drop("first_fit", "last_fit")
+    return attach(lines, quantile_columns(windows, calendar.fit_keys, columns, levels), calendar.fit_keys)
 
 
 def impute_and_cap(lines: DataFrame, columns: Sequence[str], calendar: RefitCalendar) -> DataFrame:
-    """Fill and cap lines from ``with_fit_dates`` by the original values in their window. Without one, nothing changes."""
-    informed = _with_window_statistics(lines, columns, calendar)
-    return repair.fill_from_medians(repair.clip_to_fences(informed, columns), columns)
+    """Fill and cap lines from ``with_fit_dates`` by the original values in their window, if they have one."""
+    informed = _with_window_quantiles(lines, columns, repair.QUARTILES | {"median": 0.5}, calendar)
+    filled = {name: F.coalesce(name, f"{name}_median") for name in columns}
+    return repair.clip_to_fences(informed, columns).withColumns(filled).select(*lines.columns)
 
 
 def scale_discounts(lines: DataFrame, history_days: int) -> DataFrame:
     """Scale each discount by the numbers that its file held in the ``history_days`` up to the line's own day."""
-    daily = lines.groupBy("source_file", "date").agg(*discount_evidence())
-    recent = Window.partitionBy("source_file").orderBy(F.unix_date("date")).rangeBetween(1 - history_days, 0)
-    seen = daily.withColumns({"greatest": F.max("greatest").over(recent), "only_flags": F.min("only_flags").over(recent)})
     keys = ["source_file", "date"]
+    daily = lines.groupBy(*keys).agg(*(value.alias(name) for name, value in discount_evidence().items()))
+    recent = Window.partitionBy("source_file").orderBy(F.unix_date("date")).rangeBetween(1 - history_days, 0)
+    seen = daily.withColumns({
+        "greatest": F.max("greatest").over(recent), "only_flags": F.bool_and("only_flags").over(recent)
+    })
     return apply_discount_scale(attach(lines, seen.select(*keys, discount_scale()), keys))
 
 
 def repair_lines(lines: DataFrame, calendar: RefitCalendar) -> DataFrame:
     """All numeric repairs of valid, parsed lines: discount scale, medians, caps and totals."""
     placed = scale_discounts(with_fit_dates(lines, calendar), calendar.history_days)
-    totalled = repair.recompute_totals(repair.whole_quantities(impute_and_cap(placed, MEASURE_COLUMNS, calendar)))
-    informed = _with_window_statistics(totalled, ["total_spent"], calendar)
-    return repair.whole_cents(repair.clip_to_fences(informed, ["total_spent"]))
+    capped = impute_and_cap(placed, MEASURE_COLUMNS, calendar).withColumn("quantity", F.rint("quantity"))
+    totalled = repair.recompute_totals(capped)
+    return repair.cap_totals(_with_window_quantiles(totalled, ["total_spent"], repair.QUARTILES, calendar))

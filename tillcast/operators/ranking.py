@@ -19,9 +19,9 @@ _SMALLEST_EXPONENT = -1075
 
 
 def count_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """How often (``n``) each ``value``, null included, occurs per key and ``column_name``."""
+    """How often (``n``) each non-null ``value`` occurs per key and ``column_name``."""
     values = rows.select(*keys, *columns).unpivot(list(keys), list(columns), "column_name", "value")
-    return values.groupBy(*keys, "column_name", "value").agg(F.count("*").alias("n"))
+    return values.where("value IS NOT NULL").groupBy(*keys, "column_name", "value").agg(F.count("*").alias("n"))
 
 
 def _with_range(counts: DataFrame) -> DataFrame:
@@ -68,13 +68,24 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], levels: Mapping[str,
 
     def interpolated(at: str) -> Column:
         low, high = (f"max(value) FILTER (WHERE n_smaller <= {side}({at}))" for side in ("floor", "ceil"))
-        return F.expr(f"{low} + ({high} - {low}) * ({at} - floor({at}))")
+        return F.expr(f"if({low} = {high}, {low}, (ceil({at}) - {at}) * {low} + ({at} - floor({at})) * {high})")
 
     ranged = _with_range(counts)
     nearby = _with_smaller(ranged, _range_sizes(ranged, keys).where(holds_a_quantile), keys)
     return nearby.groupBy(*keys, "n_values").agg(*(interpolated(at).alias(name) for name, at in positions.items()))
 
 
+def quantile_columns(
+    counts: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Mapping[str, float]
+) -> DataFrame:
+    """From ``count_values``, one row per key with a quantile ``<column>_<level>`` for each column and named level."""
+    return exact_quantiles(counts, [*keys, "column_name"], levels).groupBy(*keys).agg(*(
+        F.expr(f"max({level}) FILTER (WHERE column_name = '{column}') AS {column}_{level}")
+        for column in columns
+        for level in levels
+    ))
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, which must have no ties.
 

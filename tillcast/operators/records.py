@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import ColumnOrName, first_that_holds
+from tillcast.functions.columns import ColumnOrName, computed_once, first_that_holds
 from tillcast.functions.csv_text import is_badly_quoted, missing_as_null, split_cells
 from tillcast.functions.text import is_blank
-from tillcast.operators.file_columns import is_refused, missing_requirements
-from tillcast.operators.headers import Aliases, file_layouts, log_mapping, map_headers
+from tillcast.operators.file_columns import file_traits, missing_requirements
+from tillcast.operators.groups import Files
+from tillcast.operators.headers import Aliases, file_layouts, map_headers, store_and_log
 from tillcast.operators.lookups import attach
 from tillcast.operators.ranking import number_rows
 from tillcast.schema import SALES_COLUMNS
@@ -38,13 +39,11 @@ def is_sales_file(name: ColumnOrName) -> Column:
 
 def _scan(records: DataFrame) -> DataFrame:
     """Add ``status`` and ``cells`` to records that know their header's ``width``."""
-    faults = {
-        "blank": is_blank("csv_text"),
-        "bad_quotes": is_badly_quoted("csv_text"),
-        "too_many_cells": F.expr("size(cells) > width"),
-    }
-    split = records.withColumn("cells", split_cells("csv_text"))
-    return split.withColumns({"status": first_that_holds(faults, "ok"), "cells": missing_as_null("cells")})
+    fault = first_that_holds({"blank": is_blank("csv_text"), "bad_quotes": is_badly_quoted("csv_text")})
+    return records.select("*", computed_once(fault=fault, cells=split_cells("csv_text"))).withColumns({
+        "status": F.expr("coalesce(fault, if(size(cells) > width, 'too_many_cells', 'ok'))"),
+        "cells": missing_as_null("cells"),
+    })
 
 
 def scan_records(inbox: Inbox) -> DataFrame:
@@ -63,63 +62,59 @@ def malformed_records(scanned: DataFrame) -> DataFrame:
     return faulty.select("record_id", "file_name", "status", "csv_text")
 
 
+def _with_record_counts(files: DataFrame, inbox: Inbox) -> DataFrame:
+    sizes = inbox.records.groupBy("file_name").agg(F.count("*").alias("rows_in"))
+    return files.join(sizes, "file_name", "left").fillna({"rows_in": 0})
+
+
 def gate_files(inbox: Inbox, aliases: Aliases) -> DataFrame:
     """Per file: whether it is skipped, refused or accepted, what it lacks, its place in the reading order and size."""
-    candidates = inbox.files.where(is_sales_file("file_name"))
-    layouts = file_layouts(candidates, map_headers(candidates, aliases))
-    judged = materialize(layouts.select("file_name", missing_requirements().alias("missing")), "file-verdicts")
-    order = number_rows(judged.where("size(missing) = 0").select("file_name"), [F.col("file_name")], "read_order")
-    sizes = inbox.records.groupBy("file_name").count()
-    return (
-        inbox.files.join(judged, "file_name", "left").join(order, "file_name", "left").join(sizes, "file_name", "left")
-    ).selectExpr(
+    layouts = _with_record_counts(file_layouts(map_headers(inbox.files, aliases)), inbox)
+    judged = layouts.withColumn("missing", F.when(is_sales_file("file_name"), missing_requirements())).selectExpr(
         "file_name",
         "CASE WHEN missing IS NULL THEN 'skipped' WHEN size(missing) > 0 THEN 'refused' ELSE 'accepted' END AS status",
         "missing",
-        "read_order",
-        "coalesce(count, 0) AS records",
+        "rows_in AS records",
+    )
+    accepted_first = [F.expr("status != 'accepted'"), F.col("file_name")]
+    return number_rows(materialize(judged, "file-verdicts"), accepted_first, "place").selectExpr(
+        "file_name", "status", "missing", "if(status = 'accepted', place, NULL) AS read_order", "records"
     )
 
 
 class Intake:
     """An inbox read under the canonical column names, together with what had to be left out."""
 
-    def __init__(self, inbox: Inbox, aliases: Aliases, file_traits: tuple[Column, ...] = ()):
-        """``file_traits`` are further columns for ``rows``, computed once per file from ``delivered``."""
-        candidates = inbox.files.where(is_sales_file("file_name"))
-        self.mapping = materialize(map_headers(candidates, aliases), "header-mapping")
-        self.layouts = file_layouts(candidates, self.mapping)
-        self._records = inbox.records
-        self._trait_names = self.layouts.select(*file_traits).columns
-        accepted = self.layouts.where(~is_refused())
-        layouts = accepted.select("file_name", "width", "sales_cells", "other_cells", *file_traits)
-        self._scanned = _scan(attach(inbox.records, layouts, ["file_name"]).dropna(subset="width"))
-        log_mapping(self.mapping)
-
-    def rows(self) -> DataFrame:
-        """The well-formed records of accepted files: sales columns as text, and the rest in ``other_cells``."""
+    def __init__(self, inbox: Inbox, aliases: Aliases):
+        self._mapping = store_and_log(map_headers(inbox.files.where(is_sales_file("file_name")), aliases))
+        self._traits = file_traits()
+        layouts = _with_record_counts(file_layouts(self._mapping), inbox)
+        described = layouts.withColumns(self._traits | {"missing": missing_requirements()}).drop("delivered")
+        self.files = Files(described, ["file_name"], accepted="count_if(NOT refused)")
+        self._scanned = _scan(self.files.attach_to(inbox.records).where("NOT refused"))
+
+    @property
+    def accepted_files(self) -> int:
+        """How many files can feed the forecast."""
+        return self.files.measured["accepted"]
+
+    def rows(self, with_traits: bool = False) -> DataFrame:
+        """The well-formed records of accepted files: sales columns as text, and the rest in ``other_cells``.
+
+        ``with_traits`` adds what the cleaning rules need to know of each record's file.
+        """
         return self._scanned.where("status = 'ok'").selectExpr(
             "record_id",
             "file_name",
             *(f"get(cells, sales_cells[{index}]) AS {name}" for index, name in enumerate(SALES_COLUMNS)),
             "transform(other_cells, index -> get(cells, index)) AS other_cells",
-            *self._trait_names,
+            *(("rows_in", *self._traits) if with_traits else ()),
         )
 
-    def malformed_records(self) -> DataFrame:
-        """The records of accepted files that were set aside."""
-        return malformed_records(self._scanned)
-
-    def refused_files(self) -> DataFrame:
-        """The files that cannot feed the forecast, with what is ``missing`` and how many ``records`` go unread."""
-        refused = self.layouts.where(is_refused()).select("file_name", missing_requirements().alias("missing"))
-        sizes = self._records.groupBy("file_name").agg(F.count("*").alias("records"))
-        return refused.join(sizes, "file_name", "left").fillna({"records": 0})
-
     def reports(self) -> dict[str, DataFrame]:
         """What a job should publish beside its result so that nothing is left out unseen, by table name."""
         return {
-            "header_mapping": self.mapping,
-            "refused_files": self.refused_files(),
-            "malformed_records": self.malformed_records(),
+            "header_mapping": self._mapping.dropna(subset="position"),
+            "refused_files": self.files.table.where("refused").selectExpr("file_name", "missing", "rows_in AS records"),
+            "malformed_records": malformed_records(self._scanned),
         }

@@ -39,12 +39,18 @@ class RefitCalendar:
         age = f"(day_index - {WARM_UP_DAYS + 1}) % {self.refit_days} + 1"
         return F.expr(f"if(day_index > {WARM_UP_DAYS}, date_sub(date, {age}), NULL)")
 
-    def training_fit_dates(self) -> Column:
-        """The dates of all refits, up to the category's ``last_index``, whose window holds the day."""
+    def with_fits_trained(self, days: DataFrame) -> DataFrame:
+        """The days that any refit up to ``last_index`` trains on, with the ``first_fit`` and ``last_fit`` that do."""
         first = f"greatest({WARM_UP_DAYS} - day_index, pmod({WARM_UP_DAYS} - day_index, {self.refit_days}))"
         last = f"least({self.history_days} - 1, last_index - day_index)"
-        ahead = f"if({first} <= {last}, sequence({first}, {last}, {self.refit_days}), NULL)"
-        return F.expr(f"transform({ahead}, days -> date_add(date, days))")
+        spans = days.selectExpr("*", f"date_add(date, {first}) AS first_fit", f"date_add(date, {last}) AS last_fit")
+        return spans.where("first_fit <= last_fit").withColumn(
+            "last_fit", F.expr(f"date_sub(last_fit, datediff(last_fit, first_fit) % {self.refit_days})")
+        )
+
+    def each_fit_trained(self) -> Column:
+        """One row for each refit from ``first_fit`` to ``last_fit``."""
+        return F.expr(f"explode(sequence(first_fit, last_fit, make_dt_interval({self.refit_days})))")
 
     def with_log(self, series: DataFrame) -> DataFrame:
         """Add ``history_size``, ``refit_triggered`` and the ``fit_date`` that serves each day."""
@@ -57,4 +63,4 @@ class RefitCalendar:
 
     def training_windows(self, series: DataFrame) -> DataFrame:
         """Each day once for every refit that trains on it, under that refit's ``fit_date``."""
-        return series.withColumn("fit_date", F.explode(self.training_fit_dates()))
+        return self.with_fits_trained(series).select(*series.columns, self.each_fit_trained().alias("fit_date"))

@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import column_named_by, first_that_holds
 from tillcast.functions.numbers import NOISE, clip, round_half_even
 from tillcast.functions.text import is_blank, trim
-from tillcast.operators.lookups import attach
+from tillcast.operators.groups import FILE, FILE_AND_CATEGORY, Groups
 from tillcast.operators.parsing import keep_finite
-from tillcast.operators.ranking import count_values, exact_quantiles
 from tillcast.schema import AMOUNT_COLUMNS, FILLED_LABELS, MEASURE_COLUMNS, PRICE_COLUMNS
-from tillcast.sources.scratch import materialize
 
-GROUP = ("source_file", "category")
 UNKNOWN = "Unknown"
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 # Values are capped this many interquartile ranges beyond their quartile.
@@ -49,9 +46,15 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", rejection_reason()).dropna(subset="reason")
 
 
-def rejection_counts(lines: DataFrame) -> DataFrame:
-    """How many lines each file loses, by reason."""
-    return rejected_lines(lines).groupBy("source_file", "reason").agg(F.count("*").alias("lines"))
+def rejection_counts(rejected: DataFrame) -> DataFrame:
+    """How many of the ``rejected_lines`` each file has, by reason."""
+    return rejected.groupBy("source_file", "reason").agg(F.count("*").alias("lines"))
+
+
+def mark_rejected(lines: DataFrame) -> DataFrame:
+    """Add the ``reason`` to rejected lines, which stay to be counted but lose all that could enter a statistic."""
+    marked = lines.withColumn("reason", rejection_reason())
+    return marked.withColumns({name: F.expr(f"nvl2(reason, NULL, {name})") for name in ("category", *MEASURE_COLUMNS)})
 
 
 def fill_unknown_labels(lines: DataFrame) -> DataFrame:
@@ -62,101 +65,55 @@ def fill_unknown_labels(lines: DataFrame) -> DataFrame:
     return flagged.withColumns({name: F.expr(f"if({name}_was_imputed, '{UNKNOWN}', {name})") for name in FILLED_LABELS})
 
 
-def spread_by_column(figures: DataFrame, keys: Sequence[str], columns: Sequence[str], *names: str) -> DataFrame:
-    """Turn one row per key and ``column_name`` into one row per key, with a column ``<column>_<name>`` for each."""
-    return figures.groupBy(*keys).agg(*(
-        F.expr(f"max({name}) FILTER (WHERE column_name = '{column}') AS {column}_{name}")
-        for column in columns
-        for name in names
-    ))
-
-
-def _median_fills(counts: DataFrame) -> DataFrame:
-    """Per group and column with missing values: their number ``n`` and the ``median`` that fills them, if any."""
-    keys = [*GROUP, "column_name"]
-    # A null category stands for the whole file.
-    both_levels = counts.unionByName(counts.withColumn("category", F.lit(None)))
-    medians = materialize(exact_quantiles(both_levels, keys, {"median": 0.5}).drop("n_values"), "medians")
-    of_file = medians.where("category IS NULL").selectExpr("source_file", "column_name", "median AS file_median")
-    gaps = counts.where("value IS NULL").join(medians, keys, "left").join(of_file, ["source_file", "column_name"])
-    return gaps.selectExpr(*keys, "n", "coalesce(median, file_median) AS median")
-
-
-def with_fences(quartiles: DataFrame, least_spread: float = NOISE) -> DataFrame:
-    """Add ``lower_bound`` and ``upper_bound``; both are null where the quartiles coincide, so nothing is capped."""
-    return quartiles.withColumns({
-        "lower_bound": F.expr(f"if(q3 - q1 > {least_spread}D, q1 - {FENCE}D * (q3 - q1), NULL)"),
-        "upper_bound": F.expr(f"if(q3 - q1 > {least_spread}D, q3 + {FENCE}D * (q3 - q1), NULL)"),
-    })
-
-
-def _fences(counts: DataFrame) -> DataFrame:
-    return with_fences(exact_quantiles(counts, [*GROUP, "column_name"], QUARTILES))
+def impute_medians(lines: DataFrame, groups: Groups) -> DataFrame:
+    """Fill and flag missing quantities and prices with the median of their file and category, or else of their file."""
+    informed = groups.quantiles(lines, FILE, MEASURE_COLUMNS, {"file_median": 0.5})
+    informed = groups.quantiles(informed, FILE_AND_CATEGORY, MEASURE_COLUMNS, {"median": 0.5})
+    filled = {name: f"coalesce({name}, {name}_median, {name}_file_median)" for name in MEASURE_COLUMNS}
+    return informed.selectExpr(
+        *(f"{filled.get(name, name)} AS {name}" for name in lines.columns),
+        *(f"{name} IS NULL AND {value} IS NOT NULL AS {name}_was_imputed" for name, value in filled.items()),
+    )
 
 
-def fill_from_medians(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill and flag missing values from the attached ``<column>_median``."""
-    flags = {f"{name}_was_imputed": F.expr(f"{name} IS NULL AND {name}_median IS NOT NULL") for name in columns}
-    filled = lines.withColumns(flags | {name: F.coalesce(name, f"{name}_median") for name in columns})
-    return filled.drop(*(f"{name}_median" for name in columns))
+def _fenced(name: str) -> str:
+    """A value held within the fences of ``<name>_q1`` and ``<name>_q3``, unless these coincide."""
+    spread = f"({name}_q3 - {name}_q1)"
+    held = f"least(greatest({name}, {name}_q1 - {FENCE}D * {spread}), {name}_q3 + {FENCE}D * {spread})"
+    return f"if({name} IS NOT NULL AND {spread} > {NOISE}D, {held}, {name})"
 
 
 def clip_to_fences(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Hold values between the attached ``<column>_lower_bound`` and ``<column>_upper_bound``."""
-    clipped = lines.withColumns({
-        name: F.expr(f"nvl2({name}, least(greatest({name}, {name}_lower_bound), {name}_upper_bound), NULL)")
-        for name in columns
-    })
-    return clipped.drop(*(f"{name}_{side}_bound" for name in columns for side in ("lower", "upper")))
-
-
-def whole_quantities(lines: DataFrame) -> DataFrame:
-    """Round quantities to whole numbers, halves to even."""
-    return lines.withColumn("quantity", F.rint("quantity"))
-
-
-def impute_medians(lines: DataFrame) -> DataFrame:
-    """Fill missing quantities and prices with the median of their file and category, or else of their file."""
-    fills = _median_fills(materialize(count_values(lines, GROUP, MEASURE_COLUMNS), "value-counts"))
-    medians = spread_by_column(fills, GROUP, MEASURE_COLUMNS, "median")
-    return fill_from_medians(attach(lines, medians, GROUP), MEASURE_COLUMNS)
+    """Cap values by the quartiles that are attached to them, which are then dropped."""
+    clipped = lines.withColumns({name: F.expr(_fenced(name)) for name in columns})
+    return clipped.drop(*(f"{name}_{quartile}" for name in columns for quartile in QUARTILES))
 
 
-def cap_outliers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cap extreme values at the fences of their file and category, which keeps the sale instead of deleting it."""
-    fences = _fences(count_values(lines, GROUP, columns))
-    bounds = spread_by_column(fences, GROUP, columns, "lower_bound", "upper_bound")
-    return clip_to_fences(attach(lines, bounds, GROUP), columns)
+def cap_outliers(lines: DataFrame, groups: Groups) -> DataFrame:
+    """Cap extreme quantities and prices at the fences of their file and category, instead of deleting the sale.
 
-
-def impute_and_cap(lines: DataFrame) -> DataFrame:
-    """``impute_medians`` followed by ``cap_outliers``, with one pass over the lines for the statistics of both.
-
-    Filled values count towards the quartiles, which only takes adding them to the value counts.
+    Quantities are then rounded to whole numbers, halves to even.
     """
-    counts = materialize(count_values(lines, GROUP, MEASURE_COLUMNS), "value-counts")
-    fills = _median_fills(counts)
-    fences = _fences(counts.unionByName(fills.withColumnRenamed("median", "value")))
-    figures = fences.unionByName(fills, allowMissingColumns=True)
-    statistics = spread_by_column(figures, GROUP, MEASURE_COLUMNS, "median", "lower_bound", "upper_bound")
-    return clip_to_fences(fill_from_medians(attach(lines, statistics, GROUP), MEASURE_COLUMNS), MEASURE_COLUMNS)
+    capped = clip_to_fences(groups.quantiles(lines, FILE_AND_CATEGORY, MEASURE_COLUMNS, QUARTILES), MEASURE_COLUMNS)
+    return capped.withColumn("quantity", F.rint("quantity"))
 
 
-def outlier_report(lines: DataFrame) -> DataFrame:
+def outlier_report(lines: DataFrame, groups: Groups) -> DataFrame:
     """Per file, category and column: the quartiles, and how many values lie beyond the fences or would change."""
-    keys = [*GROUP, "column_name"]
-    counts = materialize(count_values(lines, GROUP, MEASURE_COLUMNS).where("value IS NOT NULL"), "value-counts")
-    capped = attach(counts, _fences(counts), keys).withColumn(
-        "capped", clip("value", F.col("lower_bound"), F.col("upper_bound"))
-    )
-    beyond = {
-        "n_low": "lower_bound - value",
-        "n_high": "value - upper_bound",
-        "n_changed": "abs(if(column_name = 'quantity' AND lower_bound IS NOT NULL, rint(capped), capped) - value)",
-    }
-    return capped.groupBy(*keys, "n_values", "q1", "q3").agg(
-        *(F.expr(f"sum(if({distance} > {NOISE}D, n, 0)) AS {name}") for name, distance in beyond.items())
+
+    def figures(name: str) -> str:
+        capped = _fenced(name)
+        final = f"rint({capped})" if name == "quantity" else capped
+        return f"""(
+            '{name}' AS column_name, count({name}) AS n_values, max({name}_q1) AS q1, max({name}_q3) AS q3,
+            count_if({capped} - {name} > {NOISE}D) AS n_low, count_if({name} - {capped} > {NOISE}D) AS n_high,
+            count_if({name}_q3 - {name}_q1 > {NOISE}D AND abs({final} - {name}) > {NOISE}D) AS n_changed)"""
+
+    informed = groups.quantiles(lines, FILE_AND_CATEGORY, MEASURE_COLUMNS, QUARTILES)
+    per_group = informed.groupBy(*FILE_AND_CATEGORY).agg(
+        F.expr(f"array({', '.join(map(figures, MEASURE_COLUMNS))}) AS figures")
     )
+    return per_group.select(*FILE_AND_CATEGORY, F.inline("figures")).where("n_values > 0")
 
 
 def recompute_totals(lines: DataFrame) -> DataFrame:
@@ -168,11 +125,11 @@ def recompute_totals(lines: DataFrame) -> DataFrame:
     })
 
 
-def whole_cents(lines: DataFrame) -> DataFrame:
-    """Round totals to two decimals, halves to even."""
-    return lines.withColumn("total_spent", round_half_even("total_spent", 2))
+def cap_totals(lines: DataFrame) -> DataFrame:
+    """Cap totals by the quartiles that are attached to them, and round them to whole cents, halves to even."""
+    return clip_to_fences(lines, ["total_spent"]).withColumn("total_spent", round_half_even("total_spent", 2))
 
 
-def rebuild_totals(lines: DataFrame) -> DataFrame:
+def rebuild_totals(lines: DataFrame, groups: Groups) -> DataFrame:
     """Recompute totals, since stored ones may be stale, then cap and round them."""
-    return whole_cents(cap_outliers(recompute_totals(lines), ["total_spent"]))
+    return cap_totals(groups.quantiles(recompute_totals(lines), FILE_AND_CATEGORY, ["total_spent"], QUARTILES))

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import first_that_holds
 from tillcast.functions.numbers import percent
 from tillcast.operators import demand, forecasts, past_only
-from tillcast.operators.dedup import dedup_by_id
+from tillcast.operators.dedup import drop_repeats, with_sale_key
 from tillcast.operators.headers import Aliases
 from tillcast.operators.parsing import parse_rows
-from tillcast.operators.records import Inbox
+from tillcast.operators.records import Inbox, Intake
 from tillcast.operators.refits import RefitCalendar
-from tillcast.operators.repair import rejection_reason
+from tillcast.operators.repair import valid_lines
 from tillcast.operators.scopes import with_overall_scope
 from tillcast.operators.star import scorecard
-from tillcast.plans.file_cleaning import AS_ROWS, open_inbox
-from tillcast.schema import AMOUNT_COLUMNS, SALES_COLUMNS
+from tillcast.plans.file_cleaning import AS_ROWS
+from tillcast.schema import AMOUNT_COLUMNS
 from tillcast.settings import (
     BASELINE_MODEL,
     DEFAULT_SETTINGS,
@@ -75,14 +75,12 @@ def compare_settings(series: DataFrame, candidates: Sequence[ForecastSettings])
 
 def _first_sales(rows: DataFrame) -> DataFrame:
     """The valid, typed rows without repeats. The earliest sale stands for its repeats, so no later one displaces it."""
-    content = F.sha2(F.to_json(F.struct("source_file", *SALES_COLUMNS, "other_cells")), 256)
-    identified = rows.withColumn("transaction_id", F.when(F.col("has_transaction_id"), F.col("transaction_id")).otherwise(content))
-    typed = parse_rows(identified).select(
-        "source_file", "row_id", "transaction_id", "category", "transaction_date", *AMOUNT_COLUMNS,
-        "discount_applied", "discount_number", "price_source", rejection_reason().alias("reason"),
+    typed = parse_rows(with_sale_key(rows)).select(
+        "source_file", "row_id", "sale", "category", "transaction_date", *AMOUNT_COLUMNS,
+        "discount_applied", "discount_number", "price_source",
     )
-    valid = materialize(typed, "typed-rows").where("reason IS NULL")
-    return materialize(dedup_by_id(valid, ["transaction_date", "source_file", "row_id"]), "first-sales")
+    valid = valid_lines(materialize(typed, "typed-rows"))
+    return drop_repeats(valid, ["sale"], ["transaction_date", "source_file", "row_id"])
 
 
 def leakage_free_forecasts(inbox: Inbox, aliases: Aliases, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -90,7 +88,7 @@ def leakage_free_forecasts(inbox: Inbox, aliases: Aliases, settings: ForecastSet
 
     Rules that judge by the whole history are left out: customer conflicts and the dropping of sparse columns.
     """
-    rows = open_inbox(inbox, aliases).rows().withColumnsRenamed(AS_ROWS)
+    rows = Intake(inbox, aliases).rows(with_traits=True).withColumnsRenamed(AS_ROWS)
     lines = past_only.repair_lines(_first_sales(rows), RefitCalendar.of(settings))
     return forecasts.with_production_forecast(all_forecasts(demand.stored_series(lines), settings))
 

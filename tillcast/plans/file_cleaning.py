@@ -1,91 +1,98 @@
 """Cleaning each sales file on its own, for all files in one plan.
 
-The order of the rules matters: repeats go first, then text is typed, then impossible rows go, and only the
-remaining rows feed the medians and fences.
+The order of the rules matters: repeats go first, then impossible rows, and only the remaining rows feed the medians
+and fences. Files of ordinary size pass through all of it with a single shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators import repair
-from tillcast.operators.dedup import dedup_within_files
-from tillcast.operators.file_columns import delivered_columns, is_refused, presence_flags, price_source
-from tillcast.operators.headers import Aliases
-from tillcast.operators.lookups import Lookup
+from tillcast.operators.dedup import with_sale_key
+from tillcast.operators.file_columns import describe_files
+from tillcast.operators.groups import Groups
 from tillcast.operators.parsing import add_date_parts, parse_rows, scale_discounts
-from tillcast.operators.records import Inbox, Intake
-from tillcast.schema import DATE_PART_COLUMNS, FILLED_LABELS, MEASURE_COLUMNS, PRICE_COLUMNS, SALES_COLUMNS, imputed_flags
+from tillcast.operators.records import Intake
+from tillcast.schema import DATE_PART_COLUMNS, FILLED_LABELS, MEASURE_COLUMNS, SALES_COLUMNS, imputed_flags
 from tillcast.sources.scratch import materialize
 
-CLEANED_COLUMNS = (*SALES_COLUMNS, *DATE_PART_COLUMNS, *imputed_flags([*FILLED_LABELS, *MEASURE_COLUMNS, "total_spent"]))
+FLAG_COLUMNS = imputed_flags([*FILLED_LABELS, *MEASURE_COLUMNS, "total_spent"])
 
 # Rules know a row as (source_file, row_id); an inbox knows it as (file_name, record_id).
 AS_ROWS = {"file_name": "source_file", "record_id": "row_id"}
 AS_RECORDS = {row_name: record_name for record_name, row_name in AS_ROWS.items()}
 
 
-def _file_traits() -> tuple[Column, ...]:
-    return price_source(), *presence_flags(["transaction_id", *FILLED_LABELS])
+def dedup_within_files(rows: DataFrame, groups: Groups) -> DataFrame:
+    """Of rows from ``with_sale_key``, keep the lowest ``row_id`` of each file's sale, and count its ``copies``."""
+    return groups.drop_repeats(rows, ["source_file", "sale"], "row_id")
 
 
-def open_inbox(inbox: Inbox, aliases: Aliases) -> Intake:
-    """Read an inbox for cleaning. A file has a column if one of its headers maps to it, even if it stays empty."""
-    return Intake(inbox, aliases, _file_traits())
+def _apply_rules(rows: DataFrame, groups: Groups) -> DataFrame:
+    typed = groups.gather(parse_rows(with_sale_key(rows).drop("other_cells")))
+    unique = scale_discounts(dedup_within_files(typed, groups), groups)
+    filled = repair.impute_medians(repair.mark_rejected(unique), groups)
+    repaired = repair.rebuild_totals(repair.cap_outliers(filled, groups), groups)
+    return repair.fill_unknown_labels(repaired).select(
+        "row_id", "source_file", *SALES_COLUMNS, *FLAG_COLUMNS, "copies", "reason"
+    )
 
 
+@dataclass(frozen=True)
 class FileCleaning:
-    """The per-file rules applied to text rows. The rows are read, de-duplicated and typed once, on construction."""
+    """The outcome of the per-file rules.
+
+    ``rows`` has one row per sale of the accepted files, rejected ones included. ``refused`` lists the other files'
+    ``source_file`` and ``rows_in``.
+    """
 
-    def __init__(self, rows: DataFrame, refused: DataFrame):
-        """``rows`` come from accepted files; ``refused`` lists the others' ``source_file`` and ``rows_in``."""
-        typed = parse_rows(dedup_within_files(rows).drop("other_cells"))
-        self._screened = materialize(typed.withColumn("reason", repair.rejection_reason()), "typed-rows")
-        self._refused = refused
+    rows: DataFrame
+    refused: DataFrame
 
     @classmethod
     def of_table(cls, rows: DataFrame) -> FileCleaning:
         """Clean rows that already use the sales column names. A file has a column if any of its rows fills it."""
-        verdicts = delivered_columns(rows).select("source_file", "rows_in", is_refused().alias("refused"), *_file_traits())
-        files = Lookup(verdicts, ["source_file"])
-        return cls(files.attach_to(rows).where("NOT refused").drop("refused", "rows_in"), files.table.where("refused"))
+        files = describe_files(rows, SALES_COLUMNS)
+        return cls(files.run(_apply_rules, files.attach_to(rows).where("NOT refused")), files.table.where("refused"))
 
     @classmethod
     def of_intake(cls, intake: Intake) -> FileCleaning:
-        """Clean the well-formed records of an inbox from ``open_inbox``."""
-        refused = intake.refused_files().selectExpr("file_name AS source_file", "records AS rows_in")
-        return cls(intake.rows().withColumnsRenamed(AS_ROWS), refused)
+        """Clean the well-formed records of an inbox. A file has a column if a header maps to it, even if it is empty."""
+        rows = intake.rows(with_traits=True).withColumnsRenamed(AS_ROWS)
+        return cls(intake.files.run(_apply_rules, rows), intake.files.table.where("refused").withColumnsRenamed(AS_ROWS))
+
+    def stored(self) -> FileCleaning:
+        """Do the work now, for a caller that will read the outcome more than once."""
+        return replace(self, rows=materialize(self.rows, "cleaned-rows"))
 
     def lines(self) -> DataFrame:
         """The cleaned sales lines, with a flag for every value that was filled or rebuilt."""
-        valid = repair.fill_unknown_labels(scale_discounts(self._screened).where("reason IS NULL"))
-        repaired = repair.rebuild_totals(repair.whole_quantities(repair.impute_and_cap(valid)))
-        return add_date_parts(repaired).select("row_id", "source_file", *CLEANED_COLUMNS)
+        kept = add_date_parts(self.rows.where("reason IS NULL"))
+        return kept.select("row_id", "source_file", *SALES_COLUMNS, *DATE_PART_COLUMNS, *FLAG_COLUMNS)
 
     def counts(self) -> DataFrame:
-        """Per file: how many rows each rule removes and how many values it fills.
+        """Per file: how many rows each rule removed and how many values it filled."""
+
+        def flagged(*columns: str) -> str:
+            return " + ".join(f"count_if(reason IS NULL AND {flag})" for flag in imputed_flags(columns))
 
-        No medians are needed for that: a gap is filled exactly if the file has any valid value in that column.
-        """
-        valid = "FILTER (WHERE reason IS NULL)"
-        fillable = {name: f"count({name}) {valid} > 0" for name in MEASURE_COLUMNS}
-        priced = " OR ".join(f"(bool_or(price_source = '{name}') AND {fillable[name]})" for name in PRICE_COLUMNS)
         counts = {
             "duplicates_removed": "sum(copies - 1)",
             "missing_critical_removed": "count_if(reason IN ('missing_category', 'missing_date'))",
             "impossible_removed": "count_if(reason IN ('impossible_price', 'impossible_quantity'))",
-            "rows_out": f"count(*) {valid}",
-            "labels_filled": " + ".join(f"count_if({flag}) {valid}" for flag in imputed_flags(FILLED_LABELS)),
-            "numbers_imputed": " + ".join(
-                f"if({fillable[name]}, count_if({name} IS NULL) {valid}, 0)" for name in MEASURE_COLUMNS
-            ),
-            "totals_rebuilt": f"if(({priced}) AND {fillable['quantity']}, count(*) {valid}, 0)",
+            "rows_out": "count_if(reason IS NULL)",
+            "labels_filled": flagged(*FILLED_LABELS),
+            "numbers_imputed": flagged(*MEASURE_COLUMNS),
+            "totals_rebuilt": flagged("total_spent"),
         }
-        accepted = repair.fill_unknown_labels(self._screened).groupBy("source_file").agg(
+        accepted = self.rows.groupBy("source_file").agg(
             F.lit(False).alias("refused"),
             F.sum("copies").alias("rows_in"),
             *(F.expr(sql).alias(name) for name, sql in counts.items()),
         )
         nothing = (f"0L AS {name}" for name in counts)
-        return accepted.unionByName(self._refused.selectExpr("source_file", "true AS refused", "rows_in", *nothing))
+        return accepted.unionByName(self.refused.selectExpr("source_file", "refused", "rows_in", *nothing))

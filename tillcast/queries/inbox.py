@@ -36,7 +36,8 @@ def csv_record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each header cell of each file maps to a sales column."""
-    return headers.map_headers(read_table(spark, data_dir, "inbox_files"), load_aliases(spark, data_dir))
+    mapping = headers.map_headers(read_table(spark, data_dir, "inbox_files"), load_aliases(spark, data_dir))
+    return mapping.dropna(subset="position")
 
 
 def header_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def header_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sales columns each sales file delivers, and under which header."""
     files = read_table(spark, data_dir, "inbox_files").where(records.is_sales_file("file_name"))
-    return headers.column_availability(files, headers.map_headers(files, load_aliases(spark, data_dir)))
+    return headers.column_availability(headers.map_headers(files, load_aliases(spark, data_dir)))
 
 
 def leakage_free_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Repairs, cross-file rules and profiles on ``ledger_lines``: sales lines that are typed but not yet repaired."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import customers, estimates, past_only, repair
 from tillcast.operators.dedup import count_repeats
-from tillcast.operators.file_columns import with_file_traits
+from tillcast.operators.file_columns import describe_files, with_file_traits
+from tillcast.operators.groups import Rule
 from tillcast.operators.missing import column_verdicts
 from tillcast.operators.refits import RefitCalendar
 from tillcast.plans.cleaning import combine_files, with_all_sales_columns
@@ -34,14 +37,22 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.valid_lines(repair.finite_numbers(load_lines(spark, data_dir)))
 
 
+def _per_file(spark: SparkSession, data_dir: str, rule: Rule, judged_by: Sequence[str] = ()) -> DataFrame:
+    """A rule applied to the valid lines. What a file delivers is ``judged_by`` all its lines, rejected ones too."""
+    lines = repair.finite_numbers(load_lines(spark, data_dir))
+    files = describe_files(lines, judged_by)
+    return files.run(rule, repair.valid_lines(files.attach_to(lines)))
+
+
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that cannot be repaired, and why. Kept lines and the counts per file are published beside them."""
     lines = repair.finite_numbers(load_lines(spark, data_dir))
+    rejected = repair.rejected_lines(lines)
     with scratch_store(spark, "quarantine").draft() as draft:
         draft.write_all({
             "kept_lines": repair.valid_lines(lines),
-            "rejected_lines": repair.rejected_lines(lines),
-            "rejection_counts": repair.rejection_counts(lines),
+            "rejected_lines": rejected,
+            "rejection_counts": repair.rejection_counts(rejected),
         })
         return draft.commit().read("rejected_lines").select("line_id", "source_file", "reason")
 
@@ -54,25 +65,24 @@ def fill_unknown_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_category_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantities and prices with their file's and category's median where missing, and a flag for each fill."""
-    filled = repair.impute_medians(_valid(spark, data_dir))
+    filled = _per_file(spark, data_dir, repair.impute_medians)
     return filled.select("line_id", *MEASURE_COLUMNS, *imputed_flags(MEASURE_COLUMNS))
 
 
 def winsorize_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantities and prices capped at the interquartile fences of their file and category."""
-    capped = repair.cap_outliers(_valid(spark, data_dir), MEASURE_COLUMNS)
-    return repair.whole_quantities(capped).select("line_id", *MEASURE_COLUMNS)
+    return _per_file(spark, data_dir, repair.cap_outliers).select("line_id", *MEASURE_COLUMNS)
 
 
 def outlier_bounds_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles, and the number of values beyond the fences, per file, category and column."""
-    return repair.outlier_report(_valid(spark, data_dir))
+    return _per_file(spark, data_dir, repair.outlier_report)
 
 
 def rebuild_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's total recomputed from price, quantity and discount, then capped and rounded."""
-    priced = with_file_traits(repair.finite_numbers(load_lines(spark, data_dir)), PRICE_COLUMNS)
-    return repair.rebuild_totals(repair.valid_lines(priced)).select("line_id", "total_spent", "total_spent_was_imputed")
+    rebuilt = _per_file(spark, data_dir, repair.rebuild_totals, judged_by=PRICE_COLUMNS)
+    return rebuilt.select("line_id", "total_spent", "total_spent_was_imputed")
 
 
 def past_only_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.functions.numbers import percent
 from tillcast.operators import parsing
 from tillcast.operators.anomalies import with_z_scores
-from tillcast.operators.dedup import dedup_by_id, dedup_within_files
+from tillcast.operators.dedup import dedup_by_id, with_sale_key
 from tillcast.operators.demand import daily_series
-from tillcast.operators.file_columns import with_file_traits
+from tillcast.operators.file_columns import describe_files
+from tillcast.operators.groups import LargeGroups
 from tillcast.operators.missing import missing_counts
 from tillcast.plans.cleaning import append_to_audit_log
-from tillcast.plans.file_cleaning import FileCleaning
+from tillcast.plans.file_cleaning import FileCleaning, dedup_within_files
 from tillcast.schema import AMOUNT_COLUMNS, DATE_PART_COLUMNS, LABEL_COLUMNS
+from tillcast.sources.scratch import materialize
 from tillcast.sources.store import scratch_store
 from tillcast.sources.tables import read_table
 
@@ -20,16 +22,20 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "till_rows")
 
 
+def _unique_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _rows(spark, data_dir)
+    files = describe_files(rows, ["transaction_id"])
+    return files.run(dedup_within_files, with_sale_key(files.attach_to(rows)))
+
+
 def dedup_within_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that remain of each file's repeated sales, with the number of copies each stands for."""
-    kept = dedup_within_files(with_file_traits(_rows(spark, data_dir), ["transaction_id"]))
-    return kept.select("row_id", "source_file", "transaction_id", "copies")
+    return _unique_rows(spark, data_dir).select("row_id", "source_file", "transaction_id", "copies")
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of missing values per file and column after de-duplication, before any repair."""
-    kept = dedup_within_files(with_file_traits(_rows(spark, data_dir), ["transaction_id"]))
-    return missing_counts(kept).select(
+    return missing_counts(_unique_rows(spark, data_dir)).select(
         "source_file", "column_name", "n_rows", "n_missing", percent("n_missing", "n_rows").alias("missing_pct")
     )
 
@@ -41,7 +47,7 @@ def normalize_text_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_gender_country_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender, country and sales channel in their standard forms."""
-    labelled = parsing.normalize_labels(_rows(spark, data_dir), ["gender", "channel"])
+    labelled = parsing.normalize_labels(_rows(spark, data_dir))
     return parsing.normalize_vocabulary(labelled).select("row_id", "gender", "country", "channel")
 
 
@@ -52,7 +58,7 @@ def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discounts as rates from 0 to 1, with the scale found for each file."""
-    scaled = parsing.scale_discounts(parsing.read_discounts(_rows(spark, data_dir)))
+    scaled = parsing.scale_discounts(parsing.read_discounts(_rows(spark, data_dir)), LargeGroups())
     return scaled.select("row_id", "source_file", "discount_scale", "discount_applied")
 
 
@@ -80,6 +86,7 @@ def raw_rows_to_demand_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = clean_each_file(spark, data_dir).select(
         *order, "transaction_id", "category", "transaction_date", "quantity", "total_spent"
     )
-    return with_z_scores(daily_series(dedup_by_id(lines, order))).where("z_score_flag").selectExpr(
+    unique = dedup_by_id(materialize(lines, "cleaned-lines"), order)
+    return with_z_scores(daily_series(unique)).where("z_score_flag").selectExpr(
         "date", "category", "units_sold AS units", "revenue", "n_transactions", "z_score", "anomaly_type"
     )

@@ -10,12 +10,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.errors import TillcastError
 from tillcast.sources.files import OwnFolder, full_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A scan cannot split a row group. Small ones let the next step spread evenly, however unevenly this one wrote.
+WRITE_OPTIONS = {"parquet.block.size": 8 * 1024 * 1024, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -62,5 +65,12 @@ def materialize(table: DataFrame, label: str, spark: SparkSession | None = None)
     """Compute ``table`` now and return a scan of the stored result, in the table's own session or the given one."""
     spark = spark or table.sparkSession
     path = new_path(spark, label)
-    table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    table.write.options(**WRITE_OPTIONS).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def materialize_and_measure(table: DataFrame, label: str, **measures: str) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and also return the values of SQL aggregates that are taken in the same pass."""
+    seen = Observation()
+    stored = materialize(table.observe(seen, *(F.expr(sql).alias(name) for name, sql in measures.items())), label)
+    return stored, seen.get

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tillcast.operators.headers import Aliases
-from tillcast.operators.records import Inbox
+from tillcast.operators.records import Inbox, Intake
 from tillcast.plans.cleaning import SALES
-from tillcast.plans.file_cleaning import AS_RECORDS, FileCleaning, open_inbox
+from tillcast.plans.file_cleaning import AS_RECORDS, FileCleaning
 from tillcast.sources.inbox import read_folder, scanned_file_name
 from tillcast.sources.store import Draft, Snapshot, Store
 from tillcast.streaming.landing import NO_AGE_LIMIT
@@ -16,7 +16,7 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 
 def append_cleaned(draft: Draft, inbox: Inbox, aliases: Aliases) -> None:
     """Clean each file alone and append its lines to ``sales``, and what was left out to the report tables."""
-    intake = open_inbox(inbox, aliases)
+    intake = Intake(inbox, aliases)
     draft.append_all({SALES: FileCleaning.of_intake(intake).lines().withColumnsRenamed(AS_RECORDS)} | intake.reports())
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators import lateness
-from tillcast.operators.dedup import keep_first, with_sale_key
+from tillcast.operators.dedup import group_by_text, with_trimmed_ids
 from tillcast.sources import scratch
 from tillcast.sources.store import Draft, Store
 from tillcast.streaming.runner import STATE_ON_DISK, default_settings, publish_batches
@@ -19,15 +19,16 @@ def pass_first_arrivals(lines: DataFrame, store: Store) -> DataFrame:
     ``dropDuplicates`` would keep any line of a batch rather than the first. The state here counts each id's lines
     instead, without time limit, and an id is new exactly if all its lines so far are in the current batch.
     """
-    keyed = with_sale_key(lines.where("line_id IS NOT NULL"), ["line_id"])
+    keyed = with_trimmed_ids(lines.where("line_id IS NOT NULL"))
+    arrival = F.struct(*dict.fromkeys(["arrived_at", "line_id", *lines.columns]))
     seen = keyed.where("transaction_id IS NOT NULL").groupBy("transaction_id").agg(F.count("*").alias("seen"))
 
     def append_new(draft: Draft, lines_and_counts: DataFrame) -> None:
-        is_new = F.expr("coalesce(max(seen) = count(line_id), true) AS is_new")
-        # Lines have no count, and null sorts first.
-        order = ["seen", "arrived_at", "line_id"]
-        firsts = keep_first(lines_and_counts, ["transaction_id", "unidentified"], order, is_new)
-        draft.append(UNIQUE_LINES, firsts.where("is_new").select(*lines.columns))
+        per_id = group_by_text(lines_and_counts.dropna(subset="transaction_id"), ["transaction_id"]).agg(
+            F.min(F.when(F.isnull("seen"), arrival)).alias("first"), F.expr("max(seen) = count(line_id) AS is_new")
+        )
+        without_id = lines_and_counts.where("transaction_id IS NULL").select(*lines.columns)
+        draft.append(UNIQUE_LINES, without_id.unionByName(per_id.where("is_new").select("first.*")))
 
     with default_settings(store.spark, STATE_ON_DISK):
         both = keyed.unionByName(seen, allowMissingColumns=True)
