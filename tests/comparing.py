@@ -1,14 +1,19 @@
 """Comparing a Spark result with another one, or with DuckDB's over the same Parquet tables."""
 
 import math
+from collections.abc import Callable, Hashable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TOLERANCE = 1e-9
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement, with each table of ``data_dir`` as a view."""
@@ -44,3 +49,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for got, wanted in zip(_sorted_rows(actual, columns), _sorted_rows(expected, columns)):
         differences = {name: pair for name, *pair in zip(columns, got, wanted) if not _alike(*pair)}
         assert not differences, f"{differences} in the row {wanted[:4]}"
+
+
+@contextmanager
+def comparisons(spark: SparkSession, cases: Mapping[Hashable, tuple[Query, str, str]]) -> Iterator[dict]:
+    """Start comparing each case's query with its statement on its tables; yields a future per case.
+
+    On small tables a query mostly waits for its own plan, so several run at once.
+    """
+
+    def compare(query: Query, statement: str, data_dir: str) -> None:
+        assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
+
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {key: pool.submit(compare, *case) for key, case in cases.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)

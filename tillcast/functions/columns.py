@@ -7,10 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillcast.session import send_with_tasks
-
-send_with_tasks(__name__)
-
 ColumnOrName = Column | str
 
 

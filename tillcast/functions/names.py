@@ -9,9 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import ColumnOrName, per_distinct_text
-from tillcast.session import send_with_tasks
-
-send_with_tasks(__name__)
 
 
 def normal_name(name: ColumnOrName) -> Column:

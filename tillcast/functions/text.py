@@ -8,9 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import per_distinct_text
-from tillcast.session import send_with_tasks
-
-send_with_tasks(__name__)
 
 # Every character with the Unicode property White_Space.
 WHITE_SPACE = (

@@ -1,24 +1,23 @@
 """Isolation forest (Liu, Ting and Zhou, 2008) for one training window.
 
 All trees grow together, level by level, as flat arrays: node ``i`` of a level has the children ``2i`` and ``2i + 1``.
-A node that cannot be split passes its points on to the left without adding to their path length.
+A node whose points agree in the feature that it drew passes them on to the left without adding to their path length.
 """
 
+import io
 from typing import NamedTuple
 
 import numpy as np
 
-from tillcast.session import send_with_tasks
 from tillcast.settings import CONTAMINATION
 
-send_with_tasks(__name__)
-
 FEATURES = ("units_sold", "revenue", "avg_price", "day_of_week")
 TREES = 100
 SAMPLE_SIZE = 256
 SEED = 42
 # Sums differ in their last bits with the order of their lines. Rounding keeps that from changing a tree.
 FEATURE_DECIMALS = 6
+_LARGEST_FEATURE = 1e37
 
 
 class Forest(NamedTuple):
@@ -30,63 +29,69 @@ class Forest(NamedTuple):
     threshold: float
 
 
+def _as_points(days: np.ndarray) -> np.ndarray:
+    return days.clip(-_LARGEST_FEATURE, _LARGEST_FEATURE).round(FEATURE_DECIMALS).astype(np.float32, order="C")
+
+
 def _expected_depth(sizes: np.ndarray) -> np.ndarray:
     """The mean path length that isolating a point among so many others would still take."""
     many = np.maximum(sizes, 3)
     return np.where(sizes > 2, 2 * (np.log(many - 1) + np.euler_gamma - (many - 1) / many), sizes == 2)
 
 
-def _descend(points: np.ndarray, rows: np.ndarray, nodes: np.ndarray, features: np.ndarray, splits: np.ndarray):
-    return 2 * nodes + (points.take(rows * points.shape[1] + features.take(nodes)) > splits.take(nodes))
+def _scores(rows: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    """Single-precision depths add up exactly in any order, so equal days get equal scores."""
+    return 2.0 ** -(np.bincount(rows, depths) / TREES)
 
 
 def fit(days: np.ndarray, fit_index: int) -> Forest:
     """Grow a forest on an array of days by ``FEATURES``. The same window and index always give the same forest."""
-    random = np.random.default_rng([SEED, fit_index])
-    points = np.ascontiguousarray(days.round(FEATURE_DECIMALS))
+    random, points = np.random.default_rng([SEED, fit_index]), _as_points(days)
     size = min(SAMPLE_SIZE, len(points))
-    rows = random.permuted(np.tile(np.arange(len(points)), (TREES, 1)), axis=1)[:, :size].ravel()
-    sampled = np.ascontiguousarray(points[rows].T)
-    nodes, depths, features, splits = np.repeat(np.arange(TREES), size), np.zeros(TREES), [], []
+    # Every day descends every tree, to find the threshold. The trees' own samples come first and decide the splits.
+    rows = random.permuted(np.repeat(np.arange(len(points)), TREES).reshape(-1, TREES), axis=0).ravel()
+    offsets, nodes, sample = rows * len(FEATURES), np.tile(np.arange(TREES), len(points)), slice(size * TREES)
+    depths, features, splits = np.zeros(TREES), [], []
     for _ in range((size - 1).bit_length()):
-        # Start each node from one of its own points, so that empty nodes have no spread.
-        member = np.zeros(len(depths), dtype=np.intp)
-        member[nodes] = np.arange(len(nodes))
-        low, high = sampled.take(member, axis=1), sampled.take(member, axis=1)
-        for feature, values in enumerate(sampled):
-            np.minimum.at(low[feature], nodes, values)
-            np.maximum.at(high[feature], nodes, values)
-        chosen = np.argmax(random.random(low.shape) * (high > low), axis=0)
-        low, high = (bound[chosen, np.arange(len(depths))] for bound in (low, high))
-        features.append(chosen)
-        splits.append(np.where(high > low, low + (high - low) * random.random(len(low)), np.inf))
-        nodes = _descend(points, rows, nodes, features[-1], splits[-1])
+        feature = random.integers(len(FEATURES), size=len(depths), dtype=np.uint8)
+        values = points.take(offsets + feature.take(nodes))
+        low, high = (np.full(len(depths), sign * _LARGEST_FEATURE, np.float32) for sign in (1, -1))
+        np.minimum.at(low, nodes[sample], values[sample])
+        np.maximum.at(high, nodes[sample], values[sample])
+        split = np.where(high > low, low + (high - low) * random.random(len(low), np.float32), np.float32("inf"))
+        nodes = 2 * nodes + (values > split.take(nodes))
         depths = np.repeat(depths + (high > low), 2)
+        features.append(feature)
+        splits.append(split)
     remaining = _expected_depth(np.arange(size + 1))
-    leaf_depths = (depths + remaining[np.bincount(nodes, minlength=len(depths))]) / remaining[size]
-    forest = Forest(np.concatenate(features), np.concatenate(splits), leaf_depths, 1.0)
-    return forest._replace(threshold=float(np.quantile(score(forest, days), 1 - CONTAMINATION)))
+    leaf_depths = depths + remaining[np.bincount(nodes[sample], minlength=len(depths))]
+    leaf_depths = (leaf_depths / remaining[size]).astype(np.float32)
+    threshold = np.quantile(_scores(rows, leaf_depths.take(nodes)), 1 - CONTAMINATION)
+    return Forest(np.concatenate(features), np.concatenate(splits), leaf_depths, float(threshold))
 
 
 def score(forest: Forest, days: np.ndarray) -> np.ndarray:
     """Anomaly scores between 0 and 1, higher for days that few splits isolate."""
-    points = np.ascontiguousarray(days.round(FEATURE_DECIMALS))
+    points = _as_points(days)
     rows, nodes = np.divmod(np.arange(len(points) * TREES), TREES)
-    start = 0
-    while start < len(forest.splits):
-        nodes = _descend(points, rows, nodes, forest.features[start:], forest.splits[start:])
-        start = 2 * start + TREES
-    return 2.0 ** -forest.leaf_depths.take(nodes).reshape(-1, TREES).mean(axis=1)
+    level = 0
+    while level < len(forest.splits):
+        values = points.take(rows * len(FEATURES) + forest.features[level:].take(nodes))
+        nodes = 2 * nodes + (values > forest.splits[level:].take(nodes))
+        level = 2 * level + TREES
+    return _scores(rows, forest.leaf_depths.take(nodes))
 
 
 def to_bytes(forest: Forest) -> bytes:
     """A forest as one value of a binary column."""
-    return np.concatenate([[forest.threshold], forest.features, forest.splits, forest.leaf_depths]).tobytes()
+    with io.BytesIO() as data:
+        for part in forest:
+            np.save(data, part)
+        return data.getvalue()
 
 
-def from_bytes(data: bytes) -> Forest:
-    """The inverse of ``to_bytes``. Each tree has one leaf more than it has inner nodes."""
-    numbers = np.frombuffer(data)
-    inner = (len(numbers) - 1 - TREES) // 3
-    threshold, features, splits, leaf_depths = np.split(numbers, [1, 1 + inner, 1 + 2 * inner])
-    return Forest(features.astype(np.intp), splits, leaf_depths, float(threshold[0]))
+def from_bytes(saved: bytes) -> Forest:
+    """The inverse of ``to_bytes``."""
+    with io.BytesIO(saved) as data:
+        *arrays, threshold = [np.load(data) for _ in Forest._fields]
+    return Forest(*arrays, float(threshold))

@@ -3,10 +3,6 @@
 import math
 from collections.abc import Sequence
 
-from tillcast.session import send_with_tasks
-
-send_with_tasks(__name__)
-
 WEIGHT_NAMES = ("w_trend", "w_sin", "w_cos", "w_weekend", "intercept")
 UNTRAINED = (0.0,) * len(WEIGHT_NAMES)
 

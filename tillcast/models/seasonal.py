@@ -6,10 +6,6 @@ aggregates (``operators.forecasts.fit_seasonal``); this form of the same fit ser
 
 import numpy as np
 
-from tillcast.session import send_with_tasks
-
-send_with_tasks(__name__)
-
 # The sum of squared day offsets in a window of 90 days. Such a window yields half its apparent slope, a year nearly
 # all of it, and the first three weeks almost none: too little to extrapolate for a month.
 TREND_PENALTY = 90**3 / 12

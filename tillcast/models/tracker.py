@@ -6,11 +6,8 @@ from dataclasses import dataclass, field
 import numpy as np
 
 from tillcast.models import forest, online, seasonal
-from tillcast.session import send_with_tasks
 from tillcast.settings import SEASON_DAYS, WARM_UP_DAYS, ForecastSettings
 
-send_with_tasks(__name__, "tillcast.settings")
-
 STATE_SCHEMA = (
     "last_day int, n_days int, mean_units double, m2 double, weights array<double>, last_refit_day int, "
     "recent_units array<double>, recent_revenue array<double>, recent_prices array<double>, "

@@ -13,11 +13,19 @@ from pyspark.sql.window import WindowSpec
 from tillcast.errors import InputError
 from tillcast.functions.columns import column_named_by, first_that_holds
 from tillcast.functions.dates import is_weekend
-from tillcast.functions.numbers import finite
+from tillcast.functions.numbers import finite, percent
 from tillcast.functions.text import trim
 from tillcast.operators.file_columns import with_file_traits
 from tillcast.operators.parsing import keep_finite
-from tillcast.schema import AMOUNT_COLUMNS, PRICE_COLUMNS, REQUIRED_COLUMNS, require_columns
+from tillcast.schema import (
+    AMOUNT_COLUMNS,
+    MEASURE_COLUMNS,
+    PRICE_COLUMNS,
+    REQUIRED_COLUMNS,
+    imputed_flags,
+    require_columns,
+)
+from tillcast.session import shuffle_partitions
 from tillcast.settings import WARM_UP_DAYS
 from tillcast.sources.scratch import materialize
 
@@ -133,8 +141,9 @@ def with_calendar(days: DataFrame) -> DataFrame:
 
 
 def series_of(totals: DataFrame) -> DataFrame:
-    """The daily series that all models work on."""
-    return with_calendar(with_avg_price(fill_gaps(totals)).select(*DEMAND_COLUMNS))
+    """The daily series that all models work on. Categories spread over all tasks, however few bytes they have."""
+    spread = totals.repartition(shuffle_partitions(totals.sparkSession), "category")
+    return with_calendar(with_avg_price(fill_gaps(spread)).select(*DEMAND_COLUMNS))
 
 
 def daily_series(lines: DataFrame) -> DataFrame:
@@ -147,6 +156,18 @@ def stored_series(lines: DataFrame) -> DataFrame:
     return series_of(materialize(daily_totals(lines), "daily-totals"))
 
 
+def imputed_shares(lines: DataFrame) -> DataFrame:
+    """Per category and day of cleaned lines: how much of the demand was filled in by the cleaning, not recorded."""
+    filled = " OR ".join(imputed_flags(MEASURE_COLUMNS))
+    days = usable(as_sales(lines)).groupBy("date", "category").agg(
+        F.count("*").alias("n_transactions"),
+        F.expr(f"count_if({filled}) AS imputed_lines"),
+        F.sum("quantity").alias("units_sold"),
+        F.expr("sum(if(quantity_was_imputed, quantity, 0)) AS imputed_units"),
+    )
+    return days.withColumn("imputed_units_pct", percent("imputed_units", "units_sold"))
+
+
 def active_periods(totals: DataFrame) -> DataFrame:
     """Per category: the span of its series, how many days had sales, and its longest run of empty days."""
     gaps = totals.withColumn("gap", F.datediff("date", F.lag("date").over(by_day())) - 1)

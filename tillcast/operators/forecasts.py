@@ -11,10 +11,7 @@ from tillcast.models.seasonal import TREND_PENALTY, WEEKDAY_PENALTY
 from tillcast.operators.demand import TOTALS, series_of
 from tillcast.operators.refits import RefitCalendar
 from tillcast.schema import shop_keys
-from tillcast.session import send_with_tasks, shuffle_partitions
-from tillcast.settings import FORECAST_COLUMNS, NO_MODEL, SEASON_DAYS, WARM_UP_DAYS
-
-send_with_tasks(__name__)
+from tillcast.settings import FORECAST_COLUMNS, INTERVAL_LEVEL, NO_MODEL, SEASON_DAYS, WARM_UP_DAYS
 
 
 def as_forecast(prediction: str) -> Column:
@@ -62,9 +59,8 @@ def _learn_online(days: pa.Table) -> pa.Table:
 
 def with_online_forecast(series: DataFrame) -> DataFrame:
     """Add ``online_model_forecast``. Each step depends on the one before, so a category's days share a task."""
-    spread = series.repartition(shuffle_partitions(series.sparkSession), "category")
     schema = f"{series.schema.toNullable().toDDL()}, online_model_forecast double"
-    predicted = spread.groupBy("category").applyInArrow(_learn_online, schema)
+    predicted = series.groupBy("category").applyInArrow(_learn_online, schema)
     return predicted.withColumn("online_model_forecast", online_forecast())
 
 
@@ -97,6 +93,25 @@ def with_seasonal_forecast(series: DataFrame, calendar: RefitCalendar) -> DataFr
     return apply_seasonal(series, fit_seasonal(calendar.training_windows(series), calendar), calendar)
 
 
+def with_interval(days: DataFrame, calendar: RefitCalendar) -> DataFrame:
+    """Add bounds around the ``prophet_forecast`` that should hold ``INTERVAL_LEVEL`` of the days.
+
+    Their distance is that quantile of the absolute errors made up to the day's refit, within the length of a training
+    window. Demand is too skewed for a normal interval. The days of the first fit have no errors to go by.
+    """
+    recent = Window.partitionBy("category").orderBy(F.unix_date("fit_date")).rangeBetween(-calendar.history_days, -1)
+    per_fit = days.dropna(subset="fit_date").groupBy(*calendar.fit_keys).agg(
+        F.expr("collect_list(abs(units_sold - prophet_forecast)) AS errors")
+    )
+    known = per_fit.withColumn("errors", F.sort_array(F.flatten(F.collect_list("errors").over(recent))))
+    margins = known.selectExpr(*calendar.fit_keys, f"get(errors, int(ceil({INTERVAL_LEVEL} * size(errors))) - 1) AS margin")
+    return days.join(margins, calendar.fit_keys, "left").select(
+        *days.columns,
+        as_forecast("prophet_forecast - margin").alias("lower_bound"),
+        as_forecast("prophet_forecast + margin").alias("upper_bound"),
+    )
+
+
 def next_day_forecasts(totals: DataFrame, calendar: RefitCalendar) -> DataFrame:
     """Every model's forecast for the day after each category's last."""
     tomorrow = totals.groupBy("category").agg(F.date_add(F.max("date"), 1).alias("date"))

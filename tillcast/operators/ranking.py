@@ -20,13 +20,16 @@ _SMALLEST_EXPONENT = -1075
 
 def count_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """How often (``n``) each non-null ``value`` occurs per key and ``column_name``."""
-    values = rows.select(*keys, *columns).unpivot(list(keys), list(columns), "column_name", "value")
+    # Unlike with ``unpivot``, Spark shares this step between the branches of a plan that read it.
+    cells = ", ".join(f"('{name}' AS column_name, {name} AS value)" for name in columns)
+    values = rows.selectExpr(*keys, f"inline(array({cells}))")
     return values.where("value IS NOT NULL").groupBy(*keys, "column_name", "value").agg(F.count("*").alias("n"))
 
 
 def _with_range(counts: DataFrame) -> DataFrame:
-    magnitude = f"floor((log2(abs(value)) - {_SMALLEST_EXPONENT}) * {RANGES_PER_DOUBLING})"
-    value_range = F.expr(f"coalesce(bigint(signum(value)) * {magnitude}, 0)")
+    # NaN sorts above all numbers, and zero has no logarithm.
+    magnitude = f"floor((log2(nanvl(abs(value), double('inf'))) - {_SMALLEST_EXPONENT}) * {RANGES_PER_DOUBLING})"
+    value_range = F.expr(f"coalesce(if(value < 0, -1, 1) * {magnitude}, 0)")
     return counts.where("value IS NOT NULL").withColumn("value_range", value_range)
 
 

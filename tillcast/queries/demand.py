@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import percent
-from tillcast.operators import anomalies, demand, forecasts, lateness
+from tillcast.operators import anomalies, demand, forecasts, incidents, lateness
 from tillcast.operators.refits import RefitCalendar
 from tillcast.plans import backtest
 from tillcast.queries.ledger import load_lines
@@ -93,6 +93,13 @@ def periodic_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.selectExpr(*DAY_AND_UNITS, "fit_date", "prophet_forecast")
 
 
+def periodic_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periodic forecast with bounds that should hold nine days in ten, for setting safety stock."""
+    days = forecasts.with_seasonal_forecast(_stored_series(spark, data_dir), CALENDAR)
+    bounded = forecasts.with_interval(materialize(days, "forecast-days"), CALENDAR)
+    return bounded.selectExpr(*DAY_AND_UNITS, "fit_date", "prophet_forecast", "lower_bound", "upper_bound")
+
+
 def isolation_forest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's mix of units, revenue, price and weekday scored by the forest of the latest refit."""
     series = _stored_series(spark, data_dir)
@@ -124,3 +131,8 @@ def refit_settings_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days and alerts that change when a rebuild counts the sales that the stream diverted as late."""
     return lateness.restatements(load_lines(spark, data_dir))
+
+
+def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a steadily selling category sold nothing, with the sales that they probably cost."""
+    return incidents.stockout_periods(demand.daily_totals(load_lines(spark, data_dir)))

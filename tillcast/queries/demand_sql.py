@@ -154,3 +154,14 @@ LATE_SALES_RESTATEMENT = f"""
     LEFT JOIN {z_scored(ON_TIME_SERIES)} early USING (date, category)
     LEFT JOIN grown USING (date, category)
     WHERE late OR early.z_score_flag IS DISTINCT FROM full_series.z_score_flag"""
+
+STOCKOUT_PERIODS = f"""
+    WITH days AS {SERIES},
+    silences AS (
+        SELECT category, min(date) AS first_date, max(date) AS last_date, count(*)::INT AS length
+        FROM (SELECT *, sum(n_transactions) OVER (PARTITION BY category ORDER BY date) AS lines_so_far FROM days)
+        WHERE n_transactions = 0 GROUP BY category, lines_so_far)
+    SELECT category, first_date, last_date, length AS days,
+           length * sum(n_transactions) / 28 AS missed_lines, length * sum(units) / 28 AS missed_units
+    FROM silences JOIN days USING (category) WHERE date BETWEEN first_date - 28 AND first_date - 1
+    GROUP BY category, first_date, last_date, length HAVING missed_lines >= 5"""

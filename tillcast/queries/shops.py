@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.errors import InputError
-from tillcast.operators import dashboard, star, validation
+from tillcast.operators import dashboard, incidents, star, validation
 from tillcast.plans import export, incremental
 from tillcast.plans.rebuild import Rebuild
 from tillcast.plans.refresh import HEALTH, Refresh
@@ -91,6 +91,11 @@ def anomaly_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.alert_table(read_table(spark, data_dir, "published_facts"))
 
 
+def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published alerts merged into one incident per run of consecutive days."""
+    return incidents.anomaly_episodes(read_table(spark, data_dir, "published_facts"))
+
+
 def actual_vs_forecast_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against forecast units per category and week, over all shops."""
     facts, dates = (read_table(spark, data_dir, name) for name in ("published_facts", "published_dates"))

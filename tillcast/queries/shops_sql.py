@@ -106,6 +106,19 @@ ANOMALY_ALERT_TABLE = f"""
                anomaly_type
         FROM published_facts WHERE any_anomaly)"""
 
+ANOMALY_EPISODES = f"""
+    WITH alerts AS (
+        SELECT shop_id, category, date, avg({finite("actual_units")}) AS units, max(abs({finite("z_score")})) AS z,
+               avg({finite("actual_units")} - {finite("production_forecast")}) AS gap,
+               lag(date) OVER (PARTITION BY shop_id, category ORDER BY date) IS DISTINCT FROM date - 1 AS starts
+        FROM published_facts WHERE any_anomaly AND date IS NOT NULL AND category IS NOT NULL
+        GROUP BY shop_id, category, date)
+    SELECT shop_id, category, first_date, max(date) AS last_date, count(*) AS days, sum(units) AS actual_units,
+           sum(gap) AS forecast_error, max(z) AS peak_abs_z_score
+    FROM (SELECT *, max(date) FILTER (starts) OVER (PARTITION BY shop_id, category ORDER BY date) AS first_date
+          FROM alerts)
+    GROUP BY shop_id, category, first_date"""
+
 ACTUAL_VS_FORECAST_BY_WEEK = """
     SELECT category, date_trunc('week', date)::DATE AS week_start, count(DISTINCT shop_id) AS shops, count(*) AS fact_rows,
            sum(f.actual_units) AS actual_units, sum(production_forecast) AS forecast_units,

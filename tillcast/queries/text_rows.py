@@ -6,7 +6,7 @@ from tillcast.functions.numbers import percent
 from tillcast.operators import parsing
 from tillcast.operators.anomalies import with_z_scores
 from tillcast.operators.dedup import dedup_by_id, with_sale_key
-from tillcast.operators.demand import daily_series
+from tillcast.operators.demand import daily_series, imputed_shares
 from tillcast.operators.file_columns import describe_files
 from tillcast.operators.groups import LargeGroups
 from tillcast.operators.missing import missing_counts
@@ -76,8 +76,9 @@ def clean_each_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rule removed and filled per file, appended to an audit log and returned from there."""
     counts = FileCleaning.of_table(_rows(spark, data_dir)).counts()
-    audit = append_to_audit_log(scratch_store(spark, "audit"), {"file_counts": counts})
-    return audit.read("file_counts").where(f"run_no = {audit.version}").select(*counts.columns)
+    with scratch_store(spark, "audit").draft() as audit:
+        append_to_audit_log(audit, {"file_counts": counts})
+        return audit.commit().read("file_counts").where(f"run_no = {audit.version}").select(*counts.columns)
 
 
 def raw_rows_to_demand_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +91,8 @@ def raw_rows_to_demand_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_z_scores(daily_series(unique)).where("z_score_flag").selectExpr(
         "date", "category", "units_sold AS units", "revenue", "n_transactions", "z_score", "anomaly_type"
     )
+
+
+def imputed_demand_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's demand rests on filled-in values, to tell real alerts from those that cleaning made."""
+    return imputed_shares(clean_each_file(spark, data_dir))

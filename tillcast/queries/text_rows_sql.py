@@ -148,3 +148,11 @@ RAW_ROWS_TO_DEMAND_ALERTS = f"""
         FROM cleaned QUALIFY transaction_id IS NULL OR source_file = min(source_file) OVER (PARTITION BY transaction_id))
     SELECT date, category, units, revenue, n_transactions, z_score, anomaly_type
     FROM {z_scored(series_of(usable_lines("firsts")))} WHERE z_score_flag"""
+
+IMPUTED_DEMAND_SHARE = f"""
+    WITH {_TILL_FILES}, {CLEANING_STEPS}
+    SELECT date, category, count(*) AS n_transactions,
+           count(*) FILTER ({each("@_was_imputed", MEASURE_COLUMNS, " OR ")}) AS imputed_lines,
+           sum(quantity) AS units_sold, sum(quantity * quantity_was_imputed::INT) AS imputed_units,
+           100 * imputed_units / nullif(units_sold, 0) AS imputed_units_pct
+    FROM {usable_lines("cleaned")} GROUP BY date, category"""

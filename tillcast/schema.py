@@ -21,6 +21,16 @@ LABEL_COLUMNS = (
 AMOUNT_COLUMNS = ("cost_price", "selling_price", "price_per_unit", "quantity", "total_spent")
 ADDRESS_COLUMNS = ("state", "city", "region")
 
+# The type of each sales column once it is parsed.
+SALES_TYPES = (
+    dict.fromkeys(SALES_COLUMNS, "string")
+    | dict.fromkeys([*AMOUNT_COLUMNS, "discount_applied"], "double")
+    | {"transaction_date": "timestamp_ntz"}
+)
+LINE_SCHEMA = "line_id bigint, source_file string, arrived_at timestamp_ntz, " + ", ".join(
+    f"{name} {kind}" for name, kind in SALES_TYPES.items()
+)
+
 # Unit prices, the preferred one first.
 PRICE_COLUMNS = ("selling_price", "price_per_unit", "cost_price")
 # Numbers that are filled with medians and capped at interquartile bounds.

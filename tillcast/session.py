@@ -1,11 +1,10 @@
 """Starting a Spark session, and what the library needs to know about the one it is given."""
 
-import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -15,6 +14,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs more stages than the default 100 entries hold, and isolation would make each stream compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -29,12 +31,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def send_with_tasks(*module_names: str) -> None:
-    """Serialise these modules' code into the tasks that use it, so executors need not have the package installed."""
-    for name in module_names:
-        cloudpickle.register_pickle_by_value(sys.modules[name])
-
-
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle; returns their results.
 

@@ -11,6 +11,8 @@ Z_MIN_DAYS = 10
 Z_LIMIT = 2.5
 # The share of its own training days that an isolation forest calls unusual.
 CONTAMINATION = 0.05
+# The share of days that the interval around the periodic forecast should hold.
+INTERVAL_LEVEL = 0.9
 
 # Model names as dashboards know them.
 BASELINE_MODEL = "seasonal_naive_7d"

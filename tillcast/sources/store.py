@@ -128,10 +128,11 @@ class Draft(Snapshot):
                 del parts[month]
         self._register(name, rows.schema, "parquet", parts)
 
-    def adopt(self, name: str, path: str) -> None:
+    def adopt(self, name: str, path: str, schema: StructType | None = None) -> None:
         """Make a Parquet table that lies elsewhere part of this version, without copying it."""
         spark = self.store.spark
-        self._register(name, spark.read.parquet(path).schema, "parquet", {"all": files.full_path(spark, path)})
+        schema = schema or spark.read.parquet(path).schema
+        self._register(name, schema, "parquet", {"all": files.full_path(spark, path)})
 
     def commit(self, **info) -> Snapshot:
         """Make this version live, with ``info`` added to what earlier versions recorded."""

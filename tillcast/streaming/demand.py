@@ -12,6 +12,7 @@ from tillcast.sources import scratch
 from tillcast.sources.store import Draft, Snapshot, Store
 from tillcast.streaming.runner import append_to_table, publish_batches
 
+CLOSED_DAYS = "closed_days"
 GRACE_DAYS = 2
 SECONDS_PER_DAY = 86_400
 
@@ -53,9 +54,9 @@ def closed_days(lines: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
     return days.where("n_transactions > 0").selectExpr(date, "category", "units_sold", "revenue", "n_transactions")
 
 
-def append_closed_days(lines: DataFrame, output: str, grace_days: int = GRACE_DAYS) -> DataFrame:
-    """Append each closed day once to a table below ``output``, and return that table."""
-    return append_to_table(closed_days(lines, grace_days), output)
+def append_closed_days(lines: DataFrame, store: Store, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Append each closed day once to the table ``closed_days``, and return that table."""
+    return append_to_table(closed_days(lines, grace_days), store, CLOSED_DAYS)
 
 
 def _live_facts(totals: DataFrame) -> DataFrame:

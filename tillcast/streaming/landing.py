@@ -11,12 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.errors import InputError
+from tillcast.schema import LINE_SCHEMA
+from tillcast.sources import files
+
 # By default Spark's file source overlooks files that are a week older than the newest it has seen.
 NO_AGE_LIMIT = {"maxFileAge": "36500d"}
 
 
-def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def read_landing(
+    spark: SparkSession, folder: str, schema: StructType | str = LINE_SCHEMA, files_per_batch: int | None = None
+) -> DataFrame:
     """The lines of all files below ``folder`` as a stream, oldest file first."""
+    if not files.exists(spark, folder):
+        raise InputError(f"the landing folder {folder} does not exist")
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, **NO_AGE_LIMIT, **limit).parquet(folder)
 

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tillcast.sources import scratch
 from tillcast.sources.store import Draft, Snapshot, Store
@@ -34,18 +35,23 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def _catch_up(writer: DataStreamWriter, output: str) -> None:
-    query = writer.option("checkpointLocation", f"{output}/progress").trigger(availableNow=True).start()
+def _catch_up(writer: DataStreamWriter, store: Store) -> None:
+    query = writer.option("checkpointLocation", f"{store.root}/progress").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def append_to_table(rows: DataFrame, output: str) -> DataFrame:
-    """Append a stream to a Parquet table below ``output``, and return all that the table holds."""
-    _catch_up(rows.writeStream.format("parquet").option("path", f"{output}/table"), output)
-    return rows.sparkSession.read.schema(rows.schema.toDDL()).parquet(f"{output}/table")
+def append_to_table(rows: DataFrame, store: Store, name: str) -> DataFrame:
+    """Append a stream to a table through Spark's own file sink, and return all that the table holds."""
+    path = f"{store.root}/{name}"
+    _catch_up(rows.writeStream.format("parquet").option("path", path), store)
+    if name not in store.current():
+        with store.draft() as draft:
+            draft.adopt(name, path, StructType.fromDDL(rows.schema.toDDL()))
+            draft.commit()
+    return store.current().read(name)
 
 
 def publish_batch(store: Store, apply: Callable[[Draft, DataFrame], None], batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +69,7 @@ def publish_batches(
 ) -> Snapshot:
     """Publish one version per micro-batch. A stream that has had no input yet publishes empty tables."""
     writer = rows.writeStream.outputMode(mode).foreachBatch(lambda *batch: publish_batch(store, apply, *batch))
-    _catch_up(writer, store.root)
+    _catch_up(writer, store)
     if not store.current().version:
         with scratch.scope(store.spark), store.draft() as draft:
             apply(draft, store.spark.createDataFrame([], rows.schema))

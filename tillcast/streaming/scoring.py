@@ -13,13 +13,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tillcast.models.tracker import READING_SCHEMA, STATE_SCHEMA, Tracker
 from tillcast.operators import demand
 from tillcast.operators.model_state import finish_readings
-from tillcast.session import send_with_tasks
+from tillcast.plans.incremental import SCORED_DAYS
 from tillcast.settings import DEFAULT_SETTINGS, ForecastSettings
+from tillcast.sources.store import Store
 from tillcast.streaming.demand import SECONDS_PER_DAY
 from tillcast.streaming.runner import append_to_table
 
-send_with_tasks(__name__)
-
 MILLIS_PER_DAY = 1000 * SECONDS_PER_DAY
 
 # A parcel is what one delivery holds for one category and sales day. Days count from 1 January 1970.
@@ -109,7 +108,7 @@ def scored_days(lines: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS,
 
 
 def append_scored_days(
-    lines: DataFrame, output: str, settings: ForecastSettings = DEFAULT_SETTINGS, refit: bool = True
+    lines: DataFrame, store: Store, settings: ForecastSettings = DEFAULT_SETTINGS, refit: bool = True
 ) -> DataFrame:
-    """Append ``scored_days`` to a table below ``output``, and return that table."""
-    return append_to_table(scored_days(lines, settings, refit), output)
+    """Append ``scored_days`` to the table of that name, and return that table."""
+    return append_to_table(scored_days(lines, settings, refit), store, SCORED_DAYS)
