@@ -15,8 +15,11 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "2",
         "spark.driver.memory": "4g",
         # Tests end before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # Without Hadoop's native library, the default starts several processes for each local checkpoint file.
+        "spark.sql.streaming.checkpointFileManagerClass":
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager",
         # As on a cluster, workers cannot import the package from the working directory.
         "spark.executorEnv.PYTHONSAFEPATH": "1",
         # No result may depend on the zone. This one skips a midnight each year.

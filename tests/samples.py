@@ -80,7 +80,7 @@ def numbered(sales: list[dict]) -> list[dict]:
 
 def lines(spark: SparkSession, sales: list[dict]) -> DataFrame:
     """The sales as a table of typed lines."""
-    return spark.createDataFrame(arrow_table("ledger_lines", numbered(sales)))
+    return spark.createDataFrame(arrow_table("ledger_lines", numbered(sales)), LINE_SCHEMA)
 
 
 def column(table: DataFrame, name: str, order: str = "line_id") -> list:

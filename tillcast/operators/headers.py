@@ -17,7 +17,7 @@ from tillcast.errors import InputError
 from tillcast.functions.columns import ColumnOrName, computed_once, first_that_holds
 from tillcast.functions.names import closest_spelling, normal_name
 from tillcast.operators.lookups import attach
-from tillcast.schema import SALES_COLUMNS
+from tillcast.schema import SALES_COLUMNS, require_columns
 from tillcast.sources.scratch import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,9 @@ class Aliases:
     @classmethod
     def load(cls, table: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Aliases:
         """Read a list of ``alias_id``, ``alias_name`` and ``canonical_name``. Of equal aliases the last one counts."""
-        entries = table.select("alias_id", normal_name("alias_name"), "canonical_name").take(MAX_ALIASES + 1)
+        require_columns(table, ("alias_id", "alias_name", "canonical_name"), "the alias list")
+        normalised = table.select(F.col("alias_id").cast("bigint"), normal_name("alias_name"), "canonical_name")
+        entries = normalised.take(MAX_ALIASES + 1)
         if len(entries) > MAX_ALIASES:
             raise InputError(f"the alias list has more than {MAX_ALIASES} entries")
         claims = defaultdict(list)
