@@ -70,7 +70,7 @@ def sale(sold: int = 0, quantity: float | None = 1.0, arrived: int | None = None
 def weekly_sales(days: int, category: str = "Tea") -> list[dict]:
     """One sale a day, with a weekly pattern and some noise."""
     noise = random.Random(category)
-    return [sale(number, 20.0 + 10 * (number % 7 >= 5) + noise.randint(0, 4), category=category) for number in range(days)]
+    return [sale(n, 20.0 + 10 * (n % 7 >= 5) + noise.randint(0, 4), category=category) for n in range(days)]
 
 
 def numbered(sales: list[dict]) -> list[dict]:
@@ -107,11 +107,15 @@ _LABELS = [
     'a, "b"\nc', "ALL", "NONE", "nan", "<na>", "", "\t", None,
 ]
 _GENDERS = ["M", " male", "Male", "Female", "Women", "Boys & Girls", "men/women", "other", "Unknown", " ", None]
-_AMOUNTS = ["1", "2", "2", "3", "3 pcs", "2.5", ".5", "4.", "$1,234.50", "(5)", "1e5", "0", "$-5", "abc", "9" * 400, None]
+_AMOUNTS = [
+    "1", "2", "2", "3", "3 pcs", "2.5", ".5", "4.", "$1,234.50", "(5)", "1e5", "0", "$-5", "abc", "9" * 400, None,
+]
 _NUMBERS = [1.0, 2.0, 2.0, 3.0, 3.0, 4.0, 2.5, 0.5, 7.25, 300.0, 0.0, -1.0, math.nan, math.inf, -math.inf, None]
 _DISCOUNTS = [["0", "1", "yes"], ["15%", "0.9", "-5", "150", " No "], ["0.2", "1", "junk"], ["true", "f", None]]
 _DATE_FORMATS = ["%Y-%m-%d", " %d/%m/%Y ", "%d.%m.%y %H:%M", "%d %b %Y", "%B %d, %Y", "%Y%m%d", "%Y/%m/%dT%H:%M:%S"]
-_ODD_DATES = ["12/25/2024", "31/02/2024", "2024/13/02", "2024-12-01 24:00", "2024-12-01T10:00Z", "1500-01-01", "45000", None]
+_ODD_DATES = [
+    "12/25/2024", "31/02/2024", "2024/13/02", "2024-12-01 24:00", "2024-12-01T10:00Z", "1500-01-01", "45000", None,
+]
 
 
 def _odd_identity(pick: random.Random, number: int) -> dict:
@@ -172,7 +176,8 @@ def _odd_inbox(rows: list[dict]) -> dict[str, list[dict]]:
         texts = [csv_record(["x", *(row[each] for each in columns), "N/A", row["row_id"] % 2]) for row in own]
         texts[5:5] = [None, " ", '"never closed', 'x,"T1"junk', ",".join("1" * 40), "x,short", 'x,5" nail']
         records += [{"file_name": name, "csv_text": text} for text in texts]
-    for name, header in (("~$lock.xlsx", ["qty"]), ("Retail_Sales_Cleaned.CSV", []), ("empty.csv", None), (".a", ["-"])):
+    unusable = {"~$lock.xlsx": ["qty"], "Retail_Sales_Cleaned.CSV": [], "empty.csv": None, ".a": ["-"]}
+    for name, header in unusable.items():
         files.append({"file_name": name, "header": header, "arrived_at": START})
         records.append({"file_name": name, "csv_text": "1"})
     records.append({"file_name": "unlisted.csv", "csv_text": "1"})
@@ -191,7 +196,8 @@ def _odd_shops(pick: random.Random) -> dict[str, list[dict]]:
     days = [
         {"shop_id": shop, "date": day(360 + number), "category": category, "n_transactions": number}
         | {name: pick.choice(figures) for name in ("actual_units", "revenue", "production_forecast")}
-        | {"online_model_forecast": pick.choice(figures), "prophet_forecast": pick.choice(figures) if shop % 2 else None}
+        | {"online_model_forecast": pick.choice(figures)}
+        | {"prophet_forecast": pick.choice(figures) if shop % 2 else None}
         | {name: pick.choice([True, False, None]) for name in ("z_score_flag", "isolation_forest_flag", "any_anomaly")}
         | {"z_score": pick.choice([-2.0, *figures]), "anomaly_type": pick.choice(["a;b", "", None])}
         for shop in range(30)

@@ -30,13 +30,15 @@ def test_models_are_compared_on_the_same_days(series, wapes):
     assert {key: row.observations for key, row in rows.items()} == {
         ("category", "ALL"): 78, ("category", "Unsold"): 9, ("overall", "ALL"): 87
     }
-    assert {model: rows["overall", "ALL"][name] for model, name in backtest.WAPE_COLUMNS.items()} == pytest.approx(wapes)
-    assert rows["overall", "ALL"].best_model == min(wapes, key=wapes.get)
+    overall = rows["overall", "ALL"]
+    assert {model: overall[name] for model, name in backtest.WAPE_COLUMNS.items()} == pytest.approx(wapes)
+    assert overall.best_model == min(wapes, key=wapes.get)
     assert rows["category", "Unsold"].best_model is None
 
 
 def test_settings_are_compared_by_cost_and_error(series, wapes):
-    rare, usual = backtest.compare_settings(series, [DEFAULT_SETTINGS, ForecastSettings(70, 30)]).sort("refits").collect()
+    candidates = [DEFAULT_SETTINGS, ForecastSettings(70, 30)]
+    rare, usual = backtest.compare_settings(series, candidates).sort("refits").collect()
     assert rare[:5] == (70, 30, 3, 22 + 30 + 22, 87)
     assert usual == (28, 365, 4, 22 + 50 + 78 + 22, 87, pytest.approx(wapes["prophet"]))
 

@@ -26,7 +26,8 @@ def test_each_file_has_one_discount_scale(spark, groups):
         "rates": {"0.2": 0.2, "1": 1.0, "junk": None},
     }
     raw = [(name, text) for name, rates in files.items() for text in rates]
-    rows = spark.createDataFrame([(n, *row) for n, row in enumerate(raw)], ["line_id", "source_file", "discount_applied"])
+    names = ["line_id", "source_file", "discount_applied"]
+    rows = spark.createDataFrame([(n, *row) for n, row in enumerate(raw)], names)
     scaled = column(parsing.scale_discounts(parsing.read_discounts(rows), groups), "discount_applied")
     assert scaled == pytest.approx([rate for rates in files.values() for rate in rates.values()])
 
@@ -41,7 +42,8 @@ def test_gaps_take_the_median_of_their_category_then_of_their_file(spark, groups
 def test_outliers_are_capped_unless_the_quartiles_coincide(spark, groups):
     sales = [sale(0, units) for units in (1.0, 2.0, 3.0, 4.0, 100.0, None)]
     sales += [sale(0, units, category="Jam") for units in (2.5, 2.5, 2.5, 2.5, 100.0)]
-    assert column(repair.cap_outliers(lines(spark, sales), groups), "quantity") == [1, 2, 3, 4, 7, None, 2, 2, 2, 2, 100]
+    capped = repair.cap_outliers(lines(spark, sales), groups)
+    assert column(capped, "quantity") == [1, 2, 3, 4, 7, None, 2, 2, 2, 2, 100]
 
 
 def test_totals_are_rebuilt_from_the_files_price_column_only(spark):

@@ -10,8 +10,8 @@ from tillcast.queries.fragments_sql import each, nonblank
 from tillcast.queries.ledger_sql import VALID_LINES
 from tillcast.schema import MEASURE_COLUMNS
 
-CELLS = f"""WITH {VALID_LINES}, cells AS (
-    {each("SELECT line_id, source_file, category, '@' AS column_name, @ AS x FROM valid", MEASURE_COLUMNS, " UNION ALL ")})"""
+CELLS_OF_COLUMN = "SELECT line_id, source_file, category, '@' AS column_name, @ AS x FROM valid"
+CELLS = f"WITH {VALID_LINES}, cells AS ({each(CELLS_OF_COLUMN, MEASURE_COLUMNS, ' UNION ALL ')})"
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -36,7 +36,8 @@ def sorted_values(data_dir: str, *key: str) -> dict:
 
 def test_estimated_quartiles(spark, data_dir):
     key = ("source_file", "category", "column_name")
-    estimated, exact = by_key(ledger.approx_outlier_bounds(spark, data_dir).toArrow(), *key), sorted_values(data_dir, *key)
+    estimated = by_key(ledger.approx_outlier_bounds(spark, data_dir).toArrow(), *key)
+    exact = sorted_values(data_dir, *key)
     assert estimated.keys() == exact.keys()
     for group, row in estimated.items():
         assert row["n_values"] == len(exact[group])

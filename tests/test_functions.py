@@ -1,7 +1,6 @@
 """The rules that need only one value. All texts, corrupted ones included, are made up for the tests."""
 
 import math
-import re
 from datetime import datetime
 from difflib import SequenceMatcher
 
@@ -44,9 +43,15 @@ def test_labels_get_one_spelling(spark):
 
 
 def test_gender_country_and_channel_take_their_standard_forms(spark):
-    assert_parsed(spark, "gender", {"M": "Male", "Women": "Female", "Boys & Girls": "Kids", "other": "Other", "nan": None})
-    assert_parsed(spark, "country", {" us": "US", "nan": "NAN", "none": "None", "south korea": "South Korea", " ": None})
-    assert_parsed(spark, "channel", {"on-line__shop": "On Line Shop", "b2b 24 h": "B2B 24 H", "café": "Caf", "--": None})
+    assert_parsed(spark, "gender", {
+        "M": "Male", "Women": "Female", "Boys & Girls": "Kids", "other": "Other", "nan": None,
+    })
+    assert_parsed(spark, "country", {
+        " us": "US", "nan": "NAN", "none": "None", "south korea": "South Korea", " ": None,
+    })
+    assert_parsed(spark, "channel", {
+        "on-line__shop": "On Line Shop", "b2b 24 h": "B2B 24 H", "café": "Caf", "--": None,
+    })
 
 
 def test_amounts_are_the_leftmost_number(spark):
@@ -61,7 +66,9 @@ def test_dates_prefer_day_first(spark):
     readable = dict.fromkeys(["2024-01-05", "05/01/2024", "5.1.24", "5 JAN 2024", "January 5, 2024", "20240105"], fifth)
     unreadable = ["2024/13/02", "31/02/2024", "45000", "2024-01-05T10:00Z", "2024-01-05 24:00", "1500-01-01", "none"]
     assert_parsed(spark, "transaction_date", readable | dict.fromkeys(unreadable) | {
-        "12/25/2024": datetime(2024, 12, 25), "2024": datetime(2024, 1, 1), " 5-1-2024 3:45 ": datetime(2024, 1, 5, 3, 45),
+        "12/25/2024": datetime(2024, 12, 25),
+        "2024": datetime(2024, 1, 1),
+        " 5-1-2024 3:45 ": datetime(2024, 1, 5, 3, 45),
         # The session's zone skips this hour.
         "2024-09-08 00:30": datetime(2024, 9, 8, 0, 30),
     })

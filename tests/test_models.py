@@ -34,6 +34,7 @@ def test_empty_days_are_filled_inside_a_categorys_span_only(spark):
     ([*range(1, 11), 20], (4.79, "demand_spike_zscore")),
     ([*range(21, 31), 0], (-8.42, "low_demand_zscore")),
     ([0.1] * 10 + [99], (None, "")),
+    ([0.1 + 0.2, 0.3] * 5 + [99], (None, "")),
 ])
 def test_a_z_score_needs_ten_earlier_days_that_differ(spark, units, last):
     series = demand.daily_series(lines(spark, [sale(n, float(each)) for n, each in enumerate(units)]))
@@ -122,14 +123,15 @@ class TestOnSampleSales:
         return run_sql(f"""
             SELECT date, category, fit_date, units_sold, revenue, mean_units, most_units, most_revenue
             FROM ({demand_sql.DAILY_DEMAND_SERIES}) NATURAL JOIN ({demand_sql.MODEL_REFIT_LOG}) NATURAL JOIN (
-                SELECT category, fit_date, avg(units) AS mean_units, max(units) AS most_units, max(revenue) AS most_revenue
+                SELECT category, fit_date, avg(units) AS mean_units, max(units) AS most_units,
+                       max(revenue) AS most_revenue
                 FROM ({demand_sql.REFIT_TRAINING_WINDOWS}) GROUP BY ALL)""", sample_dir).to_pandas()
 
     def test_the_periodic_forecast_holds_its_own_and_its_interval_holds_nine_days_in_ten(self, spark, sample_dir, days):
         result = queries.periodic_forecast_intervals(spark, sample_dir).toPandas()
         scored = days.merge(result.dropna(subset="prophet_forecast"))
         assert len(scored) == len(days) == result.prophet_forecast.count()
-        assert (scored.units - scored.prophet_forecast).abs().sum() < 1.05 * (scored.units - scored.mean_units).abs().sum()
+        assert scored.eval("abs(units - prophet_forecast)").sum() < 1.05 * scored.eval("abs(units - mean_units)").sum()
         bounded = scored.dropna(subset="lower_bound")
         assert len(bounded) > 0.9 * len(scored)
         assert 0.85 < bounded.units.between(bounded.lower_bound, bounded.upper_bound).mean() < 0.95

@@ -66,7 +66,8 @@ def test_shards_are_full_files_in_date_order(spark, store, odd_dir, tmp_path):
     expected = run_sql("""
         SELECT line_id, place // 500 + 1 AS shard, place % 500 + 1 AS row_in_shard, transaction_date, total_spent,
                nullif(product_name, '') AS product_name
-        FROM (SELECT *, row_number() OVER (ORDER BY transaction_date NULLS LAST, line_id) - 1 AS place FROM ledger_lines)
+        FROM (SELECT *, row_number() OVER (ORDER BY transaction_date NULLS LAST, line_id) - 1 AS place
+              FROM ledger_lines)
     """, odd_dir)
     assert_same_rows(read_shards(export).select(*expected.column_names), expected)
 

@@ -35,7 +35,8 @@ def refreshed(spark, tmp_path_factory):
     """A workspace after one good refresh."""
     workspace = Workspace(spark, str(tmp_path_factory.mktemp("output")))
     status = refresh(workspace, tmp_path_factory.mktemp("sales"), weekly_sales(30))
-    assert (status["status"], status["metrics"]["fact_rows"], status["metrics"]["max_data_date"]) == ("succeeded", 30, day(29))
+    assert status["status"] == "succeeded"
+    assert (status["metrics"]["fact_rows"], status["metrics"]["max_data_date"]) == (30, day(29))
     return workspace
 
 

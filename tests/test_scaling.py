@@ -35,7 +35,8 @@ def test_quantiles_from_value_ranges_equal_those_of_a_full_sort(spark):
         "spread": lambda: pick.gauss(0, 100),
         None: lambda: 7.0,
     }
-    rows = [(group, make()) for group, make in makers.items() for _ in range(pick.randint(200, 203))] + [("single", 2.0)]
+    rows = [(group, make()) for group, make in makers.items() for _ in range(pick.randint(200, 203))]
+    rows.append(("single", 2.0))
     values = defaultdict(list)
     for group, value in rows:
         values[group].append(value)

@@ -64,7 +64,8 @@ def assert_states(result, statement: str, data_dir: str) -> None:
 def test_each_id_is_passed_on_once(feed, odd_dir):
     assert_states(feed.replay(odd_dir, transactions.pass_first_arrivals, close=True), f"""
         FROM (SELECT * REPLACE ({nonblank("transaction_id")} AS transaction_id) FROM ledger_lines)
-        QUALIFY transaction_id IS NULL OR row_number() OVER (PARTITION BY transaction_id ORDER BY arrived_at, line_id) = 1
+        QUALIFY transaction_id IS NULL
+            OR row_number() OVER (PARTITION BY transaction_id ORDER BY arrived_at, line_id) = 1
     """, odd_dir)
 
 

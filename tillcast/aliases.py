@@ -2,44 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Each sales column with the other names that till systems commonly give it. Case and separators do not matter.
+# Each sales column with the header names that till systems commonly give it. Case and separators do not matter.
 KNOWN_SPELLINGS = {
     "transaction_id": (
-        "order id", "invoice id", "txn id", "receipt id", "receipt no", "receipt number", "bill no", "bill number",
-        "sale id", "orderid", "invoiceid",
-    ),
-    "customer_id": ("cust id", "client id", "user id", "member id", "shopper id", "memberid", "customerid"),
-    "category": ("product category", "dept", "department", "prod cat", "item category", "product line"),
-    "product_name": ("prod name", "productname", "product title", "item title", "product"),
-    "item": ("item name", "article", "article name"),
-    "brand": ("brand name", "manufacturer", "label"),
-    "cost_price": ("costprice", "buying price", "price local", "purchase price", "cp"),
+        "transaction_id", "order_id", "invoice_id", "txn_id", "receipt_id", "receipt_no", "receipt_number", "bill_no",
+        "bill_number", "sale_id", "orderid", "invoiceid",
+    ),
+    "customer_id": (
+        "customer_id", "cust_id", "client_id", "user_id", "member_id", "shopper_id", "memberid", "customerid",
+    ),
+    "category": ("category", "product_category", "dept", "department", "prod_cat", "item_category", "product_line"),
+    "product_name": ("product_name", "prod_name", "productname", "product_title", "item_title", "product"),
+    "item": ("item", "item_name", "article", "article_name"),
+    "brand": ("brand", "brand_name", "manufacturer", "label"),
+    "cost_price": ("cost_price", "costprice", "buying_price", "price_local", "purchase_price", "cp"),
     "selling_price": (
-        "selliing price", "sale price", "sale price local", "sales price", "sp", "mrp", "saleprice", "sellingprice",
+        "selling_price", "selliing_price", "sale_price", "sale_price_local", "sales_price", "sp", "mrp", "saleprice",
+        "sellingprice",
     ),
-    "price_per_unit": ("unit price", "unitprice", "price each", "each price"),
-    "quantity": ("qty", "units", "units sold", "no of units", "item qty", "order qty", "quantity sold"),
+    "price_per_unit": ("price_per_unit", "unit_price", "unitprice", "price_each", "each_price"),
+    "quantity": ("quantity", "qty", "units", "units_sold", "no_of_units", "item_qty", "order_qty", "quantity_sold"),
     "total_spent": (
-        "total amount", "amount", "total", "sales amount", "revenue", "grand total", "net amount", "total sales",
+        "total_spent", "total_amount", "amount", "total", "sales_amount", "revenue", "grand_total", "net_amount",
+        "total_sales",
     ),
-    "payment_method": ("payment type", "payment mode", "pay method", "mode of payment"),
+    "payment_method": ("payment_method", "payment_type", "payment_mode", "pay_method", "mode_of_payment"),
     "country": (
-        "country name", "country code", "nation", "nation name", "iso country", "country iso code", "geo country",
-        "region country",
-    ),
-    "location": ("store", "store name", "retailer", "branch", "branch name", "outlet", "shop location"),
-    "region": ("region name", "sales region", "geographic region", "market region"),
-    "state": ("state name", "province", "province name", "state code", "state iso code", "admin region", "territory"),
-    "city": ("city name", "town", "town name", "municipality", "locality", "urban area", "metro city", "city code"),
-    "transaction_date": ("order date", "date", "sale date", "purchase date", "invoice date"),
-    "discount_applied": ("discount", "has discount", "discount flag", "promo applied", "discount pct", "discount rate"),
-    "gender": ("customer gender", "sex", "gender segment", "gender category"),
-    "channel": ("sales channel", "order channel", "platform", "purchase channel", "sales method"),
+        "country", "country_name", "country_code", "nation", "nation_name", "iso_country", "country_iso_code",
+        "geo_country", "region_country",
+    ),
+    "location": ("location", "store", "store_name", "retailer", "branch", "branch_name", "outlet", "shop_location"),
+    "region": ("region", "region_name", "sales_region", "geographic_region", "market_region"),
+    "state": (
+        "state", "state_name", "province", "province_name", "state_code", "state_iso_code", "admin_region", "territory",
+    ),
+    "city": (
+        "city", "city_name", "town", "town_name", "municipality", "locality", "urban_area", "metro_city", "city_code",
+    ),
+    "transaction_date": ("transaction_date", "order_date", "date", "sale_date", "purchase_date", "invoice_date"),
+    "discount_applied": (
+        "discount_applied", "discount", "has_discount", "discount_flag", "promo_applied", "discount_pct",
+        "discount_rate",
+    ),
+    "gender": ("gender", "customer_gender", "sex", "gender_segment", "gender_category"),
+    "channel": ("channel", "sales_channel", "order_channel", "platform", "purchase_channel", "sales_method"),
 }
 
 
 def default_aliases(spark: SparkSession) -> DataFrame:
     """The known spellings as an alias list: ``alias_id``, ``alias_name`` and ``canonical_name``."""
-    pairs = [(alias, column) for column, spellings in KNOWN_SPELLINGS.items() for alias in (column, *spellings)]
+    pairs = [(alias, column) for column, spellings in KNOWN_SPELLINGS.items() for alias in spellings]
     rows = [(number, *pair) for number, pair in enumerate(pairs, start=1)]
     return spark.createDataFrame(rows, "alias_id bigint, alias_name string, canonical_name string")

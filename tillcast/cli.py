@@ -15,7 +15,7 @@ from tillcast.plans import incremental
 from tillcast.plans.cleaning import SALES
 from tillcast.plans.rebuild import Rebuild
 from tillcast.plans.refresh import Refresh
-from tillcast.plans.safeguards import StagePolicy
+from tillcast.plans.safeguards import StagePolicy, free_lock
 from tillcast.plans.workspace import Workspace
 from tillcast.session import build_session
 from tillcast.settings import DEFAULT_SETTINGS, ForecastSettings
@@ -39,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--aliases", help="CSV or Parquet list of alias_id, alias_name and canonical_name")
 
     sales = argparse.ArgumentParser(add_help=False)
-    sales.add_argument("--sales", nargs="+", default=(), help="use the first readable of these instead of the cleaned table")
+    sales.add_argument("--sales", nargs="+", default=(), help="sales tables; the first readable one is used")
 
     models = argparse.ArgumentParser(add_help=False)
     models.add_argument("--refit-days", type=int, default=DEFAULT_SETTINGS.refit_days, help="days between refits")
@@ -69,6 +69,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--skip-clean", action="store_true", help="start from the existing sales table")
     refresh.add_argument("--dry-run", action="store_true", help="only check the published tables")
 
+    unlock = job(_unlock, "unlock", "free the lock of a refresh that was killed, without waiting for a day")
+    unlock.add_argument("run_id", help="the run that holds the lock")
+
     stream = job(_stream, "stream", "continue a stream of sales lines until it has caught up", models)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder into which sales lines land as Parquet files")
@@ -119,6 +122,11 @@ def _refresh(workspace: Workspace, options: argparse.Namespace) -> dict:
     return status | _published(workspace.published.current())
 
 
+def _unlock(workspace: Workspace, options: argparse.Namespace) -> dict:
+    free_lock(workspace.lock, options.run_id)
+    return {"unlocked": options.run_id}
+
+
 def _load(workspace: Workspace, options: argparse.Namespace) -> dict:
     return _published(incremental.load_new_files(options.inbox, workspace.loaded, _aliases(workspace.spark, options)))
 

@@ -18,7 +18,9 @@ SPIKE, SLUMP, ISOLATED = "demand_spike_zscore", "low_demand_zscore", "multivaria
 
 def judge_z(days: DataFrame) -> DataFrame:
     """Turn each day's ``past_mean`` and ``past_stddev`` into ``z_score``, ``z_score_flag`` and ``anomaly_type``."""
-    z = F.expr(f"if(day_index >= {Z_MIN_DAYS} AND past_stddev > 0, (units_sold - past_mean) / past_stddev, NULL)")
+    # Equal days can differ in the last bits of their sums, which must not pass for a spread.
+    varied = "past_stddev > 1e-14 * past_mean"
+    z = F.expr(f"if(day_index >= {Z_MIN_DAYS} AND {varied}, (units_sold - past_mean) / past_stddev, NULL)")
     scored = days.withColumns({
         "z_score": round_half_even(z, 2),
         "z_score_flag": F.coalesce(F.bround(F.abs(z), EXACT_DECIMALS) > Z_LIMIT, F.lit(False)),

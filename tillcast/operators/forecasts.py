@@ -104,7 +104,8 @@ def with_interval(days: DataFrame, calendar: RefitCalendar) -> DataFrame:
         F.expr("collect_list(abs(units_sold - prophet_forecast)) AS errors")
     )
     known = per_fit.withColumn("errors", F.sort_array(F.flatten(F.collect_list("errors").over(recent))))
-    margins = known.selectExpr(*calendar.fit_keys, f"get(errors, int(ceil({INTERVAL_LEVEL} * size(errors))) - 1) AS margin")
+    rank = f"int(ceil({INTERVAL_LEVEL} * size(errors)))"
+    margins = known.selectExpr(*calendar.fit_keys, f"get(errors, {rank} - 1) AS margin")
     return days.join(margins, calendar.fit_keys, "left").select(
         *days.columns,
         as_forecast("prophet_forecast - margin").alias("lower_bound"),

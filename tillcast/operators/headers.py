@@ -70,9 +70,9 @@ def _header_cells(files: DataFrame, aliases: Aliases) -> DataFrame:
         "canonical": F.col("normal_name").isin(*sorted(aliases.canonical_names)),
         "alias": F.isnotnull(aliases.column_for("normal_name")),
     })
-    return cells.select(
-        "file_name", F.expr("index + 1 AS position"), "header_name", computed_once(normal_name=normal_name("header_name"))
-    ).withColumn("listed_as", listed_as)
+    normal = computed_once(normal_name=normal_name("header_name"))
+    named = cells.select("file_name", F.expr("index + 1 AS position"), "header_name", normal)
+    return named.withColumn("listed_as", listed_as)
 
 
 def _with_closest_alias(names: DataFrame, name: Column, aliases: Aliases) -> DataFrame:
@@ -116,7 +116,7 @@ def map_headers(files: DataFrame, aliases: Aliases) -> DataFrame:
 
 def standardize_columns(table: DataFrame, aliases: Aliases) -> DataFrame:
     """Rename the columns of a table that is already loaded, by the rules of ``map_headers``."""
-    files = table.sparkSession.range(0, 1, 1, 1).select(F.lit("").alias("file_name"), F.lit(table.columns).alias("header"))
+    files = table.sparkSession.sql("SELECT 'table' AS file_name").withColumn("header", F.lit(table.columns))
     names = dict(map_headers(files, aliases).select("position", "output_name").collect())
     return table.toDF(*(names[position] for position in sorted(names)))
 

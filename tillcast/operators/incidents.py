@@ -9,7 +9,7 @@ from tillcast.schema import shop_keys
 
 # Normal sales are those of this many days before a category fell silent.
 NORMAL_DAYS = 28
-# A silence is reported once it has cost this many sales lines. By chance alone, that happens in under 1% of silences.
+# A silence is reported once this many sales lines were due in it. Chance alone brings none less than 1% of the time.
 MIN_MISSED_LINES = 5
 
 
@@ -19,7 +19,8 @@ def anomaly_episodes(facts: DataFrame) -> DataFrame:
     Facts without a key are left out, and repeated facts of a day count once, by their mean.
     """
     series = [*shop_keys(facts), "category"]
-    alerts = keep_finite(facts.where("any_anomaly").dropna(subset=["date", "category"]), ["actual_units", "production_forecast", "z_score"])
+    flagged = facts.where("any_anomaly").dropna(subset=["date", "category"])
+    alerts = keep_finite(flagged, ["actual_units", "production_forecast", "z_score"])
     days = alerts.groupBy(*series, "date").agg(
         F.avg("actual_units").alias("units"),
         F.expr("avg(actual_units - production_forecast) AS gap"),

@@ -30,7 +30,7 @@ def with_fit_dates(lines: DataFrame, calendar: RefitCalendar) -> DataFrame:
 def _with_window_quantiles(
     lines: DataFrame, columns: Sequence[str], levels: Mapping[str, float], calendar: RefitCalendar
 ) -> DataFrame:
-    """Attach the quantiles of each line's fit. Days that feed the same fits are counted together before they fan out."""
+    """Attach the quantiles of each line's fit. Days that feed the same fits are counted before they fan out."""
     counts = count_values(calendar.with_fits_trained(lines), ["category", "first_fit", "last_fit"], columns)
     windows = counts.withColumn("fit_date", calendar.each_fit_trained()).drop("first_fit", "last_fit")
     return attach(lines, quantile_columns(windows, calendar.fit_keys, columns, levels), calendar.fit_keys)

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.lookups import attach, join_on
+from tillcast.operators.lookups import join_on
 from tillcast.sources.scratch import materialize
 
 # A range spans about 0.14% of its values' size, and the whole domain of doubles has about two million of them.
@@ -96,6 +96,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     """
     local = {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     placed = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(local), "sorted")
-    parts = placed.groupBy("_part").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
-    shifts = parts.select("_part", (F.sum("size").over(Window.orderBy("_part")) - F.col("last")).alias("_shift"))
-    return attach(placed, shifts, ["_part"]).select(*rows.columns, F.expr("_serial + _shift").alias(name))
+    # One row per partition.
+    parts = sorted(placed.groupBy("_part").agg(F.count("*"), F.max("_serial")).collect())
+    shifts, rows_so_far = [0] * (parts[-1][0] + 1 if parts else 0), 0
+    for part, size, last_serial in parts:
+        rows_so_far += size
+        shifts[part] = rows_so_far - last_serial
+    return placed.selectExpr(*rows.columns, f"_serial + from_json('{shifts}', 'array<bigint>')[_part] AS {name}")

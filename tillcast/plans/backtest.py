@@ -52,15 +52,16 @@ def compare_models(series: DataFrame, settings: ForecastSettings = DEFAULT_SETTI
         ),
     )
     lowest = F.least(*WAPE_COLUMNS.values())
-    return errors.withColumn("best_model", first_that_holds({model: lowest == F.col(wape) for model, wape in WAPE_COLUMNS.items()}))
+    is_best = {model: F.col(wape) == lowest for model, wape in WAPE_COLUMNS.items()}
+    return errors.withColumn("best_model", first_that_holds(is_best))
 
 
 def compare_settings(series: DataFrame, candidates: Sequence[ForecastSettings]) -> DataFrame:
     """For each candidate: how many ``refits`` and ``training_rows`` it costs, and the periodic forecast's WAPE."""
     settings = ["refit_days", "history_days"]
     calendar = RefitCalendar(*settings)
-    pairs = dict.fromkeys(f"({each.refit_days} AS refit_days, {each.history_days} AS history_days)" for each in candidates)
-    grid = f"inline(array({', '.join(pairs)}))"
+    pairs = {f"({each.refit_days} AS refit_days, {each.history_days} AS history_days)" for each in candidates}
+    grid = f"inline(array({', '.join(sorted(pairs))}))"
     days = calendar.with_log(forecasts.with_seasonal_forecast(series.selectExpr("*", grid), calendar))
     # Each candidate gets its row even if there are no days.
     listed = days.unionByName(series.sparkSession.sql(f"SELECT {grid}"), allowMissingColumns=True)

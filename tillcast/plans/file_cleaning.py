@@ -17,10 +17,21 @@ from tillcast.operators.file_columns import describe_files
 from tillcast.operators.groups import Groups
 from tillcast.operators.parsing import add_date_parts, parse_rows, scale_discounts
 from tillcast.operators.records import Intake
-from tillcast.schema import DATE_PART_COLUMNS, FILLED_LABELS, MEASURE_COLUMNS, SALES_COLUMNS, imputed_flags
+from tillcast.schema import (
+    AMOUNT_COLUMNS,
+    DATE_PART_COLUMNS,
+    FILLED_LABELS,
+    MEASURE_COLUMNS,
+    SALES_COLUMNS,
+    imputed_flags,
+)
 from tillcast.sources.scratch import materialize
 
 FLAG_COLUMNS = imputed_flags([*FILLED_LABELS, *MEASURE_COLUMNS, "total_spent"])
+_JUDGED = (
+    "row_id", "source_file", "sale", "category", "transaction_date", *AMOUNT_COLUMNS, "discount_applied",
+    "discount_number", "price_source",
+)
 
 # Rules know a row as (source_file, row_id); an inbox knows it as (file_name, record_id).
 AS_ROWS = {"file_name": "source_file", "record_id": "row_id"}
@@ -33,13 +44,14 @@ def dedup_within_files(rows: DataFrame, groups: Groups) -> DataFrame:
 
 
 def _apply_rules(rows: DataFrame, groups: Groups) -> DataFrame:
-    typed = groups.gather(parse_rows(with_sale_key(rows).drop("other_cells")))
-    unique = scale_discounts(dedup_within_files(typed, groups), groups)
+    typed = repair.fill_unknown_labels(parse_rows(with_sale_key(rows)))
+    # What no later rule looks at travels as one struct, which each window copies in a single piece.
+    finished = [name for name in typed.columns if name in (*SALES_COLUMNS, *FLAG_COLUMNS) and name not in _JUDGED]
+    gathered = groups.gather(typed.select(*_JUDGED, F.struct(*finished).alias("finished")))
+    unique = scale_discounts(dedup_within_files(gathered, groups), groups)
     filled = repair.impute_medians(repair.mark_rejected(unique), groups)
-    repaired = repair.rebuild_totals(repair.cap_outliers(filled, groups), groups)
-    return repair.fill_unknown_labels(repaired).select(
-        "row_id", "source_file", *SALES_COLUMNS, *FLAG_COLUMNS, "copies", "reason"
-    )
+    repaired = repair.rebuild_totals(repair.cap_outliers(filled, groups), groups).select("*", "finished.*")
+    return repaired.select("row_id", "source_file", *SALES_COLUMNS, *FLAG_COLUMNS, "copies", "reason")
 
 
 @dataclass(frozen=True)
@@ -61,9 +73,10 @@ class FileCleaning:
 
     @classmethod
     def of_intake(cls, intake: Intake) -> FileCleaning:
-        """Clean the well-formed records of an inbox. A file has a column if a header maps to it, even if it is empty."""
+        """Clean an inbox's well-formed records. A file has a column if a header maps to it, even if it is empty."""
         rows = intake.rows(with_traits=True).withColumnsRenamed(AS_ROWS)
-        return cls(intake.files.run(_apply_rules, rows), intake.files.table.where("refused").withColumnsRenamed(AS_ROWS))
+        refused = intake.files.table.where("refused").withColumnsRenamed(AS_ROWS)
+        return cls(intake.files.run(_apply_rules, rows), refused)
 
     def stored(self) -> FileCleaning:
         """Do the work now, for a caller that will read the outcome more than once."""

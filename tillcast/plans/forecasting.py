@@ -51,7 +51,8 @@ def score_series(series: DataFrame, settings: ForecastSettings = DEFAULT_SETTING
     calendar = RefitCalendar.of(settings)
     days = forecasts.with_online_forecast(calendar.with_log(anomalies.with_z_scores(series)))
     if settings.periodic_forecast:
-        days = forecasts.apply_seasonal(days, forecasts.fit_seasonal(calendar.training_windows(series), calendar), calendar)
+        fits = forecasts.fit_seasonal(calendar.training_windows(series), calendar)
+        days = forecasts.apply_seasonal(days, fits, calendar)
     else:
         days = days.withColumn("prophet_forecast", F.lit(None).cast("double"))
     return anomalies.combine_flags(anomalies.with_forest_flags(days, anomalies.forest_scores(series, calendar)))

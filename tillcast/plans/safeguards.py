@@ -46,6 +46,14 @@ class RunLock:
             log.warning("another run took over the lock before this one ended")
 
 
+def free_lock(journal: Journal, run_id: str) -> None:
+    """Free the lock of a run that is known to be dead. Naming the run keeps this from freeing a later one's."""
+    number, last = journal.latest()
+    if last.get("held_by") != run_id:
+        raise InputError(f"run {run_id} does not hold the lock")
+    journal.append({"held_by": None}, after=number)
+
+
 @contextmanager
 def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
     """Cancel the block's Spark jobs, and no others, once the time is up; the block then raises ``TimeoutError``."""

@@ -26,7 +26,8 @@ def series_of(usable: str) -> str:
                coalesce(price, totals.revenue / nullif(totals.units, 0), 0) AS avg_price,
                coalesce(lines, 0) AS n_transactions,
                (isodow(date) - 1)::INT AS day_of_week, (isodow(date) > 5)::INT AS is_weekend,
-               (row_number() OVER days - 1)::INT AS day_index, lag(coalesce(totals.units, 0), 7) OVER days AS week_before
+               (row_number() OVER days - 1)::INT AS day_index,
+               lag(coalesce(totals.units, 0), 7) OVER days AS week_before
         FROM calendar LEFT JOIN totals USING (date, category)
         WINDOW days AS (PARTITION BY category ORDER BY date))"""
 
@@ -49,7 +50,8 @@ def online_learned(series: str) -> str:
     return f"""(
         WITH RECURSIVE days AS MATERIALIZED (
             SELECT *, 0.01 / pow(day_index + 1, 0.25) AS rate,
-                   [day_index / 365.25, sin(2 * pi() * day_of_week / 7), cos(2 * pi() * day_of_week / 7), is_weekend, 1] AS x
+                   [day_index / 365.25, sin(2 * pi() * day_of_week / 7), cos(2 * pi() * day_of_week / 7),
+                    is_weekend, 1] AS x
             FROM {series}),
         steps(category, day_index, prediction, weights) AS (
             SELECT DISTINCT category, -1, 0::DOUBLE, [0, 0, 0, 0, 0]::DOUBLE[] FROM days
@@ -71,7 +73,8 @@ DELIVERED_LINES = f"""(
     SELECT *, max(date) OVER earlier AS last_date, coalesce(date <= max(date) OVER earlier, false) AS late
     FROM {usable_lines()}
     WINDOW earlier AS (
-        PARTITION BY category ORDER BY arrived_at::DATE RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING))"""
+        PARTITION BY category ORDER BY arrived_at::DATE
+            RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING))"""
 ON_TIME_SERIES = series_of(f"(FROM {DELIVERED_LINES} WHERE NOT late)")
 
 IS_REFIT = "day_index >= 21 AND day_index % 28 = 21"
@@ -84,11 +87,13 @@ DAILY_DEMAND_BY_SOURCE = f"""
     WITH finite_lines AS (SELECT * REPLACE ({each(finite("@") + " AS @", AMOUNT_COLUMNS)}) FROM ledger_lines),
     files AS (
         SELECT source_file, if(count(total_spent) > 0, 'total_spent', 'price') AS revenue_source,
-               CASE WHEN count(selling_price) > 0 THEN 'selling_price' WHEN count(price_per_unit) > 0 THEN 'price_per_unit'
+               CASE WHEN count(selling_price) > 0 THEN 'selling_price' WHEN count(price_per_unit) > 0
+                    THEN 'price_per_unit'
                     WHEN count(cost_price) > 0 THEN 'cost_price' END AS price_source
         FROM finite_lines GROUP BY ALL),
     sales AS (
-        SELECT source_file, transaction_date::DATE AS date, {nonblank("category")} AS label, price_source, revenue_source,
+        SELECT source_file, transaction_date::DATE AS date, {nonblank("category")} AS label, price_source,
+               revenue_source,
                quantity,
                CASE price_source WHEN 'selling_price' THEN selling_price WHEN 'price_per_unit' THEN price_per_unit
                     ELSE cost_price END AS price,
@@ -96,8 +101,8 @@ DAILY_DEMAND_BY_SOURCE = f"""
         FROM finite_lines JOIN files USING (source_file))
     SELECT source_file, date, label AS category, price_source, revenue_source,
            sum(quantity) AS units_sold, sum(amount) AS revenue,
-           coalesce(avg(if(price_source IS NULL, amount / nullif(quantity, 0), price)), revenue / nullif(units_sold, 0), 0)
-               AS avg_price
+           coalesce(avg(if(price_source IS NULL, amount / nullif(quantity, 0), price)),
+                    revenue / nullif(units_sold, 0), 0) AS avg_price
     FROM sales WHERE date IS NOT NULL AND label IS NOT NULL AND quantity >= 0 AND isfinite(amount)
     GROUP BY source_file, date, label, price_source, revenue_source"""
 
@@ -116,7 +121,8 @@ CATEGORY_ACTIVE_PERIODS = f"""
     SELECT category, min(date) AS first_date, max(date) AS last_date, count(*)::INT AS total_days,
            count(*) FILTER (n_transactions > 0)::INT AS sales_days, max(date - last_sale)::INT AS longest_gap,
            count(*) >= 22 AS past_warm_up
-    FROM (SELECT *, max(date) FILTER (n_transactions > 0) OVER (PARTITION BY category ORDER BY date) AS last_sale FROM {SERIES})
+    FROM (SELECT *, max(date) FILTER (n_transactions > 0) OVER (PARTITION BY category ORDER BY date) AS last_sale
+          FROM {SERIES})
     GROUP BY category"""
 
 FORECAST_FEATURES = f"""

@@ -4,21 +4,23 @@ from tillcast.queries.fragments_sql import each, nonblank
 from tillcast.schema import SALES_COLUMNS
 
 _NORMAL = r"""trim(regexp_replace(
-    lower(regexp_replace(replace(coalesce(@, ''), 'İ', 'i_'), '([a-z0-9])([A-Z])', '\1_\2', 'g')), '[^a-z0-9]+', '_', 'g'), '_')"""
+    lower(regexp_replace(replace(coalesce(@, ''), 'İ', 'i_'), '([a-z0-9])([A-Z])', '\1_\2', 'g')),
+    '[^a-z0-9]+', '_', 'g'), '_')"""
 
 # The longest text that ``a`` and ``b`` share; of several, the earliest in ``a``.
 _COMMON = """list_filter(
     flatten([[a[i:i + n - 1] FOR i IN range(1, len(a) - n + 2)] FOR n IN range(len(a), 0, -1)]),
     lambda piece: contains(b, piece))[1]"""
 
-# From the inbox tables to ``suggestions`` for unknown names, the ``mapping`` of all headers and the ``gate`` of all files.
+# From the inbox tables to ``suggestions`` for unknown names, the header ``mapping`` and the files' ``gate``.
 HEADER_STEPS = f"""
     aliases AS (
         SELECT {each(_NORMAL, ["alias_name"])} AS spelling, arg_max(canonical_name, alias_id) AS canonical_name
         FROM header_aliases GROUP BY spelling),
     header_cells AS (
         SELECT *, {each(_NORMAL, ["header_name"])} AS normal_name
-        FROM (SELECT file_name, generate_subscripts(header, 1)::INT AS position, unnest(header) AS header_name FROM inbox_files)),
+        FROM (SELECT file_name, generate_subscripts(header, 1)::INT AS position, unnest(header) AS header_name
+              FROM inbox_files)),
     unknown AS (
         SELECT normal_name, count(DISTINCT file_name) AS files FROM header_cells
         WHERE normal_name != ''
@@ -59,7 +61,8 @@ HEADER_STEPS = f"""
     gate AS (
         SELECT *, list_filter([
                    {each("if(has_@, NULL, '@')", ("category", "transaction_date", "quantity"))},
-                   if(has_total_spent OR has_selling_price OR has_price_per_unit OR has_cost_price, NULL, 'revenue_input')
+                   if(has_total_spent OR has_selling_price OR has_price_per_unit OR has_cost_price, NULL,
+                       'revenue_input')
                ], lambda name: name IS NOT NULL) AS missing
         FROM layouts)"""
 
@@ -77,7 +80,8 @@ CSV_RECORD_SCAN = f"""
            CASE WHEN {nonblank("csv_text")} IS NULL THEN 'blank'
                 WHEN NOT regexp_full_match(csv_text || ',', '({_CELL})+') THEN 'bad_quotes'
                 WHEN len(found) > width THEN 'too_many_cells' ELSE 'ok' END AS status,
-           CASE WHEN status = 'ok' THEN list_resize([if(cell IN {_MISSING}, NULL, cell) FOR cell IN found], width) END AS cells
+           CASE WHEN status = 'ok'
+                THEN list_resize([if(cell IN {_MISSING}, NULL, cell) FOR cell IN found], width) END AS cells
     FROM split"""
 
 HEADER_ALIAS_SUGGESTIONS = f"WITH RECURSIVE {HEADER_STEPS} FROM suggestions"
@@ -89,7 +93,8 @@ HEADER_MAPPING_REPORT = f"""
 SOURCE_FILE_GATE = f"""
     WITH RECURSIVE {HEADER_STEPS}
     SELECT file_name,
-           CASE WHEN missing IS NULL THEN 'skipped' WHEN missing = [] THEN 'accepted' ELSE 'refused' END AS status, missing,
+           CASE WHEN missing IS NULL THEN 'skipped' WHEN missing = [] THEN 'accepted' ELSE 'refused' END AS status,
+           missing,
            CASE WHEN missing = [] THEN row_number() OVER (PARTITION BY missing ORDER BY file_name) END AS read_order,
            (SELECT count(*) FROM inbox_records WHERE inbox_records.file_name = inbox_files.file_name) AS records
     FROM inbox_files LEFT JOIN gate USING (file_name)"""

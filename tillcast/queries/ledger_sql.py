@@ -10,12 +10,14 @@ REJECTION_REASON = f"""
          WHEN transaction_date IS NULL THEN 'missing_date'
          WHEN cost_price <= 0 OR selling_price <= 0 OR price_per_unit <= 0 THEN 'impossible_price'
          WHEN quantity <= 0 THEN 'impossible_quantity' END"""
-MEDIAN_FILL = "coalesce(@, median(@) OVER (PARTITION BY source_file, category), median(@) OVER (PARTITION BY source_file))"
+MEDIAN_FILL = """
+    coalesce(@, median(@) OVER (PARTITION BY source_file, category), median(@) OVER (PARTITION BY source_file))"""
 LINE_TOTAL = "price * quantity * (1 - least(greatest(coalesce(discount_applied, 0), 0), 1))"
 
 VALID_LINES = f"""
     finite_lines AS (SELECT * REPLACE ({each(finite("@") + " AS @", NUMBERS)}) FROM ledger_lines),
-    valid AS (SELECT * REPLACE ({nonblank("category")} AS category) FROM finite_lines WHERE {REJECTION_REASON} IS NULL)"""
+    valid AS (SELECT * REPLACE ({nonblank("category")} AS category) FROM finite_lines
+        WHERE {REJECTION_REASON} IS NULL)"""
 
 QUARANTINE_INVALID_ROWS = f"""
     WITH {VALID_LINES}
@@ -27,7 +29,8 @@ FILL_UNKNOWN_LABELS = f"""
             f"count(@) OVER (PARTITION BY source_file) > 0 AND {nonblank('@')} IS NULL AS @_was_imputed", FILLED_LABELS
         )}
         FROM ledger_lines)
-    SELECT line_id, {each("if(@_was_imputed, 'Unknown', @) AS @", FILLED_LABELS)}, {each("@_was_imputed", FILLED_LABELS)}
+    SELECT line_id, {each("if(@_was_imputed, 'Unknown', @) AS @", FILLED_LABELS)},
+           {each("@_was_imputed", FILLED_LABELS)}
     FROM flagged"""
 
 IMPUTE_CATEGORY_MEDIANS = f"""
@@ -64,7 +67,8 @@ REBUILD_LINE_TOTALS = f"""
         SELECT source_file, count(selling_price) > 0 AS has_selling, count(price_per_unit) > 0 AS has_unit
         FROM finite_lines GROUP BY ALL),
     priced AS (
-        SELECT *, CASE WHEN has_selling THEN selling_price WHEN has_unit THEN price_per_unit ELSE cost_price END AS price
+        SELECT *, CASE WHEN has_selling THEN selling_price WHEN has_unit THEN price_per_unit
+                    ELSE cost_price END AS price
         FROM valid JOIN files USING (source_file)),
     totals AS (SELECT *, {LINE_TOTAL} AS rebuilt, coalesce(rebuilt, total_spent) AS total FROM priced),
     capped AS (SELECT *, {winsorized("total")} AS held FROM totals)
@@ -76,7 +80,8 @@ PAST_ONLY_CLEANING = f"""
         SELECT *, transaction_date::DATE AS day, min(transaction_date::DATE) OVER (PARTITION BY category) AS first_day
         FROM valid),
     served AS (
-        SELECT *, CASE WHEN day - first_day > 21 THEN first_day + (21 + (day - first_day - 22) // 28 * 28)::INT END AS fit_date
+        SELECT *, CASE WHEN day - first_day > 21
+                    THEN first_day + (21 + (day - first_day - 22) // 28 * 28)::INT END AS fit_date
         FROM dated),
     windows AS (
         SELECT fits.category, fit_date,
@@ -116,7 +121,8 @@ _MOST_ADDRESSES = f"greatest({each(f'count(DISTINCT {nonblank("@")})', ADDRESS_C
 ADDRESS_STEPS = f"""
     homes AS (
         SELECT customer_id AS customer, {_MOST_ADDRESSES} AS addresses, count(*) AS lines,
-               first([state, city, region] ORDER BY transaction_date DESC NULLS LAST, source_file DESC, line_id DESC) AS latest
+               first([state, city, region] ORDER BY transaction_date DESC NULLS LAST, source_file DESC,
+                   line_id DESC) AS latest
         FROM gendered GROUP BY customer_id),
     settled AS (
         SELECT gendered.* REPLACE (
@@ -132,7 +138,8 @@ RESOLVE_GENDER_CONFLICTS = f"""
 
 RESOLVE_ADDRESS_CONFLICTS = f"""
     WITH gendered AS (FROM ledger_lines), {ADDRESS_STEPS}
-    SELECT line_id, customer_id, state, city, region, address_conflict_flag, address_resolved_by_most_recent FROM settled"""
+    SELECT line_id, customer_id, state, city, region, address_conflict_flag, address_resolved_by_most_recent
+    FROM settled"""
 
 CUSTOMER_CONFLICT_SUMMARY = f"""
     WITH sales AS (FROM ledger_lines), {GENDER_STEPS}, {ADDRESS_STEPS}
@@ -156,7 +163,8 @@ VERDICT_STEPS = f"""
     verdicts AS (
         SELECT column_name, max(file_shares.share) AS worst_file_share, overall_shares.share AS overall_share,
                CASE WHEN overall_share = 1 THEN 'no_data'
-                    WHEN column_name IN ('transaction_id', 'customer_id', 'gender', 'country', 'region', 'state', 'city')
+                    WHEN column_name IN ('transaction_id', 'customer_id', 'gender', 'country', 'region', 'state',
+                        'city')
                         THEN 'forced'
                     WHEN worst_file_share >= 0.25 AND overall_share >= 0.4 THEN 'sparse'
                     ELSE 'output' END AS status,
@@ -174,7 +182,8 @@ COMBINING_STEPS = f"""
     combined AS (SELECT * REPLACE ({each(_KEPT_OR_NULL, SALES_COLUMNS)}) FROM settled)"""
 
 _APPENDED = f"""
-    appended AS (SELECT * EXCLUDE (arrived_at) REPLACE ({each("if(isnan(@), NULL, @) AS @", NUMBERS)}) FROM ledger_lines)"""
+    appended AS (SELECT * EXCLUDE (arrived_at) REPLACE ({each("if(isnan(@), NULL, @) AS @", NUMBERS)})
+        FROM ledger_lines)"""
 
 SPARSE_COLUMN_REPORT = f"WITH {_APPENDED}, settled AS (FROM appended), {VERDICT_STEPS} FROM verdicts"
 

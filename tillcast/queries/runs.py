@@ -22,8 +22,14 @@ from tillcast.sources.store import scratch_store
 from tillcast.sources.tables import table_path
 
 STATUS_SCHEMA = pa.schema({
-    "run_date": pa.date32(), "mode": pa.string(), "status": pa.string(), "fact_rows": pa.int64(),
-    "category_count": pa.int64(), "min_data_date": pa.date32(), "max_data_date": pa.date32(), "anomaly_rows": pa.int64(),
+    "run_date": pa.date32(),
+    "mode": pa.string(),
+    "status": pa.string(),
+    "fact_rows": pa.int64(),
+    "category_count": pa.int64(),
+    "min_data_date": pa.date32(),
+    "max_data_date": pa.date32(),
+    "anomaly_rows": pa.int64(),
 })
 KPI_SCHEMA = (
     "category string, total_units double, total_revenue double, total_days bigint, avg_daily_units double, "
@@ -49,7 +55,8 @@ def forecast_and_flag_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the forecast job, and return its three tables side by side."""
     stored, key = _rebuild_from_ledger(spark, data_dir).forecast(), list(star.KEY)
     flags = stored.read(forecasting.ANOMALY_FLAGS).drop("actual_units")
-    return stored.read(forecasting.DAILY_FORECAST).join(flags, key).join(stored.read(forecasting.MODEL_LOG), key).select(
+    days = stored.read(forecasting.DAILY_FORECAST).join(flags, key).join(stored.read(forecasting.MODEL_LOG), key)
+    return days.select(
         *key, "actual_units", "revenue", "n_transactions", "online_model_forecast", "prophet_forecast",
         *star.FLAG_COLUMNS, "day_index", "history_size", "refit_triggered",
     )

@@ -23,7 +23,8 @@ RESUME_FORECAST_FROM_STATE = f"""
 
 MERGE_NEW_SALES_INTO_DAILY = f"""
     SELECT date, category, merged.units AS units_sold, merged.revenue, merged.avg_price, merged.n_transactions,
-           CASE WHEN earlier.units IS NULL THEN 'inserted' WHEN merged.n_transactions > earlier.n_transactions THEN 'updated'
+           CASE WHEN earlier.units IS NULL THEN 'inserted' WHEN merged.n_transactions > earlier.n_transactions
+                THEN 'updated'
                 ELSE 'unchanged' END AS action
     FROM {SERIES} merged
     LEFT JOIN {series_of(usable_lines("(FROM ledger_lines WHERE arrived_at < TIMESTAMP '2025-01-01')"))} earlier

@@ -1,10 +1,12 @@
 """The results of ``queries.shops`` in DuckDB's SQL."""
 
+from tillcast.operators.star import FORECAST_MEASURES
 from tillcast.queries.fragments_sql import each, finite, half_even
 
 _KEY_COUNTS = """
     key_counts AS (
-        SELECT shop_id, date, category, count(*) FILTER (side = 1) AS forecast_rows, count(*) FILTER (side = 2) AS flag_rows
+        SELECT shop_id, date, category, count(*) FILTER (side = 1) AS forecast_rows,
+               count(*) FILTER (side = 2) AS flag_rows
         FROM (SELECT shop_id, date, category, 1 AS side FROM shop_forecasts
               UNION ALL SELECT shop_id, date, category, 2 FROM shop_flags)
         GROUP BY shop_id, date, category)"""
@@ -16,37 +18,44 @@ _FACTS = f"""
         HAVING bool_and(date IS NOT NULL AND category IS NOT NULL AND forecast_rows = 1 AND flag_rows = 1)),
     joined AS (
         SELECT shop_id, date, category,
-               {each(finite("f.@") + " AS @", ("actual_units", "online_model_forecast", "prophet_forecast", "revenue"))},
-               n_transactions, {finite("z_score")} AS z_score, z_score_flag, isolation_forest_flag, any_anomaly, anomaly_type,
-               lag({finite("f.actual_units")}, 7) OVER (PARTITION BY shop_id, category ORDER BY date) AS seasonal_naive_forecast
+               {each(finite("f.@") + " AS @", FORECAST_MEASURES)},
+               n_transactions, {finite("z_score")} AS z_score, z_score_flag, isolation_forest_flag, any_anomaly,
+               anomaly_type,
+               lag({finite("f.actual_units")}, 7) OVER (PARTITION BY shop_id, category ORDER BY date)
+                   AS seasonal_naive_forecast
         FROM shop_forecasts f JOIN shop_flags USING (shop_id, date, category) WHERE shop_id IN (FROM passed)),
     facts AS (
         SELECT *, coalesce(seasonal_naive_forecast, prophet_forecast, online_model_forecast) AS production_forecast,
                CASE WHEN seasonal_naive_forecast IS NOT NULL THEN 'seasonal_naive_7d'
                     WHEN prophet_forecast IS NOT NULL THEN 'prophet'
-                    WHEN online_model_forecast IS NOT NULL THEN 'online_sgd' ELSE 'warmup_unavailable' END AS production_model,
+                    WHEN online_model_forecast IS NOT NULL THEN 'online_sgd'
+                        ELSE 'warmup_unavailable' END AS production_model,
                actual_units - online_model_forecast AS forecast_error_online,
                actual_units - prophet_forecast AS forecast_error_prophet,
                actual_units - seasonal_naive_forecast AS forecast_error_seasonal_naive,
                actual_units - production_forecast AS forecast_error_production,
-               CASE WHEN actual_units > 0 THEN 100 * forecast_error_prophet / actual_units END AS forecast_error_pct_prophet
+               CASE WHEN actual_units > 0
+                    THEN 100 * forecast_error_prophet / actual_units END AS forecast_error_pct_prophet
         FROM joined),
     model_errors AS (
         SELECT shop_id, date, category, actual_units, model, abs(actual_units - forecast) AS error
         FROM (SELECT *, unnest(['seasonal_naive_7d', 'prophet', 'online_sgd', 'production_selection']) AS model,
-                     unnest([seasonal_naive_forecast, prophet_forecast, online_model_forecast, production_forecast]) AS forecast
+                     unnest([seasonal_naive_forecast, prophet_forecast, online_model_forecast, production_forecast])
+                         AS forecast
               FROM facts)
         WHERE forecast IS NOT NULL)"""
 
 STAGE_KEY_DIFFERENCES = f"""
     WITH {_KEY_COUNTS}
-    SELECT *, CASE WHEN flag_rows = 0 THEN 'forecast_only' WHEN forecast_rows = 0 THEN 'flag_only' ELSE 'duplicate' END AS problem
+    SELECT *, CASE WHEN flag_rows = 0 THEN 'forecast_only' WHEN forecast_rows = 0 THEN 'flag_only'
+                   ELSE 'duplicate' END AS problem
     FROM key_counts WHERE date IS NOT NULL AND category IS NOT NULL AND NOT (forecast_rows = 1 AND flag_rows = 1)"""
 
 STAGE_OUTPUT_CHECKS = f"""
     WITH {_KEY_COUNTS},
     sides AS (
-        SELECT shop_id, forecast_rows AS a, flag_rows AS b, date IS NOT NULL AND category IS NOT NULL AS keyed FROM key_counts)
+        SELECT shop_id, forecast_rows AS a, flag_rows AS b, date IS NOT NULL AND category IS NOT NULL AS keyed
+        FROM key_counts)
     SELECT shop_id, sum(a)::BIGINT AS forecast_rows, sum(b)::BIGINT AS flag_rows,
            sum(if(keyed, 0, a + b))::BIGINT AS null_key_rows,
            sum(if(keyed, a - sign(a) + b - sign(b), 0))::BIGINT AS surplus_rows,
@@ -58,8 +67,10 @@ EXPORT_STAR_SCHEMA = f"WITH {_FACTS} FROM facts"
 
 MODEL_SCORECARD = f"""
     WITH {_FACTS}
-    SELECT shop_id, if(grouping(category) = 1, 'overall', 'category') AS scope, coalesce(category, 'ALL') AS category, model,
-           count(*) AS observations, {half_even("avg(error)", 4)} AS mae, {half_even("sqrt(avg(error * error))", 4)} AS rmse,
+    SELECT shop_id, if(grouping(category) = 1, 'overall', 'category') AS scope, coalesce(category, 'ALL') AS category,
+           model,
+           count(*) AS observations, {half_even("avg(error)", 4)} AS mae,
+           {half_even("sqrt(avg(error * error))", 4)} AS rmse,
            {half_even("100 * sum(error) / nullif(sum(abs(actual_units)), 0)", 4)} AS wape_pct
     FROM model_errors GROUP BY shop_id, model, ROLLUP (model_errors.category)"""
 
@@ -92,17 +103,20 @@ CHAMPION_MODEL_SELECTION = f"""
 
 ANOMALY_TOTALS = """
     SELECT if(grouping(category) = 1, 'overall', 'category') AS scope, coalesce(category, 'ALL') AS category,
-           count(*) AS days, count(*) FILTER (z_score_flag) AS z_days, count(*) FILTER (isolation_forest_flag) AS forest_days,
+           count(*) AS days, count(*) FILTER (z_score_flag) AS z_days,
+           count(*) FILTER (isolation_forest_flag) AS forest_days,
            count(*) FILTER (z_score_flag AND isolation_forest_flag) AS both_days,
            count(*) FILTER (any_anomaly) AS anomaly_days, 100 * anomaly_days / count(*) AS anomaly_rate_pct
     FROM shop_flags WHERE shop_flags.category IS NOT NULL GROUP BY ROLLUP (shop_flags.category) HAVING count(*) > 0"""
 
 ANOMALY_ALERT_TABLE = f"""
     SELECT *, actual_units - production_forecast AS forecast_error,
-           CASE WHEN z_score IS NOT NULL THEN rank() OVER (PARTITION BY shop_id ORDER BY abs(z_score) DESC NULLS LAST) END
+           CASE WHEN z_score IS NOT NULL
+                THEN rank() OVER (PARTITION BY shop_id ORDER BY abs(z_score) DESC NULLS LAST) END
                AS severity_rank
     FROM (
-        SELECT shop_id, date, category, {each(finite("@") + " AS @", ("actual_units", "production_forecast", "z_score"))},
+        SELECT shop_id, date, category,
+               {each(finite("@") + " AS @", ("actual_units", "production_forecast", "z_score"))},
                anomaly_type
         FROM published_facts WHERE any_anomaly)"""
 
@@ -120,7 +134,8 @@ ANOMALY_EPISODES = f"""
     GROUP BY shop_id, category, first_date"""
 
 ACTUAL_VS_FORECAST_BY_WEEK = """
-    SELECT category, date_trunc('week', date)::DATE AS week_start, count(DISTINCT shop_id) AS shops, count(*) AS fact_rows,
+    SELECT category, date_trunc('week', date)::DATE AS week_start, count(DISTINCT shop_id) AS shops,
+           count(*) AS fact_rows,
            sum(f.actual_units) AS actual_units, sum(production_forecast) AS forecast_units,
            count(*) FILTER (any_anomaly) AS anomaly_rows,
            100 * sum(abs(f.actual_units - production_forecast)) / nullif(sum(abs(f.actual_units)), 0) AS wape_pct
@@ -135,7 +150,8 @@ _RULES = """['nonempty', 'null_keys', 'duplicate_keys', 'negative_measures', 'da
 PUBLISHED_RULE_VIOLATIONS = f"""
     WITH shops AS ({each("SELECT shop_id FROM @", _PUBLISHED, " UNION ")}),
     fact_days AS (
-        SELECT shop_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE FROM published_facts GROUP BY shop_id),
+        SELECT shop_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE FROM published_facts
+        GROUP BY shop_id),
     listed_days AS (SELECT shop_id, date FROM published_dates WHERE date IS NOT NULL),
     fact_categories AS (SELECT shop_id, category FROM published_facts),
     breaches(shop_id, rule) AS (

@@ -55,7 +55,8 @@ TYPING_STEPS = rf"""
         SELECT * REPLACE (
             {_VOCABULARY},
             CASE WHEN figure IS NOT NULL THEN least(1, greatest(0,
-                     CASE discount_scale WHEN 'flag' THEN figure * 0.1 WHEN 'percent' THEN figure / 100 ELSE figure END))
+                     CASE discount_scale WHEN 'flag' THEN figure * 0.1 WHEN 'percent' THEN figure / 100
+                          ELSE figure END))
                  WHEN answer IN ('true', 'yes', 'y', 't') THEN 0.1
                  WHEN answer IN ('false', 'no', 'n', 'f') THEN 0 END AS discount_applied,
             CASE WHEN year(moment) BETWEEN 1678 AND 2261 THEN moment END AS transaction_date)
@@ -96,7 +97,8 @@ CLEANING_STEPS = f"""
     held_totals AS (SELECT * REPLACE ({winsorized("total")} AS total) FROM totalled),
     cleaned AS (
         SELECT row_id, source_file, {each("@", SALES_COLUMNS)}, {_DATE_PARTS},
-               {each("@_was_imputed", (*FILLED_LABELS, *MEASURE_COLUMNS))}, rebuilt IS NOT NULL AS total_spent_was_imputed
+               {each("@_was_imputed", (*FILLED_LABELS, *MEASURE_COLUMNS))},
+               rebuilt IS NOT NULL AS total_spent_was_imputed
         FROM (SELECT * REPLACE ({half_even("total", 2)} AS total_spent) FROM held_totals))"""
 
 _TILL_FILES = f"""
@@ -104,7 +106,8 @@ _TILL_FILES = f"""
     files AS (SELECT source_file, {each("count(@) > 0 AS has_@", SALES_COLUMNS)} FROM till_rows GROUP BY source_file)"""
 _ALL_TYPED = f"WITH unique_rows AS (FROM till_rows), {TYPING_STEPS}"
 
-DEDUP_WITHIN_FILE = f"WITH {_TILL_FILES}, {DEDUP_STEPS} SELECT row_id, source_file, transaction_id, copies FROM unique_rows"
+DEDUP_WITHIN_FILE = f"""
+    WITH {_TILL_FILES}, {DEDUP_STEPS} SELECT row_id, source_file, transaction_id, copies FROM unique_rows"""
 
 MISSING_VALUE_PROFILE = f"""
     WITH {_TILL_FILES}, {DEDUP_STEPS},
@@ -145,7 +148,8 @@ CLEANING_AUDIT_COUNTS = f"""
 RAW_ROWS_TO_DEMAND_ALERTS = f"""
     WITH {_TILL_FILES}, {CLEANING_STEPS},
     firsts AS (
-        FROM cleaned QUALIFY transaction_id IS NULL OR source_file = min(source_file) OVER (PARTITION BY transaction_id))
+        FROM cleaned QUALIFY transaction_id IS NULL
+            OR source_file = min(source_file) OVER (PARTITION BY transaction_id))
     SELECT date, category, units, revenue, n_transactions, z_score, anomaly_type
     FROM {z_scored(series_of(usable_lines("firsts")))} WHERE z_score_flag"""
 

@@ -7,6 +7,7 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -23,12 +24,15 @@ SESSION_DEFAULTS = {
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and the tests. The library itself works with any session."""
     builder = SparkSession.builder.appName("tillcast").config(map={**SESSION_DEFAULTS, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured shuffle width, for steps that cost far more than their bytes suggest to adaptive execution."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -91,6 +91,6 @@ def _restate(draft: Draft, changed: DataFrame) -> None:
 
 
 def keep_star_schema(lines: DataFrame, store: Store) -> Snapshot:
-    """Keep the fact, KPI and date tables current and in step. A late line restates its day and the forecast after it."""
+    """Keep the fact, KPI and date tables in step. A late line restates its day and the forecast a week on."""
     totals = demand.daily_totals(lines).select(*star.KEY, "units_sold", "revenue", "n_transactions")
     return publish_batches(totals, store, _restate, "update")

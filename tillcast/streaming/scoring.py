@@ -1,5 +1,6 @@
 """Forecasting and checking each day as its delivery completes, with every category's models in the state store."""
 
+import warnings
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
@@ -30,7 +31,9 @@ PARCEL_SUMS = {
     "price_sum": ("unit_price", "sum"),
     "price_count": ("unit_price", "count"),
 }
-PARCEL_SCHEMA = "delivered int, day int, units double, revenue double, lines bigint, price_sum double, price_count bigint"
+PARCEL_SCHEMA = (
+    "delivered int, day int, units double, revenue double, lines bigint, price_sum double, price_count bigint"
+)
 
 
 def _sum_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,6 +70,8 @@ def _day_figures(parcel: tuple) -> tuple:
 def _score_category(
     key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, settings: ForecastSettings, refit: bool
 ) -> Iterator[pd.DataFrame]:
+    # PySpark pads this function's output in a way that makes pandas warn once per batch of groups.
+    warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
     if key[0] is None:
         return
     waiting, *learned = state.get if state.exists else ([],)
