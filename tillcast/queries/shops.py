@@ -128,7 +128,7 @@ def upsert_published_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published facts after each shop's new days are merged into them."""
     store = scratch_store(spark, "facts")
     incremental.store_facts(read_table(spark, data_dir, "published_facts"), store)
-    return incremental.merge_facts(_facts(spark, data_dir), store).select(
+    return incremental.read_facts(incremental.merge_facts(_facts(spark, data_dir), store)).select(
         "shop_id", *star.KEY, "actual_units", "revenue", "production_forecast", "production_model", "any_anomaly",
         "action",
     )

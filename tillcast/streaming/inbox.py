@@ -26,7 +26,7 @@ def clean_arriving_files(folder: str, store: Store, aliases: Aliases, files_per_
     The stream carries only file names. Each batch then reads its files like the batch job, split over many tasks.
     """
     source = store.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**NO_AGE_LIMIT)
-    names = source.load(folder, maxFilesPerTrigger=files_per_batch).select(scanned_file_name().alias("file_name"))
+    names = source.load(folder, maxFilesPerTrigger=files_per_batch).select(scanned_file_name())
 
     def clean(draft: Draft, arrived: DataFrame) -> None:
         append_cleaned(draft, read_folder(store.spark, folder, only=arrived), aliases)
