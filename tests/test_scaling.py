@@ -63,7 +63,7 @@ def test_a_heavy_key_is_spread_when_its_lookup_is_too_large_to_broadcast(spark,
     configure(ROWS_PER_TASK[0], 50)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(3000).selectExpr("id AS line_id", "if(id % 3 = 0, NULL, id % 100) AS key")
-    lookup = spark.range(-1, 50).selectExpr("nullif(id, -1) AS key", "id AS found")
+    lookup = spark.range(-1, 50).selectExpr("int(nullif(id, -1)) AS key", "id AS found")
     joined = attach(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id())
     assert column(joined, "found") == [-1 if n % 3 == 0 else n % 100 if n % 100 < 50 else None for n in range(3000)]
     assert len(set(column(joined, "task")[::3])) > 1

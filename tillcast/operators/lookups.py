@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tillcast.schema import POSITION_COLUMNS
 from tillcast.sources.scratch import materialize, materialize_and_measure
@@ -29,14 +29,17 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def _row_bytes(schema: StructType) -> str:
-    """An upper estimate of a row's size in memory."""
+def _row_bytes(schema: StructType, parent: str = "") -> str:
+    """A generous estimate of a row's size in memory."""
     sizes = [str(16 * (len(schema) + 1))]
     for field in schema:
-        if isinstance(field.dataType, StringType):
-            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, (ArrayType, StructType)):
-            sizes.append(f"4 * coalesce(octet_length(string(`{field.name}`)), 0)")
+        name = f"{parent}`{field.name}`"
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(f"coalesce(octet_length({name}), 0)")
+        elif isinstance(field.dataType, StructType):
+            sizes.append(_row_bytes(field.dataType, f"{name}."))
+        elif isinstance(field.dataType, (ArrayType, MapType)):
+            sizes.append(f"4L * coalesce(octet_length(string({name})), 0)")
     return " + ".join(sizes)
 
 
@@ -71,7 +74,9 @@ class Lookup:
         # The salt depends on the row alone, so a retried task sends each row where its first attempt did.
         identity = [name for name in POSITION_COLUMNS if name in rows.columns] or rows.columns
         spread = salted(rows, F.pmod(F.xxhash64(*identity), "_tasks"))
-        copies = salted(self.table, F.explode(F.expr("sequence(0, _tasks - 1)")))
+        # Equal keys hash alike only if their types are equal too.
+        table = self.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys})
+        copies = salted(table, F.explode(F.expr("sequence(0, _tasks - 1)")))
         return join_on(spread, copies.hint("merge"), [*self.keys, "_salt"], "left").drop("_salt")
 
 

@@ -54,7 +54,7 @@ def _with_smaller(ranged: DataFrame, ranges: DataFrame, keys: Sequence[str]) ->
 
 
 def count_smaller(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each distinct, finite ``value``: how many of its group's ``n_values`` are smaller (``n_smaller``)."""
+    """For each distinct ``value``: how many of its group's ``n_values`` are smaller (``n_smaller``)."""
     ranged = _with_range(counts)
     return _with_smaller(ranged, _range_sizes(ranged, keys), keys)
 
