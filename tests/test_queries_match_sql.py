@@ -1,8 +1,9 @@
 """Every query that SQL can state returns what its statement does, on ordinary, odd and empty tables."""
 
+import pyarrow as pa
 import pytest
 
-from tests.comparing import comparisons
+from tests.comparing import assert_same_rows, comparisons
 from tillcast.operators.lookups import BROADCAST_BYTES, ROWS_PER_TASK
 from tillcast.queries import (
     demand,
@@ -41,6 +42,14 @@ def _cases(request, data_dir: str) -> dict:
     return {name: (*STATED[name], data_dir) for name in names}
 
 
+@pytest.mark.parametrize("other", [[1.0, 2.0], [1.0, 1.0, None], [1.0, 2.000001, None], [1.0, 2.0, float("nan")]])
+def test_the_comparison_ignores_order_but_no_difference(other):
+    expected = pa.table({"x": [1.0, 2.0, None]})
+    assert_same_rows(pa.table({"x": [None, 2.0, 1.0]}), expected)
+    with pytest.raises(AssertionError):
+        assert_same_rows(pa.table({"x": other}), expected)
+
+
 class TestOnSmallTables:
     @pytest.fixture(scope="class", params=["sample_dir", "odd_dir", "empty_dir"])
     @classmethod

@@ -25,13 +25,14 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     """A session for the command line and the tests. The library itself works with any session."""
     builder = SparkSession.builder.appName("tillcast").config(map={**SESSION_DEFAULTS, **(config or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if spark.sparkContext.master.startswith("local") and spark.conf.get(SHUFFLE_SETTING, None) is None:
-        spark.conf.set(SHUFFLE_SETTING, spark.sparkContext.defaultParallelism)
+    spark.conf.set(SHUFFLE_SETTING, shuffle_partitions(spark))
     return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The configured shuffle width, for steps that cost far more than their bytes suggest to adaptive execution."""
+    """The configured shuffle width. A local session that leaves it unset gets one partition per core instead of 200."""
+    if spark.conf.get(SHUFFLE_SETTING, None) is None and spark.sparkContext.master.startswith("local"):
+        return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(SHUFFLE_SETTING))
 
 

@@ -1,6 +1,7 @@
 """The few file operations that Spark has no DataFrame call for, on any file system that the session can reach."""
 
 import os
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,14 @@ def full_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries. They are fetched as one text, since a call for each takes too long."""
+    system, location = _locate(spark, folder)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    text = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [posixpath.basename(path) for path in text.split("\0") if path]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, location = _locate(spark, path)

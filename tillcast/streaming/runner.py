@@ -4,13 +4,13 @@ Every job keeps its progress and state beside its output. Calling it again with
 stopped, so a scheduler can run it as often as results are wanted.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillcast.session import SHUFFLE_SETTING, shuffle_partitions
 from tillcast.sources import scratch
 from tillcast.sources.store import Draft, Snapshot, Store
 
@@ -21,22 +21,25 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BatchHandler = Callable[[Draft, DataFrame], None]
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+
+def _start(writer: DataStreamWriter, spark: SparkSession, defaults: Mapping[str, str]) -> StreamingQuery:
+    """Start a stream with those ``defaults`` that the session leaves unset. It copies the settings as it starts."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, settings[key])
+        spark.conf.set(key, defaults[key])
     try:
-        yield
+        return writer.start()
     finally:
         for key in unset:
             spark.conf.unset(key)
 
 
-def _catch_up(writer: DataStreamWriter, store: Store) -> None:
-    query = writer.option("checkpointLocation", f"{store.root}/progress").trigger(availableNow=True).start()
+def _catch_up(writer: DataStreamWriter, store: Store, large_state: bool = False) -> None:
+    defaults = {SHUFFLE_SETTING: str(shuffle_partitions(store.spark))} | (STATE_ON_DISK if large_state else {})
+    resuming = writer.option("checkpointLocation", f"{store.root}/progress").trigger(availableNow=True)
+    query = _start(resuming, store.spark, defaults)
     try:
         query.awaitTermination()
     finally:
@@ -54,7 +57,7 @@ def append_to_table(rows: DataFrame, store: Store, name: str) -> DataFrame:
     return store.current().read(name)
 
 
-def publish_batch(store: Store, apply: Callable[[Draft, DataFrame], None], batch: DataFrame, batch_id: int) -> None:
+def publish_batch(store: Store, apply: BatchHandler, batch: DataFrame, batch_id: int) -> None:
     """Publish the changes that ``apply`` makes for one micro-batch, unless that batch is published already."""
     with scratch.scope(store.spark), store.draft() as draft:
         # Even a replayed batch is computed, because that is what advances the stream's state.
@@ -65,11 +68,11 @@ def publish_batch(store: Store, apply: Callable[[Draft, DataFrame], None], batch
 
 
 def publish_batches(
-    rows: DataFrame, store: Store, apply: Callable[[Draft, DataFrame], None], mode: str = "append"
+    rows: DataFrame, store: Store, apply: BatchHandler, mode: str = "append", large_state: bool = False
 ) -> Snapshot:
     """Publish one version per micro-batch. A stream that has had no input yet publishes empty tables."""
     writer = rows.writeStream.outputMode(mode).foreachBatch(lambda *batch: publish_batch(store, apply, *batch))
-    _catch_up(writer, store)
+    _catch_up(writer, store, large_state)
     if not store.current().version:
         with scratch.scope(store.spark), store.draft() as draft:
             apply(draft, store.spark.createDataFrame([], rows.schema))

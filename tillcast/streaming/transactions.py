@@ -7,7 +7,7 @@ from tillcast.operators import lateness
 from tillcast.operators.dedup import group_by_text, with_trimmed_ids
 from tillcast.sources import scratch
 from tillcast.sources.store import Draft, Store
-from tillcast.streaming.runner import STATE_ON_DISK, default_settings, publish_batches
+from tillcast.streaming.runner import publish_batches
 
 UNIQUE_LINES = "unique_lines"
 LATE_SALES, CATEGORY_PROGRESS = "late_sales", "category_progress"
@@ -30,9 +30,8 @@ def pass_first_arrivals(lines: DataFrame, store: Store) -> DataFrame:
         without_id = lines_and_counts.where("transaction_id IS NULL").select(*lines.columns)
         draft.append(UNIQUE_LINES, without_id.unionByName(per_id.where("is_new").select("first.*")))
 
-    with default_settings(store.spark, STATE_ON_DISK):
-        both = keyed.unionByName(seen, allowMissingColumns=True)
-        return publish_batches(both, store, append_new, "update").read(UNIQUE_LINES)
+    both = keyed.unionByName(seen, allowMissingColumns=True)
+    return publish_batches(both, store, append_new, "update", large_state=True).read(UNIQUE_LINES)
 
 
 def _append_late(draft: Draft, sales: DataFrame) -> None:
