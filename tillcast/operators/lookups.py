@@ -18,8 +18,8 @@ from tillcast.sources.scratch import materialize, materialize_and_measure
 BROADCAST_BYTES = ("spark.tillcast.broadcastBytes", str(64 * 1024 * 1024))
 ROWS_PER_TASK = ("spark.tillcast.rowsPerTask", "1000000")
 
-# Bounds the broadcast list of heavy keys. A key beyond it holds under 1/10,000 of the rows and is joined unsalted.
-HEAVY_KEYS = 10_000
+# Rows are counted per slot of their key's hash. That covers every key, and bounds the broadcast list of heavy slots.
+KEY_SLOTS = 1 << 20
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,6 +29,36 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """Left-join ``table``, which has one row per key, by a shuffle that spreads the rows of heavy keys.
+
+    ``identity`` names columns that tell the rows apart, if there are any. ``weight`` names a column of ``table`` that
+    already holds each key's number of rows, which saves counting them.
+    """
+    rows_per_task = int(rows.sparkSession.conf.get(*ROWS_PER_TASK))
+    # Equal keys hash alike only if their types are equal too.
+    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS)).alias("_slot")
+    counted, size = (table, F.sum(weight)) if weight else (rows, F.count("*"))
+    tasks = counted.groupBy(slot).agg(F.ceil(size / rows_per_task).alias("_tasks"))
+    heavy = materialize(tasks.where("_tasks > 1").repartition(1), "heavy-keys")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", slot).join(F.broadcast(heavy), "_slot", "left").fillna({"_tasks": 1})
+        return marked.withColumn("_salt", salt).drop("_slot", "_tasks")
+
+    # A retried task must send each row where its first attempt did, in whatever order it reads them.
+    if identity:
+        numbered = rows.withColumn("_salt", F.xxhash64(*identity))
+    else:
+        numbered = rows.sortWithinPartitions(F.xxhash64("*")).withColumn("_salt", F.monotonically_increasing_id())
+    spread = salted(numbered, F.pmod("_salt", "_tasks"))
+    copies = salted(table, F.explode(F.expr("sequence(0, _tasks - 1)")))
+    return join_on(spread, copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+
+
 def _row_bytes(schema: StructType, parent: str = "") -> str:
     """A generous estimate of a row's size in memory."""
     sizes = [str(16 * (len(schema) + 1))]
@@ -51,34 +81,22 @@ class Lookup:
         self.keys = list(keys)
         self.table, self.measured = materialize_and_measure(table, "lookup", size_in_bytes=size, **measures)
 
-    def attach_to(self, rows: DataFrame, reused: bool = False) -> DataFrame:
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.measured["size_in_bytes"] <= int(self.table.sparkSession.conf.get(*BROADCAST_BYTES))
+
+    def attach_to(self, rows: DataFrame, reused: bool = False, weight: str | None = None) -> DataFrame:
         """Every row with the lookup's columns for its key, null where the key has no entry. Null is a key too.
 
         If the result is ``reused`` and takes a shuffle, it is stored, so that the shuffle is paid for once.
         """
-        if self.measured["size_in_bytes"] <= int(rows.sparkSession.conf.get(*BROADCAST_BYTES)):
+        if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, "left")
-        joined = self._salted_join(rows)
+        identity = [name for name in POSITION_COLUMNS if name in rows.columns]
+        joined = salted_join(rows, self.table, self.keys, identity, weight)
         return materialize(joined, "joined") if reused else joined
 
-    def _salted_join(self, rows: DataFrame) -> DataFrame:
-        rows_per_task = int(rows.sparkSession.conf.get(*ROWS_PER_TASK))
-        key_hash = F.xxhash64(*self.keys).alias("_key_hash")
-        tasks = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / rows_per_task).alias("_tasks"))
-        heavy = materialize(tasks.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(HEAVY_KEYS), "heavy-keys")
-
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.select("*", key_hash).join(F.broadcast(heavy), "_key_hash", "left").fillna({"_tasks": 1})
-            return marked.select(*side.columns, salt.alias("_salt"))
-
-        # The salt depends on the row alone, so a retried task sends each row where its first attempt did.
-        identity = [name for name in POSITION_COLUMNS if name in rows.columns] or rows.columns
-        spread = salted(rows, F.pmod(F.xxhash64(*identity), "_tasks"))
-        # Equal keys hash alike only if their types are equal too.
-        table = self.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys})
-        copies = salted(table, F.explode(F.expr("sequence(0, _tasks - 1)")))
-        return join_on(spread, copies.hint("merge"), [*self.keys, "_salt"], "left").drop("_salt")
-
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], reused: bool = False) -> DataFrame:
     """Left-join ``lookup``, which has one row per key, to ``rows``. The lookup is computed at once."""
