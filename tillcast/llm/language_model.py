@@ -34,8 +34,8 @@ FREQUENT = 1 << 20
 class PitmanYorSettings:
     """The priors of the context restaurants and of their parent, the Gibbs sweeps, and the text that fills a cell."""
 
-    discount: float = 0.8
-    strength: float = 20.0
+    discount: float = 0.75
+    strength: float = 2.0
     parent_discount: float = 0.7
     parent_strength: float = 100.0
     burn_in: int = 2
