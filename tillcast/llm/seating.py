@@ -25,7 +25,7 @@ def log_stirling_numbers(discount: float, most: int) -> np.ndarray:
     return table
 
 
-def _draw_crowded(customers: np.ndarray, pull: np.ndarray, discount: float, seeds: np.ndarray) -> list[int]:
+def _draw_crowded(customers: np.ndarray, pull: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:
     """Beside one table, the others are nearly a Poisson process of sizes, tilted so that all customers find a seat."""
     low, high = np.full(len(pull), -60.0), np.zeros(len(pull))
     for _ in range(50):
@@ -37,9 +37,9 @@ def _draw_crowded(customers: np.ndarray, pull: np.ndarray, discount: float, seed
     others = -pull * np.expm1(discount * middle) / discount
     # Fixing the number of customers takes this share of the Poisson variance away, as it does for a binomial.
     chance = at_others**2 / (at_first * (1 + odds) + at_others * (1 + at_first)) / others
-    trials = np.minimum(np.ceil(others / chance), customers - 1)
-    draws = zip(seeds.tolist(), trials.astype(np.int64).tolist(), np.minimum(others / trials, 1).tolist())
-    return [1 + np.random.default_rng(seed).binomial(count, share) for seed, count, share in draws]
+    trials = np.ceil(others / np.minimum(chance, 1))
+    draws = zip(seeds.tolist(), trials.astype(np.int64).tolist(), (others / trials).tolist())
+    return np.minimum([1 + np.random.default_rng(seed).binomial(*law) for seed, *law in draws], customers)
 
 
 def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:
