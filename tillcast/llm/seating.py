@@ -37,7 +37,7 @@ def _draw_crowded(customers: np.ndarray, pull: np.ndarray, discount: float, seed
     others = -pull * np.expm1(discount * middle) / discount
     # Fixing the number of customers takes this share of the Poisson variance away, as it does for a binomial.
     chance = at_others**2 / (at_first * (1 + odds) + at_others * (1 + at_first)) / others
-    trials = np.ceil(others / np.minimum(chance, 1))
+    trials = np.maximum(np.rint(others / chance), np.ceil(others))
     draws = zip(seeds.tolist(), trials.astype(np.int64).tolist(), (others / trials).tolist())
     return np.minimum([1 + np.random.default_rng(seed).binomial(*law) for seed, *law in draws], customers)
 
