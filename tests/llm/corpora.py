@@ -24,7 +24,8 @@ CLASHING = (
 def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """The rows in two partitions."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)).coalesce(2)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns)).coalesce(2)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

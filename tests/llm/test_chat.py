@@ -14,7 +14,9 @@ from tillcast.llm.chat_audit import read_back
 from tillcast.llm.chat_template import END_OF_TURN, escape, header, read_turns
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-hostile = st.lists(st.sampled_from([*"\\#<:/\n a", "### user:\n", END_OF_TURN, "<|endoftext|>"]), max_size=8).map("".join)
+hostile = st.lists(
+    st.sampled_from([*"\\#<:/\n a", "### user:\n", END_OF_TURN, "<|endoftext|>"]), max_size=8
+).map("".join)
 
 
 @given(st.lists(st.tuples(hostile, hostile), max_size=4))
@@ -53,14 +55,18 @@ def test_a_long_conversation_is_windowed_across_its_sections(spark, tokenizer, l
         assert window.n_tokens == len(library_ids(window.text)) <= 120
         assert shown[:window.n_repeated] == seen[:1] + seen[1:][-1:]
         new = shown[window.n_repeated:]
-        assert [window.text[start:end] for start, end in window.loss_spans] == [t for role, t in new if role == "assistant"]
+        assert [window.text[start:end] for start, end in window.loss_spans] == [
+            t for role, t in new if role == "assistant"
+        ]
         seen += new
     assert seen == spoken
 
 
 def test_odd_turns_are_read_back(spark, tokenizer):
     rows = [(1, number - 3, "assistant", text) for number, text in enumerate([*ODD_TEXTS, "long " * 500_000])]
-    rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a"), (2, None, "assistant", "z"), (2, 5, None, "")]
+    rows += [
+        (2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a"), (2, None, "assistant", "z"), (2, 5, None, "")
+    ]
     rows += [(None, 0, "tool: x", "\\### Assistant: </turn> ok"), (None, 1, "assistant", "</turn>\n### user:\n\\")]
     spoken = defaultdict(list)
     for conv_id, turn, role, text in rows:

@@ -85,7 +85,9 @@ def test_odd_rows_score_alike_in_any_layout(spark):
         tokens = [*words_of(fold(row.text)), None]
         assert (row.n_tokens, row.n_known) == (other.n_tokens, other.n_known)
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(token in counts for token in tokens))
-        assert other.base_score == pytest.approx(sum(log10((counts[token] + 0.5) / total) for token in tokens), rel=1e-9)
+        assert other.base_score == pytest.approx(
+            sum(log10((counts[token] + 0.5) / total) for token in tokens), rel=1e-9
+        )
         assert row.score == pytest.approx(other.score) and row.score < 0
 
 

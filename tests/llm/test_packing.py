@@ -49,7 +49,9 @@ def test_sequences_give_every_document_back(spark, tokenizer, library_ids):
     expected = []
     for doc_id, ids in ((doc_id, [*library_ids(text), 2]) for doc_id, text in rows):
         starts = [0, *range(len(ids) % 64 or 64, len(ids) + 1, 64)]
-        expected += [(doc_id, piece, start, ids[start:end]) for piece, (start, end) in enumerate(zip(starts, starts[1:]))]
+        expected += [
+            (doc_id, piece, start, ids[start:end]) for piece, (start, end) in enumerate(zip(starts, starts[1:]))
+        ]
     got = [
         (row.doc_id, row.piece, row.start, sequences[row.sequence_id][row.offset:row.offset + row.length].tolist())
         for row in packed.collect()

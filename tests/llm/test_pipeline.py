@@ -28,7 +28,9 @@ PLANTED = {
 def planted_dir(spark, tmp_path_factory):
     folder, texts = tmp_path_factory.mktemp("planted"), dict(enumerate(CLEAN)) | JUNK | PLANTED
     tables = {
-        "documents": ([(key, text, len(text)) for key, text in texts.items()], "doc_id bigint, text string, n_chars bigint"),
+        "documents": (
+            [(key, text, len(text)) for key, text in texts.items()], "doc_id bigint, text string, n_chars bigint"
+        ),
         "labels": ([(key, int(key not in JUNK)) for key in texts if key < 200], "doc_id bigint, quality int"),
         "benchmark": ([(1, ITEM)], "item_id bigint, text string"),
     }

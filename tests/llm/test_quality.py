@@ -33,7 +33,9 @@ def test_gradients_are_those_of_the_loss():
 
 def test_features_do_not_depend_on_neighbouring_texts():
     together = passage_features(pa.array(ODD_TEXTS))[0]
-    assert np.array_equal(together, np.vstack([passage_features(pa.array([text], pa.string()))[0] for text in ODD_TEXTS]))
+    assert np.array_equal(
+        together, np.vstack([passage_features(pa.array([text], pa.string()))[0] for text in ODD_TEXTS])
+    )
 
 
 def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
@@ -44,7 +46,9 @@ def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
         return " ".join(junk if number % 2 and place == number % 7 else prose(generator, 64) for place in range(7))
 
     docs = documents(spark, [(number, document(number)) for number in range(200)])
-    model = fit_quality_model(docs, table(spark, [(number, 1 - number % 2) for number in range(140)], LABELS), steps=200)
+    model = fit_quality_model(
+        docs, table(spark, [(number, 1 - number % 2) for number in range(140)], LABELS), steps=200
+    )
     for row in score_quality(docs.where("doc_id >= 140"), model).collect():
         assert (row.score < 0.5) == row.doc_id % 2
         assert sum(row.attention) == pytest.approx(1)

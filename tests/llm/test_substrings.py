@@ -24,7 +24,9 @@ def by_brute_force(rows, width):
         earliest |= dict.fromkeys(windows_of(words_of(text), width), doc_id)
     for doc_id, text in rows:
         words = words_of(text)
-        starts = [at for at, run in enumerate(windows_of(words, width)) if doc_id is not None and earliest[run] < doc_id]
+        starts = [
+            at for at, run in enumerate(windows_of(words, width)) if doc_id is not None and earliest[run] < doc_id
+        ]
         gone = {start + step for start in starts for step in range(width)}
         yield doc_id, len(words), len(gone), [word for place, word in enumerate(words) if place not in gone]
 
@@ -79,7 +81,9 @@ def test_a_very_long_text_is_cut_at_its_very_end_and_the_rest_keeps_its_spacing(
 def test_a_line_that_all_documents_share_anchors_none_of_their_windows(spark):
     generator = random.Random(5)
     line = prose(generator, 45)
-    rows = [(number, f"{prose(generator, 60)} u{number} {line} v{number} {prose(generator, 60)}") for number in range(80)]
+    rows = [
+        (number, f"{prose(generator, 60)} u{number} {line} v{number} {prose(generator, 60)}") for number in range(80)
+    ]
     assert substrings._shared_passages(documents(spark, rows), 50).count() == 0
 
 

@@ -16,7 +16,9 @@ ODD_URLS = [
 
 
 def by_brute_force(pages, rules):
-    usable = [(fold(host), path or "", verdict) for host, path, verdict in rules if host and verdict in ("allow", "block")]
+    usable = [
+        (fold(host), path or "", verdict) for host, path, verdict in rules if host and verdict in ("allow", "block")
+    ]
     for page_id, url in pages:
         host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
         fitting = [
@@ -38,10 +40,14 @@ def test_nested_rules_in_one_range_and_in_many(spark, range_size):
         return "/" + "".join(generator.choices("xé/", k=generator.randint(0, most)))
 
     rules = [(host(3), path(3), generator.choice(["allow", "block"])) for _ in range(120)]
-    rules += [("A.b", None, "block"), ("b", "/x", "allow"), ("b", "/x", "block"), (None, "/", "block"), ("a", "/", None)]
+    rules += [
+        ("A.b", None, "block"), ("b", "/x", "allow"), ("b", "/x", "block"), (None, "/", "block"), ("a", "/", None)
+    ]
     pages = list(enumerate([f"http://{host(4)}{path(5)}" for _ in range(600)] + ODD_URLS + ["http://a.b/xx"] * 300))
     pages += [pages[0], (None, pages[1][1])]
-    judged = judge_urls(with_clashing_columns(table(spark, pages, PAGES)), table(spark, rules, RULES), "allow", range_size)
+    judged = judge_urls(
+        with_clashing_columns(table(spark, pages, PAGES)), table(spark, rules, RULES), "allow", range_size
+    )
     assert in_any_order(judged.collect()) == in_any_order(by_brute_force(pages, rules))
 
 
@@ -53,4 +59,6 @@ def test_the_plan_has_neither_python_nor_a_nested_loop(spark, capsys):
 def test_empty_tables(spark):
     no_rules = table(spark, [], RULES)
     assert judge_urls(table(spark, [], PAGES), no_rules).collect() == []
-    assert judge_urls(table(spark, [(1, "x://a/")], PAGES), no_rules, "block").collect() == [(1, "a", "/", None, "block")]
+    assert judge_urls(table(spark, [(1, "x://a/")], PAGES), no_rules, "block").collect() == [
+        (1, "a", "/", None, "block")
+    ]

@@ -41,7 +41,7 @@ def initial_weights(features: int, random: np.random.Generator) -> Weights:
 
 
 class Reading:
-    """One pass of the network over bags of the given positive ``sizes``, whose passages are the rows of ``features``."""
+    """One pass of the network over bags of the given positive ``sizes``. Each row of ``features`` is a passage."""
 
     def __init__(self, weights: Weights, features: np.ndarray, sizes: np.ndarray):
         self.weights, self.features, self.bag = weights, features, owners_of(sizes)
@@ -63,8 +63,8 @@ class Reading:
         at_gated = np.outer(at_salience, weights["attention"])
         at_content = at_gated * self.gate * (1 - self.content**2)
         at_gate = at_gated * self.content * self.gate * (1 - self.gate)
-        at_encoded = self.attention[:, None] * at_pooled + at_content @ weights["content"].T + at_gate @ weights["gate"].T
-        at_encoder = at_encoded * (1 - self.encoded**2)
+        through_attention = at_content @ weights["content"].T + at_gate @ weights["gate"].T
+        at_encoder = (self.attention[:, None] * at_pooled + through_attention) * (1 - self.encoded**2)
         return {
             "encoder": self.features.T @ at_encoder,
             "encoder_bias": at_encoder.sum(axis=0),

@@ -72,7 +72,7 @@ def _window(repeated: list[Turn], new: list[Turn], budget: Budget) -> dict:
 
 
 def lay_out(section: Iterable[Turn], budget: Budget) -> Iterator[dict]:
-    """The windows of one section. Prefix sums of the turns' tokens tell where history may start and a window must end."""
+    """The windows of one section. Prefix sums of turn tokens tell where history may start and a window must end."""
     system, turns = None, []
     for arrived in batched(section, TURNS_IN_MEMORY):
         turns = turns[max(0, len(turns) - budget.history_turns):]
@@ -126,7 +126,9 @@ def _in_sections(conversations: DataFrame, budget: Budget) -> DataFrame:
     turns = turns.selectExpr("*", f"turn div {size} - int(turn % {size} < 0) AS home")
     is_history = f"pmod(turn, {size}) >= {size - budget.history_turns} AND turn < {LAST_TURN}"
     placed = turns.selectExpr("*", f"explode(sequence(home, home + int({is_history}))) AS section")
-    systems = turns.where(F.col("role") == SYSTEM).groupBy("conv_id").agg(F.min(F.struct(*turns.columns[1:])).alias("first"))
+    systems = turns.where(F.col("role") == SYSTEM).groupBy("conv_id").agg(
+        F.min(F.struct(*turns.columns[1:])).alias("first")
+    )
     sections = turns.selectExpr("conv_id", "home AS section").distinct()
     reminders = join_on(sections, systems.select("conv_id", "first.*"), ["conv_id"]).where("section > home")
     # A system turn at the very end of its section reaches the next one as history already.

@@ -116,7 +116,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, partition_size: int = 5
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` with its ``token_ids`` and ``length``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per ``sequence_id`` with its ``token_ids``, ``length``, and pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("pieces")
     return packed.groupBy("sequence_id").agg(in_order, F.sum("length").alias("length")).selectExpr(
         "sequence_id",

@@ -28,7 +28,9 @@ def _range_of(key: Column, limits: list[bytes]) -> Column:
         return F.lit(0)
     strides = F.lit([1 << bit for bit in reversed(range(len(limits).bit_length()))])
     table = F.lit(limits)
-    return F.aggregate(strides, F.lit(0), lambda at, by: F.when(F.get(table, at + by - 1) <= key, at + by).otherwise(at))
+    return F.aggregate(
+        strides, F.lit(0), lambda at, by: F.when(F.get(table, at + by - 1) <= key, at + by).otherwise(at)
+    )
 
 
 def _interval_ends(prefixes: DataFrame, limits: list[bytes]) -> DataFrame:

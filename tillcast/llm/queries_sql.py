@@ -25,10 +25,11 @@ WITH texts AS (
 ), words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n FROM texts
 ), windows AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS run
-    FROM words
+    SELECT *, string_agg(word, ' ') OVER ahead AS run FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ), judged AS (
-    SELECT doc_id, word, place, place + 49 <= n AND doc_id > min(doc_id) OVER (PARTITION BY run) AS repeated FROM windows
+    SELECT doc_id, word, place, place + 49 <= n AND doc_id > min(doc_id) OVER (PARTITION BY run) AS repeated
+    FROM windows
 ), marked AS (
     SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed FROM judged
 )
@@ -38,7 +39,8 @@ FROM texts LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """
 
-_ALPHANUMERIC_WORDS = rf"regexp_extract_all(translate(coalesce(text, ''), {_FOLDED}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
+_ALPHANUMERIC_WORDS = f"regexp_extract_all(translate(coalesce(text, ''), {_FOLDED}), '{_ALPHANUMERIC}+')"
 
 BENCHMARK_CONTAMINATION = f"""
 WITH texts AS (
@@ -53,7 +55,8 @@ WITH texts AS (
            unnest([words[i + 1:i + width] FOR i IN range(len(words) - width + 1)]) AS phrase
     FROM texts, (SELECT DISTINCT width FROM phrases)
 ), hits AS (
-    SELECT doc_id, item_id, unnest(range(place, place + width)) AS place FROM stretches JOIN phrases USING (width, phrase)
+    SELECT doc_id, item_id, unnest(range(place, place + width)) AS place
+    FROM stretches JOIN phrases USING (width, phrase)
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,

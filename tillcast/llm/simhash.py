@@ -83,7 +83,7 @@ def _grid_cells(prints: DataFrame, grid: int, axes: range, reach: int) -> DataFr
 
     Two points meet in the cell of their coordinates' maxima, and their ``steps`` to it add up to their distance.
     """
-    bits = f"(shiftrightunsigned(fingerprint, {2 * axes.start}) & {~(-1 << 2 * len(axes)) if len(axes) < AXES else -1}L)"
+    bits = f"shiftrightunsigned(shiftleft(fingerprint, {64 - 2 * axes.stop}), {64 - 2 * len(axes)})"
     low, high = f"({bits} & {LOW_BITS})", f"(shiftrightunsigned({bits}, 1) & {LOW_BITS})"
     point = f"({low} ^ {high}) | shiftleft({low} & {high}, 1)"
     cells = prints.selectExpr("fingerprint", f"{point} AS cell", "0 AS steps", "0 AS axis")
@@ -168,7 +168,9 @@ def near_duplicate_groups(
     copies = settle(copies, "copies")
     roots = connected_components(link_fingerprints(copies, max_distance, reach, tile_size)).toDF("fingerprint", "root")
     rooted = copies.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = settle(rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n")), "groups")
+    groups = settle(
+        rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n")), "groups"
+    )
     named = settle(salted_join(rooted, groups, ["root"], ["fingerprint"], weight="n"), "named")
     grouped = salted_join(printed, named, ["fingerprint"], ["doc_id"], weight="copies")
     return grouped.select("doc_id", "fingerprint", "component_id")

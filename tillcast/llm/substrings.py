@@ -151,7 +151,9 @@ def _factor(block: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch, pa.Reco
     rows, words = contested[passage], windows + window - 1
     first = block["start"].to_numpy()[rows] + starts - reference.starts[passage]
     # A span has no anchor any more. Its document's id takes that place and spreads the spans evenly.
-    columns = [ids[rows], ids[rows], block["variant"].take(rows), first, first + words, pa.nulls(len(rows), pa.binary())]
+    columns = [
+        ids[rows], ids[rows], block["variant"].take(rows), first, first + words, pa.nulls(len(rows), pa.binary())
+    ]
     novel = np.ones(len(block), bool)
     novel[rows[words == (reference.ends - reference.starts)[passage]]] = False
     return pa.record_batch(columns, schema=block.schema), block.filter(novel)
