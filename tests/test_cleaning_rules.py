@@ -11,6 +11,7 @@ from tillcast.operators.file_columns import with_file_traits
 from tillcast.operators.groups import LargeGroups, SmallGroups
 from tillcast.operators.missing import column_verdicts
 from tillcast.operators.refits import RefitCalendar
+from tillcast.plans.cleaning import combine_files
 from tillcast.schema import PRICE_COLUMNS
 
 
@@ -75,9 +76,9 @@ def test_the_first_file_by_name_wins_an_id_and_blank_ids_all_stay(spark):
 def test_gender_conflicts_are_dropped_up_to_five_percent(spark, others, genders, action):
     torn = [sale(gender=gender, city=city) for gender, city in (("Male", "A"), (" Female", "B"), (None, "C"))]
     table = lines(spark, torn + [sale(customer_id=str(n), gender="Male") for n in range(others)])
-    settled, summary = customers.resolve_conflicts(table, "line_id")
-    assert column(settled, "gender") == genders + ["Male"] * others
-    assert summary.select("gender_action", "address_rows").first() == (action, len(genders))
+    combined = combine_files(table, "line_id")
+    assert column(combined.sales, "gender") == genders + ["Male"] * others
+    assert combined.conflicts.select("gender_action", "address_rows").first() == (action, len(genders))
 
 
 def test_a_third_address_gives_way_to_the_latest(spark):

@@ -105,8 +105,8 @@ def test_tomorrows_forecast_is_what_the_models_will_say_tomorrow(spark):
 def test_a_silence_is_a_stockout_only_where_sales_were_steady(spark):
     steady = [sale(n, 3.0) for n in (*range(28), 33, 35)]
     rare = [sale(n, category="Jam") for n in (0, 40)]
-    found = incidents.stockout_periods(demand.daily_totals(lines(spark, steady + rare)))
-    assert found.collect() == [("Tea", day(28), day(32), 5, 5.0, 15.0)]
+    found = incidents.stockout_periods(demand.daily_totals(lines(spark, steady + rare + weekly_sales(36, "Bread"))))
+    assert found.collect() == [("Tea", day(28), day(32), 5, False, 5.0, 15.0)]
 
 
 @pytest.mark.parametrize("fields", [{"refit_days": 0}, {"history_days": 20}])

@@ -11,7 +11,7 @@ from tillcast.errors import ConcurrentRunError, InputError
 from tillcast.queries.ledger import load_lines
 from tillcast.sources.journal import Journal
 from tillcast.sources.shards import export_shards, read_shards
-from tillcast.sources.store import Store
+from tillcast.sources.store import Store, month_of
 from tillcast.sources.tables import read_first
 
 
@@ -45,6 +45,24 @@ def test_of_two_writers_only_the_first_publishes(spark, store):
     assert store.current().read("a").count() == 1
 
 
+def test_only_what_no_kept_version_needs_is_obsolete(spark, store, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "elsewhere"))
+    sales, versions = lines(spark, [sale(0), sale(40)]), []
+    for months in (["202401", "202402"], ["202402"], ["202402"]):
+        with store.draft() as draft:
+            draft.adopt("adopted", str(tmp_path / "elsewhere"))
+            draft.write_months(
+                "sales", sales.where(month_of("transaction_date").isin(months)), "transaction_date", months
+            )
+            versions.append(draft.commit())
+    februaries = [f"file:{version.paths('sales', ['202402'])[0]}" for version in versions]
+    with store.draft() as unfinished:
+        unfinished.write("sales", sales)
+        assert store.obsolete(keep=3) == []
+        assert store.obsolete(keep=2) == februaries[:1]
+        assert store.obsolete() == [februaries[0], februaries[1].partition("/sales/")[0]]
+
+
 def test_a_journal_finds_its_last_record(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     for number in range(10):

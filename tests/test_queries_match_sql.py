@@ -33,6 +33,7 @@ STATED = {
 SIZE_DEPENDENT = (
     "clean_each_file", "dedup_within_file", "outlier_bounds_report", "combine_cleaned_files", "past_only_cleaning",
     "csv_record_scan", "anomaly_alert_table", "upsert_published_facts", "late_sales_restatement",
+    "cleaning_change_log", "trace_inbox_records", "alert_store_breakdown", "resolve_gender_conflicts",
 )
 
 

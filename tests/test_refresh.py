@@ -27,7 +27,7 @@ def workspace(spark, tmp_path):
 
 def refresh(workspace: Workspace, folder, sales: list[dict]) -> dict:
     table = write_tables(folder, {"ledger_lines": numbered(sales)}) + "/ledger_lines.parquet"
-    return Refresh(Rebuild(workspace, sales=[table]), skip_clean=True).run()
+    return Refresh(Rebuild(workspace, sales=[table]), skip_clean=True, policy=StagePolicy(retries=0)).run()
 
 
 @pytest.fixture(scope="module")
@@ -126,10 +126,10 @@ def test_a_lock_is_taken_over_only_after_a_day(workspace):
 
 def test_a_failed_stage_is_tried_once_more(spark):
     policy = StagePolicy(wait_seconds=0)
-    assert policy.run(spark, "flaky", Mock(side_effect=[OSError, "done"])) == "done"
-    for outcomes in ([OSError, OSError, "too late"], [InputError, "bad input stays bad"]):
-        with pytest.raises(StageError, match="flaky"):
-            policy.run(spark, "flaky", Mock(side_effect=outcomes))
+    for fault in (OSError, InputError, ValidationError):
+        assert policy.run(spark, "flaky", Mock(side_effect=[fault, "done"])) == "done"
+    with pytest.raises(StageError, match="flaky"):
+        policy.run(spark, "flaky", Mock(side_effect=[OSError, OSError, "too late"]))
 
 
 def test_a_stage_that_overruns_has_its_jobs_cancelled(spark):

@@ -2,11 +2,13 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.samples import column
@@ -27,6 +29,11 @@ def plan_of(capsys):
     return explain
 
 
+def full_row_shuffles(plan: str) -> int:
+    """How many exchanges carry the product names, on their own or inside the struct of finished columns."""
+    return len(re.findall(r"\) Exchange\nInput .*(?:product_name|finished)#", plan))
+
+
 def test_quantiles_from_value_ranges_equal_those_of_a_full_sort(spark):
     pick = random.Random(3)
     makers = {
@@ -69,11 +76,20 @@ def test_a_heavy_key_is_spread_when_its_lookup_is_too_large_to_broadcast(spark,
     assert len(set(column(joined, "task")[::3])) > 1
 
 
+def test_identical_rows_of_a_heavy_key_are_spread_too(spark, configure):
+    configure(BROADCAST_BYTES[0], -1)
+    configure(ROWS_PER_TASK[0], 50)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    joined = attach(spark.range(1000).selectExpr("0L AS id"), spark.range(1).selectExpr("id", "7 AS found"), ["id"])
+    tasks = joined.groupBy(F.spark_partition_id(), "found").count().collect()
+    assert len(tasks) > 1 and sum(task["count"] for task in tasks if task.found == 7) == 1000
+
+
 def test_only_files_beyond_a_task_take_the_split_path(spark, configure):
     configure(ROWS_PER_TASK[0], 10)
     rows = spark.range(30).selectExpr("if(id < 11, 'large', string(id % 2)) AS source_file")
     files = describe_files(rows)
-    marked = files.run(lambda part, groups: part.withColumn("way", F.lit(type(groups).__name__)), files.attach_to(rows))
+    marked = files.run(lambda part, groups: part.withColumn("way", F.lit(type(groups).__name__)), rows)
     ways = marked.select("source_file", "way")
     assert dict(ways.collect()) == {"large": "LargeGroups", "0": "SmallGroups", "1": "SmallGroups"}
 
@@ -83,11 +99,32 @@ def test_ordinary_files_are_cleaned_with_one_shuffle_and_one_python_step(spark,
     assert (plan.count(") Exchange"), plan.count(") ArrowEvalPython"), plan.count("till_rows.parquet")) == (1, 1, 1)
 
 
+def test_ordinary_files_are_joined_in_that_same_shuffle_if_they_are_very_many(spark, odd_dir, plan_of, configure):
+    configure(BROADCAST_BYTES[0], -1)
+    assert full_row_shuffles(plan_of(text_rows.clean_each_file(spark, odd_dir))) == 1
+
+
+def test_large_files_are_cleaned_with_three_shuffles_of_their_rows(spark, odd_dir, plan_of, configure, monkeypatch):
+    configure(BROADCAST_BYTES[0], -1)
+    configure(ROWS_PER_TASK[0], 300)
+    stored, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        stored.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    cleaned = text_rows.clean_each_file(spark, odd_dir)
+    assert sum(map(full_row_shuffles, stored)) == 3
+    assert full_row_shuffles(plan_of(cleaned)) == 1, "only the ordinary files are left to shuffle"
+
+
 def test_lines_are_pruned_and_summed_before_any_window(spark, odd_dir, plan_of):
     plan = plan_of(demand.zscore_anomalies(spark, odd_dir))
     assert "struct<category:string,quantity:double,total_spent:double,transaction_date:timestamp_ntz>" in plan
     assert plan.index("partial_sum") < plan.index(") Exchange") < plan.index(") Window")
     assert "SinglePartition" not in plan
+    assert re.search(r"PushedFilters: .*IsNotNull\(category\).*GreaterThanOrEqual\(quantity,0", plan)
 
 
 def test_intermediate_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spark, tmp_path, monkeypatch):

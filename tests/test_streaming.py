@@ -3,6 +3,7 @@
 import os
 import time
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -101,6 +102,32 @@ def test_the_star_schema_stays_in_step(feed, odd_dir):
         assert_states(live.read(name), statement, odd_dir)
 
 
+def test_continued_facts_and_kpis_equal_those_of_the_whole_series(feed, odd_dir):
+    live = feed.replay(odd_dir, demand.keep_star_schema)
+    assert_states(
+        live.read(star.FACTS), f"SELECT date, category, z_score_flag AS any_anomaly FROM {z_scored(SERIES)}", odd_dir
+    )
+    anew = star.kpis(live.read(star.FACTS).selectExpr("*", "double(NULL) AS forecast_error_prophet"))
+    assert_same_rows(live.read(star.KPIS).drop("last_date"), anew)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(demand.keep_star_schema, star.FACTS), (demand.keep_daily_demand, "daily_demand")]
+)
+def test_a_batch_for_the_latest_day_needs_neither_state_nor_old_months(feed, job, table):
+    sales = arrow_table("ledger_lines", numbered(weekly_sales(80)))
+    feed.land(sales[:79])
+    feed.run(job)
+    # Deliberately spoiled, so that any read of January or February would fail.
+    for folder in feed.store.current().paths(table, ["202401", "202402"]):
+        for part in Path(folder).glob("*.parquet"):
+            part.write_bytes(b"unreadable")
+    feed.land(sales[79:])
+    feed.run(job)
+    assert column(feed.store.current().read(table, ["202403"]), "date", "date") == [day(n) for n in range(60, 80)]
+    assert not Path(feed.store.root, "progress", "state").exists()
+
+
 def test_each_day_is_scored_once_from_its_on_time_lines(feed, odd_dir):
     job = partial(scoring.append_scored_days, refit=False)
     feed.replay(odd_dir, job, close=True)

@@ -16,6 +16,7 @@ from tillcast.plans.cleaning import SALES
 from tillcast.plans.rebuild import Rebuild
 from tillcast.plans.refresh import Refresh
 from tillcast.plans.safeguards import StagePolicy, free_lock
+from tillcast.plans.update import Update
 from tillcast.plans.workspace import Workspace
 from tillcast.session import build_session
 from tillcast.settings import DEFAULT_SETTINGS, ForecastSettings
@@ -66,12 +67,17 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-date", type=date.fromisoformat, help="business date that labels the run (YYYY-MM-DD)")
     refresh.add_argument("--timeout-seconds", type=float, default=StagePolicy.timeout_seconds, help="limit per stage")
     refresh.add_argument("--retries", type=int, default=StagePolicy.retries, help="further tries per stage")
+    refresh.add_argument("--wait-seconds", type=float, default=StagePolicy.wait_seconds, help="pause before a retry")
+    refresh.add_argument("--incremental", action="store_true", help="read only new files and continue saved models")
     refresh.add_argument("--skip-clean", action="store_true", help="start from the existing sales table")
     refresh.add_argument("--dry-run", action="store_true", help="only check the published tables")
 
     unlock = job(_unlock, "unlock", "free the lock of a refresh that was killed, without waiting for a day")
     unlock.add_argument("run_id", help="the run that holds the lock")
 
+    obsolete = job(_obsolete, "obsolete", "list the folders that hold only replaced data and may be deleted")
+    obsolete.add_argument("--keep", type=int, default=1, help="versions of each table that must stay readable")
+
     stream = job(_stream, "stream", "continue a stream of sales lines until it has caught up", models)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder into which sales lines land as Parquet files")
@@ -88,9 +94,13 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
             periodic = not options.no_periodic_forecast
             options.settings = ForecastSettings(options.refit_days, options.history_days, periodic)
         if options.job == "refresh":
-            options.policy = StagePolicy(options.timeout_seconds, options.retries)
+            options.policy = StagePolicy(options.timeout_seconds, options.retries, options.wait_seconds)
     except ValueError as error:
         parser.error(str(error))
+    if options.job == "obsolete" and options.keep < 1:
+        parser.error("--keep must be at least 1")
+    if options.job == "refresh" and options.incremental and options.sales:
+        parser.error("--incremental forecasts from the loaded files, not from --sales")
     cleans = options.job == "refresh" and not (options.skip_clean or options.dry_run)
     if not options.inbox and (cleans or options.job in ("clean", "rebuild", "load", "watch")):
         parser.error(f"{options.job} needs --inbox")
@@ -103,7 +113,8 @@ def _aliases(spark: SparkSession, options: argparse.Namespace) -> Aliases:
 
 def _rebuild(workspace: Workspace, options: argparse.Namespace) -> Rebuild:
     aliases = _aliases(workspace.spark, options) if options.aliases else None
-    return Rebuild(workspace, options.inbox, aliases, options.sales, options.settings)
+    stages = Update if options.job == "refresh" and options.incremental else Rebuild
+    return stages(workspace, options.inbox, aliases, options.sales, options.settings)
 
 
 def _published(snapshot: Snapshot) -> dict:
@@ -127,6 +138,10 @@ def _unlock(workspace: Workspace, options: argparse.Namespace) -> dict:
     return {"unlocked": options.run_id}
 
 
+def _obsolete(workspace: Workspace, options: argparse.Namespace) -> dict:
+    return {"obsolete": workspace.obsolete(options.keep)}
+
+
 def _load(workspace: Workspace, options: argparse.Namespace) -> dict:
     return _published(incremental.load_new_files(options.inbox, workspace.loaded, _aliases(workspace.spark, options)))
 

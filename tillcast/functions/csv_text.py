@@ -26,7 +26,7 @@ OPENING_LINE = _UNFINISHED
 # A line that, begun inside a quoted cell, also ends inside one.
 MIDDLE_LINE = f'{_IN_QUOTES}(?:",{_UNFINISHED})?'
 # A line that, begun inside a quoted cell, completes the record.
-CLOSING_LINE = f'{_IN_QUOTES}"(?:,{CELL})*+\r?'
+CLOSING_LINE = f'{_IN_QUOTES}"(?:,{CELL})*+'
 
 
 def has_quote(text: ColumnOrName) -> Column:
@@ -39,6 +39,12 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A{pattern}\z"))
 
 
+def without_line_end(line: str) -> Column:
+    """A line up to its LF, CR LF or CR. It is cut as bytes, since it may not be valid UTF-8."""
+    end = rf"CASE WHEN endswith({line}, '\r\n') THEN 2 ELSE int(endswith({line}, '\n') OR endswith({line}, '\r')) END"
+    return F.expr(f"string(substring(binary({line}), 1, octet_length({line}) - {end}))")
+
+
 def is_badly_quoted(record: ColumnOrName) -> Column:
     """True if a quoted cell never closes, or something other than a comma follows its closing quote."""
     return has_quote(record) & ~matches(record, WHOLE_RECORD)

@@ -6,7 +6,7 @@ where its rows lie, before the shuffle.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillcast.functions.text import trim_to_null
@@ -22,17 +22,23 @@ def group_by_text(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
 
 
-def drop_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's first row in ``order``, which has no ties, with its number of ``copies``.
+def find_repeats(rows: DataFrame, keys: Sequence[str], place: Column) -> DataFrame:
+    """Add each key's number of ``copies``, and to all its rows but the first by ``place`` that one's, as ``repeat_of``.
 
-    Rows whose last key is null all stay. Only the keys are shuffled to find the repeats, so ``rows`` is read twice.
+    A row whose last key is null has no copies. Only the keys are shuffled to find repeats, so ``rows`` is read twice.
     """
-    place = F.struct(*order)
-    per_key = group_by_text(rows.dropna(subset=keys[-1]), keys).agg(
-        F.min(place).alias("_first"), F.count("*").alias("copies")
-    )
-    judged = attach(rows, per_key.where("copies > 1").drop("_hash"), keys, reused=True)
-    return judged.where(F.coalesce("_first", place) == place).drop("_first").fillna({"copies": 1})
+    # Null keys are counted like any other, so that the join spreads their rows if they are many.
+    per_key = group_by_text(rows, keys).agg(F.min(place).alias("repeat_of"), F.count("*").alias("copies"))
+    judged = attach(rows, per_key.where("copies > 1").drop("_hash"), keys, reused=True, weight="copies")
+    return judged.withColumns({
+        "repeat_of": F.when(F.isnotnull(keys[-1]) & (F.col("repeat_of") != place), F.col("repeat_of")),
+        "copies": F.expr(f"coalesce(nvl2({keys[-1]}, copies, NULL), 1)"),
+    })
+
+
+def drop_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep each key's first row in ``order``, which has no ties, with its number of ``copies``."""
+    return find_repeats(rows, keys, F.struct(*order)).where("repeat_of IS NULL").drop("repeat_of")
 
 
 def with_trimmed_ids(rows: DataFrame) -> DataFrame:
@@ -40,15 +46,21 @@ def with_trimmed_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn("transaction_id", trim_to_null("transaction_id"))
 
 
+def with_row_digest(rows: DataFrame) -> DataFrame:
+    """Trim the ids of text rows, and give those without an id a ``digest`` of all cells, ``other_cells`` included."""
+    cells = ", ".join(name for name in rows.columns if name in ("source_file", *SALES_COLUMNS, "other_cells"))
+    return with_trimmed_ids(
+        rows.selectExpr("*", f"nvl2(transaction_id, NULL, sha2(to_json(struct({cells})), 256)) AS digest")
+    )
+
+
 def with_sale_key(rows: DataFrame) -> DataFrame:
-    """Trim the ids of text rows, and add the ``sale`` that repeats within a file have in common.
+    """Add the ``sale`` that repeats within a file have in common, to rows that came ``with_row_digest``.
 
     A file that ``has_transaction_id`` identifies a sale by its id, so rows without one are never repeats. Any other
-    file identifies it by the whole row, ``other_cells`` included.
+    file identifies it by the whole row.
     """
-    cells = ", ".join(name for name in rows.columns if name in ("source_file", *SALES_COLUMNS, "other_cells"))
-    sale = F.expr(f"if(has_transaction_id, transaction_id, sha2(to_json(struct({cells})), 256))")
-    return with_trimmed_ids(rows).withColumn("sale", sale)
+    return rows.withColumn("sale", F.expr("if(has_transaction_id, transaction_id, digest)"))
 
 
 def dedup_by_id(lines: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -97,20 +97,23 @@ def input_losses(sales: DataFrame) -> DataFrame:
     )
 
 
-def sum_by_day(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The ``TOTALS`` of each category and day that has sales, within any further keys."""
+def sum_by_day(sales: DataFrame, keys: Sequence[str] = (), further: Sequence[Column] = ()) -> DataFrame:
+    """The ``TOTALS`` and any ``further`` aggregates of each category and day that has sales, within the given keys."""
     return sales.groupBy(*keys, "date", "category").agg(
         F.sum("quantity").alias("units_sold"),
         F.sum("revenue").alias("revenue"),
         F.count("*").alias("n_transactions"),
         F.expr("coalesce(sum(unit_price), 0) AS price_sum"),
         F.count("unit_price").alias("price_count"),
+        *further,
     )
 
 
 def daily_totals(lines: DataFrame) -> DataFrame:
     """The ``TOTALS`` of the usable lines per category and day. Works on streams too."""
-    return sum_by_day(usable(as_sales(lines)))
+    # These follow from ``usable``, but only in so plain a form can a Parquet scan apply them.
+    plausible = "transaction_date IS NOT NULL AND category IS NOT NULL AND try_cast(quantity AS double) >= 0"
+    return sum_by_day(usable(as_sales(require_columns(lines, REQUIRED_COLUMNS, "the sales table").where(plausible))))
 
 
 def with_avg_price(totals: DataFrame) -> DataFrame:

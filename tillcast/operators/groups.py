@@ -1,8 +1,8 @@
 """Giving each row the statistics of its file, or of a group within its file, whatever the size of the file.
 
 Most files fit a task. Their rows are shuffled once, after which any number of statistics are just windows. A file that
-does not fit stays spread over the cluster, and each of its statistics is aggregated and joined back. A rule is written
-once, against ``Groups``, and ``Files.run`` applies it to each file in the way that suits it.
+does not fit stays spread over the cluster, and its statistics are derived from counts of values and joined back. A
+rule is written once, against ``Groups``, and ``Files.run`` applies it to each file in the way that suits it.
 """
 
 from abc import ABC, abstractmethod
@@ -11,17 +11,20 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.dedup import drop_repeats
-from tillcast.operators.lookups import ROWS_PER_TASK, Lookup, attach
-from tillcast.operators.ranking import count_values, quantile_columns
+from tillcast.operators.dedup import find_repeats
+from tillcast.operators.lookups import ROWS_PER_TASK, Lookup, attach, join_on
+from tillcast.operators.ranking import count_values, exact_quantiles, per_column
 from tillcast.session import shuffle_partitions
 from tillcast.sources.scratch import materialize
 
 FILE = ("source_file",)
 FILE_AND_CATEGORY = ("source_file", "category")
+QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 # One task is done with this many rows sooner than further passes could be started, however large their share is.
 NOT_WORTH_SPLITTING = 100_000
+# A file with less than this part of all rows is never large, which bounds the list of those that are.
+MOST_LARGE_FILES = 100_000
 
 
 class Groups(ABC):
@@ -42,8 +45,16 @@ class Groups(ABC):
         """Add the exact, linearly interpolated quantiles ``<column>_<level>`` of each row's group."""
 
     @abstractmethod
-    def drop_repeats(self, rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-        """Keep each group's first row, with its number of ``copies``. Rows whose last key is null all stay."""
+    def fills(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add ``<column>_fill``, the median of the row's file and category or else of its file, and the ``QUARTILES``
+        that the file and category have once their nulls are filled with it."""
+
+    @abstractmethod
+    def find_repeats(self, rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+        """Add the group's number of ``copies``, and to all its rows but the first that one's position as ``repeat_of``.
+
+        A row whose last key is null has no copies.
+        """
 
 
 class SmallGroups(Groups):
@@ -58,55 +69,114 @@ class SmallGroups(Groups):
 
     def quantiles(
         self, rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Mapping[str, float]
+    ) -> DataFrame:
+        return self._quantiles(rows, keys, {name: name for name in columns}, levels)
+
+    def _quantiles(
+        self, rows: DataFrame, keys: Sequence[str], values: Mapping[str, str], levels: Mapping[str, float]
     ) -> DataFrame:
         wanted = ", ".join(f"{level}D" for level in levels.values())
-        found = {f"_of_{name}": F.expr(f"percentile({name}, array({wanted}))") for name in columns}
-        named = (f"_of_{name}[{index}] AS {name}_{level}" for name in columns for index, level in enumerate(levels))
+        found = {f"_of_{name}": F.expr(f"percentile({sql}, array({wanted}))") for name, sql in values.items()}
+        named = (f"_of_{name}[{index}] AS {name}_{level}" for name in values for index, level in enumerate(levels))
         return self.aggregate(rows, keys, found).selectExpr("*", *named).drop(*found)
 
-    def drop_repeats(self, rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-        counted = self.aggregate(rows, keys, {"_first": F.min(position), "copies": F.count(keys[-1])})
-        firsts = counted.where(f"copies = 0 OR {position} = _first").drop("_first")
-        return firsts.withColumn("copies", F.expr("greatest(copies, 1)"))
+    def fills(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        medians = self.quantiles(rows, FILE, columns, {"file_median": 0.5})
+        medians = self.quantiles(medians, FILE_AND_CATEGORY, columns, {"median": 0.5}).selectExpr(
+            *rows.columns, *(f"coalesce({name}_median, {name}_file_median) AS {name}_fill" for name in columns)
+        )
+        filled = {name: f"coalesce({name}, {name}_fill)" for name in columns}
+        return self._quantiles(medians, FILE_AND_CATEGORY, filled, QUARTILES)
+
+    def find_repeats(self, rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+        return self.aggregate(rows, keys, {"repeat_of": F.min(position), "copies": F.count(keys[-1])}).withColumns({
+            "repeat_of": F.expr(f"if(copies > 1 AND repeat_of < {position}, repeat_of, NULL)"),
+            "copies": F.expr("greatest(copies, 1)"),
+        })
 
 
 class LargeGroups(Groups):
-    """For files of any size: aggregates that are joined back, so that the rows of a group never meet."""
+    """For files of any size: aggregates that are joined back, so that the rows of a group never meet.
+
+    ``few_files`` promises that a table with one row per file is small enough to broadcast.
+    """
+
+    def __init__(self, few_files: bool = False):
+        self._few_files = few_files
 
     def gather(self, rows: DataFrame) -> DataFrame:
         return materialize(rows, "large-files")
 
     def aggregate(self, rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
-        return attach(rows, rows.groupBy(*keys).agg(*(value.alias(name) for name, value in measures.items())), keys)
+        figures = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in measures.items()))
+        if self._few_files and tuple(keys) == FILE:
+            return join_on(rows, F.broadcast(materialize(figures, "file-figures")), keys, "left")
+        return attach(rows, figures, keys, reused=True)
+
+    def _attach_figures(
+        self, rows: DataFrame, counts: DataFrame, figures: DataFrame, keys: Sequence[str], columns: Sequence[str]
+    ) -> DataFrame:
+        """Join figures per column back. The counts that they came from already tell which groups are heavy."""
+        names = [name for name in figures.columns if name not in (*keys, "column_name", "n_values")]
+        sizes = counts.where(F.col("column_name") == columns[0]).select(*keys, "n")
+        both = figures.unionByName(sizes, allowMissingColumns=True)
+        lookup = per_column(both, keys, columns, names, F.sum("n").alias("_rows"))
+        return attach(rows, lookup, keys, reused=True, weight="_rows").drop("_rows")
 
     def quantiles(
         self, rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Mapping[str, float]
     ) -> DataFrame:
-        return attach(rows, quantile_columns(count_values(rows, keys, columns), keys, columns, levels), keys)
-
-    def drop_repeats(self, rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-        return drop_repeats(rows, keys, [position])
+        counts = materialize(count_values(rows, keys, columns), "value-counts")
+        return self._attach_figures(
+            rows, counts, exact_quantiles(counts, [*keys, "column_name"], levels), keys, columns
+        )
+
+    def fills(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        in_file, in_category = [*FILE, "column_name"], [*FILE_AND_CATEGORY, "column_name"]
+        counts = materialize(count_values(rows, FILE_AND_CATEGORY, columns), "value-counts")
+        scopes = counts.selectExpr("*", "explode(array(true, false)) AS whole_file")
+        scopes = scopes.withColumn("category", F.expr("if(whole_file, NULL, category)"))
+        medians = materialize(exact_quantiles(scopes, [*in_category, "whole_file"], {"median": 0.5}), "medians")
+        gaps = join_on(counts.where("value IS NULL"), medians.where("NOT whole_file"), in_category, "left")
+        gaps = join_on(gaps, medians.where("whole_file").selectExpr(*in_file, "median AS file_median"), in_file)
+        fills = materialize(gaps.selectExpr(*in_category, "coalesce(median, file_median) AS value", "n"), "fills")
+        figures = exact_quantiles(counts.unionByName(fills), in_category, QUARTILES).unionByName(
+            fills.selectExpr(*in_category, "value AS fill"), allowMissingColumns=True
+        )
+        return self._attach_figures(rows, counts, figures, FILE_AND_CATEGORY, columns)
+
+    def find_repeats(self, rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+        return find_repeats(rows, keys, F.col(position))
 
 
 Rule = Callable[[DataFrame, Groups], DataFrame]
 
 
 class Files(Lookup):
-    """A lookup with one row per file, which holds at least the file's number of rows, ``rows_in``."""
+    """A lookup with one row per ``source_file``, which holds at least the file's number of rows, ``rows_in``."""
 
-    def __init__(self, table: DataFrame, keys: Sequence[str] = FILE, **measures: str):
+    def __init__(self, table: DataFrame, **measures: str):
         sizes = {"all_rows": "coalesce(sum(rows_in), 0)", "most_rows": "coalesce(max(rows_in), 0)"}
-        super().__init__(table, keys, **sizes, **measures)
+        super().__init__(table, FILE, **sizes, **measures)
+
+    def attach_to(self, rows: DataFrame, reused: bool = False, weight: str = "rows_in") -> DataFrame:
+        return super().attach_to(rows, reused, weight)
 
     def run(self, rule: Rule, rows: DataFrame) -> DataFrame:
-        """Apply a rule that treats each file alone to rows to which this lookup is attached.
+        """Apply a rule that treats each file alone to the rows of these files, with this lookup's columns added.
 
-        A file is large if it has more than a task's share of all rows, or more than any task should hold.
+        A file is large if it has more than a task's share of all rows, or more than any task should hold. So there are
+        few, and their part of the lookup is broadcast. The other files are joined in the shuffle that gathers them.
         """
-        spark = rows.sparkSession
+        spark, key = rows.sparkSession, list(FILE)
         share = self.measured["all_rows"] // shuffle_partitions(spark)
         limit = min(max(share, NOT_WORTH_SPLITTING), int(spark.conf.get(*ROWS_PER_TASK)))
+        limit = max(limit, self.measured["all_rows"] // MOST_LARGE_FILES)
+        everyone = F.broadcast(self.table) if self.is_small else self.table.hint("merge")
         if self.measured["most_rows"] <= limit:
-            return rule(rows, SmallGroups())
-        small, large = rows.where(f"rows_in <= {limit}"), rows.where(f"rows_in > {limit}")
-        return rule(small, SmallGroups()).unionByName(rule(large, LargeGroups()))
+            return rule(rows.join(everyone, key), SmallGroups())
+        large = F.broadcast(self.table.where(f"rows_in > {limit}"))
+        # Spark moves these two joins below whatever is costly in ``rows``.
+        of_ordinary, of_large = (rows.join(large, key, how) for how in ("left_anti", "left_semi"))
+        ordinary = rule(of_ordinary.join(everyone, key), SmallGroups())
+        return ordinary.unionByName(rule(of_large.join(large, key), LargeGroups(few_files=True)))

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.errors import InputError
 from tillcast.functions.columns import ColumnOrName, computed_once, first_that_holds
 from tillcast.functions.names import closest_spelling, normal_name
 from tillcast.operators.lookups import attach
@@ -24,13 +23,11 @@ log = logging.getLogger(__name__)
 
 # A misspelt header is accepted from this similarity on.
 MIN_SIMILARITY = 0.82
-# The alias list is kept by hand and travels with every task; a longer one is refused.
-MAX_ALIASES = 100_000
 
 
 @dataclass(frozen=True)
 class Aliases:
-    """The hand-kept list of header spellings, normalised."""
+    """The hand-kept list of header spellings, normalised. It does not grow with sales, and travels with every task."""
 
     columns: dict[str, str]
     canonical_names: frozenset[str]
@@ -42,9 +39,7 @@ class Aliases:
         """Read a list of ``alias_id``, ``alias_name`` and ``canonical_name``. Of equal aliases the last one counts."""
         require_columns(table, ("alias_id", "alias_name", "canonical_name"), "the alias list")
         normalised = table.select(F.col("alias_id").cast("bigint"), normal_name("alias_name"), "canonical_name")
-        entries = normalised.take(MAX_ALIASES + 1)
-        if len(entries) > MAX_ALIASES:
-            raise InputError(f"the alias list has more than {MAX_ALIASES} entries")
+        entries = normalised.collect()
         claims = defaultdict(list)
         for _, alias, column in sorted(entries):
             claims[alias].append(column)

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.demand import by_day
+from tillcast.functions.text import trim_to_null
+from tillcast.operators.anomalies import with_z_scores
+from tillcast.operators.demand import TOTALS, by_day, series_of, sum_by_day
+from tillcast.operators.lookups import attach
 from tillcast.operators.parsing import keep_finite
+from tillcast.operators.repair import UNKNOWN
 from tillcast.schema import shop_keys
+from tillcast.sources.scratch import materialize
 
-# Normal sales are those of this many days before a category fell silent.
+# Normal sales are those of this many opening days before a category fell silent. It was steady if it sold on half.
 NORMAL_DAYS = 28
+STEADY_DAYS = 14
 # A silence is reported once this many sales lines were due in it. Chance alone brings none less than 1% of the time.
 MIN_MISSED_LINES = 5
 
@@ -39,24 +45,65 @@ def anomaly_episodes(facts: DataFrame) -> DataFrame:
 
 
 def stockout_periods(totals: DataFrame) -> DataFrame:
-    """Runs of days without any sale in a category that was selling steadily, with the units that they probably cost.
+    """Runs of opening days without any sale in a steadily selling category, with the units that they probably cost.
 
-    ``totals`` has one row per category and day with sales, so each run is the gap between two rows. A z-score misses
-    most of them, because zero is rarely far enough below the mean.
+    ``totals`` has one row per category and day with sales. A day on which no category sold is a closed day and does
+    not count. A run that lasts to the final day is ``still_open``. A z-score misses most runs, because zero is rarely
+    far enough below the mean.
     """
-    normal = Window.partitionBy("category").orderBy(F.unix_date("date")).rangeBetween(1 - NORMAL_DAYS, 0)
-    gaps = totals.select(
+    totals = materialize(totals, "daily-totals")
+    # The calendar has one row per day, however many sales there are.
+    in_order = Window.orderBy("date")
+    calendar = totals.select("date").distinct().withColumns({
+        "opening": F.row_number().over(in_order), "next_date": F.lead("date").over(in_order),
+        "previous_date": F.lag("date").over(in_order),
+    }).selectExpr("*", "max(date) OVER () AS final_date", "max(opening) OVER () AS final_opening")
+
+    normal = Window.partitionBy("category").orderBy("opening").rangeBetween(1 - NORMAL_DAYS, 0)
+    resumed = F.lead("opening").over(by_day())
+    gaps = attach(totals, calendar, ["date"]).select(
         "category",
-        F.date_add("date", 1).alias("first_date"),
-        (F.datediff(F.lead("date").over(by_day()), "date") - 1).alias("days"),
+        F.col("next_date").alias("first_date"),
+        F.coalesce(F.lead("previous_date").over(by_day()), "final_date").alias("last_date"),
+        (F.coalesce(resumed - 1, "final_opening") - F.col("opening")).alias("days"),
+        F.isnull(resumed).alias("still_open"),
+        F.count("*").over(normal).alias("selling_days"),
         F.sum("n_transactions").over(normal).alias("lines_before"),
         F.sum("units_sold").over(normal).alias("units_before"),
     )
-    return gaps.where(f"days * lines_before >= {MIN_MISSED_LINES * NORMAL_DAYS}").selectExpr(
-        "category",
-        "first_date",
-        "date_add(first_date, days - 1) AS last_date",
-        "days",
+    unexplained = f"selling_days >= {STEADY_DAYS} AND days * lines_before >= {MIN_MISSED_LINES * NORMAL_DAYS}"
+    return gaps.where(unexplained).selectExpr(
+        "category", "first_date", "last_date", "days", "still_open",
         f"days * lines_before / {NORMAL_DAYS} AS missed_lines",
         f"days * units_before / {NORMAL_DAYS} AS missed_units",
     )
+
+
+def alerts_by_store(sales: DataFrame) -> DataFrame:
+    """Each z-score alert of the usable ``sales``, split over all stores that had sold its category by that day.
+
+    A store's ``usual_units`` are its earlier units per earlier day of the category, and ``share_pct`` is its part of
+    the alert's excess. A category's alerts travel to its stores as one list, which the calendar bounds.
+    """
+    stores = sales.withColumn("store", F.coalesce(trim_to_null("location"), F.lit(UNKNOWN)))
+    store_days = materialize(sum_by_day(stores, ["store"]), "store-days")
+    series = series_of(store_days.groupBy("date", "category").agg(*(F.sum(name).alias(name) for name in TOTALS)))
+    usual = F.avg("units_sold").over(by_day().rowsBetween(Window.unboundedPreceding, -1))
+    flagged = with_z_scores(series.withColumn("excess", F.col("units_sold") - usual)).where("z_score_flag")
+    alerts = flagged.groupBy("category").agg(F.expr("collect_list((date, anomaly_type, day_index, excess)) AS alerts"))
+
+    openings = store_days.groupBy("category", "store").agg(F.min("date").alias("opened"))
+    probes = attach(openings, alerts, ["category"]).selectExpr(
+        "category", "store", "inline(filter(alerts, alert -> alert.date >= opened))"
+    )
+    history = Window.partitionBy("category", "store").orderBy(F.unix_date("date"))
+    measured = probes.unionByName(store_days, allowMissingColumns=True).withColumns({
+        "units": F.zeroifnull(F.sum("units_sold").over(history.rangeBetween(0, 0))),
+        "earlier": F.zeroifnull(F.sum("units_sold").over(history.rangeBetween(Window.unboundedPreceding, -1))),
+    })
+    return measured.dropna(subset="anomaly_type").selectExpr(
+        "date", "category", "store", "anomaly_type", "units",
+        "earlier / day_index AS usual_units",
+        "units - usual_units AS excess_units",
+        "100 * excess_units / excess AS share_pct",
+    )

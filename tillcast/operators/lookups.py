@@ -53,7 +53,8 @@ def salted_join(
     if identity:
         numbered = rows.withColumn("_salt", F.xxhash64(*identity))
     else:
-        numbered = rows.sortWithinPartitions(F.xxhash64("*")).withColumn("_salt", F.monotonically_increasing_id())
+        in_order = rows.withColumn("_salt", F.xxhash64("*")).sortWithinPartitions("_salt")
+        numbered = in_order.withColumn("_salt", F.monotonically_increasing_id())
     spread = salted(numbered, F.pmod("_salt", "_tasks"))
     copies = salted(table, F.explode(F.expr("sequence(0, _tasks - 1)")))
     return join_on(spread, copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
@@ -90,6 +91,7 @@ class Lookup:
         """Every row with the lookup's columns for its key, null where the key has no entry. Null is a key too.
 
         If the result is ``reused`` and takes a shuffle, it is stored, so that the shuffle is paid for once.
+        ``weight`` is as in ``salted_join``.
         """
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, "left")
@@ -98,6 +100,8 @@ class Lookup:
         return materialize(joined, "joined") if reused else joined
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], reused: bool = False) -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], reused: bool = False, weight: str | None = None
+) -> DataFrame:
     """Left-join ``lookup``, which has one row per key, to ``rows``. The lookup is computed at once."""
-    return Lookup(lookup, keys).attach_to(rows, reused)
+    return Lookup(lookup, keys).attach_to(rows, reused, weight)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators import repair
+from tillcast.operators.groups import QUARTILES
 from tillcast.operators.lookups import attach
 from tillcast.operators.parsing import apply_discount_scale, discount_evidence, discount_scale
 from tillcast.operators.ranking import count_values, quantile_columns
@@ -38,7 +39,7 @@ def _with_window_quantiles(
 
 def impute_and_cap(lines: DataFrame, columns: Sequence[str], calendar: RefitCalendar) -> DataFrame:
     """Fill and cap lines from ``with_fit_dates`` by the original values in their window, if they have one."""
-    informed = _with_window_quantiles(lines, columns, repair.QUARTILES | {"median": 0.5}, calendar)
+    informed = _with_window_quantiles(lines, columns, QUARTILES | {"median": 0.5}, calendar)
     filled = {name: F.coalesce(name, f"{name}_median") for name in columns}
     return repair.clip_to_fences(informed, columns).withColumns(filled).select(*lines.columns)
 
@@ -59,4 +60,4 @@ def repair_lines(lines: DataFrame, calendar: RefitCalendar) -> DataFrame:
     placed = scale_discounts(with_fit_dates(lines, calendar), calendar.history_days)
     capped = impute_and_cap(placed, MEASURE_COLUMNS, calendar).withColumn("quantity", F.rint("quantity"))
     totalled = repair.recompute_totals(capped)
-    return repair.cap_totals(_with_window_quantiles(totalled, ["total_spent"], repair.QUARTILES, calendar))
+    return repair.cap_totals(_with_window_quantiles(totalled, ["total_spent"], QUARTILES, calendar))

@@ -5,7 +5,7 @@ one task. Here values are counted first and then cut into narrow ranges. Only th
 the values themselves are ordered within their own range.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,11 +19,11 @@ _SMALLEST_EXPONENT = -1075
 
 
 def count_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """How often (``n``) each non-null ``value`` occurs per key and ``column_name``."""
+    """How often (``n``) each ``value``, null included, occurs per key and ``column_name``."""
     # Unlike with ``unpivot``, Spark shares this step between the branches of a plan that read it.
     cells = ", ".join(f"('{name}' AS column_name, {name} AS value)" for name in columns)
     values = rows.selectExpr(*keys, f"inline(array({cells}))")
-    return values.where("value IS NOT NULL").groupBy(*keys, "column_name", "value").agg(F.count("*").alias("n"))
+    return values.groupBy(*keys, "column_name", "value").agg(F.count("*").alias("n"))
 
 
 def _with_range(counts: DataFrame) -> DataFrame:
@@ -82,11 +82,19 @@ def quantile_columns(
     counts: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Mapping[str, float]
 ) -> DataFrame:
     """From ``count_values``, one row per key with a quantile ``<column>_<level>`` for each column and named level."""
-    return exact_quantiles(counts, [*keys, "column_name"], levels).groupBy(*keys).agg(*(
-        F.expr(f"max({level}) FILTER (WHERE column_name = '{column}') AS {column}_{level}")
+    return per_column(exact_quantiles(counts, [*keys, "column_name"], levels), keys, columns, levels)
+
+
+def per_column(
+    figures: DataFrame, keys: Sequence[str], columns: Sequence[str], names: Iterable[str], *further: Column
+) -> DataFrame:
+    """From one row per key and ``column_name`` to one per key, with each named figure as ``<column>_<name>``."""
+    spread = (
+        F.expr(f"max({name}) FILTER (WHERE column_name = '{column}') AS {column}_{name}")
         for column in columns
-        for level in levels
-    ))
+        for name in names
+    )
+    return figures.groupBy(*keys).agg(*spread, *further)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

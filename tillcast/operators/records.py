@@ -1,12 +1,14 @@
 """From the raw records of differently laid out files to rows under the canonical column names."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.aliases import default_aliases
 from tillcast.functions.columns import ColumnOrName, computed_once, first_that_holds
-from tillcast.functions.csv_text import is_badly_quoted, missing_as_null, split_cells
+from tillcast.functions.csv_text import is_badly_quoted, matches, missing_as_null, split_cells
 from tillcast.functions.text import is_blank
 from tillcast.operators.file_columns import file_traits, missing_requirements
 from tillcast.operators.groups import Files
@@ -17,7 +19,12 @@ from tillcast.schema import SALES_COLUMNS
 from tillcast.sources.scratch import materialize
 
 # Sales files are CSV files and workbooks, except spreadsheet lock files and earlier cleaned output.
-SALES_FILE_NAME = r"(?is)\A(?!~\$|retail_sales_cleaned).*\.(?:csv|xlsx)\z"
+SALES_FILE_NAME = re.compile(r"(?is)(?!~\$|retail_sales_cleaned).*\.(?:csv|xlsx)", re.ASCII)
+MALFORMED = ("bad_encoding", "bad_quotes", "too_many_cells")
+
+# Rules know a row as (source_file, row_id); an inbox knows it as (file_name, record_id).
+AS_ROWS = {"file_name": "source_file", "record_id": "row_id"}
+AS_RECORDS = {row_name: record_name for record_name, row_name in AS_ROWS.items()}
 
 
 @dataclass(frozen=True)
@@ -34,12 +41,16 @@ class Inbox:
 
 def is_sales_file(name: ColumnOrName) -> Column:
     """True if a file of this name is read at all."""
-    return F.rlike(name, F.lit(SALES_FILE_NAME))
+    return matches(name, SALES_FILE_NAME.pattern)
 
 
 def _scan(records: DataFrame) -> DataFrame:
     """Add ``status`` and ``cells`` to records that know their header's ``width``."""
-    fault = first_that_holds({"blank": is_blank("csv_text"), "bad_quotes": is_badly_quoted("csv_text")})
+    fault = first_that_holds({
+        "blank": is_blank("csv_text"),
+        "bad_encoding": ~F.is_valid_utf8("csv_text"),
+        "bad_quotes": is_badly_quoted("csv_text"),
+    })
     return records.select("*", computed_once(fault=fault, cells=split_cells("csv_text"))).withColumns({
         "status": F.expr("coalesce(fault, if(size(cells) > width, 'too_many_cells', 'ok'))"),
         "cells": missing_as_null("cells"),
@@ -57,9 +68,9 @@ def scan_records(inbox: Inbox) -> DataFrame:
 
 
 def malformed_records(scanned: DataFrame) -> DataFrame:
-    """The records that cannot be split into their header's cells, with their text, for someone to repair."""
-    faulty = scanned.where("status IN ('bad_quotes', 'too_many_cells')")
-    return faulty.select("record_id", "file_name", "status", "csv_text")
+    """The records that are not UTF-8 or do not split into their header's cells, with their text for repair."""
+    faulty = scanned.where(f"status IN {MALFORMED}")
+    return faulty.selectExpr("record_id", "file_name", "status", "make_valid_utf8(csv_text) AS csv_text")
 
 
 def _with_record_counts(files: DataFrame, inbox: Inbox) -> DataFrame:
@@ -82,16 +93,43 @@ def gate_files(inbox: Inbox, aliases: Aliases) -> DataFrame:
     )
 
 
+def standardize(records: DataFrame) -> DataFrame:
+    """Split records that carry their file's layout: sales columns as text, and the rest in ``other_cells``.
+
+    A blank or malformed record has no cells, but its status as ``reason`` and still its ``csv_text``. ``empty_cells``
+    lists the header positions, from 1, at which a record has no value.
+    """
+    scanned = _scan(records.where("NOT refused")).withColumns({
+        "reason": F.expr("nullif(status, 'ok')"),
+        "cells": F.expr("if(status = 'ok', cells, NULL)"),
+        "csv_text": F.expr("if(status = 'ok', NULL, csv_text)"),
+    })
+    named = scanned.selectExpr(
+        "*", *(f"get(cells, sales_cells[{index}]) AS {name}" for index, name in enumerate(SALES_COLUMNS))
+    )
+    blank_id = F.when(is_blank("transaction_id"), F.col("sales_cells")[SALES_COLUMNS.index("transaction_id")] + 1)
+    return named.withColumn("blank_id", blank_id).withColumns({
+        "other_cells": F.expr("transform(other_cells, index -> get(cells, index))"),
+        "empty_cells": F.expr("filter(sequence(1, width), at -> get(cells, at - 1) IS NULL OR at = blank_id)"),
+    })
+
+
 class Intake:
-    """An inbox read under the canonical column names, together with what had to be left out."""
+    """An inbox with its headers mapped. ``files`` has each listed file's layout and traits, and its ``gate``."""
 
-    def __init__(self, inbox: Inbox, aliases: Aliases):
-        self._mapping = store_and_log(map_headers(inbox.files.where(is_sales_file("file_name")), aliases))
-        self._traits = file_traits()
-        layouts = _with_record_counts(file_layouts(self._mapping), inbox)
-        described = layouts.withColumns(self._traits | {"missing": missing_requirements()}).drop("delivered")
-        self.files = Files(described, ["file_name"], accepted="count_if(NOT refused)")
-        self._scanned = _scan(self.files.attach_to(inbox.records).where("NOT refused"))
+    def __init__(self, inbox: Inbox, aliases: Aliases | None = None):
+        aliases = aliases or Aliases.load(default_aliases(inbox.files.sparkSession))
+        is_read = is_sales_file("file_name")
+        self.mapping = store_and_log(
+            map_headers(inbox.files.withColumn("header", F.when(is_read, F.col("header"))), aliases)
+        )
+        layouts = _with_record_counts(file_layouts(self.mapping), inbox)
+        described = layouts.withColumns(file_traits() | {"missing": missing_requirements()}).drop("delivered")
+        gate = first_that_holds({"skipped": ~is_read, "refused": F.col("refused")}, "accepted")
+        self.files = Files(
+            described.withColumn("gate", gate).withColumnsRenamed(AS_ROWS), accepted="count_if(NOT refused)"
+        )
+        self.records = inbox.records.withColumnsRenamed(AS_ROWS)
 
     @property
     def accepted_files(self) -> int:
@@ -103,18 +141,7 @@ class Intake:
 
         ``with_traits`` adds what the cleaning rules need to know of each record's file.
         """
-        return self._scanned.where("status = 'ok'").selectExpr(
-            "record_id",
-            "file_name",
-            *(f"get(cells, sales_cells[{index}]) AS {name}" for index, name in enumerate(SALES_COLUMNS)),
-            "transform(other_cells, index -> get(cells, index)) AS other_cells",
-            *(("rows_in", *self._traits) if with_traits else ()),
+        rows = standardize(self.files.attach_to(self.records)).where("reason IS NULL").withColumnsRenamed(AS_RECORDS)
+        return rows.select(
+            "record_id", "file_name", *SALES_COLUMNS, "other_cells", *(file_traits() if with_traits else ())
         )
-
-    def reports(self) -> dict[str, DataFrame]:
-        """What a job should publish beside its result so that nothing is left out unseen, by table name."""
-        return {
-            "header_mapping": self._mapping.dropna(subset="position"),
-            "refused_files": self.files.table.where("refused").selectExpr("file_name", "missing", "rows_in AS records"),
-            "malformed_records": malformed_records(self._scanned),
-        }

@@ -3,7 +3,7 @@
 Statistics are never pooled over files, because till systems differ in what their prices mean.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import column_named_by, first_that_holds
 from tillcast.functions.numbers import NOISE, clip, round_half_even
 from tillcast.functions.text import is_blank, trim
-from tillcast.operators.groups import FILE, FILE_AND_CATEGORY, Groups
+from tillcast.operators.groups import FILE_AND_CATEGORY, QUARTILES, Groups
 from tillcast.operators.parsing import keep_finite
 from tillcast.schema import AMOUNT_COLUMNS, FILLED_LABELS, MEASURE_COLUMNS, PRICE_COLUMNS
 
 UNKNOWN = "Unknown"
-QUARTILES = {"q1": 0.25, "q3": 0.75}
 # Values are capped this many interquartile ranges beyond their quartile.
 FENCE = 1.5
+CHANGE = "struct<column_name: string, rule: string, old_value: double, new_value: double>"
 
 
 def finite_numbers(lines: DataFrame) -> DataFrame:
@@ -52,9 +52,31 @@ def rejection_counts(rejected: DataFrame) -> DataFrame:
 
 
 def mark_rejected(lines: DataFrame) -> DataFrame:
-    """Add the ``reason`` to rejected lines, which stay to be counted but lose all that could enter a statistic."""
-    marked = lines.withColumn("reason", rejection_reason())
-    return marked.withColumns({name: F.expr(f"nvl2(reason, NULL, {name})") for name in ("category", *MEASURE_COLUMNS)})
+    """Give rejected lines a ``reason`` unless they have one. Such lines stay to be counted, but enter no statistic."""
+    marked = lines.withColumn("reason", F.coalesce("reason", rejection_reason()))
+    return marked.withColumns({name: F.expr(f"nvl2(reason, NULL, {name})") for name in ("category", *AMOUNT_COLUMNS)})
+
+
+def with_change_log(lines: DataFrame) -> DataFrame:
+    """Add the empty list ``changes``, in which all later repairs note the numbers that they alter."""
+    return lines.withColumn("changes", F.array().cast(f"array<{CHANGE}>"))
+
+
+def capped_counts(changes: DataFrame) -> DataFrame:
+    """How many values of each file and column the logged changes have capped."""
+    return changes.where("rule = 'capped'").groupBy("source_file", "column_name").agg(F.count("*").alias("n_capped"))
+
+
+def _altered(lines: DataFrame, rule: str, values: Mapping[str, Column]) -> DataFrame:
+    if "changes" not in lines.columns:
+        return lines.withColumns(values)
+    notes = F.array(*(F.struct(F.lit(name), F.lit(rule), name, value).cast(CHANGE) for name, value in values.items()))
+
+    def is_change(note: Column) -> Column:
+        moved = F.abs(note.new_value - note.old_value) > NOISE * F.greatest(F.lit(1.0), F.abs(note.old_value))
+        return F.coalesce(moved, F.isnotnull(note.new_value))
+
+    return lines.withColumns({**values, "changes": F.concat("changes", F.filter(notes, is_change))})
 
 
 def fill_unknown_labels(lines: DataFrame) -> DataFrame:
@@ -65,15 +87,21 @@ def fill_unknown_labels(lines: DataFrame) -> DataFrame:
     return flagged.withColumns({name: F.expr(f"if({name}_was_imputed, '{UNKNOWN}', {name})") for name in FILLED_LABELS})
 
 
+def _fill(lines: DataFrame, groups: Groups) -> DataFrame:
+    flagged = groups.fills(lines, MEASURE_COLUMNS).selectExpr(
+        "*", *(f"{name} IS NULL AND {name}_fill IS NOT NULL AS {name}_was_imputed" for name in MEASURE_COLUMNS)
+    )
+    filled = _altered(flagged, "imputed", {name: F.coalesce(name, f"{name}_fill") for name in MEASURE_COLUMNS})
+    return filled.drop(*(f"{name}_fill" for name in MEASURE_COLUMNS))
+
+
+def _without_quartiles(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return lines.drop(*(f"{name}_{quartile}" for name in columns for quartile in QUARTILES))
+
+
 def impute_medians(lines: DataFrame, groups: Groups) -> DataFrame:
     """Fill and flag missing quantities and prices with the median of their file and category, or else of their file."""
-    informed = groups.quantiles(lines, FILE, MEASURE_COLUMNS, {"file_median": 0.5})
-    informed = groups.quantiles(informed, FILE_AND_CATEGORY, MEASURE_COLUMNS, {"median": 0.5})
-    filled = {name: f"coalesce({name}, {name}_median, {name}_file_median)" for name in MEASURE_COLUMNS}
-    return informed.selectExpr(
-        *(f"{filled.get(name, name)} AS {name}" for name in lines.columns),
-        *(f"{name} IS NULL AND {value} IS NOT NULL AS {name}_was_imputed" for name, value in filled.items()),
-    )
+    return _without_quartiles(_fill(lines, groups), MEASURE_COLUMNS)
 
 
 def _fenced(name: str) -> str:
@@ -85,8 +113,11 @@ def _fenced(name: str) -> str:
 
 def clip_to_fences(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cap values by the quartiles that are attached to them, which are then dropped."""
-    clipped = lines.withColumns({name: F.expr(_fenced(name)) for name in columns})
-    return clipped.drop(*(f"{name}_{quartile}" for name in columns for quartile in QUARTILES))
+    return _without_quartiles(_altered(lines, "capped", {name: F.expr(_fenced(name)) for name in columns}), columns)
+
+
+def _cap_measures(lines: DataFrame) -> DataFrame:
+    return _altered(clip_to_fences(lines, MEASURE_COLUMNS), "rounded", {"quantity": F.rint("quantity")})
 
 
 def cap_outliers(lines: DataFrame, groups: Groups) -> DataFrame:
@@ -94,8 +125,12 @@ def cap_outliers(lines: DataFrame, groups: Groups) -> DataFrame:
 
     Quantities are then rounded to whole numbers, halves to even.
     """
-    capped = clip_to_fences(groups.quantiles(lines, FILE_AND_CATEGORY, MEASURE_COLUMNS, QUARTILES), MEASURE_COLUMNS)
-    return capped.withColumn("quantity", F.rint("quantity"))
+    return _cap_measures(groups.quantiles(lines, FILE_AND_CATEGORY, MEASURE_COLUMNS, QUARTILES))
+
+
+def impute_and_cap(lines: DataFrame, groups: Groups) -> DataFrame:
+    """``impute_medians`` followed by ``cap_outliers``, from one set of statistics."""
+    return _cap_measures(_fill(lines, groups))
 
 
 def outlier_report(lines: DataFrame, groups: Groups) -> DataFrame:
@@ -120,14 +155,14 @@ def recompute_totals(lines: DataFrame) -> DataFrame:
     """Replace and flag each total that the file's ``price_source``, the quantity and the discount can give."""
     discount = clip(F.coalesce("discount_applied", F.lit(0.0)), 0.0, 1.0)
     total = column_named_by("price_source", PRICE_COLUMNS) * F.col("quantity") * (1.0 - discount)
-    return lines.withColumns({
-        "total_spent": F.coalesce(total, "total_spent"), "total_spent_was_imputed": F.isnotnull(total)
-    })
+    flagged = lines.withColumn("total_spent_was_imputed", F.isnotnull(total))
+    return _altered(flagged, "rebuilt", {"total_spent": F.coalesce(total, "total_spent")})
 
 
 def cap_totals(lines: DataFrame) -> DataFrame:
     """Cap totals by the quartiles that are attached to them, and round them to whole cents, halves to even."""
-    return clip_to_fences(lines, ["total_spent"]).withColumn("total_spent", round_half_even("total_spent", 2))
+    capped = clip_to_fences(lines, ["total_spent"])
+    return _altered(capped, "rounded", {"total_spent": round_half_even("total_spent", 2)})
 
 
 def rebuild_totals(lines: DataFrame, groups: Groups) -> DataFrame:

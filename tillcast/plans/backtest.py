@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import first_that_holds
 from tillcast.functions.numbers import percent
 from tillcast.operators import demand, forecasts, past_only
-from tillcast.operators.dedup import drop_repeats, with_sale_key
+from tillcast.operators.dedup import drop_repeats, with_row_digest, with_sale_key
 from tillcast.operators.headers import Aliases
 from tillcast.operators.parsing import parse_rows
-from tillcast.operators.records import Inbox, Intake
+from tillcast.operators.records import AS_ROWS, Inbox, Intake
 from tillcast.operators.refits import RefitCalendar
 from tillcast.operators.repair import valid_lines
 from tillcast.operators.scopes import with_overall_scope
 from tillcast.operators.star import scorecard
-from tillcast.plans.file_cleaning import AS_ROWS
 from tillcast.schema import AMOUNT_COLUMNS
 from tillcast.settings import (
     BASELINE_MODEL,
@@ -76,7 +75,7 @@ def compare_settings(series: DataFrame, candidates: Sequence[ForecastSettings])
 
 def _first_sales(rows: DataFrame) -> DataFrame:
     """The valid, typed rows without repeats. The earliest sale stands for its repeats, so no later one displaces it."""
-    typed = parse_rows(with_sale_key(rows)).select(
+    typed = parse_rows(with_sale_key(with_row_digest(rows))).select(
         "source_file", "row_id", "sale", "category", "transaction_date", *AMOUNT_COLUMNS,
         "discount_applied", "discount_number", "price_source",
     )

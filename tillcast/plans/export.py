@@ -1,7 +1,5 @@
 """The export job: from stored forecasts and flags to the four tables of the dashboard."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,20 +32,10 @@ def _checked_facts(draft: Draft, forecasts: DataFrame, flags: DataFrame) -> Data
     return fact_table(forecasts, flags)
 
 
-def run_export(
-    forecasts: DataFrame,
-    flags: DataFrame,
-    store: Store,
-    validate: bool = False,
-    on_facts_written: Callable[[], None] | None = None,
-) -> Snapshot:
+def run_export(forecasts: DataFrame, flags: DataFrame, store: Store, validate: bool = False) -> Snapshot:
     """Publish the star schema as CSV. With ``validate``, only if the written files keep the publication rules."""
     with scratch.scope(store.spark), store.draft() as draft:
-        tables = star_tables(scratch.materialize(_checked_facts(draft, forecasts, flags), "facts"))
-        draft.write(FACTS, tables.pop(FACTS), "csv")
-        if on_facts_written:
-            on_facts_written()
-        draft.write_all(tables, "csv")
+        draft.write_all(star_tables(scratch.materialize(_checked_facts(draft, forecasts, flags), "facts")), "csv")
         metrics = validation.require_healthy(validation.health(read_star(draft))) if validate else None
         return draft.commit(metrics=metrics)
 

@@ -1,7 +1,8 @@
 """Cleaning each sales file on its own, for all files in one plan.
 
 The order of the rules matters: repeats go first, then impossible rows, and only the remaining rows feed the medians
-and fences. Files of ordinary size pass through all of it with a single shuffle.
+and fences. A row that goes is marked with the reason rather than dropped, so that every one can be accounted for.
+Files of ordinary size pass through all of it with a single shuffle.
 """
 
 from __future__ import annotations
@@ -12,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators import repair
-from tillcast.operators.dedup import with_sale_key
+from tillcast.operators.dedup import with_row_digest, with_sale_key
 from tillcast.operators.file_columns import describe_files
 from tillcast.operators.groups import Groups
 from tillcast.operators.parsing import add_date_parts, parse_rows, scale_discounts
-from tillcast.operators.records import Intake
+from tillcast.operators.records import AS_RECORDS, Intake, malformed_records, standardize
 from tillcast.schema import (
     AMOUNT_COLUMNS,
     DATE_PART_COLUMNS,
@@ -30,36 +31,64 @@ from tillcast.sources.scratch import materialize
 FLAG_COLUMNS = imputed_flags([*FILLED_LABELS, *MEASURE_COLUMNS, "total_spent"])
 _JUDGED = (
     "row_id", "source_file", "sale", "category", "transaction_date", *AMOUNT_COLUMNS, "discount_applied",
-    "discount_number", "price_source",
+    "discount_number", "price_source", "reason", "changes",
 )
+_RESULT = (
+    "row_id", "source_file", *SALES_COLUMNS, *FLAG_COLUMNS, "reason", "repeat_of", "changes", "csv_text", "empty_cells"
+)
+
+
+def _flagged(*columns: str) -> str:
+    return " + ".join(f"count_if(reason IS NULL AND {flag})" for flag in imputed_flags(columns))
+
 
-# Rules know a row as (source_file, row_id); an inbox knows it as (file_name, record_id).
-AS_ROWS = {"file_name": "source_file", "record_id": "row_id"}
-AS_RECORDS = {row_name: record_name for record_name, row_name in AS_ROWS.items()}
+# Aggregates over a file's rows, by their name in the audit log.
+REMOVED_COUNTS = {
+    "duplicates_removed": "count_if(reason = 'repeat_in_file')",
+    "missing_critical_removed": "count_if(reason IN ('missing_category', 'missing_date'))",
+    "impossible_removed": "count_if(reason IN ('impossible_price', 'impossible_quantity'))",
+}
+FILLED_COUNTS = {
+    "labels_filled": _flagged(*FILLED_LABELS),
+    "numbers_imputed": _flagged(*MEASURE_COLUMNS),
+    "totals_rebuilt": _flagged("total_spent"),
+}
 
 
 def dedup_within_files(rows: DataFrame, groups: Groups) -> DataFrame:
-    """Of rows from ``with_sale_key``, keep the lowest ``row_id`` of each file's sale, and count its ``copies``."""
-    return groups.drop_repeats(rows, ["source_file", "sale"], "row_id")
+    """Keep the lowest ``row_id`` of each file's sale, and count its ``copies``."""
+    keyed = with_sale_key(with_row_digest(rows))
+    return groups.find_repeats(keyed, ["source_file", "sale"], "row_id").where("repeat_of IS NULL")
+
+
+def _typed(rows: DataFrame) -> DataFrame:
+    return parse_rows(with_row_digest(rows))
 
 
 def _apply_rules(rows: DataFrame, groups: Groups) -> DataFrame:
-    typed = repair.fill_unknown_labels(parse_rows(with_sale_key(rows)))
+    """The rules that need a typed row's file. Rows may come with a ``reason`` already, and then take no part."""
+    keyed = with_sale_key(rows.where("NOT refused")).withColumn("sale", F.expr("nvl2(reason, NULL, sale)"))
+    typed = repair.fill_unknown_labels(keyed)
     # What no later rule looks at travels as one struct, which each window copies in a single piece.
-    finished = [name for name in typed.columns if name in (*SALES_COLUMNS, *FLAG_COLUMNS) and name not in _JUDGED]
-    gathered = groups.gather(typed.select(*_JUDGED, F.struct(*finished).alias("finished")))
-    unique = scale_discounts(dedup_within_files(gathered, groups), groups)
-    filled = repair.impute_medians(repair.mark_rejected(unique), groups)
-    repaired = repair.rebuild_totals(repair.cap_outliers(filled, groups), groups).select("*", "finished.*")
-    return repaired.select("row_id", "source_file", *SALES_COLUMNS, *FLAG_COLUMNS, "copies", "reason")
+    judged = [name for name in typed.columns if name in _JUDGED]
+    finished = [name for name in typed.columns if name in _RESULT and name not in _JUDGED]
+    gathered = groups.gather(typed.select(*judged, F.struct(*finished).alias("finished")))
+    unique = groups.find_repeats(gathered, ["source_file", "sale"], "row_id").withColumns({
+        "reason": F.expr("nvl2(repeat_of, 'repeat_in_file', reason)"),
+        "discount_number": F.expr("nvl2(repeat_of, NULL, discount_number)"),
+    })
+    capped = repair.impute_and_cap(repair.mark_rejected(scale_discounts(unique, groups)), groups)
+    repaired = repair.rebuild_totals(capped, groups).select("*", "finished.*")
+    present = repaired.columns
+    return repaired.select(*(name for name in _RESULT if name in present))
 
 
 @dataclass(frozen=True)
 class FileCleaning:
     """The outcome of the per-file rules.
 
-    ``rows`` has one row per sale of the accepted files, rejected ones included. ``refused`` lists the other files'
-    ``source_file`` and ``rows_in``.
+    ``rows`` has every row of the accepted files, with the ``reason`` if it was removed, and for a repeat the row that
+    it is a ``repeat_of``. ``refused`` lists the other files' ``source_file`` and ``rows_in``.
     """
 
     rows: DataFrame
@@ -69,14 +98,17 @@ class FileCleaning:
     def of_table(cls, rows: DataFrame) -> FileCleaning:
         """Clean rows that already use the sales column names. A file has a column if any of its rows fills it."""
         files = describe_files(rows, SALES_COLUMNS)
-        return cls(files.run(_apply_rules, files.attach_to(rows).where("NOT refused")), files.table.where("refused"))
+        typed = _typed(rows.selectExpr("*", "string(NULL) AS reason"))
+        return cls(files.run(_apply_rules, typed), files.table.where("refused"))
 
     @classmethod
     def of_intake(cls, intake: Intake) -> FileCleaning:
-        """Clean an inbox's well-formed records. A file has a column if a header maps to it, even if it is empty."""
-        rows = intake.rows(with_traits=True).withColumnsRenamed(AS_ROWS)
-        refused = intake.files.table.where("refused").withColumnsRenamed(AS_ROWS)
-        return cls(intake.files.run(_apply_rules, rows), refused)
+        """Clean an inbox's records. A file has a column if a header maps to it, even if it is empty."""
+
+        def clean(records: DataFrame, groups: Groups) -> DataFrame:
+            return _apply_rules(_typed(standardize(records)), groups)
+
+        return cls(intake.files.run(clean, intake.records), intake.files.table.where("refused"))
 
     def stored(self) -> FileCleaning:
         """Do the work now, for a caller that will read the outcome more than once."""
@@ -87,25 +119,31 @@ class FileCleaning:
         kept = add_date_parts(self.rows.where("reason IS NULL"))
         return kept.select("row_id", "source_file", *SALES_COLUMNS, *DATE_PART_COLUMNS, *FLAG_COLUMNS)
 
+    def malformed(self) -> DataFrame:
+        """Of an inbox: the records that could not be split into cells, with their text."""
+        return malformed_records(self.rows.withColumnsRenamed(AS_RECORDS | {"reason": "status"}))
+
+    def changes(self) -> DataFrame:
+        """Of rows that came ``with_change_log``: each number that a rule altered, with its old and new value."""
+        return self.rows.where("reason IS NULL").select("row_id", "source_file", F.inline("changes"))
+
     def counts(self) -> DataFrame:
         """Per file: how many rows each rule removed and how many values it filled."""
-
-        def flagged(*columns: str) -> str:
-            return " + ".join(f"count_if(reason IS NULL AND {flag})" for flag in imputed_flags(columns))
-
-        counts = {
-            "duplicates_removed": "sum(copies - 1)",
-            "missing_critical_removed": "count_if(reason IN ('missing_category', 'missing_date'))",
-            "impossible_removed": "count_if(reason IN ('impossible_price', 'impossible_quantity'))",
-            "rows_out": "count_if(reason IS NULL)",
-            "labels_filled": flagged(*FILLED_LABELS),
-            "numbers_imputed": flagged(*MEASURE_COLUMNS),
-            "totals_rebuilt": flagged("total_spent"),
-        }
+        counts = REMOVED_COUNTS | {"rows_out": "count_if(reason IS NULL)"} | FILLED_COUNTS
         accepted = self.rows.groupBy("source_file").agg(
             F.lit(False).alias("refused"),
-            F.sum("copies").alias("rows_in"),
+            F.count("*").alias("rows_in"),
             *(F.expr(sql).alias(name) for name, sql in counts.items()),
         )
         nothing = (f"0L AS {name}" for name in counts)
         return accepted.unionByName(self.refused.selectExpr("source_file", "refused", "rows_in", *nothing))
+
+
+def left_out(intake: Intake, cleaning: FileCleaning) -> dict[str, DataFrame]:
+    """What a job should publish beside its result so that nothing is left out unseen, by table name."""
+    refused = intake.files.table.where("gate = 'refused'")
+    return {
+        "header_mapping": intake.mapping.dropna(subset="position"),
+        "refused_files": refused.selectExpr("source_file AS file_name", "missing", "rows_in AS records"),
+        "malformed_records": cleaning.malformed(),
+    }

@@ -1,9 +1,10 @@
 """The three stages from raw files to the published star schema. Each reads what the one before it published."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import InputError, StageError
@@ -23,8 +24,7 @@ log = logging.getLogger(__name__)
 class Rebuild:
     """The inputs of a rebuild. Every stage can be run alone, and running one twice replaces its earlier output.
 
-    ``sales`` names tables to forecast from in place of the cleaned one. ``on_facts_written`` is called midway through
-    the export, when the fact table is written but not yet published.
+    ``sales`` names tables to forecast from in place of the cleaned one.
     """
 
     workspace: Workspace
@@ -32,23 +32,33 @@ class Rebuild:
     aliases: Aliases | None = None
     sales: Sequence[str] = ()
     settings: ForecastSettings = DEFAULT_SETTINGS
-    on_facts_written: Callable[[], None] | None = None
 
-    def clean(self) -> Snapshot:
-        """Publish the cleaned sales table."""
+    def required_inbox(self) -> str | Inbox:
+        """The inbox; an error if none was given."""
         if self.inbox is None:
             raise InputError("cleaning needs an inbox")
-        return run_cleaning(self.workspace.spark, self.inbox, self.workspace.root, self.aliases)
+        return self.inbox
+
+    def clean(self) -> Snapshot:
+        """Publish the cleaned sales table."""
+        return run_cleaning(self.workspace.spark, self.required_inbox(), self.workspace.root, self.aliases)
 
     def forecast(self) -> Snapshot:
         """Publish daily forecasts, anomaly flags and the model log."""
         return run_forecast(self.workspace.spark, self.workspace.root, self.sales, self.settings)
 
-    def export(self, validate: bool = False) -> Snapshot:
-        """Publish the star schema, in which a day without an anomaly has no ``anomaly_type``."""
+    def forecasts_and_flags(self) -> tuple[DataFrame, DataFrame]:
+        """What the forecast stage has published for the export."""
         stored = self.workspace.forecasts.current()
-        flags = stored.read(ANOMALY_FLAGS).withColumn("anomaly_type", F.expr("nullif(anomaly_type, '')"))
-        return run_export(stored.read(DAILY_FORECAST), flags, self.workspace.published, validate, self.on_facts_written)
+        return stored.read(DAILY_FORECAST), stored.read(ANOMALY_FLAGS)
+
+    def export(self, validate: bool = False) -> Snapshot:
+        """Publish the star schema and show it to the dashboard. A day without an anomaly has no ``anomaly_type``."""
+        forecasts, flags = self.forecasts_and_flags()
+        flags = flags.withColumn("anomaly_type", F.expr("nullif(anomaly_type, '')"))
+        published = run_export(forecasts, flags, self.workspace.published, validate)
+        self.workspace.dashboard.show(published)
+        return published
 
     def run(self) -> Snapshot:
         """Run all stages in order, stopping at the first that fails."""

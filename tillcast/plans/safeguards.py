@@ -2,18 +2,18 @@
 
 import logging
 import threading
-import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from itertools import count
+from time import sleep
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
-from tillcast.errors import ConcurrentRunError, InputError, StageError, ValidationError
+from tillcast.errors import ConcurrentRunError, InputError, StageError
 from tillcast.sources.journal import Journal
 
 log = logging.getLogger(__name__)
@@ -89,18 +89,18 @@ class StagePolicy:
     def __post_init__(self) -> None:
         if self.timeout_seconds <= 0:
             raise ValueError("the timeout must be positive")
-        if self.retries < 0:
-            raise ValueError("the number of retries cannot be negative")
+        if self.retries < 0 or self.wait_seconds < 0:
+            raise ValueError("the number of retries and the wait before them cannot be negative")
 
     def run(self, spark: SparkSession, name: str, stage: Callable[[], Result]) -> Result:
-        """Run a repeatable stage. Faults of the data are not retried, since they would only recur."""
+        """Run a repeatable stage. Every failure is retried, since even a missing input may only be late."""
         for attempt in count(1):
             log.info("stage %s starts, attempt %d of %d", name, attempt, self.retries + 1)
             try:
                 with time_limit(spark, self.timeout_seconds):
                     return stage()
             except Exception as error:
-                if attempt > self.retries or isinstance(error, (InputError, ValidationError)):
+                if attempt > self.retries:
                     raise StageError(name, error) from error
                 log.warning("stage %s failed and will be tried again: %s", name, error)
-                time.sleep(min(self.wait_seconds * attempt, LONGEST_WAIT_SECONDS))
+                sleep(min(self.wait_seconds * attempt, LONGEST_WAIT_SECONDS))

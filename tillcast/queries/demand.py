@@ -136,3 +136,8 @@ def late_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a steadily selling category sold nothing, with the sales that they probably cost."""
     return incidents.stockout_periods(demand.daily_totals(load_lines(spark, data_dir)))
+
+
+def alert_store_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores behind each demand alert, to tell a chain-wide change from one store's spike or failed till."""
+    return incidents.alerts_by_store(demand.usable(demand.as_sales(load_lines(spark, data_dir))))

@@ -162,12 +162,26 @@ LATE_SALES_RESTATEMENT = f"""
     WHERE late OR early.z_score_flag IS DISTINCT FROM full_series.z_score_flag"""
 
 STOCKOUT_PERIODS = f"""
-    WITH days AS {SERIES},
+    WITH sold AS (SELECT date, category, count(*) AS lines, sum(quantity) AS units FROM {usable_lines()} GROUP BY ALL),
+    openings AS (SELECT date, row_number() OVER (ORDER BY date) AS opening FROM (SELECT DISTINCT date FROM sold)),
+    days AS (
+        SELECT *, sum(lines) OVER (PARTITION BY category ORDER BY date) AS lines_so_far
+        FROM (FROM openings, (SELECT DISTINCT category FROM sold)) LEFT JOIN sold USING (date, category)),
     silences AS (
-        SELECT category, min(date) AS first_date, max(date) AS last_date, count(*)::INT AS length
-        FROM (SELECT *, sum(n_transactions) OVER (PARTITION BY category ORDER BY date) AS lines_so_far FROM days)
-        WHERE n_transactions = 0 GROUP BY category, lines_so_far)
-    SELECT category, first_date, last_date, length AS days,
-           length * sum(n_transactions) / 28 AS missed_lines, length * sum(units) / 28 AS missed_units
-    FROM silences JOIN days USING (category) WHERE date BETWEEN first_date - 28 AND first_date - 1
-    GROUP BY category, first_date, last_date, length HAVING missed_lines >= 5"""
+        SELECT category, min(opening) AS since, min(date) AS first_date, max(date) AS last_date, count(*)::INT AS length
+        FROM days WHERE lines IS NULL AND lines_so_far > 0 GROUP BY category, lines_so_far)
+    SELECT category, first_date, last_date, length AS days, last_date = (SELECT max(date) FROM sold) AS still_open,
+           length * sum(lines) / 28 AS missed_lines, length * sum(units) / 28 AS missed_units
+    FROM silences JOIN days USING (category) WHERE opening BETWEEN since - 28 AND since - 1
+    GROUP BY category, first_date, last_date, length HAVING missed_lines >= 5 AND count(lines) >= 14"""
+
+ALERT_STORE_BREAKDOWN = f"""
+    WITH shares AS (
+        SELECT alerts.date, category, coalesce({nonblank("location")}, 'Unknown') AS store, anomaly_type,
+               fsum(if(lines.date = alerts.date, quantity, 0)) AS sold,
+               fsum(if(lines.date < alerts.date, quantity, 0)) / any_value(day_index) AS usual_units
+        FROM {z_scored(SERIES)} alerts JOIN {usable_lines()} lines USING (category)
+        WHERE z_score_flag AND lines.date <= alerts.date GROUP BY ALL)
+    SELECT date, category, store, anomaly_type, sold AS units, usual_units, sold - usual_units AS excess_units,
+           100 * excess_units / sum(sold - usual_units) OVER (PARTITION BY date, category) AS share_pct
+    FROM shares"""

@@ -1,12 +1,18 @@
 """Reports on dropped files, from the tables ``inbox_files``, ``inbox_records`` and ``header_aliases``."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.errors import InputError
 from tillcast.operators import headers, records
 from tillcast.operators.headers import Aliases
 from tillcast.operators.records import Inbox
 from tillcast.plans.backtest import leakage_free_scorecard
-from tillcast.sources.store import scratch_store
+from tillcast.plans.cleaning import GAP_REPORT, RECORD_FATES, run_cleaning
+from tillcast.plans.workspace import Workspace
+from tillcast.sources.scratch import new_path
+from tillcast.sources.store import Snapshot, scratch_store
 from tillcast.sources.tables import read_table
 
 
@@ -54,3 +60,21 @@ def column_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 def leakage_free_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's errors when the raw files are cleaned with statistics of each training window only."""
     return leakage_free_scorecard(load_inbox(spark, data_dir), load_aliases(spark, data_dir))
+
+
+def _audit_of_cleaning(spark: SparkSession, data_dir: str) -> Snapshot:
+    """Run the cleaning job. It gives its account even if it fails for want of a usable file."""
+    inbox, aliases, output = load_inbox(spark, data_dir), load_aliases(spark, data_dir), new_path(spark, "output")
+    with suppress(InputError):
+        run_cleaning(spark, inbox, output, aliases)
+    return Workspace(spark, output).audit.current()
+
+
+def trace_inbox_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a cleaning run did with every record, so that no sale vanishes unseen."""
+    return _audit_of_cleaning(spark, data_dir).read(RECORD_FATES).drop("repeat_of_file")
+
+
+def cleaning_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which accepted file has which gaps under each of its headers, before and after its cleaning."""
+    return _audit_of_cleaning(spark, data_dir).read(GAP_REPORT)

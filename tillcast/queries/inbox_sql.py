@@ -1,6 +1,8 @@
 """The results of ``queries.inbox`` in DuckDB's SQL."""
 
 from tillcast.queries.fragments_sql import each, nonblank
+from tillcast.queries.ledger_sql import COMBINING_STEPS
+from tillcast.queries.text_rows_sql import CLEANING_STEPS
 from tillcast.schema import SALES_COLUMNS
 
 _NORMAL = r"""trim(regexp_replace(
@@ -105,3 +107,61 @@ COLUMN_AVAILABILITY = f"""
            count(renamed) OVER (PARTITION BY column_name) AS files_with_column
     FROM (SELECT file_name, unnest([{each("'@'", SALES_COLUMNS)}]) AS column_name FROM gate)
     LEFT JOIN (SELECT *, canonical_name AS column_name FROM mapping WHERE renamed) USING (file_name, column_name)"""
+
+STANDARDIZED = f"""
+    WITH RECURSIVE {HEADER_STEPS},
+    places AS (
+        SELECT file_name, {each("max(position) FILTER (renamed AND canonical_name = '@') AS at_@", SALES_COLUMNS)},
+               coalesce(list(position ORDER BY position) FILTER (NOT renamed), []) AS elsewhere
+        FROM mapping JOIN gate USING (file_name) WHERE missing = [] GROUP BY file_name),
+    standardized AS (
+        SELECT record_id, file_name, {each("cells[at_@] AS @", SALES_COLUMNS)},
+               list_select(cells, elsewhere) AS other_cells
+        FROM ({CSV_RECORD_SCAN}) JOIN places USING (file_name) WHERE status = 'ok')"""
+
+CLEANED_RECORDS = f"""
+    {STANDARDIZED},
+    text_rows AS (SELECT * RENAME (record_id AS row_id, file_name AS source_file) FROM standardized),
+    files AS (SELECT * RENAME (file_name AS source_file) FROM layouts),
+    {CLEANING_STEPS},
+    cleaned_records AS (SELECT * RENAME (row_id AS record_id, source_file AS file_name) FROM cleaned)"""
+
+TRACE_INBOX_RECORDS = f"""
+    {CLEANED_RECORDS}, appended AS (SELECT * RENAME (row_id AS line_id) FROM cleaned), {COMBINING_STEPS},
+    in_file AS (
+        SELECT row_id AS record_id, nullif(min(row_id) OVER (PARTITION BY source_file, sale), row_id) AS first_in_file
+        FROM keyed),
+    overall AS (
+        SELECT record_id,
+               nullif(first(record_id) OVER (PARTITION BY transaction_id ORDER BY file_name), record_id)
+                   AS first_overall
+        FROM cleaned_records WHERE transaction_id IS NOT NULL)
+    SELECT record_id, file_name, coalesce(first_in_file, first_overall) AS repeat_of,
+           CASE WHEN file_name NOT IN (SELECT file_name FROM inbox_files) THEN 'unlisted'
+                WHEN missing IS NULL THEN 'skipped' WHEN missing != [] THEN 'refused'
+                WHEN status != 'ok' THEN status
+                WHEN first_in_file IS NOT NULL THEN 'repeat_in_file'
+                WHEN reason IS NOT NULL THEN reason
+                WHEN first_overall IS NOT NULL THEN 'repeat_across_files'
+                WHEN record_id IN (SELECT line_id FROM settled) THEN 'published' ELSE 'gender_conflict' END AS fate
+    FROM inbox_records LEFT JOIN gate USING (file_name)
+    LEFT JOIN (SELECT record_id, status FROM ({CSV_RECORD_SCAN})) USING (record_id)
+    LEFT JOIN (SELECT row_id AS record_id, reason FROM screened) USING (record_id)
+    LEFT JOIN in_file USING (record_id) LEFT JOIN overall USING (record_id)"""
+
+CLEANING_GAP_REPORT = f"""
+    {CLEANED_RECORDS},
+    kept AS (SELECT file_name, cells, transaction_id FROM unique_rows JOIN ({CSV_RECORD_SCAN}) ON row_id = record_id),
+    before AS (
+        SELECT file_name, position, if(renamed, canonical_name, header_name) AS output_name, renamed,
+               count(cells) AS n_rows,
+               count(cells) - count(if(renamed AND canonical_name = 'transaction_id', transaction_id, cells[position]))
+                   AS n_missing
+        FROM mapping JOIN gate USING (file_name) LEFT JOIN kept USING (file_name) WHERE missing = [] GROUP BY ALL),
+    after AS (
+        SELECT file_name, count(*) AS n, {each("count(*) - count(@) AS @", SALES_COLUMNS)}
+        FROM cleaned_records GROUP BY file_name)
+    SELECT before.*, 100 * n_missing / nullif(n_rows, 0) AS missing_pct, coalesce(n, 0) AS cleaned_rows,
+           if(renamed, coalesce(CASE output_name {each("WHEN '@' THEN @", SALES_COLUMNS, " ")} END, 0), NULL)
+               AS cleaned_missing
+    FROM before LEFT JOIN after USING (file_name)"""

@@ -40,8 +40,7 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
 def _per_file(spark: SparkSession, data_dir: str, rule: Rule, judged_by: Sequence[str] = ()) -> DataFrame:
     """A rule applied to the valid lines. What a file delivers is ``judged_by`` all its lines, rejected ones too."""
     lines = repair.finite_numbers(load_lines(spark, data_dir))
-    files = describe_files(lines, judged_by)
-    return files.run(rule, repair.valid_lines(files.attach_to(lines)))
+    return describe_files(lines, judged_by).run(rule, repair.valid_lines(lines))
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +115,7 @@ def customer_conflict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sales columns are too sparse to keep."""
-    return column_verdicts(load_lines(spark, data_dir))
+    return column_verdicts(load_lines(spark, data_dir)).drop("n_missing")
 
 
 def combine_cleaned_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,27 @@
 """Whole jobs on ``ledger_lines``, each run into an empty scratch folder and reported from what it published."""
 
 from contextlib import suppress
-from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.errors import StageError
+from tillcast.errors import InputError
 from tillcast.models.online import WEIGHT_NAMES
 from tillcast.operators import demand, star
 from tillcast.plans import forecasting, incremental
 from tillcast.plans.rebuild import Rebuild
 from tillcast.plans.refresh import Refresh
-from tillcast.plans.safeguards import ABANDONED_AFTER
+from tillcast.plans.safeguards import ABANDONED_AFTER, StagePolicy
 from tillcast.plans.workspace import Workspace
 from tillcast.queries.ledger import load_lines
 from tillcast.sources import scratch
 from tillcast.sources.store import scratch_store
 from tillcast.sources.tables import table_path
 
+# Tables that are given cannot arrive late, so nothing is gained by waiting.
+RETRY_AT_ONCE = StagePolicy(wait_seconds=0)
 STATUS_SCHEMA = pa.schema({
     "run_date": pa.date32(),
     "mode": pa.string(),
@@ -37,10 +38,6 @@ KPI_SCHEMA = (
 )
 
 
-class _Stopped(BaseException):
-    """Ends a run on the spot, as the loss of its machine would."""
-
-
 def status_row(spark: SparkSession, status: dict) -> DataFrame:
     """A refresh's status record as one row. A failed run has no metrics."""
     return spark.createDataFrame(pa.Table.from_pylist([status | status.get("metrics", {})], STATUS_SCHEMA))
@@ -64,24 +61,22 @@ def forecast_and_flag_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_without_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh from the existing sales table, and return the run's status."""
-    return status_row(spark, Refresh(_rebuild_from_ledger(spark, data_dir), skip_clean=True).run()).drop("run_date")
+    status = Refresh(_rebuild_from_ledger(spark, data_dir), skip_clean=True, policy=RETRY_AT_ONCE).run()
+    return status_row(spark, status).drop("run_date")
 
 
 def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: yesterday's refresh dies between two table writes. Returns the KPIs that today's publishes."""
-
-    def stop() -> None:
-        raise _Stopped
-
     rebuild = _rebuild_from_ledger(spark, data_dir)
     yesterday = datetime.now(UTC) - ABANDONED_AFTER - timedelta(minutes=1)
-    doomed = Refresh(replace(rebuild, on_facts_written=stop), skip_clean=True, clock=lambda: yesterday)
-    doomed.begin()
-    with suppress(_Stopped, StageError):
-        doomed.execute()
+    Refresh(rebuild, skip_clean=True, clock=lambda: yesterday).begin()
+    # As on a lost machine, the draft is neither committed nor discarded, and the lock is never released.
+    with suppress(InputError):
+        rebuild.forecast()
+        rebuild.workspace.published.draft().write(star.FACTS, star.fact_table(*rebuild.forecasts_and_flags()), "csv")
 
     nothing = spark.createDataFrame([], KPI_SCHEMA)
-    Refresh(rebuild, skip_clean=True).run()
+    Refresh(rebuild, skip_clean=True, policy=RETRY_AT_ONCE).run()
     return rebuild.workspace.published.current().read_or_empty(star.KPIS, nothing).select(*nothing.columns)
 
 

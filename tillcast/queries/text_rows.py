@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.numbers import percent
-from tillcast.operators import parsing
+from tillcast.operators import parsing, repair
 from tillcast.operators.anomalies import with_z_scores
-from tillcast.operators.dedup import dedup_by_id, with_sale_key
+from tillcast.operators.dedup import dedup_by_id
 from tillcast.operators.demand import daily_series, imputed_shares
 from tillcast.operators.file_columns import describe_files
 from tillcast.operators.groups import LargeGroups
 from tillcast.operators.missing import missing_counts
 from tillcast.plans.cleaning import append_to_audit_log
 from tillcast.plans.file_cleaning import FileCleaning, dedup_within_files
-from tillcast.schema import AMOUNT_COLUMNS, DATE_PART_COLUMNS, LABEL_COLUMNS
+from tillcast.schema import AMOUNT_COLUMNS, DATE_PART_COLUMNS, LABEL_COLUMNS, MEASURE_COLUMNS, imputed_flags
 from tillcast.sources.scratch import materialize
 from tillcast.sources.store import scratch_store
 from tillcast.sources.tables import read_table
@@ -24,8 +24,7 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unique_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _rows(spark, data_dir)
-    files = describe_files(rows, ["transaction_id"])
-    return files.run(dedup_within_files, with_sale_key(files.attach_to(rows)))
+    return describe_files(rows, ["transaction_id"]).run(dedup_within_files, rows)
 
 
 def dedup_within_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,18 +80,32 @@ def cleaning_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         return audit.commit().read("file_counts").where(f"run_no = {audit.version}").select(*counts.columns)
 
 
-def raw_rows_to_demand_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days with unusual demand, straight from dirty text rows."""
+def cleaning_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price, quantity and total that a rule altered. How many were capped is published per file and column."""
+    changes = FileCleaning.of_table(repair.with_change_log(_rows(spark, data_dir))).changes()
+    with scratch_store(spark, "changes").draft() as draft:
+        draft.write("change_log", changes)
+        draft.write("capped_counts", repair.capped_counts(draft.read("change_log")))
+        return draft.commit().read("change_log")
+
+
+def _distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand columns of the cleaned lines, one line per transaction id over all files."""
     order = ["source_file", "row_id"]
     lines = clean_each_file(spark, data_dir).select(
-        *order, "transaction_id", "category", "transaction_date", "quantity", "total_spent"
+        *order, "transaction_id", "category", "transaction_date", "quantity", "total_spent",
+        *imputed_flags(MEASURE_COLUMNS),
     )
-    unique = dedup_by_id(materialize(lines, "cleaned-lines"), order)
-    return with_z_scores(daily_series(unique)).where("z_score_flag").selectExpr(
+    return dedup_by_id(materialize(lines, "cleaned-lines"), order)
+
+
+def raw_rows_to_demand_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days with unusual demand, straight from dirty text rows."""
+    return with_z_scores(daily_series(_distinct_sales(spark, data_dir))).where("z_score_flag").selectExpr(
         "date", "category", "units_sold AS units", "revenue", "n_transactions", "z_score", "anomaly_type"
     )
 
 
 def imputed_demand_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's demand rests on filled-in values, to tell real alerts from those that cleaning made."""
-    return imputed_shares(clean_each_file(spark, data_dir))
+    return imputed_shares(_distinct_sales(spark, data_dir))

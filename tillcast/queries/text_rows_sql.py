@@ -145,18 +145,35 @@ CLEANING_AUDIT_COUNTS = f"""
     FROM keyed LEFT JOIN screened USING (row_id) LEFT JOIN cleaned USING (row_id)
     GROUP BY keyed.source_file, keyed.refused"""
 
-RAW_ROWS_TO_DEMAND_ALERTS = f"""
+_FIRSTS = f"""
     WITH {_TILL_FILES}, {CLEANING_STEPS},
     firsts AS (
         FROM cleaned QUALIFY transaction_id IS NULL
-            OR source_file = min(source_file) OVER (PARTITION BY transaction_id))
+            OR source_file = min(source_file) OVER (PARTITION BY transaction_id))"""
+
+RAW_ROWS_TO_DEMAND_ALERTS = f"""
+    {_FIRSTS}
     SELECT date, category, units, revenue, n_transactions, z_score, anomaly_type
     FROM {z_scored(series_of(usable_lines("firsts")))} WHERE z_score_flag"""
 
 IMPUTED_DEMAND_SHARE = f"""
-    WITH {_TILL_FILES}, {CLEANING_STEPS}
+    {_FIRSTS}
     SELECT date, category, count(*) AS n_transactions,
            count(*) FILTER ({each("@_was_imputed", MEASURE_COLUMNS, " OR ")}) AS imputed_lines,
            sum(quantity) AS units_sold, sum(quantity * quantity_was_imputed::INT) AS imputed_units,
            100 * imputed_units / nullif(units_sold, 0) AS imputed_units_pct
-    FROM {usable_lines("cleaned")} GROUP BY date, category"""
+    FROM {usable_lines("firsts")} GROUP BY date, category"""
+
+CLEANING_CHANGE_LOG = f"""
+    WITH {_TILL_FILES}, {CLEANING_STEPS},
+    steps AS (
+        SELECT row_id, cleaned.source_file, unnest([
+            {each("('@', 'imputed', screened.@, filled.@), ('@', 'capped', filled.@, capped.@)", MEASURE_COLUMNS)},
+            ('quantity', 'rounded', capped.quantity, totalled.quantity),
+            ('total_spent', 'rebuilt', screened.total_spent, totalled.total),
+            ('total_spent', 'capped', totalled.total, held_totals.total),
+            ('total_spent', 'rounded', held_totals.total, cleaned.total_spent)
+        ]::STRUCT(column_name TEXT, rule TEXT, old_value DOUBLE, new_value DOUBLE)[], recursive := true)
+        FROM screened JOIN filled USING (row_id) JOIN capped USING (row_id) JOIN totalled USING (row_id)
+        JOIN held_totals USING (row_id) JOIN cleaned USING (row_id))
+    FROM steps WHERE coalesce(abs(new_value - old_value) > 1e-9 * greatest(1, abs(old_value)), new_value IS NOT NULL)"""

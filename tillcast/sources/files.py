@@ -2,10 +2,17 @@
 
 import os
 import posixpath
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+LISTING_PAGE = 10_000
+# How Hadoop prints the status of a folder or a file.
+_STATUS = re.compile(r"\{path=(.*); isDirectory=(?:true|false; length=(\d+))", re.DOTALL)
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -24,33 +31,34 @@ def full_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries. They are fetched as one text, since a call for each takes too long."""
+def list_entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, int | None]]:
+    """The name and size of each entry of a folder; a sub-folder has no size. A call for each would take too long."""
     system, location = _locate(spark, folder)
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
-    text = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-    return [posixpath.basename(path) for path in text.split("\0") if path]
-
-
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    entries = getattr(spark._jvm, "scala.Predef").genericWrapArray(system.listStatus(location))
+    for start in range(0, entries.length(), LISTING_PAGE):
+        for entry in entries.slice(start, start + LISTING_PAGE).mkString("\0").split("\0"):
+            path, size = _STATUS.search(entry).groups()
+            yield posixpath.basename(path), size and int(size)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_head(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first bytes of a file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(size))
     finally:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Make a small file appear whole under ``path``; return False, changing nothing, if the name is taken."""
-    system, target = _locate(spark, path)
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_head(spark, path, 2**31 - 1).decode()
+
+
+@contextmanager
+def _drafted(system, target, text: str) -> Iterator:
+    """A complete file beside ``target``, which is removed unless the block gives it its final name."""
     draft = target.suffix(f".{uuid.uuid4().hex}.tmp")
     try:
         stream = system.create(draft, False)
@@ -58,11 +66,37 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
             stream.write(text.encode())
         finally:
             stream.close()
-        return _claim_name(system, draft, target)
+        yield draft
     finally:
         system.delete(draft, False)
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole under ``path``; return False, changing nothing, if the name is taken."""
+    system, target = _locate(spark, path)
+    with _drafted(system, target, text) as draft:
+        return _claim_name(system, draft, target)
+
+
+def update_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file new content in one step, so that a reader gets either the old or the new."""
+    system, target = _locate(spark, path)
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    replacing = spark.sparkContext._gateway.new_array(option, 1)
+    replacing[0] = option.OVERWRITE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    with _drafted(system, system.makeQualified(target), text) as draft:
+        context = contexts.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+        context.rename(draft, system.makeQualified(target), replacing)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that is not taken."""
+    (system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def _claim_name(system, draft, target) -> bool:
     if system.getUri().getScheme() == "file":
         # A local rename replaces its target, whereas a hard link refuses to. Not every mount supports links.

@@ -12,9 +12,11 @@ from tillcast.sources import files
 class Journal:
     """Records numbered from 1 without holes. Of two writers that want the same number, only one gets it."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, latest_copy: str | None = None):
+        """``latest_copy`` names a file that always shows the last record."""
         self._spark = spark
         self._folder = folder
+        self.latest_copy = latest_copy
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:08d}.json"
@@ -28,10 +30,17 @@ class Journal:
         while not self._is_free(free):
             free *= 2
         number = bisect_left(range(1, free), True, lo=free // 2, key=self._is_free)
-        return number, json.loads(files.read_text(self._spark, self._path(number))) if number else {}
+        return number, self.read(number) if number else {}
+
+    def read(self, number: int) -> dict:
+        """One of the records."""
+        return json.loads(files.read_text(self._spark, self._path(number)))
 
     def append(self, record: dict, after: int) -> int:
         """Add the record that follows number ``after``, and return its number."""
-        if not files.create_text(self._spark, self._path(after + 1), json.dumps(record, indent=1, default=str)):
+        text = json.dumps(record, indent=1, default=str)
+        if not files.create_text(self._spark, self._path(after + 1), text):
             raise ConcurrentRunError(f"another run has written to {self._folder} in the meantime")
+        if self.latest_copy:
+            files.update_text(self._spark, self.latest_copy, text)
         return after + 1

@@ -2,7 +2,7 @@
 
 Spark writes each version into a folder of its own. A small manifest, added last, names the folders that make up the
 live tables. A run that fails or is killed before that leaves the previous version live, so nothing needs restoring.
-Earlier versions are never changed or removed.
+Earlier versions are never changed or removed; ``Store.obsolete`` lists what their owner may expire.
 
     <root>/versions/00000002.json      the live manifest is the one with the highest number
     <root>/data/v2-<id>/<table>/...    Parquet or CSV files
@@ -11,7 +11,8 @@ Earlier versions are never changed or removed.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,11 +53,15 @@ class Snapshot:
         """The tables of this version."""
         return list(self._tables)
 
-    def paths(self, name: str, months: Iterable[str] | None = None) -> list[str]:
-        """The folders that hold a table, or only the given months of a table stored by month."""
+    def parts(self, name: str) -> dict[str, str]:
+        """The folder of each part of a table, such as a month. A part that keeps its folder has not changed."""
         if name not in self:
             raise InputError(f"table {name} is not published in {self.store.root}")
-        parts = self._tables[name]["parts"]
+        return dict(self._tables[name]["parts"])
+
+    def paths(self, name: str, months: Iterable[str] | None = None) -> list[str]:
+        """The folders that hold a table, or only the given months of a table stored by month."""
+        parts = self.parts(name)
         chosen = parts.values() if months is None else [parts[month] for month in months if month in parts]
         return [path if ":/" in path else posixpath.join(self.store.root, path) for path in chosen]
 
@@ -95,7 +100,7 @@ class Draft(Snapshot):
         self._tables[name] = {"format": file_format, "parts": parts, "schema": schema.jsonValue()}
 
     def _parts(self, name: str) -> dict[str, str]:
-        return dict(self._tables[name]["parts"]) if name in self else {}
+        return self.parts(name) if name in self else {}
 
     def _save(self, name: str, rows: DataFrame, file_format: str, partition_by: str | None = None) -> str:
         rows.write.save(f"{self._folder.path}/{name}", file_format, None, partition_by, **WRITE_OPTIONS[file_format])
@@ -159,6 +164,27 @@ class Store:
         """Begin the next version."""
         return Draft(self, *self.journal.latest())
 
+    def obsolete(self, keep: int = 1) -> list[str]:
+        """The folders that none of the last ``keep`` versions needs, and that no run can still be writing."""
+        if keep < 1:
+            raise ValueError("the live version must be kept")
+        live, root = self.current().version, files.full_path(self.spark, self.root)
+        kept = [Snapshot(self, number, self.journal.read(number)) for number in range(live, max(live - keep, 0), -1)]
+        needed = {
+            files.full_path(self.spark, path) for each in kept for name in each.names for path in each.paths(name)
+        }
+
+        def unneeded(folder: str) -> Iterator[str]:
+            if any(path.startswith(f"{folder}/") for path in needed):
+                for name, size in files.list_entries(self.spark, folder):
+                    yield from unneeded(f"{folder}/{name}") if size is None else ()
+            elif folder not in needed:
+                yield folder
+
+        names = (name for name, _ in files.list_entries(self.spark, f"{root}/data")) if live else ()
+        finished = (name for name in names if (version := re.match(r"v(\d+)-", name)) and int(version[1]) < live)
+        return sorted(path for name in finished for path in unneeded(f"{root}/data/{name}"))
+
 
 def scratch_store(spark: SparkSession, label: str) -> Store:
     """An empty store in the session's scratch space."""

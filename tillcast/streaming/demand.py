@@ -1,20 +1,27 @@
-"""Daily demand, and the dashboard's tables, kept up to date from a stream of sales lines."""
+"""Daily demand, and the dashboard's tables, kept up to date from a stream of sales lines.
 
-from pyspark.sql import Column, DataFrame
+Jobs that accept any lateness keep no stream state: each batch's sums are added to those that the table holds.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.numbers import percent, round_half_even
 from tillcast.operators import demand, star
-from tillcast.operators.anomalies import with_z_scores
+from tillcast.operators.anomalies import judge_z
 from tillcast.operators.forecasts import with_baseline, with_production_forecast
 from tillcast.plans.incremental import DAILY_DEMAND, upsert_days
 from tillcast.session import side_by_side
+from tillcast.settings import SEASON_DAYS
 from tillcast.sources import scratch
-from tillcast.sources.store import Draft, Snapshot, Store
+from tillcast.sources.store import Draft, Snapshot, Store, months_in
 from tillcast.streaming.runner import append_to_table, publish_batches
 
 CLOSED_DAYS = "closed_days"
 GRACE_DAYS = 2
 SECONDS_PER_DAY = 86_400
+# Each fact carries its series' figures up to and including its own day, so that any day can be continued from.
+SO_FAR = "struct<days: bigint, units: double, m2: double, revenue: double, errors: double, alerts: bigint>"
 
 
 def midnight_of(day: str) -> Column:
@@ -22,11 +29,20 @@ def midnight_of(day: str) -> Column:
     return F.expr(f"timestamp_seconds(unix_date(date({day})) * {SECONDS_PER_DAY}L)")
 
 
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*star.KEY).agg(*(F.sum(name).alias(name) for name in demand.TOTALS))
+
+
+def _add_to_days(draft: Draft, new: DataFrame) -> None:
+    months = months_in(new, "date")
+    both = new.unionByName(draft.read_or_empty(DAILY_DEMAND, new, months).select(*new.columns))
+    draft.write_months(DAILY_DEMAND, demand.with_avg_price(_added_up(both)), "date", months)
+
+
 def keep_daily_demand(lines: DataFrame, store: Store) -> DataFrame:
-    """Keep ``daily_demand`` current however late lines arrive, writing only changed days; returns that table."""
-    days = demand.with_avg_price(demand.daily_totals(lines)).select(*demand.DEMAND_COLUMNS)
-    latest = publish_batches(days, store, lambda draft, changed: upsert_days(draft, DAILY_DEMAND, changed), "update")
-    return latest.read(DAILY_DEMAND)
+    """Keep ``daily_demand`` current however late lines arrive, writing only changed months; returns that table."""
+    latest = publish_batches(lines, store, _add_to_days, condense=demand.daily_totals)
+    return latest.read(DAILY_DEMAND).select(*demand.DEMAND_COLUMNS)
 
 
 def closed_days(lines: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
@@ -59,38 +75,86 @@ def append_closed_days(lines: DataFrame, store: Store, grace_days: int = GRACE_D
     return append_to_table(closed_days(lines, grace_days), store, CLOSED_DAYS)
 
 
-def _live_facts(totals: DataFrame) -> DataFrame:
-    """The fact columns that need no fitted model: the weekly baseline and the z-score alert."""
-    unpriced = totals.withColumns({"price_sum": F.lit(0.0), "price_count": F.lit(0)})
-    days = with_production_forecast(with_baseline(with_z_scores(demand.series_of(unpriced))))
-    return days.selectExpr(
+def _live_facts(totals: DataFrame, starts: DataFrame) -> DataFrame:
+    """The facts that need no fitted model, from each category's ``start`` on.
+
+    ``totals`` must reach a week further back. ``before`` is the ``so_far`` of the day before the start, or null.
+    """
+    days = with_production_forecast(with_baseline(demand.series_of(totals))).join(starts, "category")
+    days = days.where("date >= start").withColumns({
+        "before": F.expr(f"coalesce(before, CAST((0, 0, 0, 0, 0, 0) AS {SO_FAR}))"),
+        "error": F.expr("units_sold - production_forecast"),
+    })
+    earlier, so_far = (demand.by_day().rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+
+    def running(name: str, value: Column | str, frame: Window) -> Column:
+        return F.col("before")[name] + F.coalesce(F.sum(value).over(frame), F.lit(0))
+
+    def squares(frame: Window) -> Column:
+        """The squared deviations of the stored days and those in the frame, pooled by the rule of Chan et al."""
+        count, stored = F.count("*").over(frame), F.col("before.days")
+        apart = F.avg("units_sold").over(frame) - F.try_divide("before.units", stored)
+        within = F.var_pop("units_sold").over(frame) * count
+        between = F.try_divide(apart**2 * stored * count, stored + count)
+        return F.col("before.m2") + F.zeroifnull(within) + F.zeroifnull(between)
+
+    past_days = running("days", F.lit(1), earlier)
+    scored = judge_z(days.withColumns({
+        "day_index": past_days,
+        "past_mean": F.try_divide(running("units", "units_sold", earlier), past_days),
+        "past_stddev": F.sqrt(F.try_divide(squares(earlier), past_days - 1)),
+    }))
+    figures = F.struct(
+        F.col("day_index") + 1, running("units", "units_sold", so_far), squares(so_far),
+        running("revenue", "revenue", so_far), running("errors", F.abs("error"), so_far),
+        running("alerts", F.expr("int(z_score_flag)"), so_far),
+    )
+    return scored.withColumn("so_far", figures.cast(SO_FAR)).selectExpr(
         *star.KEY, "units_sold AS actual_units", "revenue", "n_transactions", "production_forecast", "production_model",
-        "units_sold - production_forecast AS forecast_error_production",
-        "double(NULL) AS forecast_error_prophet",
-        "z_score_flag AS any_anomaly",
+        "error AS forecast_error_production", "z_score_flag AS any_anomaly", "so_far",
     )
 
 
-def _restate(draft: Draft, changed: DataFrame) -> None:
-    """Recompute the series of the categories that changed, and store the facts that differ."""
-    categories, template = changed.select("category").distinct(), _live_facts(changed)
-    stored = draft.read_or_empty(star.FACTS, template).join(categories, "category", "left_semi")
-    unchanged = stored.withColumnRenamed("actual_units", "units_sold").join(changed, list(star.KEY), "left_anti")
-    facts = scratch.materialize(_live_facts(changed.unionByName(unchanged.select(*changed.columns))), "facts")
-
-    restated = facts.subtract(stored.select(*facts.columns))
-    kpis, dates = star.kpis(facts), facts.select("date")
-    other_kpis = draft.read_or_empty(star.KPIS, kpis).join(categories, "category", "left_anti")
-    all_dates = dates.union(draft.read_or_empty(star.DATES, dates).select("date"))
-    side_by_side(
-        draft.store.spark,
-        lambda: upsert_days(draft, star.FACTS, scratch.materialize(restated, "restated-facts")),
-        lambda: draft.write(star.KPIS, kpis.unionByName(other_kpis)),
-        lambda: draft.write(star.DATES, star.date_dimension(all_dates)),
-    )
+def _kpis(facts: DataFrame) -> DataFrame:
+    """What ``star.kpis`` gives for whole series, read off their last days."""
+    latest = facts.groupBy("category").agg(F.max("date").alias("last_date"), F.max_by("so_far", "date").alias("so_far"))
+    return latest.select("*", "so_far.*").selectExpr(
+        "category", "last_date", "units AS total_units", "revenue AS total_revenue", "units / days AS avg_daily_units",
+        "alerts AS anomaly_days", "days AS total_days", "double(NULL) AS avg_prophet_mae",
+        f"if(days > {SEASON_DAYS}, errors / (days - {SEASON_DAYS}), NULL) AS avg_production_mae",
+    ).withColumn("anomaly_rate_pct", round_half_even(percent("anomaly_days", "total_days"), 1))
+
+
+def _restate(draft: Draft, new: DataFrame) -> None:
+    """Add a batch's daily totals, and recompute each category from its first changed day. Older months stay unread."""
+    starts = new.groupBy("category").agg(F.min("date").alias("start"))
+    if star.FACTS in draft:
+        starts = starts.join(draft.read(star.KPIS), "category", "left").selectExpr(
+            "category", "least(start, last_date + 1) AS start", "last_date"
+        )
+        starts = scratch.materialize(starts, "starts")
+        needed = starts.selectExpr(f"explode(sequence(start - {SEASON_DAYS}, last_date)) AS date")
+        stored = draft.read(star.FACTS, months_in(needed, "date")).join(starts, "category")
+        recent = stored.where(f"date >= start - {SEASON_DAYS}").withColumnRenamed("actual_units", "units_sold")
+        new = _added_up(new.unionByName(recent, allowMissingColumns=True))
+        starts = starts.join(
+            stored.where("date = start - 1").selectExpr("category", "so_far AS before"), "category", "left"
+        )
+    else:
+        starts = starts.withColumn("before", F.lit(None).cast(SO_FAR))
+    facts = scratch.materialize(_live_facts(new, starts), "facts")
+
+    def write_summaries() -> None:
+        kpis = _kpis(facts)
+        draft.write(
+            star.KPIS, kpis.unionByName(draft.read_or_empty(star.KPIS, kpis).join(kpis, "category", "left_anti"))
+        )
+        ends = draft.read(star.KPIS).selectExpr("explode(array(last_date - int(total_days) + 1, last_date)) AS date")
+        draft.write(star.DATES, star.date_dimension(ends))
+
+    side_by_side(draft.store.spark, lambda: upsert_days(draft, star.FACTS, facts), write_summaries)
 
 
 def keep_star_schema(lines: DataFrame, store: Store) -> Snapshot:
-    """Keep the fact, KPI and date tables in step. A late line restates its day and the forecast a week on."""
-    totals = demand.daily_totals(lines).select(*star.KEY, "units_sold", "revenue", "n_transactions")
-    return publish_batches(totals, store, _restate, "update")
+    """Keep the fact, KPI and date tables in step. A late line restates its day and what follows from it."""
+    return publish_batches(lines, store, _restate, condense=demand.daily_totals)

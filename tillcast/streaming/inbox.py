@@ -1,23 +1,41 @@
 """Cleaning sales files as they land in the drop folder."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.operators.headers import Aliases
-from tillcast.operators.records import Inbox, Intake
+from tillcast.operators.records import AS_RECORDS, Inbox, Intake, is_sales_file
 from tillcast.plans.cleaning import SALES
-from tillcast.plans.file_cleaning import AS_RECORDS, FileCleaning
-from tillcast.sources.inbox import read_folder, scanned_file_name
+from tillcast.plans.file_cleaning import FileCleaning, left_out
+from tillcast.sources import scratch
+from tillcast.sources.chunks import scanned_file_name
+from tillcast.sources.files import full_path
+from tillcast.sources.inbox import list_folder, read_folder
 from tillcast.sources.store import Draft, Snapshot, Store
 from tillcast.streaming.landing import NO_AGE_LIMIT
 from tillcast.streaming.runner import publish_batches
 
+HIDDEN_FILES = "hidden_files"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def append_cleaned(draft: Draft, inbox: Inbox, aliases: Aliases) -> None:
     """Clean each file alone and append its lines to ``sales``, and what was left out to the report tables."""
     intake = Intake(inbox, aliases)
-    draft.append_all({SALES: FileCleaning.of_intake(intake).lines().withColumnsRenamed(AS_RECORDS)} | intake.reports())
+    cleaning = FileCleaning.of_intake(intake).stored()
+    draft.append_all({SALES: cleaning.lines().withColumnsRenamed(AS_RECORDS)} | left_out(intake, cleaning))
+
+
+def _append_hidden_files(folder: str, store: Store, aliases: Aliases) -> Snapshot:
+    """Spark's file source never announces a name that starts with ``_`` or ``.``, so a table remembers those."""
+    hidden = list_folder(store.spark, folder).where(is_sales_file("file_name") & F.col("file_name").rlike("^[._]"))
+    unseen = hidden.join(store.current().read_or_empty(HIDDEN_FILES, hidden), "file_name", "left_anti")
+    if unseen.isEmpty():
+        return store.current()
+    with scratch.scope(store.spark), store.draft() as draft:
+        append_cleaned(draft, read_folder(store.spark, folder, only=unseen), aliases)
+        draft.append(HIDDEN_FILES, unseen)
+        return draft.commit()
 
 
 def clean_arriving_files(folder: str, store: Store, aliases: Aliases, files_per_batch: int = 10_000) -> Snapshot:
@@ -26,9 +44,13 @@ def clean_arriving_files(folder: str, store: Store, aliases: Aliases, files_per_
     The stream carries only file names. Each batch then reads its files like the batch job, split over many tasks.
     """
     source = store.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**NO_AGE_LIMIT)
-    names = source.load(folder, maxFilesPerTrigger=files_per_batch).select(scanned_file_name())
+    # Unless it looks everywhere, Spark takes a sub-folder such as year=2023 for the whole table.
+    everywhere = source.load(folder, maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    names = everywhere.select("path", scanned_file_name(), F.col("length").alias("size"))
+    names = names.where(F.col("path") == F.concat(F.lit(f"{full_path(store.spark, folder)}/"), "file_name"))
 
     def clean(draft: Draft, arrived: DataFrame) -> None:
         append_cleaned(draft, read_folder(store.spark, folder, only=arrived), aliases)
 
-    return publish_batches(names, store, clean)
+    publish_batches(names, store, clean)
+    return _append_hidden_files(folder, store, aliases)

@@ -68,13 +68,24 @@ def publish_batch(store: Store, apply: BatchHandler, batch: DataFrame, batch_id:
 
 
 def publish_batches(
-    rows: DataFrame, store: Store, apply: BatchHandler, mode: str = "append", large_state: bool = False
+    rows: DataFrame,
+    store: Store,
+    apply: BatchHandler,
+    mode: str = "append",
+    large_state: bool = False,
+    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> Snapshot:
-    """Publish one version per micro-batch. A stream that has had no input yet publishes empty tables."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda *batch: publish_batch(store, apply, *batch))
-    _catch_up(writer, store, large_state)
+    """Publish one version per micro-batch. A stream that has had no input yet publishes empty tables.
+
+    ``condense`` reduces each batch on its own, without any state, before it is stored and applied.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_batch(store, apply, condense(batch), batch_id)
+
+    _catch_up(rows.writeStream.outputMode(mode).foreachBatch(publish), store, large_state)
     if not store.current().version:
         with scratch.scope(store.spark), store.draft() as draft:
-            apply(draft, store.spark.createDataFrame([], rows.schema))
+            apply(draft, condense(store.spark.createDataFrame([], rows.schema)))
             draft.commit()
     return store.current()

@@ -31,17 +31,27 @@ PARCEL_SUMS = {
     "price_sum": ("unit_price", "sum"),
     "price_count": ("unit_price", "count"),
 }
+PARCELS_IN_MEMORY = 200_000
 PARCEL_SCHEMA = (
     "delivered int, day int, units double, revenue double, lines bigint, price_sum double, price_count bigint"
 )
 
 
-def _sum_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summed(rows: pa.Table, sums: dict[str, tuple[str, str]]) -> pa.Table:
     keys = ["category", *PARCEL_KEYS]
+    summed = rows.group_by(keys, use_threads=False).aggregate(list(sums.values()))
+    return summed.select([*keys, *("_".join(source) for source in sums.values())]).rename_columns([*keys, *sums])
+
+
+def _sum_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
     for batch in batches:
-        sums = pa.table(batch).group_by(keys, use_threads=False).aggregate(list(PARCEL_SUMS.values()))
-        in_order = sums.select([*keys, *("_".join(source) for source in PARCEL_SUMS.values())])
-        yield from in_order.rename_columns([*keys, *PARCEL_SUMS]).to_batches()
+        sums = pa.concat_tables([*held, _summed(pa.table(batch), PARCEL_SUMS)])
+        held = [_summed(sums, {name: (name, "sum") for name in PARCEL_SUMS})]
+        if len(held[0]) > PARCELS_IN_MEMORY:
+            yield from held.pop().to_batches()
+    for sums in held:
+        yield from sums.to_batches()
 
 
 def _parcels(lines: DataFrame) -> DataFrame:
