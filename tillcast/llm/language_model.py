@@ -9,7 +9,7 @@ task. A pair cell reports its tables per word to the word cells, which reseat th
 All dishes of a level are reseated at once on the totals of the sweep before. Nothing is pruned.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from math import ceil
@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import GOLDEN, mix, runs
-from tillcast.llm.parcels import PARCELS, Delivery, Parcel, Stored, as_rows, cell_of, deal
+from tillcast.llm.parcels import PARCELS, Delivery, Parcel, Stored, as_rows, cell_of, deal, forward
 from tillcast.llm.seating import draw_tables
 from tillcast.llm.words import Words, text_blocks
+from tillcast.sources import scratch
 
 # Stands for the end of a text, and is the context of its first word.
 END = GOLDEN
@@ -212,38 +213,41 @@ class LanguageModel:
     unknown_probability: float
 
 
-def _union(*tables: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
+def _sample(texts: DataFrame, cells: int, settings: PitmanYorSettings, path: str) -> LanguageModel:
+    def step(work: Callable[[Delivery], Iterator[Parcel]], *parcels: DataFrame, path: str | None = None) -> Stored:
+        return Stored(forward(reduce(DataFrame.unionByName, parcels), cells, work), path)
 
-
-def fit_language_model(docs: DataFrame, settings: PitmanYorSettings = PitmanYorSettings()) -> LanguageModel:
-    """Learn from every row's ``text``. Tokens are its white-space separated words with A-Z folded, and then an end.
-
-    A null or empty text is the end alone, and repeated rows count as often as they occur. Without any row, the only
-    word is the unknown one. The model does not depend on how the rows are ordered or partitioned.
-    """
-    size = docs.selectExpr("sum(coalesce(octet_length(text), 0) + 1)").first()[0] or 0
-    busy_cores = min(1 + (size >> 20), docs.sparkSession.sparkContext.defaultParallelism)
-    cells = max(ceil(size / settings.bytes_per_cell), busy_cores)
-    counts = docs.select("text").mapInArrow(partial(_count_pairs, cells=cells), PARCELS)
-    pairs = contexts = Stored(counts, partial(_gather_pairs, cells=cells))
-    words = Stored(pairs["announcement"], _gather_words)
+    counts = texts.mapInArrow(partial(_count_pairs, cells=cells), PARCELS)
+    pairs = contexts = step(partial(_gather_pairs, cells=cells), counts)
+    words = step(_gather_words, pairs["announcement"])
     n_tokens, n_words = pairs.sizes().get("pairs", 0), words.sizes().get("words", 0)
 
     samples, seatings, parent_tables, last = [], [], n_words, settings.burn_in + settings.samples
     for sweep in range(last + 1):
         franchise = Franchise(settings, sweep, n_words, contexts.sizes().get("seating", 0), parent_tables)
-        parent = Stored(_union(words["words"], contexts["report"]), partial(_reseat_parent, franchise=franchise))
+        parent = step(partial(_reseat_parent, franchise=franchise), words["words"], contexts["report"])
         parent_tables = parent.sizes().get("parent", 0)
         franchise = replace(franchise, parent_tables=parent_tables)
         if sweep > settings.burn_in:
             samples.append(franchise)
             seatings += [contexts["seating"], parent["parent"], parent["answer"]]
         if sweep < last:
-            state = _union(pairs["pairs"], pairs["seeds"], parent["answer"])
-            contexts = Stored(state, partial(_reseat_contexts, franchise=franchise))
+            reseat = partial(_reseat_contexts, franchise=franchise)
+            contexts = step(reseat, pairs["pairs"], pairs["seeds"], parent["answer"])
 
     returned = pairs["announcement"].withColumns({"cell": F.col("sender"), "sender": F.col("cell")})
     average = partial(_average, samples=samples, frequent_count=max(n_tokens // FREQUENT, 1))
-    entries = Stored(_union(pairs["pairs"], returned, words["words"], *seatings), average)
+    entries = step(average, pairs["pairs"], returned, words["words"], *seatings, path=path)
     return LanguageModel(entries, cells, n_tokens, n_words, _unknown_probability(samples))
+
+
+def fit_language_model(docs: DataFrame, settings: PitmanYorSettings = PitmanYorSettings()) -> LanguageModel:
+    """Learn from every row's ``text``. Tokens are its white-space separated words with A-Z folded, and then an end.
+
+    A null or empty text is the end alone, and repeated rows count as often as they occur. Without any row, the only
+    word is the unknown one. The model does not depend on how the rows are ordered or partitioned.
+    """
+    size = docs.selectExpr("sum(coalesce(octet_length(text), 0) + 1)").first()[0] or 0
+    busy_cores = min(1 + (size >> 20), docs.sparkSession.sparkContext.defaultParallelism)
+    cells = max(ceil(size / settings.bytes_per_cell), busy_cores)
+    return _sample(docs.select("text"), cells, settings, scratch.new_path(docs.sparkSession, "language-model"))

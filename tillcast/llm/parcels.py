@@ -113,23 +113,31 @@ class Delivery:
         return [np.concatenate(parts.pop(name) or [np.zeros(0, np.int64)]) for name in names]
 
 
-def per_cell(parcels: DataFrame, work: Callable[[Delivery], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """The rows that ``work`` makes of each cell's parcels."""
+def per_cell(
+    parcels: DataFrame, cells: int, work: Callable[[Delivery], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """The rows that ``work`` makes of each cell's parcels. Every cell is a partition of its own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return work(Delivery(pa.Table.from_batches(batches)))
+        if arrived := list(batches):
+            yield from work(Delivery(pa.Table.from_batches(arrived)))
 
-    return parcels.groupBy("cell").applyInArrow(run, schema)
+    return parcels.repartitionById(cells, "cell").mapInArrow(run, schema)
+
+
+def forward(parcels: DataFrame, cells: int, step: Callable[[Delivery], Iterator[Parcel]]) -> DataFrame:
+    """The parcels that a step makes of each cell's parcels."""
+    return per_cell(parcels, cells, lambda delivery: as_rows(step(delivery)), PARCELS)
 
 
 class Stored:
-    """The parcels that a step has made of each cell's parcels, kept in the shared checkpoint folder."""
+    """Parcels that are computed now and kept in the shared checkpoint folder, or at ``path``."""
 
-    def __init__(self, parcels: DataFrame, step: Callable[[Delivery], Iterator[Parcel]]):
+    def __init__(self, parcels: DataFrame, path: str | None = None):
         spark = parcels.sparkSession
-        made, path = per_cell(parcels, lambda delivery: as_rows(step(delivery)), PARCELS), new_path(spark, "parcels")
+        path = path or new_path(spark, "parcels")
         with setting(spark, FREE_SHUFFLES, "true"):
-            made.write.options(**WRITE_OPTIONS, **LARGE_ROWS).parquet(path)
+            parcels.write.options(**WRITE_OPTIONS, **LARGE_ROWS).parquet(path)
         self._table = spark.read.schema(PARCELS).parquet(path)
 
     def __getitem__(self, kind: str) -> DataFrame:

@@ -5,7 +5,7 @@ with the tasks, so they cause neither a shuffle nor a hot key. All others are lo
 which answer with one partial sum per text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from math import log10
 
@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from tillcast.llm.arrays import bounds_of, owners_of, runs
 from tillcast.llm.frames import settle, with_columns_of
 from tillcast.llm.language_model import LanguageModel, pair_keys, token_hashes
-from tillcast.llm.parcels import PARCELS, Delivery, Parcel, as_rows, cell_of, per_cell
+from tillcast.llm.parcels import PARCELS, Delivery, Parcel, as_rows, cell_of, deal, forward, per_cell
 from tillcast.llm.words import text_blocks
 
 # What the unigram baseline adds to the count of every word, the unknown one included.
 BASELINE_PRIOR = 0.5
-SUMS = ("copies", "n_tokens", "n_known", "base_score", "score")
-PARTIAL_SUMS = ", ".join(["row bigint", *(f"{name} double" for name in SUMS)])
+SUMS = {"copies": int, "n_tokens": int, "n_known": int, "base_score": float, "score": float}
+PARTIAL_SUMS = "row bigint, copies bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 def _entries(delivery: Delivery, kind: str) -> list[np.ndarray]:
@@ -42,7 +42,7 @@ def _look_up(entries: list[np.ndarray], keys: np.ndarray, times: np.ndarray, tex
         "base_score": np.log10(1 + counts[places] / BASELINE_PRIOR),
         "score": weights[places],
     }
-    return found, {name: np.bincount(text, np.repeat(term, times), texts).astype(float) for name, term in terms.items()}
+    return found, {name: np.bincount(text, np.repeat(term, times), texts) for name, term in terms.items()}
 
 
 def _questions(block: pa.RecordBatch, frequent: list[np.ndarray], cells: int, asked: range) -> Iterator[Parcel]:
@@ -57,8 +57,9 @@ def _questions(block: pa.RecordBatch, frequent: list[np.ndarray], cells: int, as
 
     found, sums = _look_up(frequent, keys, times, text, len(rows))
     if asked.start == 0:
-        sums |= {"copies": np.ones(len(rows)), "n_tokens": counts.astype(float)}
-    yield Parcel("sums", asked[int(rows.sum()) % len(asked)], {"row": rows, **sums})
+        sums |= {"copies": np.ones_like(counts), "n_tokens": counts}
+    # Any cell can pass these sums on. It must only be the same one if the task is run again.
+    yield Parcel("sums", asked[block["task"][0].as_py() % len(asked)], {"row": rows, **sums})
 
     keys, text, times = keys[~found], text[np.repeat(~found, times)], times[~found]
     homes, bounds = cell_of(keys, cells), bounds_of(times)
@@ -75,21 +76,31 @@ def _ask(batches: Iterator[pa.RecordBatch], **model) -> Iterator[pa.RecordBatch]
             yield from as_rows(_questions(batch[part], **model))
 
 
-def _answer(delivery: Delivery) -> Iterator[pa.RecordBatch]:
-    def partial_sums(rows: np.ndarray, sums: dict) -> pa.RecordBatch:
-        nothing = np.zeros(len(rows))
-        return pa.record_batch({"row": rows.view(np.int64), **{name: sums.get(name, nothing) for name in SUMS}})
+def _added_up(parts: Iterable[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    """The sums of each distinct ``row``, in its order. A part may leave out those that are zero."""
+    parts = list(parts)
+    rows = np.concatenate([np.zeros(0, np.uint64), *(part["row"] for part in parts)])
+    rows, place = np.unique(rows, return_inverse=True)
 
-    entries = _entries(delivery, "rare")
+    def total(name: str) -> np.ndarray:
+        terms = (part[name] if name in part else np.zeros(len(part["row"])) for part in parts)
+        return np.bincount(place, np.concatenate([[], *terms])).astype(SUMS[name])
+
+    return {"row": rows} | {name: total(name) for name in SUMS}
+
+
+def _answer(delivery: Delivery, cells: int) -> Iterator[Parcel]:
+    entries, parts = _entries(delivery, "rare"), [parcel.columns for parcel in delivery.parcels("sums")]
     for parcel in delivery.parcels("question"):
         keys, times, text, rows = (parcel.columns[name] for name in ("key", "times", "text", "row"))
-        yield partial_sums(rows, _look_up(entries, keys, times, text, len(rows))[1])
-    for parcel in delivery.parcels("sums"):
-        yield partial_sums(parcel.columns["row"], parcel.columns)
+        parts.append({"row": rows} | _look_up(entries, keys, times, text, len(rows))[1])
+    sums = _added_up(parts)
+    return deal("sums", cell_of(sums["row"], cells), sums, sender=delivery.cell)
 
 
-def _added_up(sums: DataFrame) -> DataFrame:
-    return sums.groupBy("row").agg(*(F.sum(name).alias(name) for name in SUMS))
+def _total(delivery: Delivery) -> Iterator[pa.RecordBatch]:
+    sums = _added_up(parcel.columns for parcel in delivery.parcels("sums"))
+    yield pa.record_batch(sums | {"row": sums["row"].view(np.int64)})
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, passes: int = 2) -> DataFrame:
@@ -104,16 +115,18 @@ def score_texts(docs: DataFrame, model: LanguageModel, passes: int = 2) -> DataF
     listed = model.entries["frequent"].toArrow()
     frequent = _entries(Delivery(listed), "frequent") if len(listed) else [np.zeros(0, np.uint64)] * 3
     row = F.xxhash64(docs["doc_id"], docs["text"])
-    texts = docs.select(row.alias("row"), "text")
+    texts = docs.select(row.alias("row"), "text", F.spark_partition_id().alias("task"))
     parts = []
     for cells in np.array_split(np.arange(model.cells), min(passes, model.cells)):
         asked = range(int(cells[0]), int(cells[-1]) + 1)
         questions = texts.mapInArrow(partial(_ask, frequent=frequent, cells=model.cells, asked=asked), PARCELS)
         entries = model.entries["rare"].where(F.col("cell").between(asked[0], asked[-1]))
-        parts.append(settle(_added_up(per_cell(questions.unionByName(entries), _answer, PARTIAL_SUMS)), "sums"))
+        answers = forward(questions.unionByName(entries), model.cells, partial(_answer, cells=model.cells))
+        parts.append(settle(per_cell(answers, model.cells, _total, PARTIAL_SUMS), "sums"))
 
     unknown_in_baseline = BASELINE_PRIOR / (model.n_tokens + BASELINE_PRIOR * (model.n_words + 1))
-    scores = _added_up(reduce(DataFrame.union, parts)).selectExpr(
+    sums = reduce(DataFrame.union, parts).groupBy("row").agg(*(F.sum(name).alias(name) for name in SUMS))
+    scores = sums.selectExpr(
         "row",
         "bigint(n_tokens / copies) AS n_tokens",
         "bigint(n_known / copies) AS n_known",
