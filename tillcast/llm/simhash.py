@@ -145,10 +145,10 @@ def link_fingerprints(prints: DataFrame, max_distance: int, reach: int = 1, tile
     """Links that connect the distinct values of ``fingerprint`` just as all pairs within ``max_distance`` bits do."""
     grids = grids_for(max_distance, reach)
     cells = reduce(DataFrame.union, (_grid_cells(prints, number, *grid) for number, grid in enumerate(grids)))
-    tile = ["grid", "cell", "low", "high"]
+    tile = ["cell", "grid", "low", "high"]
     tiles = in_tiles(cells, ["grid", "cell"], "fingerprint", tile_size).repartition(*tile)
     link = partial(_link_partition, reaches=np.array([reach for _, reach in grids]), max_distance=max_distance)
-    return tiles.sortWithinPartitions("cell", *tile, "steps").mapInArrow(link, LINKS)
+    return tiles.sortWithinPartitions(*tile, "steps", "fingerprint").mapInArrow(link, LINKS)
 
 
 def near_duplicate_groups(
