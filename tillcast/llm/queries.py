@@ -21,12 +21,26 @@ TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 1024
 TOKEN_LIMIT = 512
+# Spark's batch sizes suit short rows. With whole documents they take several hundred megabytes per task.
+SMALL_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": "256", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 URL_RULES = """
 VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
        ('com', '/fr/', 'allow'), ('com', '/de/', 'block') AS rules (host, path, verdict)
 """
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Apply those ``SMALL_BATCHES`` settings that the session leaves unset. They last, since results are lazy."""
+    for key, value in SMALL_BATCHES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer_small_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def _held_out(folds: int) -> Column:
     """Whether a document belongs to the one of so many folds that no model learns from."""
     return F.expr(f"crc32(string(doc_id)) % {folds} <=> 1")
@@ -34,7 +48,7 @@ def _held_out(folds: int) -> Column:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability and perplexity under a model of four fifths of the corpus."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _held_out(5).alias("held_out"))
+    docs = _documents(spark, data_dir).select("doc_id", "text", _held_out(5).alias("held_out"))
     model = fit_language_model(docs.where("NOT held_out"))
     return score_texts(docs, model).selectExpr(
         "doc_id", "held_out", "n_tokens", "n_known", f"{model.n_tokens}L AS train_tokens", "base_score", "score",
@@ -49,7 +63,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words that it keeps."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
     kept = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce(kept, F.lit("")), 256).alias("kept_sha256"))
 
@@ -61,7 +75,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and a digest of the items that it quotes."""
-    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.selectExpr(
         "doc_id", "n_words", "n_hit", "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256", "contaminated",
@@ -70,13 +84,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and its group of near copies."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences, with a checksum for its tokens."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     pieces = cut_pieces(docs, TokenizerFile.load(TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
     packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
     return packed.select(
@@ -92,12 +106,12 @@ def with_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, and whether its label was withheld from the classifier."""
-    scored = with_quality(spark, read_table(spark, data_dir, "documents"), data_dir)
+    scored = with_quality(spark, _documents(spark, data_dir), data_dir)
     return scored.select("doc_id", _held_out(3).alias("held_out"), "score", "predicted")
 
 
 def token_counts(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
     """Every document's size in bytes and tokens. Without a ``cache`` folder, the counts go to an empty scratch one."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     counted = count_tokens(docs, TokenizerFile.load(TOKENIZER), cache or new_path(spark, "token-cache"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
