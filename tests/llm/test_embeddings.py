@@ -50,7 +50,7 @@ def test_leaves_are_balanced_and_overlap():
     trees = grow_forest(vectors[:2000], 16, 0.95, 0.99, 0.1, 4, seed=0)
     counts, leaves = leaves_of(trees, vectors)
     assert counts.min() >= len(trees) and counts.mean() > 1.2 * len(trees)
-    assert np.bincount(leaves).max() < 2 * len(vectors) / 16
+    assert np.unique_counts(leaves).counts.max() < 2 * len(vectors) / 16
 
 
 def test_odd_rows(spark):

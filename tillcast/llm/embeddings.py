@@ -8,7 +8,7 @@ the first of them only. A crowded leaf is compared in tiles, in full.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.arrays import lists_of, owners_of
 from tillcast.llm.components import connected_components, smallest_reachable
 from tillcast.llm.frames import in_tiles, settle
-from tillcast.llm.spill_trees import SpillTree, grow_forest, leaves_of, unit_rows
+from tillcast.llm.spill_trees import NODE_BITS, SpillTree, grow_forest, leaves_of, unit_rows
 from tillcast.operators.lookups import salted_join
 
 COMPARABLE = """exists(embedding, x -> x != 0)
@@ -42,6 +42,7 @@ class ForestSettings:
     recall: float = 0.995
     sample_size: int = 4096
     tile_size: int = 1024
+    trees_per_pass: int = 2
     seed: int = 0
 
 
@@ -96,16 +97,20 @@ def _compare_tile(tile: pa.RecordBatch, threshold: float) -> pa.Table:
     return pa.table({"node": nodes, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
 
-def _compare_in_leaves(vectors: DataFrame, threshold: float, settings: ForestSettings) -> DataFrame:
+def _compare_in_leaves(vectors: DataFrame, threshold: float, settings: ForestSettings) -> Iterator[DataFrame]:
+    """The stored findings of a few trees at a time, so that the disks never hold all copies of the vectors."""
+    trees = _fit(vectors, threshold, settings)
     schema = vectors.withColumn("leaves", F.lit(None).cast("array<bigint>")).schema
-    routed = vectors.mapInArrow(partial(_route, trees=_fit(vectors, threshold, settings)), schema)
-    members = settle(routed, "routed").selectExpr("*", "explode(leaves) AS leaf", "size(embedding) AS width")
-    tiles = in_tiles(members, ["leaf", "width"], "node", settings.tile_size)
+    routed = settle(vectors.mapInArrow(partial(_route, trees=trees), schema), "routed")
+    members = routed.selectExpr("*", "explode(leaves) AS leaf", "size(embedding) AS width")
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile.sort_by("node").combine_chunks().to_batches()[0], threshold)
 
-    return tiles.groupBy("leaf", "width", "low", "high").applyInArrow(compare, FINDINGS)
+    for first in range(0, max(len(trees), 1), settings.trees_per_pass):
+        of_trees = members.where(F.shiftright("leaf", NODE_BITS).between(first, first + settings.trees_per_pass - 1))
+        tiles = in_tiles(of_trees, ["leaf", "width"], "node", settings.tile_size)
+        yield settle(tiles.groupBy("leaf", "width", "low", "high").applyInArrow(compare, FINDINGS), "findings")
 
 
 def near_duplicate_vectors(
@@ -127,11 +132,11 @@ def near_duplicate_vectors(
         F.first("embedding").alias("embedding"), F.min("vec_id").alias("node"), F.count("*").alias("copies")
     )
     distinct = settle(distinct, "vectors")
-    findings = settle(_compare_in_leaves(distinct.drop("digest"), threshold, settings), "findings")
+    findings = reduce(DataFrame.union, _compare_in_leaves(distinct.drop("digest"), threshold, settings))
     roots = connected_components(findings.where("node != root").select("node", "root"))
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
     classes = distinct.join(links, "node", "left").join(roots, "node", "left").selectExpr(
-        "digest", "copies", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(root, node) AS component_id"
+        "digest", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(root, node) AS component_id"
     )
     return salted_join(rows.drop("embedding"), classes, ["digest"], ["vec_id"]).selectExpr(
         "vec_id",

@@ -14,6 +14,8 @@ from tillcast.llm.arrays import owners_of, ranges
 # Nodes with fewer sample vectors than this take their band from the vectors of their last ancestor that had enough.
 SAMPLE_PER_NODE = 128
 MOST_TREES = 256
+# A leaf's number in the forest is its tree's, followed by so many bits for its place in that tree.
+NODE_BITS = 48
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -78,9 +80,9 @@ def grow_forest(
 
 def leaves_of(trees: list[SpillTree], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many leaves of the forest each vector is in, and their numbers. Other widths are padded or cut to fit."""
-    depth, width = trees[0].directions.shape
+    width = trees[0].directions.shape[1]
     fitted = np.pad(unit_rows(vectors), [(0, 0), (0, max(0, width - vectors.shape[1]))])[:, :width]
     routes = [tree.route(fitted) for tree in trees]
     rows = np.concatenate([rows for rows, _ in routes])
-    leaves = np.concatenate([number << depth | nodes for number, (_, nodes) in enumerate(routes)])
+    leaves = np.concatenate([number << NODE_BITS | nodes for number, (_, nodes) in enumerate(routes)])
     return np.bincount(rows, minlength=len(vectors)), leaves[np.argsort(rows, kind="stable")]
