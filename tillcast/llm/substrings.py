@@ -12,6 +12,7 @@ back on one consists of boilerplate only, and its copies are factored away in ea
 
 from collections.abc import Iterator
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from tillcast.llm.frames import settle, with_columns_of, with_fields
 from tillcast.llm.relative_lz import ReferenceBlock
 from tillcast.llm.spans import cut_spans
 from tillcast.llm.words import Words, text_blocks
+from tillcast.session import shuffle_partitions
 
 # Common grams are noted in a bit table of 2^24 slots, of which 2^18 are set at most. They steer only where a window is
 # compared, never whether. A gram is a candidate once so many documents of one block of text have it.
@@ -159,8 +161,11 @@ def _factor(block: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch, pa.Reco
     return pa.record_batch(columns, schema=block.schema), block.filter(novel)
 
 
-def _factor_partition(batches: Iterator[pa.RecordBatch], window: int, final: bool) -> Iterator[pa.RecordBatch]:
-    """Factor passages that come by anchor and age. What an unfinished anchor has seen is carried to the next block."""
+def _factor_partition(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """From passages that come by anchor and age: repeated spans, and the passages that may yet repeat another's.
+
+    What an unfinished anchor has seen is carried to the next block. Spans from an earlier step pass through.
+    """
     carried = []
     for batch in batches:
         yield batch.filter(batch["passage"].is_null())
@@ -169,9 +174,21 @@ def _factor_partition(batches: Iterator[pa.RecordBatch], window: int, final: boo
             spans, novel = _factor(pa.concat_batches([*carried, passages[part]]), window)
             last_anchor = runs(novel["anchor"].to_numpy())[0][-1]
             carried = [novel[last_anchor:]]
-            yield from [spans] if final else [spans, novel[:last_anchor]]
-    if not final:
-        yield from carried
+            yield from (spans, novel[:last_anchor])
+    yield from carried
+
+
+def _repeated_spans(passages: DataFrame, window: int) -> DataFrame:
+    """Factor within each task, then by anchor. What is left of a common anchor meets in several tasks before one."""
+
+    def factored(rows: DataFrame) -> DataFrame:
+        in_order = rows.sortWithinPartitions("anchor", "doc_id")
+        return in_order.mapInArrow(partial(_factor_partition, window=window), PARSED)
+
+    is_span, is_common = F.isnull("passage"), F.isnotnull("passage") & (F.col("anchor") < 0)
+    salt = F.when(is_common, F.pmod(F.hash("doc_id"), F.lit(isqrt(shuffle_partitions(passages.sparkSession)) + 1)))
+    by_anchor = factored(factored(passages).repartition("anchor", salt))
+    return factored(by_anchor.where(is_span | is_common).repartition("anchor")).where(is_span)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -186,13 +203,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 1:
         raise ValueError(f"window must be at least 1, got {window}")
-
-    def factored(rows: DataFrame, final: bool) -> DataFrame:
-        in_order = rows.sortWithinPartitions("anchor", "doc_id")
-        return in_order.mapInArrow(partial(_factor_partition, window=window, final=final), PARSED)
-
-    thinned = factored(_shared_passages(docs, window), final=False)
-    spans = _per_document(factored(thinned.repartition("anchor"), final=True), "start", "end")
+    spans = _per_document(_repeated_spans(_shared_passages(docs, window), window), "start", "end")
     spans = settle(spans.withColumnRenamed("entries", "spans"), "spans")
     marked = with_columns_of(docs, spans, _same_document(docs, spans), "spans")
     return with_fields(marked, cut_spans("text", "spans"), "text", "n_words", "n_removed", "spans")
