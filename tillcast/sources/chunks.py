@@ -1,10 +1,11 @@
-"""The bytes of exactly the given files of a folder, in chunks that end where lines do.
+"""The bytes of exactly the given files of a folder, without a byte order mark, in chunks of whole lines.
 
 Spark's own readers do the work wherever they can. They skip names that start with ``_`` or ``.``, fail on a colon, and
 cannot keep line ends while splitting a file that has only carriage returns. Tasks open such files by byte range.
 """
 
 import re
+from codecs import BOM_UTF8
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
@@ -16,11 +17,13 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.session import setting
 from tillcast.sources import files, workbooks
 
 # A file up to this size is read in one piece. It is also the length of a byte range.
 WHOLE_FILE_BYTES = ("spark.tillcast.wholeFileBytes", str(8 * 1024 * 1024))
 FILES_PER_SCAN = 10_000
+LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 LOOK_AHEAD = 64 * 1024
 CHUNKS = "file_name string, block bigint, bytes binary"
 
@@ -40,7 +43,8 @@ def _paths(folder: str, listed: Iterable[tuple[str, int]]) -> list[str]:
 
 def _scan_whole(spark: SparkSession, folder: str, listed: tuple) -> DataFrame:
     contents = spark.read.load(_paths(folder, listed), "binaryFile")
-    return contents.select(scanned_file_name(), F.expr("0L AS block"), F.col("content").alias("bytes"))
+    unmarked = f"if(startswith(content, x'{BOM_UTF8.hex()}'), substring(content, {len(BOM_UTF8) + 1}), content)"
+    return contents.select(scanned_file_name(), F.expr("0L AS block"), F.expr(f"{unmarked} AS bytes"))
 
 
 def _scan_lines(spark: SparkSession, folder: str, listed: tuple) -> DataFrame:
@@ -67,7 +71,7 @@ def _read_ranges(batches: Iterator[pa.RecordBatch], folder: str, length: int) ->
                 else:
                     start, end = _line_start(source, block), _line_start(source, block + length)
                 if start < end:
-                    content = source.read_at(end - start, start)
+                    content = source.read_at(end - start, start).removeprefix(b"" if start else BOM_UTF8)
                     yield pa.record_batch({"file_name": [name], "block": [block], "bytes": [content]})
 
 
@@ -102,6 +106,9 @@ def read_chunks(
         if size:
             scans[_scan_for(spark, folder, name, size > limit)].append((name, size))
     whole, split = [spark.createDataFrame([], CHUNKS).limit(0)], []
-    for (scan, is_split), entries in scans.items():
-        (split if is_split else whole).extend(scan(spark, folder, some) for some in batched(entries, FILES_PER_SCAN))
+    # Spark would otherwise start a task for every path, just to look it up.
+    with setting(spark, LOOKUP_TASKS, str(spark.sparkContext.defaultParallelism)):
+        for (scan, is_split), entries in scans.items():
+            tables = split if is_split else whole
+            tables += [scan(spark, folder, some) for some in batched(entries, FILES_PER_SCAN)]
     return reduce(DataFrame.union, whole), reduce(DataFrame.union, split) if split else None

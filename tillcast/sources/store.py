@@ -165,7 +165,7 @@ class Store:
         return Draft(self, *self.journal.latest())
 
     def obsolete(self, keep: int = 1) -> list[str]:
-        """The folders that none of the last ``keep`` versions needs, and that no run can still be writing."""
+        """The folders that none of the last ``keep`` versions needs, and that no run can still publish."""
         if keep < 1:
             raise ValueError("the live version must be kept")
         live, root = self.current().version, files.full_path(self.spark, self.root)
@@ -182,7 +182,7 @@ class Store:
                 yield folder
 
         names = (name for name, _ in files.list_entries(self.spark, f"{root}/data")) if live else ()
-        finished = (name for name in names if (version := re.match(r"v(\d+)-", name)) and int(version[1]) < live)
+        finished = (name for name in names if (version := re.match(r"v(\d+)-", name)) and int(version[1]) <= live)
         return sorted(path for name in finished for path in unneeded(f"{root}/data/{name}"))
 
 
