@@ -250,4 +250,6 @@ def fit_language_model(docs: DataFrame, settings: PitmanYorSettings = PitmanYorS
     size = docs.selectExpr("sum(coalesce(octet_length(text), 0) + 1)").first()[0] or 0
     busy_cores = min(1 + (size >> 20), docs.sparkSession.sparkContext.defaultParallelism)
     cells = max(ceil(size / settings.bytes_per_cell), busy_cores)
-    return _sample(docs.select("text"), cells, settings, scratch.new_path(docs.sparkSession, "language-model"))
+    path = scratch.new_path(docs.sparkSession, "language-model")
+    with scratch.scope(docs.sparkSession):
+        return _sample(docs.select("text"), cells, settings, path)
