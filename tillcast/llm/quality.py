@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import computed_once
 from tillcast.llm.arrays import bounds_of, lists_of, mix, owners_of, ranges, runs, struct_of
 from tillcast.llm.attention import Reading, Weights, train
 from tillcast.llm.frames import settle, with_fields
@@ -92,13 +93,15 @@ def fit_quality_model(
     drawn = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*lot).limit(max_documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts = settle(texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")), "sample")
-    so_far = F.sum(count_passages("text")).over(Window.orderBy(*lot))
-    fitting = texts.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= max_passages)
+    sizes = texts.select("doc_id", computed_once(passages=count_passages("text"))).where(f"passages <= {max_passages}")
+    fitting = sizes.withColumn("so_far", F.sum("passages").over(Window.orderBy(*lot))).where(
+        f"so_far <= {max_passages}"
+    )
     described = texts.join(F.broadcast(fitting), "doc_id").select("doc_id", "label", describe("text").alias("features"))
     sample = described.toArrow().sort_by("doc_id")
     bags = sample["features"].combine_chunks()
-    features, sizes = bags.flatten().to_numpy().reshape(-1, FEATURES), bags.value_lengths().to_numpy() // FEATURES
-    return train(features, sizes, sample["label"].to_numpy(), steps, seed)
+    features = bags.flatten().to_numpy().reshape(-1, FEATURES)
+    return train(features, bags.value_lengths().to_numpy() // FEATURES, sample["label"].to_numpy(), steps, seed)
 
 
 def score_quality(docs: DataFrame, model: Weights) -> DataFrame:
