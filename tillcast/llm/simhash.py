@@ -30,6 +30,8 @@ SEED = 42
 AXES = 32
 LOW_BITS = 0x5555555555555555
 PAIRS_IN_MEMORY = 1 << 19
+# A reach of 2 shuffles five times the rows of a reach of 1, but compares only a twentieth of the pairs.
+WIDER_REACH_FROM = 50_000_000
 
 
 def _shingle_hashes(words: Words, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -152,13 +154,12 @@ def link_fingerprints(prints: DataFrame, max_distance: int, reach: int = 1, tile
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle: int = 4, max_distance: int = 4, reach: int = 1, tile_size: int = 2048
+    docs: DataFrame, shingle: int = 4, max_distance: int = 4, reach: int | None = None, tile_size: int = 2048
 ) -> DataFrame:
     """Each row's ``doc_id``, the ``fingerprint`` of its ``text``, and the smallest id of its group as ``component_id``.
 
     A group is all that is connected by fingerprints which differ in ``max_distance`` bits at most. The result does
-    not depend on ``reach`` or ``tile_size``. A ``reach`` of 2 shuffles five times the rows and compares a fifteenth
-    of the pairs, which pays from some ten million documents on.
+    not depend on ``tile_size``, nor on the grids' ``reach``, which by default suits the number of fingerprints.
 
     Texts that are null or have no words share the fingerprint zero. Repeated rows come back repeated. A row without
     an id joins its group like any other; ``component_id`` is null only if no member has an id.
@@ -166,6 +167,8 @@ def near_duplicate_groups(
     printed = settle(docs.select("doc_id", simhash("text", shingle).alias("fingerprint")), "fingerprints")
     copies = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     copies = settle(copies, "copies")
+    if reach is None:
+        reach = 1 if copies.count() < WIDER_REACH_FROM else 2
     roots = connected_components(link_fingerprints(copies, max_distance, reach, tile_size)).toDF("fingerprint", "root")
     rooted = copies.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = settle(
