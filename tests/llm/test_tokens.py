@@ -16,7 +16,7 @@ from tillcast.llm import tokens
 from tillcast.llm.token_counts import count_tokens
 from tillcast.llm.tokens import ChunkEncoder, TokenizerFile
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000aé1.'😀à…", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000aZé1.|'😀à…", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

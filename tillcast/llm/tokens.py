@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from importlib.metadata import version
 from itertools import chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,8 @@ class TextEncoder:
 class ChunkEncoder:
     """Gives the ids of a byte-level BPE tokenizer, but asks it only once about each distinct word.
 
-    Such a tokenizer never joins a character to white space that follows it. Texts can therefore be cut before each
-    run of white space, and the chunks encoded on their own.
+    Such a tokenizer never joins a character to white space that follows it, nor a letter to punctuation. Texts can
+    therefore be cut at those places, and the chunks encoded on their own.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -48,6 +49,8 @@ class ChunkEncoder:
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        in_added_tokens = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._is_mark = bytes(chr(code) in punctuation and chr(code) not in in_added_tokens for code in range(256))
         self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def _encode_new(self, chunks: pa.Array) -> pa.ListArray:
@@ -67,6 +70,8 @@ class ChunkEncoder:
         is_cut = ((byte == ord(" ")) | (byte == ord("\n"))) & (last > ord(" "))
         after_wide = np.flatnonzero(is_cut & (last >= 0x80))
         is_cut[after_wide] = ~np.isin(last_but_one[after_wide], WIDE_SPACE_BYTES)
+        after_letter = (last | 0x20) - ord("a") < 26
+        is_cut[:-1] |= after_letter[:-1] & np.frombuffer(data.translate(self._is_mark), bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
