@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.decontamination import find_contamination
-from tillcast.llm.frames import settle
 from tillcast.llm.packing import cut_pieces, pack_pieces
 from tillcast.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOKENIZER, with_quality
 from tillcast.llm.simhash import drop_near_duplicates
 from tillcast.llm.substrings import remove_repeated_passages
 from tillcast.llm.tokens import TokenizerFile
+from tillcast.sources import scratch
 from tillcast.sources.tables import read_table
 
 
@@ -75,5 +75,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet, and read again by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        path = scratch.new_path(spark, name)
+        with scratch.scope(spark):
+            stage(spark, docs, sf_dir).write.options(**scratch.WRITE_OPTIONS).parquet(path)
+        docs = spark.read.parquet(path)
     return docs
