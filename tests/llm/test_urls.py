@@ -1,4 +1,4 @@
-"""URL verdicts, against trying every rule on every URL."""
+"""URL verdicts, against trying every rule on every URL. All hosts and URLs are made up."""
 
 import random
 import re

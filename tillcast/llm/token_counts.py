@@ -49,7 +49,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str) -> DataF
     rows = settle(content.selectExpr("doc_id", "digest", "bigint(octet_length(content)) AS n_bytes"), "digests")
 
     entries = spark.read.schema(CACHE_ENTRY).option("recursiveFileLookup", True)
-    stored = entries.parquet(*[folder] * files.exists(spark, folder))
+    stored = entries.parquet(folder) if files.exists(spark, folder) else spark.createDataFrame([], CACHE_ENTRY).limit(0)
     known = stored.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     wanted = settle(rows.groupBy("digest").agg(F.count("*").alias("copies")).join(known, "digest", "left"), "wanted")
     counts = wanted.where("n_tokens IS NOT NULL").withColumn("cached", F.lit(True))
