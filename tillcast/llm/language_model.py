@@ -228,12 +228,16 @@ def _sample(texts: DataFrame, cells: int, settings: PitmanYorSettings, path: str
         parent = step(partial(_reseat_parent, franchise=franchise), words["words"], contexts["report"])
         parent_tables = parent.sizes().get("parent", 0)
         franchise = replace(franchise, parent_tables=parent_tables)
-        if sweep > settings.burn_in:
-            samples.append(franchise)
-            seatings += [contexts["seating"], parent["parent"], parent["answer"]]
+        seated = contexts
         if sweep < last:
             reseat = partial(_reseat_contexts, franchise=franchise)
             contexts = step(reseat, pairs["pairs"], pairs["seeds"], parent["answer"])
+        if sweep > settings.burn_in:
+            samples.append(franchise)
+            seatings += [seated["seating"], parent["parent"], parent["answer"]]
+        else:
+            for spent in {parent, seated} - {pairs}:
+                spent.discard()
 
     returned = pairs["announcement"].withColumns({"cell": F.col("sender"), "sender": F.col("cell")})
     average = partial(_average, samples=samples, frequent_count=max(n_tokens // FREQUENT, 1))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.arrays import runs
 from tillcast.llm.frames import FREE_SHUFFLES
 from tillcast.session import setting
+from tillcast.sources.files import OwnFolder
 from tillcast.sources.scratch import WRITE_OPTIONS, new_path
 
 PARCELS = "kind string, sweep int, cell int, sender int, size bigint, columns map<string, binary>"
@@ -131,11 +132,12 @@ def forward(parcels: DataFrame, cells: int, step: Callable[[Delivery], Iterator[
 
 
 class Stored:
-    """Parcels that are computed now and kept in the shared checkpoint folder, or at ``path``."""
+    """Parcels that are computed now and kept in the shared checkpoint folder, or below ``path``."""
 
     def __init__(self, parcels: DataFrame, path: str | None = None):
         spark = parcels.sparkSession
-        path = path or new_path(spark, "parcels")
+        self._folder = OwnFolder(spark, path or new_path(spark, "step"), "parcels")
+        path = f"{self._folder.path}/rows"
         with setting(spark, FREE_SHUFFLES, "true"):
             parcels.write.options(**WRITE_OPTIONS, **LARGE_ROWS).parquet(path)
         self._table = spark.read.schema(PARCELS).parquet(path)
@@ -146,3 +148,7 @@ class Stored:
     def sizes(self) -> dict[str, int]:
         """The sum of the parcels' sizes by kind."""
         return dict(self._table.groupBy("kind").sum("size").collect())
+
+    def discard(self) -> None:
+        """Free the parcels' space once nothing will read them again."""
+        self._folder.remove()
