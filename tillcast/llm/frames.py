@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import computed_once
 from tillcast.session import setting
 from tillcast.sources.scratch import materialize
 
@@ -17,16 +18,19 @@ def settle(table: DataFrame, label: str) -> DataFrame:
         return materialize(table, label)
 
 
+def _other_columns(table: DataFrame, names: Sequence[str]) -> list[Column]:
+    return [table["`" + name.replace("`", "``") + "`"] for name in table.columns if name.lower() not in names]
+
+
 def with_fields(table: DataFrame, struct: Column, *names: str) -> DataFrame:
-    """Make columns of the named fields. Spark computes the struct once for all of them."""
-    return table.withColumns({name: struct[name] for name in names})
+    """Make columns of the named fields of a costly struct, which is computed once however they are used."""
+    return table.select(*_other_columns(table, names), computed_once(**{name: struct[name] for name in names}))
 
 
 def with_columns_of(table: DataFrame, other: DataFrame, condition: Column, *names: str) -> DataFrame:
     """Left-join the named columns of ``other``. They replace columns of the same name; no other name can clash."""
-    own = (name for name in table.columns if name.lower() not in names)
-    kept = [table["`" + name.replace("`", "``") + "`"] for name in own]
-    return table.join(other.hint("shuffle_hash"), condition, "left").select(*kept, *(other[name] for name in names))
+    joined = table.join(other.hint("shuffle_hash"), condition, "left")
+    return joined.select(*_other_columns(table, names), *(other[name] for name in names))
 
 
 def in_tiles(members: DataFrame, bucket: Sequence[str], identity: str, capacity: int) -> DataFrame:
