@@ -68,17 +68,18 @@ def test_the_probabilities_of_all_texts_sum_to_one(spark):
     assert total == pytest.approx(1, abs=1e-3)
 
 
-def test_odd_rows_score_alike_in_any_layout(spark):
+@pytest.mark.parametrize("fan_out", [512, 2], ids=["direct", "relayed"])
+def test_odd_rows_score_alike_in_any_layout(spark, fan_out):
     generator = random.Random(1)
     rows = with_odd_rows([prose(generator, generator.randrange(60), 30) for _ in range(60)])
     training = documents(spark, rows)
     whole = fit_language_model(training, QUICK)
-    split = fit_language_model(training.repartition(3), replace(QUICK, bytes_per_cell=3000))
-    assert whole.cells == 1 < split.cells
+    split = fit_language_model(training.repartition(3), replace(QUICK, bytes_per_cell=3000, fan_out=fan_out))
+    assert whole.cells.count == 1 < split.cells.count
 
     counts = Counter(token for _, text in rows for token in [*words_of(fold(text)), None])
     total = counts.total() + 0.5 * (len(counts) + 1)
-    docs = documents(spark, [*rows, (-1, "la w1 new " * 300_000)])
+    docs = documents(spark, [*rows, (-1, "la w1 new " * 2000)]).repartition(3)
     scored = score_texts(docs, whole).orderBy("doc_id", "text").collect()
     assert len(scored) == docs.count()
     for row, other in zip(scored, score_texts(docs, split, passes=3).orderBy("doc_id", "text").collect()):
@@ -91,6 +92,14 @@ def test_odd_rows_score_alike_in_any_layout(spark):
         assert row.score == pytest.approx(other.score) and row.score < 0
 
 
+def test_a_very_long_text_is_learned_and_scored_whole(spark):
+    docs = documents(spark, [(1, "la la ti " * 600_000 + "do")])
+    model = fit_language_model(docs, QUICK)
+    row = score_texts(docs, model).first()
+    assert row.n_tokens == row.n_known == model.n_tokens == 1_800_002
+    assert row.perplexity == pytest.approx(2 ** (2 / 3), rel=1e-3)
+
+
 def test_held_out_documents_are_likelier_than_under_the_baseline(spark, sample_dir):
     held_out = language_model_scores(spark, sample_dir).where("held_out").collect()
     assert sum(row.score > row.base_score for row in held_out) > 0.9 * len(held_out)

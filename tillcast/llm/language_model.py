@@ -16,11 +16,12 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import GOLDEN, mix, runs
-from tillcast.llm.parcels import PARCELS, Delivery, Parcel, Stored, as_rows, cell_of, deal, forward
+from tillcast.llm.parcels import PARCELS, Cells, Delivery, Parcel, Stored, as_rows, forward, relayed
 from tillcast.llm.seating import draw_tables
 from tillcast.llm.words import Words, text_blocks
 from tillcast.sources import scratch
@@ -33,7 +34,10 @@ FREQUENT = 1 << 20
 
 @dataclass(frozen=True)
 class PitmanYorSettings:
-    """The priors of the context restaurants and of their parent, the Gibbs sweeps, and the text that fills a cell."""
+    """The priors of the context restaurants and of their parent, and the Gibbs sweeps.
+
+    How much text fills a cell, and how many cells a task sends to directly, does not affect the model.
+    """
 
     discount: float = 0.75
     strength: float = 2.0
@@ -43,6 +47,7 @@ class PitmanYorSettings:
     samples: int = 3
     seed: int = 0
     bytes_per_cell: int = 10 << 20
+    fan_out: int = 512
 
     def __post_init__(self) -> None:
         if not (0 < self.discount < 1 and 0 < self.parent_discount < 1):
@@ -99,35 +104,36 @@ def _distinct_pairs(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray)
     return keys[first], contexts[first], words[first], np.add.reduceat(counts[order], starts)
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
+def _count_pairs(batches: Iterator[pa.RecordBatch], cells: Cells) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_blocks(batch["text"], 4 << 20):
             contexts, words, _ = token_hashes(batch["text"][part])
             keys, *pairs = _distinct_pairs(contexts, words, np.ones(len(words), np.int64))
-            yield from as_rows(deal("counts", cell_of(keys, cells), dict(zip(("context", "word", "count"), pairs))))
+            counts = dict(zip(("context", "word", "count"), pairs))
+            yield from as_rows(cells.deal("counts", cells.of(keys), counts, TaskContext.get().partitionId()))
 
 
-def _report(cell: int, sweep: int, pairs: list[np.ndarray], tables: np.ndarray) -> Iterator[Parcel]:
+def _report(cells: Cells, cell: int, sweep: int, pairs: list[np.ndarray], tables: np.ndarray) -> Iterator[Parcel]:
     """A pair cell's seating, and for each word's cell the tables that it has as a context and as a dish."""
     context, word, _, homes = pairs
     opened, served = (np.bincount(role, tables, len(homes)).astype(np.int64) for role in (context, word))
     yield Parcel("seating", cell, {"tables": tables}, sweep=sweep, size=int(tables.sum()))
-    yield from deal("report", homes, {"opened": opened, "served": served}, sender=cell, sweep=sweep)
+    yield from cells.deal("report", homes, {"opened": opened, "served": served}, cell, sweep)
 
 
-def _gather_pairs(delivery: Delivery, cells: int) -> Iterator[Parcel]:
+def _gather_pairs(delivery: Delivery, cells: Cells) -> Iterator[Parcel]:
     """Set up a pair cell, with all customers of a dish at one table, and announce its words to their cells."""
     _, contexts, words, customers = _distinct_pairs(*delivery.columns("counts", "context", "word", "count"))
     (contexts, context), (words, word) = (np.unique(role, return_inverse=True) for role in (contexts, words))
     vocabulary, places = np.unique(np.concatenate([contexts, words]), return_inverse=True)
-    context, word, homes = places[context], places[len(contexts) + word], cell_of(vocabulary, cells)
+    context, word, homes = places[context], places[len(contexts) + word], cells.of(vocabulary)
     counts = np.bincount(word, customers, len(vocabulary)).astype(np.int64)
     pairs = {"context": context, "word": word, "customers": customers, "home": homes}
     yield Parcel("pairs", delivery.cell, pairs, size=int(customers.sum()))
     shared = customers > 1
     yield Parcel("seeds", delivery.cell, {"key": pair_keys(vocabulary[context[shared]], vocabulary[word[shared]])})
-    yield from deal("announcement", homes, {"key": vocabulary, "count": counts}, sender=delivery.cell)
-    yield from _report(delivery.cell, 0, list(pairs.values()), np.ones_like(customers))
+    yield from cells.deal("announcement", homes, {"key": vocabulary, "count": counts}, delivery.cell)
+    yield from _report(cells, delivery.cell, 0, list(pairs.values()), np.ones_like(customers))
 
 
 def _gather_words(delivery: Delivery) -> Iterator[Parcel]:
@@ -138,7 +144,7 @@ def _gather_words(delivery: Delivery) -> Iterator[Parcel]:
     yield Parcel("words", delivery.cell, words, size=len(keys))
 
 
-def _reseat_parent(delivery: Delivery, franchise: Franchise) -> Iterator[Parcel]:
+def _reseat_parent(delivery: Delivery, cells: Cells, franchise: Franchise) -> Iterator[Parcel]:
     keys, places, askers = delivery.columns("words", "key", "place", "asker")
     reported = delivery.columns("report", "opened", "served", sweep=franchise.sweep)
     opened, served = (np.bincount(places, tables).astype(np.int64) for tables in reported)
@@ -147,7 +153,7 @@ def _reseat_parent(delivery: Delivery, franchise: Franchise) -> Iterator[Parcel]
     totals = {"opened": opened, "served": served, "tables": tables}
     yield Parcel("parent", delivery.cell, totals, sweep=franchise.sweep, size=int(tables.sum()))
     answers = {name: values[places] for name, values in totals.items()}
-    yield from deal("answer", askers, answers, sender=delivery.cell, sweep=franchise.sweep)
+    yield from cells.deal("answer", askers, answers, delivery.cell, franchise.sweep)
 
 
 def _predictions(delivery: Delivery, kind: str, franchise: Franchise) -> tuple[np.ndarray, np.ndarray]:
@@ -156,13 +162,13 @@ def _predictions(delivery: Delivery, kind: str, franchise: Franchise) -> tuple[n
     return franchise.new_table_mass(opened), franchise.parent_probability(served, tables)
 
 
-def _reseat_contexts(delivery: Delivery, franchise: Franchise) -> Iterator[Parcel]:
+def _reseat_contexts(delivery: Delivery, cells: Cells, franchise: Franchise) -> Iterator[Parcel]:
     context, word, customers, _ = pairs = delivery.columns("pairs", "context", "word", "customers", "home")
     mass, parent = _predictions(delivery, "answer", franchise)
     shared, tables = np.flatnonzero(customers > 1), np.ones_like(customers)
     pull, seeds = mass[context[shared]] * parent[word[shared]], franchise.seeds(*delivery.columns("seeds", "key"))
     tables[shared] = draw_tables(customers[shared], pull, franchise.settings.discount, seeds)
-    return _report(delivery.cell, franchise.sweep + 1, pairs, tables)
+    return _report(cells, delivery.cell, franchise.sweep + 1, pairs, tables)
 
 
 def _unknown_probability(samples: list[Franchise]) -> float:
@@ -207,34 +213,37 @@ class LanguageModel:
     """The weights of all words and pairs by cell, and the totals of the training text."""
 
     entries: Stored
-    cells: int
+    cells: Cells
+    settings: PitmanYorSettings
     n_tokens: int
     n_words: int
     unknown_probability: float
 
 
-def _sample(texts: DataFrame, cells: int, settings: PitmanYorSettings, path: str) -> LanguageModel:
+def _sample(texts: DataFrame, cells: Cells, settings: PitmanYorSettings, path: str) -> LanguageModel:
     def step(work: Callable[[Delivery], Iterator[Parcel]], *parcels: DataFrame, path: str | None = None) -> Stored:
-        return Stored(forward(reduce(DataFrame.unionByName, parcels), cells, work), path)
+        return Stored(forward(reduce(DataFrame.unionByName, parcels), cells.count, work), path)
 
     counts = texts.mapInArrow(partial(_count_pairs, cells=cells), PARCELS)
-    pairs = contexts = step(partial(_gather_pairs, cells=cells), counts)
-    words = step(_gather_words, pairs["announcement"])
+    pairs = contexts = step(partial(_gather_pairs, cells=cells), relayed(counts, cells))
+    words = step(_gather_words, relayed(pairs["announcement"], cells))
     n_tokens, n_words = pairs.sizes().get("pairs", 0), words.sizes().get("words", 0)
 
     samples, seatings, parent_tables, last = [], [], n_words, settings.burn_in + settings.samples
     for sweep in range(last + 1):
         franchise = Franchise(settings, sweep, n_words, contexts.sizes().get("seating", 0), parent_tables)
-        parent = step(partial(_reseat_parent, franchise=franchise), words["words"], contexts["report"])
+        reseat = partial(_reseat_parent, cells=cells, franchise=franchise)
+        parent = step(reseat, words["words"], relayed(contexts["report"], cells))
+        answers = relayed(parent["answer"], cells)
         parent_tables = parent.sizes().get("parent", 0)
         franchise = replace(franchise, parent_tables=parent_tables)
         seated = contexts
         if sweep < last:
-            reseat = partial(_reseat_contexts, franchise=franchise)
-            contexts = step(reseat, pairs["pairs"], pairs["seeds"], parent["answer"])
+            reseat = partial(_reseat_contexts, cells=cells, franchise=franchise)
+            contexts = step(reseat, pairs["pairs"], pairs["seeds"], answers)
         if sweep > settings.burn_in:
             samples.append(franchise)
-            seatings += [seated["seating"], parent["parent"], parent["answer"]]
+            seatings += [seated["seating"], parent["parent"], answers]
         else:
             for spent in {parent, seated} - {pairs}:
                 spent.discard()
@@ -242,7 +251,12 @@ def _sample(texts: DataFrame, cells: int, settings: PitmanYorSettings, path: str
     returned = pairs["announcement"].withColumns({"cell": F.col("sender"), "sender": F.col("cell")})
     average = partial(_average, samples=samples, frequent_count=max(n_tokens // FREQUENT, 1))
     entries = step(average, pairs["pairs"], returned, words["words"], *seatings, path=path)
-    return LanguageModel(entries, cells, n_tokens, n_words, _unknown_probability(samples))
+    return LanguageModel(entries, cells, settings, n_tokens, n_words, _unknown_probability(samples))
+
+
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts, each with one byte for its end."""
+    return docs.selectExpr("sum(coalesce(octet_length(text), 0) + 1)").first()[0] or 0
 
 
 def fit_language_model(docs: DataFrame, settings: PitmanYorSettings = PitmanYorSettings()) -> LanguageModel:
@@ -251,9 +265,9 @@ def fit_language_model(docs: DataFrame, settings: PitmanYorSettings = PitmanYorS
     A null or empty text is the end alone, and repeated rows count as often as they occur. Without any row, the only
     word is the unknown one. The model does not depend on how the rows are ordered or partitioned.
     """
-    size = docs.selectExpr("sum(coalesce(octet_length(text), 0) + 1)").first()[0] or 0
+    size = text_bytes(docs)
     busy_cores = min(1 + (size >> 20), docs.sparkSession.sparkContext.defaultParallelism)
-    cells = max(ceil(size / settings.bytes_per_cell), busy_cores)
+    cells = Cells(max(ceil(size / settings.bytes_per_cell), busy_cores), settings.fan_out)
     path = scratch.new_path(docs.sparkSession, "language-model")
     with scratch.scope(docs.sparkSession):
         return _sample(docs.select("text"), cells, settings, path)

@@ -2,11 +2,15 @@
 
 A Spark row costs several times the few bytes of an n-gram count. So records are assigned to cells by their 64-bit
 key, and all that one task has for one cell travels as a single row. Spark still partitions, shuffles and groups the
-rows, and a cell is sized to fit the memory of a task.
+rows, and a cell is sized to fit the memory of a task. With very many cells such rows would be tiny again, so records
+then travel in two hops: to a relay for a range of cells, and from there, merged with other tasks', to their own.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import batched
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -68,16 +72,35 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(values) if ascending else values
 
 
-def cell_of(keys: np.ndarray, cells: int) -> np.ndarray:
-    """The cell of each hash. Sorted hashes have sorted cells."""
-    return ((keys >> 32) * cells >> 32).view(np.int64)
+def _split(kind: str, cells: np.ndarray, columns: dict[str, np.ndarray], sender: int, sweep: int) -> Iterator[Parcel]:
+    for start, length in zip(*runs(cells)):
+        own = {name: values[start:start + length] for name, values in columns.items()}
+        yield Parcel(kind, int(cells[start]), own, sender, sweep)
 
 
-def deal(kind: str, cells: np.ndarray, columns: dict[str, np.ndarray], **labels: int) -> Iterator[Parcel]:
-    """One parcel for each run of records with the same cell."""
-    for start, length in zip(*runs(cells)):
-        yield Parcel(kind, int(cells[start]), {name: values[start:start + length] for name, values in columns.items()},
-                     **labels)
+@dataclass(frozen=True)
+class Cells:
+    """A number of cells. If they are more than ``fan_out``, parcels that are dealt to them must be ``relayed``."""
+
+    count: int
+    fan_out: int
+
+    @property
+    def span(self) -> int:
+        """How many neighbouring cells share their relays."""
+        return 1 if self.count <= self.fan_out else isqrt(self.count) + 1
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The cell of each hash. Sorted hashes have sorted cells."""
+        return ((keys >> 32) * self.count >> 32).view(np.int64)
+
+    def deal(
+        self, kind: str, homes: np.ndarray, columns: dict[str, np.ndarray], sender: int, sweep: int = 0
+    ) -> Iterator[Parcel]:
+        """Send records, which are sorted by their cell, on their way to it."""
+        if self.span > 1:
+            columns, homes = columns | {"cell": homes}, homes - homes % self.span + sender % self.span
+        return _split(kind, homes, columns, sender, sweep)
 
 
 def as_rows(parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:
@@ -104,14 +127,19 @@ class Delivery:
             columns = {name: unpack(packed) for name, packed in rows["columns"][row].as_py()}
             yield Parcel(kind, self.cell, columns, sender, sweep)
 
+    def topics(self) -> set[tuple[str, int]]:
+        """The kinds and sweeps of the parcels."""
+        return set(zip(self._rows["kind"].to_pylist(), self._rows["sweep"].to_pylist()))
+
     def columns(self, kind: str, *names: str, sweep: int = 0) -> list[np.ndarray]:
-        """The named columns of those parcels, end to end. The name ``sender`` gives each record's sender."""
-        parts = {name: [] for name in names}
+        """The named columns of those parcels, by sender and then as sent. ``sender`` may be one of the names."""
+        parts = defaultdict(list)
         for parcel in self.parcels(kind, sweep):
-            senders = np.broadcast_to(parcel.sender, len(parcel.columns[names[0]]))
-            for name in names:
-                parts[name].append(senders if name == "sender" else parcel.columns[name])
-        return [np.concatenate(parts.pop(name) or [np.zeros(0, np.int64)]) for name in names]
+            columns = {"sender": np.broadcast_to(parcel.sender, len(parcel.columns[names[0]]))} | parcel.columns
+            for name in {*names} | {"sender"} & parcel.columns.keys():
+                parts[name].append(columns[name])
+        order = np.argsort(np.concatenate(parts["sender"]), kind="stable") if "sender" in parts else slice(None)
+        return [np.concatenate(parts.pop(name, [np.zeros(0, np.int64)]))[order] for name in names]
 
 
 def per_cell(
@@ -131,6 +159,20 @@ def forward(parcels: DataFrame, cells: int, step: Callable[[Delivery], Iterator[
     return per_cell(parcels, cells, lambda delivery: as_rows(step(delivery)), PARCELS)
 
 
+def _relay(delivery: Delivery) -> Iterator[Parcel]:
+    for kind, sweep in sorted(delivery.topics()):
+        names = [*next(delivery.parcels(kind, sweep)).columns, "sender"]
+        columns = dict(zip(names, delivery.columns(kind, *names, sweep=sweep)))
+        order = np.argsort(columns["cell"], kind="stable")
+        columns = {name: values[order] for name, values in columns.items()}
+        yield from _split(kind, columns.pop("cell"), columns, delivery.cell, sweep)
+
+
+def relayed(parcels: DataFrame, cells: Cells) -> DataFrame:
+    """Parcels from ``Cells.deal``, addressed to their final cells."""
+    return parcels if cells.span == 1 else forward(parcels, cells.count + cells.span, _relay)
+
+
 class Stored:
     """Parcels that are computed now and kept in the shared checkpoint folder, or below ``path``."""
 

@@ -2,7 +2,7 @@
 
 A text's log probability is a sum of weights of its words and word pairs. The bounded list of frequent ones travels
 with the tasks, so they cause neither a shuffle nor a hot key. All others are looked up in the cells that hold them,
-which answer with one partial sum per text.
+which answer with one partial sum per text. For far more text than the model has learned from, each cell has copies.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,63 +11,58 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import bounds_of, owners_of, runs
+from tillcast.llm.arrays import owners_of
 from tillcast.llm.frames import settle, with_columns_of
-from tillcast.llm.language_model import LanguageModel, pair_keys, token_hashes
-from tillcast.llm.parcels import PARCELS, Delivery, Parcel, as_rows, cell_of, deal, forward, per_cell
+from tillcast.llm.language_model import LanguageModel, pair_keys, text_bytes, token_hashes
+from tillcast.llm.parcels import PARCELS, Cells, Delivery, Parcel, as_rows, forward, per_cell, relayed
 from tillcast.llm.words import text_blocks
 
 # What the unigram baseline adds to the count of every word, the unknown one included.
 BASELINE_PRIOR = 0.5
-SUMS = {"copies": int, "n_tokens": int, "n_known": int, "base_score": float, "score": float}
-PARTIAL_SUMS = "row bigint, copies bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+SUMS = {"repeats": int, "n_tokens": int, "n_known": int, "base_score": float, "score": float}
+PARTIAL_SUMS = "row bigint, repeats bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 def _entries(delivery: Delivery, kind: str) -> list[np.ndarray]:
     return delivery.columns(kind, "key", "weight", "word_count")
 
 
-def _look_up(entries: list[np.ndarray], keys: np.ndarray, times: np.ndarray, text: np.ndarray, texts: int) -> tuple:
-    """Which keys have an entry, and the sums of each text. Key ``i`` occurs in the next ``times[i]`` of ``text``."""
+def _look_up(entries: list[np.ndarray], keys: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, dict]:
+    """Which keys have an entry, and what these add up to for each of the texts that the keys come from."""
     known, weights, counts = entries
     places = np.searchsorted(known, keys)
     found = places < len(known)
     found[found] = known[places[found]] == keys[found]
-    places, text, times = places[found], text[np.repeat(found, times)], times[found]
-    terms = {
-        "n_known": counts[places] > 0,
-        "base_score": np.log10(1 + counts[places] / BASELINE_PRIOR),
-        "score": weights[places],
-    }
-    return found, {name: np.bincount(text, np.repeat(term, times), texts) for name, term in terms.items()}
-
-
-def _questions(block: pa.RecordBatch, frequent: list[np.ndarray], cells: int, asked: range) -> Iterator[Parcel]:
-    rows = block["row"].to_numpy().view(np.uint64)
+    places, text = places[found], text[found]
+    seen = counts[places]
+    terms = {"n_known": seen > 0, "base_score": np.log10(1 + seen / BASELINE_PRIOR), "score": weights[places]}
+    return found, {name: np.bincount(text, term, texts) for name, term in terms.items()}
+
+
+def _questions(
+    block: pa.RecordBatch, frequent: list[np.ndarray], cells: Cells, copies: Cells, asked: range
+) -> Iterator[Parcel]:
+    """What a block needs to know of the ``asked`` cells. A task turns to the same copies if it is run again."""
+    rows, task = block["row"].to_numpy().view(np.uint64), TaskContext.get().partitionId()
+    first_copy = task * cells.count % copies.count
     contexts, tokens, counts = token_hashes(block["text"])
     keys, text = np.concatenate([tokens, pair_keys(contexts, tokens)]), np.tile(owners_of(counts), 2)
-    homes = cell_of(keys, cells)
+    homes = cells.of(keys)
     chosen = np.flatnonzero((homes >= asked.start) & (homes < asked.stop))
     chosen = chosen[np.argsort(keys[chosen])]
-    starts, times = runs(keys[chosen])
-    keys, text = keys[chosen[starts]], text[chosen]
+    keys, text = keys[chosen], text[chosen]
 
-    found, sums = _look_up(frequent, keys, times, text, len(rows))
+    found, sums = _look_up(frequent, keys, text, len(rows))
     if asked.start == 0:
-        sums |= {"copies": np.ones_like(counts), "n_tokens": counts}
-    # Any cell can pass these sums on. It must only be the same one if the task is run again.
-    yield Parcel("sums", asked[block["task"][0].as_py() % len(asked)], {"row": rows, **sums})
-
-    keys, text, times = keys[~found], text[np.repeat(~found, times)], times[~found]
-    homes, bounds = cell_of(keys, cells), bounds_of(times)
-    for start, length in zip(*runs(homes)):
-        askers, asker = np.unique(text[bounds[start]:bounds[start + length]], return_inverse=True)
-        own = slice(start, start + length)
-        question = {"key": keys[own], "times": times[own], "text": asker, "row": rows[askers]}
-        yield Parcel("question", int(homes[start]), question)
+        sums |= {"repeats": np.ones_like(counts), "n_tokens": counts}
+    any_cell = np.full(len(rows), first_copy + asked[task % len(asked)])
+    yield from copies.deal("sums", any_cell, {"row": rows, **sums}, task)
+    keys, text = keys[~found], text[~found]
+    yield from copies.deal("question", first_copy + cells.of(keys), {"key": keys, "row": rows[text]}, task)
 
 
 def _ask(batches: Iterator[pa.RecordBatch], **model) -> Iterator[pa.RecordBatch]:
@@ -89,13 +84,13 @@ def _added_up(parts: Iterable[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
     return {"row": rows} | {name: total(name) for name in SUMS}
 
 
-def _answer(delivery: Delivery, cells: int) -> Iterator[Parcel]:
+def _answer(delivery: Delivery, cells: Cells) -> Iterator[Parcel]:
     entries, parts = _entries(delivery, "rare"), [parcel.columns for parcel in delivery.parcels("sums")]
     for parcel in delivery.parcels("question"):
-        keys, times, text, rows = (parcel.columns[name] for name in ("key", "times", "text", "row"))
-        parts.append({"row": rows} | _look_up(entries, keys, times, text, len(rows))[1])
+        rows, text = np.unique(parcel.columns["row"], return_inverse=True)
+        parts.append({"row": rows} | _look_up(entries, parcel.columns["key"], text, len(rows))[1])
     sums = _added_up(parts)
-    return deal("sums", cell_of(sums["row"], cells), sums, sender=delivery.cell)
+    return cells.deal("sums", cells.of(sums["row"]), sums, delivery.cell)
 
 
 def _total(delivery: Delivery) -> Iterator[pa.RecordBatch]:
@@ -115,23 +110,25 @@ def score_texts(docs: DataFrame, model: LanguageModel, passes: int = 2) -> DataF
     listed = model.entries["frequent"].toArrow()
     frequent = _entries(Delivery(listed), "frequent") if len(listed) else [np.zeros(0, np.uint64)] * 3
     row = F.xxhash64(docs["doc_id"], docs["text"])
-    texts = docs.select(row.alias("row"), "text", F.spark_partition_id().alias("task"))
-    parts = []
-    for cells in np.array_split(np.arange(model.cells), min(passes, model.cells)):
-        asked = range(int(cells[0]), int(cells[-1]) + 1)
-        questions = texts.mapInArrow(partial(_ask, frequent=frequent, cells=model.cells, asked=asked), PARCELS)
+    texts, cells = docs.select(row.alias("row"), "text"), model.cells
+    lanes = max(1, round(text_bytes(docs) / (cells.count * model.settings.bytes_per_cell)))
+    copies, parts = Cells(cells.count * lanes, cells.fan_out), []
+    for group in np.array_split(np.arange(cells.count), min(passes, cells.count)):
+        asked = range(int(group[0]), int(group[-1]) + 1)
+        questions = texts.mapInArrow(partial(_ask, frequent=frequent, cells=cells, copies=copies, asked=asked), PARCELS)
         entries = model.entries["rare"].where(F.col("cell").between(asked[0], asked[-1]))
-        answers = forward(questions.unionByName(entries), model.cells, partial(_answer, cells=model.cells))
-        parts.append(settle(per_cell(answers, model.cells, _total, PARTIAL_SUMS), "sums"))
+        entries = entries.withColumn("cell", F.expr(f"explode(sequence(cell, {copies.count - 1}, {cells.count}))"))
+        answers = forward(relayed(questions, copies).unionByName(entries), copies.count, partial(_answer, cells=copies))
+        parts.append(settle(per_cell(relayed(answers, copies), copies.count, _total, PARTIAL_SUMS), "sums"))
 
     unknown_in_baseline = BASELINE_PRIOR / (model.n_tokens + BASELINE_PRIOR * (model.n_words + 1))
     sums = reduce(DataFrame.union, parts).groupBy("row").agg(*(F.sum(name).alias(name) for name in SUMS))
     scores = sums.selectExpr(
         "row",
-        "bigint(n_tokens / copies) AS n_tokens",
-        "bigint(n_known / copies) AS n_known",
-        f"(base_score + n_tokens * {log10(unknown_in_baseline)}D) / copies AS base_score",
-        f"(score + n_tokens * {log10(model.unknown_probability)}D) / copies AS score",
+        "bigint(n_tokens / repeats) AS n_tokens",
+        "bigint(n_known / repeats) AS n_known",
+        f"(base_score + n_tokens * {log10(unknown_in_baseline)}D) / repeats AS base_score",
+        f"(score + n_tokens * {log10(model.unknown_probability)}D) / repeats AS score",
     )
     scores = scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
     return with_columns_of(docs, scores, row == scores["row"], *scores.columns[1:])
