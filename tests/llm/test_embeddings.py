@@ -1,10 +1,12 @@
 """Near-duplicate vectors, against all cosines."""
 
 import numpy as np
+import pytest
 
 from tests.llm.corpora import in_any_order, table, with_clashing_columns
 from tillcast.llm.components import smallest_reachable
 from tillcast.llm.embeddings import ForestSettings, near_duplicate_vectors
+from tillcast.llm.frames import in_tiles
 from tillcast.llm.spill_trees import grow_forest, leaves_of, unit_rows
 
 VECTORS = "vec_id bigint, embedding array<float>"
@@ -34,17 +36,28 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):
     assert links.sum() >= 0.98 * linked.sum() > 0
 
 
-def test_a_third_of_all_rows_in_one_cluster_is_counted_in_full_and_once(spark, configure):
+@pytest.mark.parametrize("tightness", [0.997, 0.9875], ids=["all in the core", "half on the rim"])
+def test_a_third_of_all_rows_in_one_cluster_is_counted_in_full_and_once(spark, configure, tightness):
     configure("spark.tillcast.rowsPerTask", 20)
     random = np.random.default_rng(2)
     others = unit_rows(random.normal(size=(500, 32)))
-    cluster = at_cosine(np.repeat(others[:1], 200, axis=0), 0.997, random)
+    cluster = at_cosine(np.repeat(others[:1], 200, axis=0), tightness, random)
     vectors = random.permutation(np.vstack([others, cluster, np.repeat(cluster[:2], 40, axis=0)]))
     found, linked = found_and_true(spark, vectors, ForestSettings(leaf_size=64, tile_size=70))
     assert found["n_links"].to_pylist() == linked.sum(axis=1).tolist()
     assert found["component_id"].to_pylist() == smallest_reachable(len(vectors), *np.nonzero(linked)).tolist()
 
 
+def test_tiles_pair_everyone_once_but_do_not_multiply_a_clique(spark):
+    members = spark.range(300).selectExpr("id", "0 AS leaf", "if(id >= 25, 7, NULL) AS clique")
+    tiles = in_tiles(members, ["leaf"], "id", 20, "clique")
+    assert tiles.where("clique = 7").count() == 2 * 275
+    pairs = tiles.alias("a").join(tiles.alias("b"), ["low", "high"]).where(
+        "a.id < b.id AND (low = high OR a.part != b.part)"
+    )
+    assert sorted(pairs.select("a.id", "b.id").collect()) == [(a, b) for a in range(25) for b in range(a + 1, 300)]
+
+
 def test_leaves_are_balanced_and_overlap():
     vectors = np.random.default_rng(3).normal(size=(8000, 32)) + 1
     trees = grow_forest(vectors[:2000], 16, 0.95, 0.99, 0.1, 4, seed=0)

@@ -3,7 +3,8 @@
 Equal vectors are reduced to one first. Every distinct vector is then routed through all trees, compared with the
 others in each of its leaves by exact cosine, and the links are united into components. Pairs never leave their task:
 a leaf reports a count per vector and just enough links to connect them. A pair that shares several leaves counts in
-the first of them only. A crowded leaf is compared in tiles, in full.
+the first of them only. A crowded leaf is compared in tiles, in full. Only pairs at the core of a large cluster are
+spared: they link by the triangle inequality, and are counted without being formed.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,15 @@ from pyspark.sql import functions as F
 from tillcast.llm.arrays import lists_of, owners_of
 from tillcast.llm.components import connected_components, smallest_reachable
 from tillcast.llm.frames import in_tiles, settle
-from tillcast.llm.spill_trees import NODE_BITS, SpillTree, grow_forest, leaves_of, unit_rows
+from tillcast.llm.spill_trees import (
+    NODE_BITS,
+    SpillTree,
+    cliques_of,
+    cluster_centres,
+    grow_forest,
+    leaves_of,
+    unit_rows,
+)
 from tillcast.operators.lookups import salted_join
 
 COMPARABLE = """exists(embedding, x -> x != 0)
@@ -50,23 +59,29 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _fit(vectors: DataFrame, threshold: float, settings: ForestSettings) -> list[SpillTree]:
+def _fit(vectors: DataFrame, threshold: float, settings: ForestSettings) -> tuple[list[SpillTree], np.ndarray]:
     drawn = vectors.select("node").orderBy(F.xxhash64("node", F.lit(settings.seed))).limit(settings.sample_size)
     sample = vectors.join(F.broadcast(drawn), "node").toArrow().sort_by("node")["embedding"].combine_chunks()
     if not len(sample):
-        return []
+        return [], np.zeros((0, 0))
     widths = sample.value_lengths().to_numpy()
     usual = _matrix(sample.filter(widths == np.bincount(widths).argmax()))
     leaves = vectors.count() / settings.leaf_size
-    return grow_forest(usual, leaves, threshold, settings.recall, settings.spill, settings.min_trees, settings.seed)
+    trees = grow_forest(usual, leaves, threshold, settings.recall, settings.spill, settings.min_trees, settings.seed)
+    return trees, cluster_centres(usual, threshold)
 
 
-def _route(batches: Iterator[pa.RecordBatch], trees: list[SpillTree]) -> Iterator[pa.RecordBatch]:
+def _route(
+    batches: Iterator[pa.RecordBatch], trees: list[SpillTree], centres: np.ndarray, threshold: float
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         widths = batch["embedding"].value_lengths().to_numpy()
         for width in np.unique(widths):
             alike = batch.filter(widths == width)
-            yield alike.append_column("leaves", lists_of(*leaves_of(trees, _matrix(alike["embedding"]))))
+            matrix = _matrix(alike["embedding"])
+            cliques = cliques_of(centres, matrix, threshold)
+            alike = alike.append_column("leaves", lists_of(*leaves_of(trees, matrix)))
+            yield alike.append_column("clique", pa.array(cliques, mask=cliques < 0))
 
 
 def _met_before(leaves: pa.ListArray, leaf: int) -> np.ndarray:
@@ -85,6 +100,8 @@ def _compare_tile(tile: pa.RecordBatch, threshold: float) -> pa.Table:
     left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
     linked = vectors[left] @ vectors[right].T >= threshold
     linked = np.triu(linked, 1) if low == high else linked
+    cliques = tile["clique"].fill_null(-1).to_numpy()
+    linked &= (cliques[left, None] != cliques[right]) | (cliques[right] < 0)
 
     in_rows, in_columns = linked.any(axis=1), linked.any(axis=0)
     left, right, linked = left[in_rows], right[in_columns], linked[in_rows][:, in_columns]
@@ -97,11 +114,20 @@ def _compare_tile(tile: pa.RecordBatch, threshold: float) -> pa.Table:
     return pa.table({"node": nodes, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
 
+def _within_cliques(routed: DataFrame) -> DataFrame:
+    members = routed.dropna(subset="clique")
+    # There are fewer cliques than vectors in the sample.
+    cliques = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    return members.join(F.broadcast(cliques), "clique").selectExpr("node", "root", "size - copies AS links")
+
+
 def _compare_in_leaves(vectors: DataFrame, threshold: float, settings: ForestSettings) -> Iterator[DataFrame]:
-    """The stored findings of a few trees at a time, so that the disks never hold all copies of the vectors."""
-    trees = _fit(vectors, threshold, settings)
-    schema = vectors.withColumn("leaves", F.lit(None).cast("array<bigint>")).schema
-    routed = settle(vectors.mapInArrow(partial(_route, trees=trees), schema), "routed")
+    """The findings of a few trees at a time, so that the disks never hold all copies of the vectors."""
+    trees, centres = _fit(vectors, threshold, settings)
+    schema = vectors.selectExpr("*", "CAST(NULL AS array<bigint>) AS leaves", "bigint(NULL) AS clique").schema
+    route = partial(_route, trees=trees, centres=centres, threshold=threshold)
+    routed = settle(vectors.mapInArrow(route, schema), "routed")
+    yield _within_cliques(routed)
     members = routed.selectExpr("*", "explode(leaves) AS leaf", "size(embedding) AS width")
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -109,7 +135,7 @@ def _compare_in_leaves(vectors: DataFrame, threshold: float, settings: ForestSet
 
     for first in range(0, max(len(trees), 1), settings.trees_per_pass):
         of_trees = members.where(F.shiftright("leaf", NODE_BITS).between(first, first + settings.trees_per_pass - 1))
-        tiles = in_tiles(of_trees, ["leaf", "width"], "node", settings.tile_size)
+        tiles = in_tiles(of_trees, ["leaf", "width"], "node", settings.tile_size, "clique")
         yield settle(tiles.groupBy("leaf", "width", "low", "high").applyInArrow(compare, FINDINGS), "findings")
 
 

@@ -33,19 +33,33 @@ def with_columns_of(table: DataFrame, other: DataFrame, condition: Column, *name
     return joined.select(*_other_columns(table, names), *(other[name] for name in names))
 
 
-def in_tiles(members: DataFrame, bucket: Sequence[str], identity: str, capacity: int) -> DataFrame:
+def in_tiles(
+    members: DataFrame, bucket: Sequence[str], identity: str, capacity: int, clique: str | None = None
+) -> DataFrame:
     """Deal the members of buckets to tiles of bounded size, so that any two of a bucket meet in exactly one tile.
 
     A bucket beyond ``capacity`` is cut into parts of about that size by the hash of ``identity``. Tile (``low``,
     ``high``) holds two parts, whose members are to be compared across, or one, whose members are compared with each
     other. ``part`` says to which of the two a member belongs. An ordinary bucket is the single tile (0, 0).
+
+    Members with the same non-null ``clique`` need not meet. Those of a crowded bucket's largest clique never do.
     """
-    crowded = members.groupBy(*bucket).agg(F.ceil(F.count("*") / capacity).cast("int").alias("parts"))
-    sized = members.join(settle(crowded.where("parts > 1").hint("rebalance"), "crowded"), list(bucket), "left")
-    parts = F.coalesce("parts", F.lit(1))
-    copies = sized.select(
+    if clique:
+        sizes = members.groupBy(*bucket, clique).agg(F.count("*").alias("n"), F.count(clique).alias("tight"))
+        sizes = sizes.groupBy(*bucket).agg(F.sum("n"), F.max("tight"), F.max_by(clique, "tight"))
+    else:
+        sizes, clique = members.groupBy(*bucket).agg(F.count("*"), F.lit(0), F.expr("int(NULL)")), "NULL"
+    crowded = sizes.toDF(*bucket, "size", "tight", "largest").where(F.col("size") > capacity).selectExpr(
+        *bucket,
+        "largest",
+        f"int(ceil((size - tight) / {capacity})) AS loose_parts",
+        f"int(ceil(tight / {capacity})) AS clique_parts",
+    )
+    sized = members.join(settle(crowded.hint("rebalance"), "crowded"), list(bucket), "left")
+    copies = sized.fillna({"loose_parts": 1, "clique_parts": 0}).where("loose_parts > 0").selectExpr(
         *members.columns,
-        F.pmod(F.hash(identity), parts).alias("part"),
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
+        f"if({clique} = largest, loose_parts + pmod(hash({identity}), clique_parts), "
+        f"pmod(hash({identity}), loose_parts)) AS part",
+        f"explode(sequence(0, loose_parts + if({clique} = largest, 0, clique_parts) - 1)) AS other",
     )
     return copies.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other")

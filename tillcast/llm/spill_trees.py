@@ -13,6 +13,7 @@ from tillcast.llm.arrays import owners_of, ranges
 
 # Nodes with fewer sample vectors than this take their band from the vectors of their last ancestor that had enough.
 SAMPLE_PER_NODE = 128
+CLUSTER_IN_SAMPLE = 4
 MOST_TREES = 256
 # A leaf's number in the forest is its tree's, followed by so many bits for its place in that tree.
 NODE_BITS = 48
@@ -57,6 +58,22 @@ def _without_near_copies(sample: np.ndarray, threshold: float) -> np.ndarray:
     return sample[alone]
 
 
+def cluster_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """The centres of the tight clusters that are large enough to show in the sample."""
+    sample = unit_rows(sample)
+    clusters = (sample[sample @ leader >= threshold] for leader in _without_near_copies(sample, threshold))
+    sums = [cluster.sum(axis=0) for cluster in clusters if len(cluster) >= CLUSTER_IN_SAMPLE]
+    return unit_rows(np.reshape(sums, (-1, sample.shape[1])))
+
+
+def cliques_of(centres: np.ndarray, vectors: np.ndarray, threshold: float) -> np.ndarray:
+    """The first centre within half the threshold's angle of each vector, or -1. Two vectors with the same one link."""
+    if not len(centres) or centres.shape[1] != vectors.shape[1]:
+        return np.full(len(vectors), -1)
+    within = unit_rows(vectors) @ centres.T > np.sqrt((1 + threshold) / 2) + 1e-9
+    return np.where(within.any(axis=1), within.argmax(axis=1), -1)
+
+
 def grow_forest(
     sample: np.ndarray, leaves: float, threshold: float, recall: float, spill: float, min_trees: int, seed: int
 ) -> list[SpillTree]:
