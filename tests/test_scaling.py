@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tests.samples import column
 from tillcast.errors import TillcastError
-from tillcast.operators import ranking
+from tillcast.operators import lookups, ranking
 from tillcast.operators.file_columns import describe_files
-from tillcast.operators.lookups import BROADCAST_BYTES, ROWS_PER_TASK, attach
+from tillcast.operators.lookups import BROADCAST_BYTES, ROWS_PER_TASK, attach, attach_exceptions, sift
 from tillcast.queries import demand, text_rows
 from tillcast.sources import scratch
 
@@ -85,6 +85,26 @@ def test_identical_rows_of_a_heavy_key_are_spread_too(spark, configure):
     assert len(tasks) > 1 and sum(task["count"] for task in tasks if task.found == 7) == 1000
 
 
+def test_the_key_filter_loses_no_match_and_stops_most_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "KEY_SLOTS", 16)
+    rows = spark.range(5000).selectExpr("id", "nullif(id, 4999) AS key")
+    listed = spark.range(-1, 100).selectExpr("int(nullif(id, -1)) AS key")
+    suspects, others = (column(part, "id", "id") for part in sift(rows, listed, ["key"]))
+    assert sorted(suspects + others) == list(range(5000))
+    assert {*range(100), 4999} < set(suspects) and len(suspects) < 500
+
+
+@pytest.mark.parametrize("most_keys", [0, 1000], ids=["all rows shuffled", "filtered"])
+def test_exceptions_reach_their_rows_without_a_broadcast(spark, configure, monkeypatch, most_keys):
+    configure(BROADCAST_BYTES[0], -1)
+    monkeypatch.setattr(lookups, "KEY_SLOTS", 2)
+    monkeypatch.setattr(lookups, "MOST_FILTERED_KEYS", most_keys)
+    rows = spark.range(1000).selectExpr("id AS line_id", "nullif(id div 2, 0) AS key")
+    exceptions = spark.range(30).selectExpr("nullif(id, 0) AS key", "id AS found", "2 AS lines")
+    joined = attach_exceptions(rows, exceptions, ["key"], weight="lines")
+    assert column(joined, "found") == [n // 2 if n < 60 else None for n in range(1000)]
+
+
 def test_only_files_beyond_a_task_take_the_split_path(spark, configure):
     configure(ROWS_PER_TASK[0], 10)
     rows = spark.range(30).selectExpr("if(id < 11, 'large', string(id % 2)) AS source_file")

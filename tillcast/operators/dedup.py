@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillcast.functions.text import trim_to_null
-from tillcast.operators.lookups import attach
+from tillcast.operators.lookups import attach_exceptions
 from tillcast.schema import SALES_COLUMNS
 
 
@@ -25,11 +25,11 @@ def group_by_text(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
 def find_repeats(rows: DataFrame, keys: Sequence[str], place: Column) -> DataFrame:
     """Add each key's number of ``copies``, and to all its rows but the first by ``place`` that one's, as ``repeat_of``.
 
-    A row whose last key is null has no copies. Only the keys are shuffled to find repeats, so ``rows`` is read twice.
+    A row whose last key is null has no copies. Only the keys are shuffled to find repeats, so ``rows`` is read again.
     """
     # Null keys are counted like any other, so that the join spreads their rows if they are many.
     per_key = group_by_text(rows, keys).agg(F.min(place).alias("repeat_of"), F.count("*").alias("copies"))
-    judged = attach(rows, per_key.where("copies > 1").drop("_hash"), keys, reused=True, weight="copies")
+    judged = attach_exceptions(rows, per_key.where("copies > 1").drop("_hash"), keys, weight="copies")
     return judged.withColumns({
         "repeat_of": F.when(F.isnotnull(keys[-1]) & (F.col("repeat_of") != place), F.col("repeat_of")),
         "copies": F.expr(f"coalesce(nvl2({keys[-1]}, copies, NULL), 1)"),
@@ -64,7 +64,7 @@ def with_sale_key(rows: DataFrame) -> DataFrame:
 
 
 def dedup_by_id(lines: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Keep the first line of each transaction id in ``order``, and every line without an id. Reads ``lines`` twice."""
+    """Keep the first line of each transaction id in ``order``, and every line without an id. Rereads ``lines``."""
     return drop_repeats(with_trimmed_ids(lines), ["transaction_id"], order).drop("copies")
 
 

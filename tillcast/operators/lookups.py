@@ -2,7 +2,8 @@
 
 Such lookups grow with the data, and one key may hold a third of the rows. A lookup is therefore stored and measured
 first. A small one is broadcast, so the rows do not move at all. A large one is joined by shuffle, with the rows of
-each heavy key spread over as many tasks as they need.
+each heavy key spread over as many tasks as they need. If it lists only exceptions, a filter of fixed size keeps most
+other rows out of that shuffle.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,8 @@ ROWS_PER_TASK = ("spark.tillcast.rowsPerTask", "1000000")
 
 # Rows are counted per slot of their key's hash. That covers every key, and bounds the broadcast list of heavy slots.
 KEY_SLOTS = 1 << 20
+# A filter of more keys lets over half of all others through, which is not worth a second scan of the rows.
+MOST_FILTERED_KEYS = 40 * KEY_SLOTS
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,6 +32,28 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _slot(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS)).alias("_slot")
+
+
+def _keyed_like(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equal keys hash alike only if their types are equal too."""
+    return table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+
+
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in ``table``, and those whose key is surely not. No row moves.
+
+    The keys go into a Bloom filter with one 64-bit word per slot, so what is broadcast is bounded by ``KEY_SLOTS``.
+    """
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned({digest}, {shift}) & 63))" for shift in (52, 58))
+    words = _keyed_like(rows, table, keys).groupBy(_slot(keys)).agg(F.expr(f"bit_or({bits}) AS _word"))
+    marked = rows.select("*", _slot(keys)).join(F.broadcast(materialize(words, "key-filter")), "_slot", "left")
+    passes = F.expr(f"(coalesce(_word, 0) & ({bits})) = ({bits})")
+    return marked.where(passes).drop("_slot", "_word"), marked.where(~passes).drop("_slot", "_word")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
@@ -38,9 +63,7 @@ def salted_join(
     already holds each key's number of rows, which saves counting them.
     """
     rows_per_task = int(rows.sparkSession.conf.get(*ROWS_PER_TASK))
-    # Equal keys hash alike only if their types are equal too.
-    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS)).alias("_slot")
+    table, slot = _keyed_like(rows, table, keys), _slot(keys)
     counted, size = (table, F.sum(weight)) if weight else (rows, F.count("*"))
     tasks = counted.groupBy(slot).agg(F.ceil(size / rows_per_task).alias("_tasks"))
     heavy = materialize(tasks.where("_tasks > 1").repartition(1), "heavy-keys")
@@ -105,3 +128,16 @@ def attach(
 ) -> DataFrame:
     """Left-join ``lookup``, which has one row per key, to ``rows``. The lookup is computed at once."""
     return Lookup(lookup, keys).attach_to(rows, reused, weight)
+
+
+def attach_exceptions(rows: DataFrame, exceptions: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """Like ``attach`` with a reused result, for a lookup in which most rows have no entry.
+
+    If the lookup is too large to broadcast, only the rows that may have an entry are shuffled and stored. The others
+    are read where they lie, so ``rows`` should be a stored table.
+    """
+    lookup = Lookup(exceptions, keys, n_keys="count(*)")
+    if lookup.is_small or lookup.measured["n_keys"] > MOST_FILTERED_KEYS:
+        return lookup.attach_to(rows, reused=True, weight=weight)
+    suspects, others = sift(rows, lookup.table, keys)
+    return lookup.attach_to(suspects, reused=True, weight=weight).unionByName(others, allowMissingColumns=True)
