@@ -7,7 +7,7 @@ from tests.llm.corpora import in_any_order, table, with_clashing_columns
 from tillcast.llm.components import smallest_reachable
 from tillcast.llm.embeddings import ForestSettings, near_duplicate_vectors
 from tillcast.llm.frames import in_tiles
-from tillcast.llm.spill_trees import grow_forest, leaves_of, unit_rows
+from tillcast.llm.spill_trees import first_met_in, grow_forest, leaves_of, unit_rows
 
 VECTORS = "vec_id bigint, embedding array<float>"
 
@@ -66,6 +66,19 @@ def test_leaves_are_balanced_and_overlap():
     assert np.unique_counts(leaves).counts.max() < 2 * len(vectors) / 16
 
 
+def test_a_pair_belongs_to_the_first_leaf_that_it_shares_in_whatever_company_it_is_routed():
+    vectors = np.random.default_rng(4).normal(size=(101, 5))
+    trees = grow_forest(vectors, 6, 0.95, 0.9, 0.2, 3, seed=0)
+    own = [set(leaves_of(trees, vector[None])[1].tolist()) for vector in vectors]
+    found = []
+    for leaf in set.union(*own):
+        members = np.flatnonzero([leaf in leaves for leaves in own])
+        left, right = first_met_in(leaf, trees, vectors[members], *np.triu_indices(len(members), 1))
+        found += [(a, b, leaf) for a, b in zip(members[left], members[right])]
+    pairs = zip(*np.triu_indices(len(vectors), 1))
+    assert sorted(found) == [(a, b, min(own[a] & own[b])) for a, b in pairs if own[a] & own[b]]
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     lonely = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [nan, 1.0], [nan, 1.0], [inf, 0.0], [1.0, 0.0, 0.0]]

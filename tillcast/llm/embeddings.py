@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import lists_of, owners_of
+from tillcast.llm.arrays import lists_of
 from tillcast.llm.components import connected_components, smallest_reachable
 from tillcast.llm.frames import in_tiles, settle
 from tillcast.llm.spill_trees import (
@@ -24,6 +24,7 @@ from tillcast.llm.spill_trees import (
     SpillTree,
     cliques_of,
     cluster_centres,
+    first_met_in,
     grow_forest,
     leaves_of,
     unit_rows,
@@ -84,31 +85,19 @@ def _route(
             yield alike.append_column("clique", pa.array(cliques, mask=cliques < 0))
 
 
-def _met_before(leaves: pa.ListArray, leaf: int) -> np.ndarray:
-    """A matrix whose rows have a positive product if their vectors share a leaf with a smaller number."""
-    rows, numbers = owners_of(leaves.value_lengths().to_numpy()), leaves.flatten().to_numpy()
-    earlier, columns, members = np.unique(numbers[numbers < leaf], return_inverse=True, return_counts=True)
-    membership = np.zeros((len(leaves), len(earlier)), bool)
-    membership[rows[numbers < leaf], columns] = True
-    return membership[:, members > 1].astype(np.float32)
-
-
-def _compare_tile(tile: pa.RecordBatch, threshold: float) -> pa.Table:
+def _compare_tile(tile: pa.RecordBatch, trees: list[SpillTree], threshold: float) -> pa.Table:
     nodes, copies, part = (tile[name].to_numpy() for name in ("node", "copies", "part"))
     leaf, low, high = (tile[name][0].as_py() for name in ("leaf", "low", "high"))
-    vectors = unit_rows(_matrix(tile["embedding"]))
+    matrix = _matrix(tile["embedding"])
+    vectors = unit_rows(matrix)
     left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
     linked = vectors[left] @ vectors[right].T >= threshold
     linked = np.triu(linked, 1) if low == high else linked
     cliques = tile["clique"].fill_null(-1).to_numpy()
     linked &= (cliques[left, None] != cliques[right]) | (cliques[right] < 0)
 
-    in_rows, in_columns = linked.any(axis=1), linked.any(axis=0)
-    left, right, linked = left[in_rows], right[in_columns], linked[in_rows][:, in_columns]
-    met = _met_before(tile["leaves"].take(np.concatenate([left, right])), leaf)
-    linked &= met[:len(left)] @ met[len(left):].T == 0
     rows, columns = np.nonzero(linked)
-    left, right = left[rows], right[columns]
+    left, right = first_met_in(leaf, trees, matrix, left[rows], right[columns])
     links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
     roots = nodes[smallest_reachable(len(tile), left, right)]
     return pa.table({"node": nodes, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
@@ -128,10 +117,10 @@ def _compare_in_leaves(vectors: DataFrame, threshold: float, settings: ForestSet
     route = partial(_route, trees=trees, centres=centres, threshold=threshold)
     routed = settle(vectors.mapInArrow(route, schema), "routed")
     yield _within_cliques(routed)
-    members = routed.selectExpr("*", "explode(leaves) AS leaf", "size(embedding) AS width")
+    members = routed.selectExpr("*", "explode(leaves) AS leaf", "size(embedding) AS width").drop("leaves")
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile.sort_by("node").combine_chunks().to_batches()[0], threshold)
+        return _compare_tile(tile.sort_by("node").combine_chunks().to_batches()[0], trees, threshold)
 
     for first in range(0, max(len(trees), 1), settings.trees_per_pass):
         of_trees = members.where(F.shiftright("leaf", NODE_BITS).between(first, first + settings.trees_per_pass - 1))

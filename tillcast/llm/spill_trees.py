@@ -17,6 +17,9 @@ CLUSTER_IN_SAMPLE = 4
 MOST_TREES = 256
 # A leaf's number in the forest is its tree's, followed by so many bits for its place in that tree.
 NODE_BITS = 48
+# Vectors and directions are rounded to multiples of this before they are multiplied. Projections are then exact in any
+# order of summation, so a vector reaches the same leaves in every task and batch.
+GRAIN = 2.0**-20
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -28,11 +31,15 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled
 
 
+def _rounded(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / GRAIN) * GRAIN
+
+
 class SpillTree:
     """One direction per level, and one band of projections per node."""
 
     def __init__(self, sample: np.ndarray, depth: int, spill: float, random: np.random.Generator):
-        self.directions = random.normal(size=(depth, sample.shape[1]))
+        self.directions = _rounded(random.normal(size=(depth, sample.shape[1])))
         self.bands = []
         nodes = [np.arange(len(sample))]
         for projected in self.directions @ sample.T:
@@ -95,11 +102,41 @@ def grow_forest(
     return trees
 
 
-def leaves_of(trees: list[SpillTree], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many leaves of the forest each vector is in, and their numbers. Other widths are padded or cut to fit."""
+def _routable(trees: list[SpillTree], vectors: np.ndarray) -> np.ndarray:
+    """Rounded unit rows of the trees' width. Other widths are padded or cut to fit."""
     width = trees[0].directions.shape[1]
-    fitted = np.pad(unit_rows(vectors), [(0, 0), (0, max(0, width - vectors.shape[1]))])[:, :width]
+    return _rounded(np.pad(unit_rows(vectors), [(0, 0), (0, max(0, width - vectors.shape[1]))])[:, :width])
+
+
+def leaves_of(trees: list[SpillTree], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many leaves of the forest each vector is in, and their numbers."""
+    fitted = _routable(trees, vectors)
     routes = [tree.route(fitted) for tree in trees]
     rows = np.concatenate([rows for rows, _ in routes])
     leaves = np.concatenate([number << NODE_BITS | nodes for number, (_, nodes) in enumerate(routes)])
     return np.bincount(rows, minlength=len(vectors)), leaves[np.argsort(rows, kind="stable")]
+
+
+def first_met_in(
+    leaf: int, trees: list[SpillTree], vectors: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those pairs of rows that share no leaf with a smaller number than ``leaf``.
+
+    The rows are routed again, one tree at a time and only while they are in such a pair. So no vector has to carry a
+    list of its leaves, and memory does not grow with the forest.
+    """
+    fitted = _routable(trees, vectors)
+    for number, tree in enumerate(trees[:(leaf >> NODE_BITS) + 1]):
+        if not left.size:
+            break
+        paired = np.zeros(len(vectors), bool)
+        paired[left] = paired[right] = True
+        rows, nodes = tree.route(fitted[paired])
+        leaves, column, members = np.unique(number << NODE_BITS | nodes, return_inverse=True, return_counts=True)
+        membership = np.zeros((paired.sum(), len(leaves)), bool)
+        membership[rows, column] = True
+        shared = membership[:, (leaves < leaf) & (members > 1)].astype(np.float32)
+        place = np.cumsum(paired) - 1
+        strangers = (shared @ shared.T)[place[left], place[right]] == 0
+        left, right = left[strangers], right[strangers]
+    return left, right
