@@ -81,5 +81,20 @@ def test_odd_turns_are_read_back(spark, tokenizer):
     assert in_any_order(row[:5] for row in got) == in_any_order(expected)
 
 
+def test_windows_read_back_alike_wherever_they_lie(spark, tokenizer):
+    numbers = {1: [0], 2: range(8), 3: range(20), 4: [0, 100], None: [-1, 0]}
+    rows = [(key, number, "assistant", f"{number} " * 9) for key, own in numbers.items() for number in own]
+    windows = format_chats(table(spark, rows, TURNS), tokenizer, Budget(tokens=40, section_turns=8))
+    laid = windows.collect()
+    assert {window.conv_id for window in laid if window.only_section} == {1, 2}
+    assert in_any_order((window.conv_id, window.section) for window in laid if window.ends_section) == in_any_order(
+        {(key, number // 8) for key, number, *_ in rows}
+    )
+    in_place = read_back(windows).collect()
+    assert {row.conv_id: row.n_turns for row in in_place} == {key: len(own) for key, own in numbers.items()}
+    for moved in (spark.createDataFrame(laid[::-1], windows.schema), windows.repartition(3)):
+        assert in_any_order(read_back(moved).collect()) == in_any_order(in_place)
+
+
 def test_an_empty_table(spark, tokenizer):
     assert read_back(format_chats(table(spark, [], TURNS), tokenizer)).collect() == []

@@ -8,7 +8,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, batched, groupby
+from itertools import accumulate, batched, chain, groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,7 +27,7 @@ SYSTEM, ASSISTANT = "system", "assistant"
 LAST_TURN = 2**63 - 1
 TURNS_IN_MEMORY = 4096
 WINDOWS = f"""section bigint, window int, text string, n_tokens bigint, n_repeated int, n_new int,
-    loss_spans {SPANS}, over_budget boolean"""
+    loss_spans {SPANS}, over_budget boolean, ends_section boolean, only_section boolean"""
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,8 @@ def lay_out(section: Iterable[Turn], budget: Budget) -> Iterator[dict]:
             yield _window([system] * bool(system) + history, passed, budget)
 
 
-def _formatted_turns(batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile) -> Iterator[tuple[tuple, Turn]]:
+def _formatted_turns(batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile) -> Iterator[tuple]:
+    """Each row's conversation and section, and its turn. A notice that there are other sections has none."""
     encoder = None
     for batch in batches:
         encoder = encoder or tokenizer.open()
@@ -104,16 +105,24 @@ def _formatted_turns(batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile
             texts = [opening + escape(row["text"]) + END_OF_TURN for opening, row in zip(headers, rows)]
             counts = encoder.encode(pa.array(texts))[1].tolist()
             for row, opening, text, tokens in zip(rows, headers, texts, counts):
-                yield (row["conv_id"], row["section"]), Turn(row["role"], text, len(opening), tokens, row["copy"])
+                turn = None if row["turn"] is None else Turn(row["role"], text, len(opening), tokens, row["copy"])
+                yield (row["conv_id"], row["section"]), turn
+
+
+def _numbered_windows(turns: Iterator[Turn | None], budget: Budget) -> Iterator[dict]:
+    first = next(turns)
+    windows = lay_out(chain([first], turns) if first else turns, budget)
+    for number, (window, following) in enumerate(pairwise(chain(windows, [None]))):
+        yield {"window": number, **window, "ends_section": following is None, "only_section": first is not None}
 
 
 def _format_partition(
     batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile, budget: Budget, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     windows = (
-        {"conv_id": conv_id, "section": section, "window": number, **window}
+        {"conv_id": conv_id, "section": section, **window}
         for (conv_id, section), turns in groupby(_formatted_turns(batches, tokenizer), key=lambda entry: entry[0])
-        for number, window in enumerate(lay_out((turn for _, turn in turns), budget))
+        for window in _numbered_windows((turn for _, turn in turns), budget)
     )
     return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(windows, 1024))
 
@@ -133,7 +142,11 @@ def _in_sections(conversations: DataFrame, budget: Budget) -> DataFrame:
     reminders = join_on(sections, systems.select("conv_id", "first.*"), ["conv_id"]).where("section > home")
     # A system turn at the very end of its section reaches the next one as history already.
     reminders = reminders.where(f"NOT ({is_history} AND section - 1 = home)")
-    return placed.unionByName(reminders).withColumn("copy", F.expr("section > home")).drop("home")
+    # Each section of a conversation that has several gets a notice: a row without a number, which sorts first.
+    divided = sections.groupBy("conv_id").count().where("count > 1").drop("count")
+    notices = join_on(sections, divided, ["conv_id"], "left_semi").selectExpr("*", "'' AS role", "'' AS text")
+    rows = placed.unionByName(reminders).unionByName(notices, allowMissingColumns=True)
+    return rows.withColumn("copy", F.expr("section > home")).drop("home")
 
 
 def format_chats(conversations: DataFrame, tokenizer: TokenizerFile, budget: Budget = Budget()) -> DataFrame:
@@ -142,7 +155,8 @@ def format_chats(conversations: DataFrame, tokenizer: TokenizerFile, budget: Bud
     A window's ``text`` holds ``n_repeated`` turns of context, then ``n_new`` turns that are new in no other window.
     The context is the conversation's first system turn and as much recent history as the budget allows.
     ``loss_spans`` are the code-point ranges of the new assistant texts, so that each is a target exactly once. A
-    turn that does not fit even alone is kept whole, in a window marked ``over_budget``.
+    turn that does not fit even alone is kept whole, in a window marked ``over_budget``. ``ends_section`` marks a
+    section's last window, and ``only_section`` the windows of a conversation that has no other section.
 
     A null role or text counts as empty. Turns without a number come last, ties go by role and then text, and
     repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored.

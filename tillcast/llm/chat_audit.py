@@ -1,9 +1,8 @@
 """Reading formatted windows back, to prove that they hold every turn and every target exactly once."""
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
-from itertools import batched, groupby, islice
+from itertools import batched, chain, groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,6 +14,8 @@ from tillcast.llm.words import text_blocks
 
 DIGESTS = """n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint,
     n_windows bigint"""
+READ_COLUMNS = ("conv_id", "section", "window", "text", "n_repeated", "loss_spans", "ends_section", "only_section")
+WINDOWS_IN_MEMORY = 256
 
 
 def _digest(windows: Iterable[dict]) -> dict:
@@ -33,18 +34,43 @@ def _digest(windows: Iterable[dict]) -> dict:
     return {"turns_sha256": turns.hexdigest(), "loss_sha256": targets.hexdigest(), **totals}
 
 
-def _digest_partition(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    windows = (row for batch in batches for part in text_blocks(batch["text"]) for row in batch[part].to_pylist())
-    rows = ({"conv_id": key, **_digest(own)} for key, own in groupby(windows, key=lambda row: row["conv_id"]))
-    return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(rows, 1024))
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, Iterator[dict]]]:
+    """The id and the rows of each run of rows that belong to one conversation."""
+    rows = (row for batch in batches for part in text_blocks(batch["text"]) for row in batch[part].to_pylist())
+    return groupby(rows, key=lambda row: row["conv_id"])
+
+
+def _digest_if_whole(run: Iterator[dict]) -> Iterable[dict]:
+    """The digest of a run that holds all windows of a conversation in order, or else the run itself."""
+    head = list(islice(run, WINDOWS_IN_MEMORY))
+    in_order = all(window["window"] == number for number, window in enumerate(head))
+    return [_digest(head)] if in_order and head[-1]["ends_section"] and head[-1]["only_section"] else chain(head, run)
+
+
+def _digest_the_rest(run: Iterator[dict]) -> Iterable[dict]:
+    first = next(run)
+    return [first if first["text"] is None else _digest(chain([first], run))]
+
+
+def _map_runs(rows: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], schema: StructType) -> DataFrame:
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = ({"conv_id": conv_id, **result} for conv_id, run in _runs(batches) for result in work(run))
+        return (pa.RecordBatch.from_pylist(list(some), arrow_schema) for some in batched(results, 1024))
+
+    return rows.mapInArrow(apply, schema)
 
 
 def read_back(windows: DataFrame) -> DataFrame:
     """Per conversation: a count and a digest of the turns that its windows introduce, and of the text under its masks.
 
-    Turns are parsed from the formatted text, and digested as role and text with a line break after each. SHA-256
-    cannot be split, so one task streams through a conversation's windows, without holding them.
+    Turns are parsed from the formatted text, and digested as role and text with a line break after each. The windows
+    may come in any order. A conversation that lies whole in one place is digested there, and only the text of others
+    is shuffled. SHA-256 cannot be split, so one task streams through such a conversation, without holding it.
     """
-    schema = StructType([windows.schema["conv_id"], *StructType.fromDDL(DIGESTS)])
-    in_order = windows.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window")
-    return in_order.mapInArrow(partial(_digest_partition, schema=to_arrow_schema(schema)), schema)
+    digests = StructType.fromDDL(DIGESTS)
+    windows = windows.select(*READ_COLUMNS)
+    reduced = _map_runs(windows, _digest_if_whole, StructType([*windows.schema.toNullable(), *digests]))
+    in_order = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window")
+    return _map_runs(in_order, _digest_the_rest, StructType([windows.schema["conv_id"], *digests]))
