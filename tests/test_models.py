@@ -1,6 +1,7 @@
 """The forecasts and anomaly checks: by hand, against brute force, and on days that they have not seen."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, run_sql
 from tests.samples import column, day, lines, sale, weekly_sales
 from tillcast.models import forest, online, seasonal
+from tillcast.models.tracker import Tracker
 from tillcast.operators import anomalies, demand, forecasts, incidents
 from tillcast.operators.model_state import advance_state
 from tillcast.operators.refits import RefitCalendar
@@ -143,3 +145,15 @@ class TestOnSampleSales:
         assert scored.groupby(["category", "fit_date"]).threshold.nunique().max() == 1
         assert 0.02 < scored.isolation_forest_flag.mean() < 0.12
         assert scored.query("units_sold > most_units and revenue > most_revenue").isolation_forest_flag.mean() > 0.7
+
+
+def test_a_tracker_scores_the_days_of_a_fit_together_and_saves_only_its_last_forest(monkeypatch):
+    sold = np.random.default_rng(5).poisson(4, 120).astype(float).tolist()
+    days = [(number, units, 3 * units, 3.0, 1) for number, units in enumerate(sold)]
+    daily, at_once = Tracker(), Tracker()
+    expected = [reading for each in days for reading in daily.advance([each], DEFAULT_SETTINGS, refit=True)]
+    for name in ("score", "to_bytes"):
+        monkeypatch.setattr(forest, name, Mock(wraps=getattr(forest, name)))
+    assert list(at_once.advance(days, DEFAULT_SETTINGS, refit=True)) == expected
+    assert at_once == daily and any(reading["isolation_forest_flag"] for reading in expected)
+    assert (forest.score.call_count, forest.to_bytes.call_count) == (4, 1)

@@ -16,8 +16,11 @@ from tillcast.errors import TillcastError
 from tillcast.operators import lookups, ranking
 from tillcast.operators.file_columns import describe_files
 from tillcast.operators.lookups import BROADCAST_BYTES, ROWS_PER_TASK, attach, attach_exceptions, sift
+from tillcast.operators.records import Intake
+from tillcast.plans.file_cleaning import FileCleaning
 from tillcast.queries import demand, text_rows
 from tillcast.sources import scratch
+from tillcast.sources.inbox import read_folder
 
 
 @pytest.fixture
@@ -139,6 +142,35 @@ def test_large_files_are_cleaned_with_three_shuffles_of_their_rows(spark, odd_di
     assert full_row_shuffles(plan_of(cleaned)) == 1, "only the ordinary files are left to shuffle"
 
 
+def test_small_files_are_cut_into_records_without_sorting_their_lines(spark, tmp_path, plan_of, monkeypatch):
+    (tmp_path / "a.csv").write_text('id,note\n1,"x\ny"\n2,z\n')
+    stored, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        stored.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    assert column(read_folder(spark, str(tmp_path)).records, "csv_text", "record_id") == ['1,"x\ny"', "2,z"]
+    assert stored and not re.search(r"\) (Sort|Window)", "".join(stored))
+
+
+def test_records_are_cleaned_by_methods_that_the_jvm_compiles(spark, tmp_path, configure, capsys):
+    # Made up for the test: a blank id, a short record, a quoted cell, and a cell too many.
+    records = [" ,tea,2024-01-05,1,2,N/A", "b,jam,2024-01-05", 'c,"a, ""b""",2024-01-05,1,2,x', "d,tea,,,,,"]
+    (tmp_path / "a.csv").write_text("\n".join(["transaction_id,dept,date,qty,total,note", *records]))
+    intake = Intake(read_folder(spark, str(tmp_path)))
+    configure("spark.sql.adaptive.enabled", False)
+    rows = FileCleaning.of_intake(intake).rows
+    assert [(row.category, row.empty_cells, row.reason) for row in sorted(rows.collect())] == [
+        ("Tea", [1, 6], None), ("Jam", [4, 5, 6], None), ('A, "B"', [], None),
+        (None, [1, 2, 3, 4, 5, 6], "too_many_cells"),
+    ]
+    rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000, "longer methods are only ever interpreted"
+
+
 def test_lines_are_pruned_and_summed_before_any_window(spark, odd_dir, plan_of):
     plan = plan_of(demand.zscore_anomalies(spark, odd_dir))
     assert "struct<category:string,quantity:double,total_spent:double,transaction_date:timestamp_ntz>" in plan
