@@ -157,3 +157,13 @@ def test_a_tracker_scores_the_days_of_a_fit_together_and_saves_only_its_last_for
     assert list(at_once.advance(days, DEFAULT_SETTINGS, refit=True)) == expected
     assert at_once == daily and any(reading["isolation_forest_flag"] for reading in expected)
     assert (forest.score.call_count, forest.to_bytes.call_count) == (4, 1)
+
+
+def test_equal_days_descend_the_trees_once_and_still_count_each(monkeypatch):
+    numbers = np.arange(365)
+    units = np.where(numbers % 10 == 0, numbers + 1.0, 0)
+    days = np.column_stack([units, 3 * units, 3 * (units > 0), numbers % 7])
+    monkeypatch.setattr(forest, "_grow", Mock(wraps=forest._grow))
+    trees = forest.fit(days, 364)
+    assert len(forest._grow.call_args.args[0]) == 37 + 7
+    assert trees.threshold == np.quantile(forest.score(trees, days), 0.95) == pytest.approx(0.6648806727192885, rel=1e-12)
